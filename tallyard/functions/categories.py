@@ -23,7 +23,7 @@ def listed_level(
         return F.when(column(value).isin(*levels), column(value))
     if len(labels) != len(levels):
         raise ValueError("Give exactly one label for each level.")
-    return F.element_at(F.lit(list(labels)), level_number(value, levels))
+    return F.get(F.lit(list(labels)), level_number(value, levels) - 1)
 
 
 def label_cases(cases: Mapping[str, Column], default: str | None = None) -> Column:

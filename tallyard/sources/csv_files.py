@@ -23,6 +23,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_DIALECT, lineSep="\n", emptyValue="").csv(path)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first of the files."""
+    return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

@@ -1,16 +1,45 @@
 """Comparing result tables regardless of row order, with a tolerance for doubles."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.runtime.sizing import SMALL_INPUT_SETTING
 from tallyard.sources.tables import SCHEMAS, table_path
 
 TOLERANCE = 2e-9
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def as_large(spark: SparkSession):
+    """Treat every input as large, and keep tiny partitions apart as if they were too."""
+    separate = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return settings(spark, {SMALL_INPUT_SETTING: "0", **separate})
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()
