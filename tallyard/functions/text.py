@@ -1,22 +1,27 @@
 """Cleaning and splitting running text. Every pattern runs in time linear in the text's length."""
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import ColumnOrName, column
-from tallyard.functions.strings import trim_space
+from tallyard.functions.strings import ASCII_SPACE, trim_space
 
 # A token runs on across one apostrophe or point: don't, a.k.a.
-TOKEN = r"[\p{L}\p{M}\p{N}_]++(?:['’.][\p{L}\p{M}\p{N}_]++)*+"
+TOKEN = r"[\p{L}\p{M}\p{N}_]+(?:['’.][\p{L}\p{M}\p{N}_]+)*+"
 # A word, in text that has lost its punctuation.
 WORD = r"[\p{L}\p{M}\p{N}]+"
-# What stands between white space, less the ASCII punctuation at its ends.
-BARE_TOKEN = r"[^\s\p{Punct}](?:\S*[^\s\p{Punct}])?"
+# What stands between white space, less the ASCII punctuation at its ends. Java matches listed
+# characters five times faster than it does the named classes for them.
+MARKS = re.escape(string.punctuation)
+BARE_TOKEN = f"[^{ASCII_SPACE}{MARKS}]+(?:[{MARKS}]++[^{ASCII_SPACE}{MARKS}]+)*+"
 
 _COUNTED_WORD = r"[\p{L}\p{M}\p{Nd}_]+"
 _NUMBER = r"[0-9](?:[.,]?[0-9])*+"
-# The second branch takes an unclosed "<" and all that follows, so that it is scanned only once.
-_TAG = r"<[^>]*+>|(<[^>]*+\z)"
+# The second branch captures an unclosed "<" and all that follows, so that it is scanned only once.
+_TAG = r"<(?:[^>]*+>|(?<=(<))([^>]*+))"
 _HTML_TAG = r"</?[A-Za-z][^<>]*+>"
 _PUNCTUATION = r"[\p{P}\p{S}]"
 
@@ -38,7 +43,7 @@ def clean_text(text: ColumnOrName, keep_apart: bool = False) -> Column:
     """
     trimmed = trim_space(lower_case(text), " \t\r\n")
     without_numbers = F.regexp_replace(trimmed, _NUMBER, "")
-    return F.regexp_replace(without_numbers, _TAG, "$1 " if keep_apart else "$1")
+    return F.regexp_replace(without_numbers, _TAG, "$1$2 " if keep_apart else "$1$2")
 
 
 def strip_markup(text: ColumnOrName) -> Column:

@@ -6,14 +6,14 @@ word lists are joined on, so the only shuffle is of a few sums per document.
 """
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import ColumnOrName, column, columns, formulas, quote
-from tallyard.functions.text import BARE_TOKEN, find_all, lower_case
+from tallyard.functions.text import BARE_TOKEN, MARKS, find_all, lower_case
 from tallyard.operators.columns import ordered_category
 from tallyard.operators.joins import anti_join, lookup_join
 from tallyard.operators.reshape import pivot_longer
@@ -103,8 +103,9 @@ def rule_sentiment(
     ``keys`` must tell documents apart. Each gets a ``compound`` from -1 to 1, null for null text,
     and its ``negative``, ``neutral`` and ``positive`` proportions, null without tokens.
     """
-    tokenised = _with_emphasis(docs, keys, text).withColumn("_tokens", find_all("_text", BARE_TOKEN))
-    tokens = _scored_tokens(tokenised, keys, _word_roles(lists.valence, lists.boosters, lists.negators))
+    texts = _with_emphasis(docs, keys, text)
+    roles = _word_roles(lists.valence, lists.boosters, lists.negators)
+    tokens = _scored_tokens(texts.withColumn("_tokens", find_all("_text", BARE_TOKEN)), keys, roles)
     valued = _apply_context(
         tokens,
         boost=lambda back: f"_role_{back}.boost",
@@ -121,34 +122,29 @@ def full_rule_sentiment(
     On top of the core rules come capitals in mixed-case text, idioms, hedges, emoticons, any word
     in "n't", and the special cases "no", "least", "never so" and "without doubt".
     """
-    written = find_all(F.translate("_text", "’", "'"), _phrase_pattern([*IDIOMS, *HEDGES], EMOTICONS))
+    straight = F.replace("_text", F.lit("’"), F.lit("'"))
+    # No token holds a line break, so all of them can be lower-cased in one go.
+    lowered = F.split(lower_case(F.array_join("_written", "\n")), "\n")
     tokenised = (
         _with_emphasis(docs, keys, text)
-        .withColumn("_written", written)
-        .withColumns(
-            {
-                "_tokens": F.transform("_written", lambda token: lower_case(token)),
-                "_loud": F.transform("_written", _is_in_capitals),
-            }
-        )
-        .withColumn("_mixed", F.expr("array_contains(_loud, false)"))
+        .withColumn("_written", find_all(straight, _phrase_pattern([*IDIOMS, *HEDGES], EMOTICONS)))
+        .withColumn("_tokens", F.array_remove(lowered, ""))
+        .withColumn("_mixed", F.expr(f"exists(_written, form -> NOT {_in_capitals('form')})"))
     )
     roles = _word_roles(
         _with_defaults(lists.valence, {**IDIOMS, **EMOTICONS}),
         _with_defaults(lists.boosters, HEDGES),
         lists.negators,
     )
-    loudness = [
-        f"if(_mixed AND get(_loud, _place - {back}), {CAPITALS}d, 0) AS _loud_{back}"
-        for back in (0, *BOOST_BY_DISTANCE)
-    ]
-    tokens = _scored_tokens(tokenised, keys, roles, "get(_tokens, _place + 1) AS _next", *loudness)
+    forms = [f"get(_written, _place - {back}) AS _form_{back}" for back in (0, *BOOST_BY_DISTANCE)]
+    following = "get(_tokens, _place + 1) AS _next"
+    tokens = _scored_tokens(tokenised, keys, roles, "_mixed", following, *forms)
     tokens = lookup_join(tokens, roles.toDF("_next", "_next_role"), "_next")
     only_negates = "_token = 'no' AND _next_role.valence IS NOT NULL"
-    start = F.expr(f"if({only_negates}, NULL, _value + signum(_value) * _loud_0)")
+    start = F.expr(f"if({only_negates}, NULL, _value + signum(_value) * {_loudness(0)})")
     valued = _apply_context(
         tokens.withColumn("_value", start),
-        boost=lambda back: f"(_role_{back}.boost + _loud_{back})",
+        boost=lambda back: f"(_role_{back}.boost + {_loudness(back)})",
         factor=_special_negation,
     )
     return _document_scores(valued, keys)
@@ -162,19 +158,32 @@ def sentiment_breakdown(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return valid.select(*columns([*keys, "sentiment", "sentiment_no", "proportion"]))
 
 
-def _is_in_capitals(token: Column) -> Column:
-    return token.rlike(r"^[^\p{Ll}\p{Lu}]*+\p{Lu}\P{Ll}*+\z")
+def _in_capitals(form: str) -> str:
+    return rf"({form} RLIKE r'^[^\p{{Ll}}\p{{Lu}}]*+\p{{Lu}}\P{{Ll}}*+\z')"
+
+
+def _loudness(back: int) -> str:
+    """What capitals add to the token so many places back."""
+    return f"if(_mixed AND {_in_capitals(f'_form_{back}')}, {CAPITALS}d, 0)"
 
 
-def _phrase_pattern(phrases: Iterable[str], emoticons: Iterable[str]) -> str:
+def _phrase_pattern(phrases: Collection[str], emoticons: Collection[str]) -> str:
     """Like ``BARE_TOKEN``, except that a phrase or a free-standing emoticon is one token."""
-    faces = "|".join(map(re.escape, emoticons))
-    return rf"(?i)(?<!\S)(?:{faces})(?!\S)|(?:{'|'.join(phrases)})(?=\p{{Punct}}*+(?!\S))|{BARE_TOKEN}"
+
+    def any_of(texts: Collection[str]) -> str:
+        """A look at the first character spares most tokens the list of alternatives."""
+        initials = "".join(sorted({text[0] for text in texts}))
+        return f"(?=[{re.escape(initials)}])(?:{'|'.join(map(re.escape, texts))})"
+
+    emoticon = rf"(?<!\S){any_of(emoticons)}(?!\S)"
+    phrase = rf"{any_of(phrases)}(?=[{MARKS}]*+(?!\S))"
+    return f"(?i:{emoticon}|{phrase})|{BARE_TOKEN}"
 
 
 def _with_defaults(entries: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
     table = pa.table({"word": list(defaults), "weight": list(defaults.values())})
-    return entries.unionByName(anti_join(entries.sparkSession.createDataFrame(table), entries, "word"))
+    unlisted = anti_join(entries.sparkSession.createDataFrame(table), entries, "word")
+    return entries.unionByName(unlisted)
 
 
 def _special_negation(back: int) -> str:
@@ -216,13 +225,16 @@ def _word_roles(valence: DataFrame, boosters: DataFrame, negators: DataFrame) ->
     return entries.groupBy("word").agg(*formulas(role=role))
 
 
-def _scored_tokens(docs: DataFrame, keys: Sequence[str], roles: DataFrame, *extra: str) -> DataFrame:
+def _scored_tokens(
+    docs: DataFrame, keys: Sequence[str], roles: DataFrame, *extra: str
+) -> DataFrame:
     """The tokens with a valence, as ``_value``, and the words and roles that precede them.
 
     Each document also keeps its first row, so that none is lost for lack of scored tokens.
     """
+    first_but = "array_position(_tokens, 'but') - 1 AS _but"
     tokens = (
-        docs.selectExpr("*", "array_size(_tokens) AS _length", "array_position(_tokens, 'but') - 1 AS _but")
+        docs.selectExpr("*", "array_size(_tokens) AS _length", first_but)
         .selectExpr("*", "posexplode_outer(_tokens) AS (_place, _token)")
         .selectExpr(
             *map(quote, [*keys, "_emphasis", "_length", "_but", "_place", "_token"]),
@@ -244,7 +256,8 @@ def _apply_context(
     for back, fading in BOOST_BY_DISTANCE.items():
         boosted = f"_value + if(_value < 0, -1, 1) * coalesce({boost(back)} * {fading}d, 0)"
         tokens = tokens.withColumn("_value", F.expr(f"({boosted}) * {factor(back)}"))
-    side = f"CASE WHEN _but < 0 OR _place = _but THEN 1 WHEN _place < _but THEN {BEFORE_BUT}d ELSE {AFTER_BUT}d END"
+    side = f"""CASE WHEN _but < 0 OR _place = _but THEN 1
+        WHEN _place < _but THEN {BEFORE_BUT}d ELSE {AFTER_BUT}d END"""
     return tokens.withColumn("_value", F.expr(f"coalesce(_value * {side}, 0)"))
 
 

@@ -13,24 +13,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import column, columns, formulas, quote
-from tallyard.operators.aggregates import count_by
+from tallyard.operators.aggregates import aggregate_columns, count_by
+from tallyard.operators.filters import drop_nulls
 from tallyard.operators.joins import lookup_join
 from tallyard.operators.ranking import falling
 from tallyard.operators.windows import number_rows, with_group_stats
 from tallyard.runtime.staging import stage_if_large
 
+_ASSOCIATION_SUMS = {
+    "_x": "sum(uses)",
+    "_xx": "sum(uses * uses)",
+    "_xy": "sum(uses * _target_uses)",
+    "_opened": "count_if(_opens_document)",
+    "shared_documents": "count_if(_target_uses > 0)",
+}
+
 
 def term_counts(terms: DataFrame, doc: str, term: str, by: Sequence[str] = ()) -> DataFrame:
     """How often each document ``uses`` each of its terms; ``by`` are traits of the document."""
     return count_by(terms, [doc, *by, term], "uses")
 
 
+def term_totals(counts: DataFrame, term: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each term's ``uses`` in each group, and the number of ``documents`` that have it."""
+    figures = formulas(uses="sum(uses)", documents="count(*)")
+    return counts.groupBy(*columns([*by, term])).agg(*figures)
+
+
 def frequent_terms(
-    counts: DataFrame, term: str, min_uses: Column | int, by: Sequence[str] = ()
+    totals: DataFrame, term: str, min_uses: Column | int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The terms of each group with enough ``uses``, and the number of ``documents`` with them."""
-    totals = counts.groupBy(*columns([*by, term])).agg(*formulas(uses="sum(uses)", documents="count(*)"))
-    return totals.where(column("uses") >= min_uses)
+    """The terms of each group with enough uses, from ``term_totals`` of its parts."""
+    figures = formulas(uses="sum(uses)", documents="sum(documents)")
+    return totals.groupBy(*columns([*by, term])).agg(*figures).where(column("uses") >= min_uses)
 
 
 def cloud_terms(terms: DataFrame, term: str, min_uses: int) -> DataFrame:
@@ -42,12 +57,12 @@ def cloud_terms(terms: DataFrame, term: str, min_uses: int) -> DataFrame:
 
 def tf_idf(counts: DataFrame, doc: str, term: str) -> DataFrame:
     """Add ``tf``, the unsmoothed natural-log ``idf`` and their product."""
-    spread_of_terms = stage_if_large(count_by(counts, [term], "_documents"))
+    holders = stage_if_large(count_by(counts, [term], "_holders"))
     documents = counts.agg(F.count_distinct(column(doc))).scalar()
-    rarity = spread_of_terms.select(column(term), F.ln(documents / column("_documents")).alias("idf"))
+    rarity = holders.select(column(term), F.ln(documents / column("_holders")).alias("idf"))
     length = F.sum("uses").over(Window.partitionBy(column(doc)))
-    weighted = lookup_join(counts.withColumn("tf", column("uses") / length), rarity, term, "inner")
-    return weighted.selectExpr("*", "tf * idf AS tf_idf")
+    frequencies = counts.withColumn("tf", column("uses") / length)
+    return lookup_join(frequencies, rarity, term).selectExpr("*", "tf * idf AS tf_idf")
 
 
 def build_vocabulary(counts: DataFrame, term: str) -> DataFrame:
@@ -57,58 +72,68 @@ def build_vocabulary(counts: DataFrame, term: str) -> DataFrame:
     return numbered.selectExpr("int(_number - 1) AS term_index", quote(term), "uses")
 
 
-def document_term_matrix(counts: DataFrame, vocabulary: DataFrame, doc: str, term: str) -> DataFrame:
+def document_term_matrix(
+    counts: DataFrame, vocabulary: DataFrame, doc: str, term: str
+) -> DataFrame:
     """One sparse row per document: rising ``term_indexes`` and the matching ``term_counts``."""
     indexed = lookup_join(counts, vocabulary.select(column(term), "term_index"), term, "inner")
-    cells = indexed.groupBy(column(doc)).agg(
+    rows = indexed.groupBy(column(doc)).agg(
         *formulas(_cells="sort_array(collect_list(struct(term_index, int(uses) AS uses)))")
     )
-    return cells.selectExpr(quote(doc), "_cells.term_index AS term_indexes", "_cells.uses AS term_counts")
+    return rows.selectExpr(
+        quote(doc), "_cells.term_index AS term_indexes", "_cells.uses AS term_counts"
+    )
 
 
 def leading_counts(terms: int) -> Column:
     """The dense counts of the first ``terms`` indexes, from a row of ``document_term_matrix``."""
-    place = f"int(array_position(slice(term_indexes, 1, {terms}), wanted))"
-    return F.expr(f"transform(sequence(0, {terms - 1}), wanted -> coalesce(get(term_counts, {place} - 1), 0))")
+    cells = [
+        f"coalesce(get(term_counts, int(array_position(term_indexes, {index})) - 1), 0)"
+        for index in range(terms)
+    ]
+    return F.expr(f"array({', '.join(cells)})")
 
 
-def term_associations(
-    counts: DataFrame, doc: str, term: str, target: str, min_r: float, by: Sequence[str] = ()
+def association_sums(
+    counts: DataFrame, doc: str, term: str, target: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The terms whose counts have a Pearson ``r`` of at least ``min_r`` with those of ``target``.
+    """The sums over each term's non-zero cells that ``term_associations`` needs.
 
-    The correlation runs over all of a group's documents, zeros included, yet needs only sums over
-    the non-zero cells. ``shared_documents`` counts the documents with both terms.
+    They add up across groups of documents, so overlapping groups can be formed from them.
     """
-    document = Window.partitionBy(*columns([doc, *by]))
-    is_target = column(term) == target
+    document = Window.partitionBy(column(doc))
+    target_uses = F.when(column(term) == target, column("uses")).otherwise(0)
     cells = counts.withColumns(
         {
-            "_target_uses": F.sum(F.when(is_target, column("uses")).otherwise(0)).over(document),
-            "_opens_document": column(term) == F.min(column(term)).over(document),
+            "_target_uses": F.sum(target_uses).over(document),
+            "_opens_document": column(term) == F.first(column(term)).over(document),
         }
     )
-    sums = cells.groupBy(*columns([*by, term])).agg(
-        *formulas(
-            _x="sum(uses)",
-            _xx="sum(uses * uses)",
-            _xy="sum(uses * _target_uses)",
-            _opened="count_if(_opens_document)",
-            shared_documents="count_if(_target_uses > 0)",
-        )
-    )
+    return cells.groupBy(*columns([*by, term])).agg(*formulas(**_ASSOCIATION_SUMS))
+
+
+def term_associations(
+    sums: DataFrame, term: str, target: str, min_r: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """The terms whose counts have a Pearson ``r`` of at least ``min_r`` with those of ``target``.
+
+    The correlation runs over all of a group's documents, zeros included. ``shared_documents``
+    counts the documents with both terms.
+    """
+
+    def centred(product: str, first: str, second: str) -> str:
+        """In exact arithmetic, so that a constant count gives exactly 0."""
+        n, xy, x, y = (f"CAST({name} AS DECIMAL(18))" for name in ("_n", product, first, second))
+        return f"double({n} * {xy} - {x} * {y})"
+
+    is_target = column(term) == target
     paired = with_group_stats(
-        stage_if_large(sums),
+        stage_if_large(aggregate_columns(sums, list(_ASSOCIATION_SUMS), "sum", [*by, term])),
         by,
         _n="sum(_opened)",
         _y=F.sum(F.when(is_target, column("_x"))),
         _yy=F.sum(F.when(is_target, column("_xx"))),
     )
-
-    def centred(product: str, first: str, second: str) -> str:
-        """In exact arithmetic, so that a constant count gives exactly 0."""
-        return f"double(_n::DECIMAL(18) * {product}::DECIMAL(18) - {first}::DECIMAL(18) * {second}::DECIMAL(18))"
-
     spreads = f"sqrt({centred('_xx', '_x', '_x')} * {centred('_yy', '_y', '_y')})"
     r = formulas(r=f"try_divide({centred('_xy', '_x', '_y')}, {spreads})")
     scored = paired.where(~is_target).select(*columns([*by, term]), *r, "shared_documents")
@@ -142,13 +167,15 @@ def approx_frequent_terms(terms: DataFrame, term: str, min_share: float, error:
     summaries = terms.select(column(term)).mapInArrow(summarise, "values string, counts long")
     merged = summaries.toDF(term, "uses").groupBy(column(term)).agg(*formulas(uses="sum(uses)"))
     # The row without a term carries the number of uses that the tasks have seen.
-    totalled = with_group_stats(stage_if_large(merged), total_uses=f"sum(if({quote(term)} IS NULL, uses, 0))")
-    return totalled.where(f"{quote(term)} IS NOT NULL AND uses >= total_uses * double({min_share - error})")
+    seen = F.sum(F.when(column(term).isNull(), column("uses")))
+    totalled = with_group_stats(stage_if_large(merged), total_uses=seen)
+    return drop_nulls(totalled, term).where(f"uses >= total_uses * double({min_share - error})")
 
 
 def _strongest(counted: list[pa.Table], counters: int) -> pa.Table:
     """Merge counts, then lower all of them until at most ``counters`` stay above 0."""
-    merged = pa.concat_tables(counted).group_by("values", use_threads=False).aggregate([("counts", "sum")])
+    grouped = pa.concat_tables(counted).group_by("values", use_threads=False)
+    merged = grouped.aggregate([("counts", "sum")])
     counts = merged["counts_sum"].to_numpy()
     if len(counts) > counters:
         counts = counts - counts[counts.argpartition(-counters - 1)[-counters - 1]]

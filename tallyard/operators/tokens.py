@@ -29,21 +29,27 @@ def tokenize(
     name: str = "token",
 ) -> DataFrame:
     """One row per token, numbered from 1 in ``<name>_no``, with the columns in ``keep``."""
-    exploded = docs.select(*columns(keep), F.posexplode(find_all(text, pattern)).alias("_place", name))
-    return exploded.selectExpr(*map(quote, keep), f"_place + 1 AS {quote(name + '_no')}", quote(name))
+    tokens = F.posexplode(find_all(text, pattern)).alias("_place", name)
+    number = f"_place + 1 AS {quote(name + '_no')}"
+    return docs.select(*columns(keep), tokens).selectExpr(*map(quote, keep), number, quote(name))
 
 
-def ngrams(docs: DataFrame, text: ColumnOrName, n: int, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per run of ``n`` neighbouring tokens of a text, as ``token_1`` to ``token_<n>``."""
+def ngrams(
+    docs: DataFrame, text: ColumnOrName, n: int, keep: Sequence[str] = (), padded: bool = False
+) -> DataFrame:
+    """One row per run of ``n`` neighbouring tokens of a text, as ``token_1`` to ``token_<n>``.
+
+    If ``padded``, every token starts a row, and nulls fill the runs that pass the text's end.
+    """
     if n < 1:
         raise ValueError("An n-gram has at least one token.")
-    kept = [quote(name) for name in keep]
     # The outer form stops Spark from adding a test for emptiness that would split the text again.
     starts = docs.select(*columns(keep), find_all(text, TOKEN).alias("_tokens")).selectExpr(
         "*", "posexplode_outer(_tokens) AS (_place, token_1)"
     )
-    following = [f"_tokens[_place + {step}] AS token_{step + 1}" for step in range(1, n)]
-    return starts.where(f"_place + {n} <= size(_tokens)").selectExpr(*kept, "token_1", *following)
+    following = [f"get(_tokens, _place + {step}) AS token_{step + 1}" for step in range(1, n)]
+    runs = starts.where(f"_place + {1 if padded else n} <= size(_tokens)")
+    return runs.selectExpr(*map(quote, keep), "token_1", *following)
 
 
 def remove_stopwords(tokens: DataFrame, name: str, stop_words: DataFrame) -> DataFrame:

@@ -25,17 +25,18 @@ from tallyard.runtime.staging import stage_if_large
 # share one row while topic mixes are inferred, and still get their own counts in the last scan.
 MODEL_TERMS = 1 << 17
 MAX_SCANS = 20
-# EM stops once a scan raises the mean log-likelihood of a word by less than this.
-TOLERANCE = 0.005
+# EM stops once a new model raises the expected log-likelihood per word by less than this.
+TOLERANCE = 0.003
 TOPIC_PRIOR = 0.1
 TERM_PRIOR = 0.05
 
 _STARTS = 4
 _SAMPLE_WORDS = 200_000
-_SAMPLE_STEPS = 60
+_SAMPLE_STEPS = 40
 _SAMPLE_BATCH = 200
-_MIX_ITERATIONS = 12
-_CELLS_AT_A_TIME = 1 << 14
+_MIX_ITERATIONS = 8
+_CELLS_AT_A_TIME = 1 << 13
+_WIDTHS = (12 * 1.25 ** np.arange(90)).astype(int)
 # Sums of multiples of this are exact in floating point, hence the same in any order.
 _GRAIN = 2.0**-16
 
@@ -62,8 +63,7 @@ class _Documents:
 
     def padded(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rectangles of terms and counts from documents of similar length, padded with count 0."""
-        widths = np.ceil(16 * 1.5 ** np.ceil(np.log(np.maximum(self.lengths / 16, 1)) / np.log(1.5)))
-        widths = np.maximum(widths, self.lengths).astype(int)
+        widths = _WIDTHS[np.searchsorted(_WIDTHS, self.lengths)]
         for width in np.unique(widths):
             alike, places = np.flatnonzero(widths == width), np.arange(width)
             stride = max(_CELLS_AT_A_TIME // width, 1)
@@ -93,15 +93,15 @@ def fit_topics(
     shape = (min(size, model_terms + 1), topics)
     sample = matrix.where(seeded_fraction(doc, seed) < _SAMPLE_WORDS / words)
     rows = matrix.select("term_indexes", "term_counts")
-    model, likelihood = _starting_model(sample, doc, shape, seed), -np.inf
+    model = _starting_model(sample, doc, shape, seed)
     for _ in range(MAX_SCANS):
-        model, improved = _em_step(rows, model)
-        if (improved - likelihood) / words < TOLERANCE:
+        previous, model = model, _em_step(rows, model)
+        gain = (model * np.log(_probabilities(model) / _probabilities(previous))).sum()
+        if gain < TOLERANCE * words:
             break
-        likelihood = improved
     betas = share_within(stage_if_large(_term_masses(rows, model)), ["topic"], "mass", "beta")
-    named = lookup_join(betas, vocabulary.selectExpr("term_index", f"{quote(term)} AS term"), "term_index")
-    return named.select("topic", "term", "beta")
+    names = vocabulary.selectExpr("term_index", f"{quote(term)} AS term")
+    return lookup_join(betas, names, "term_index").select("topic", "term", "beta")
 
 
 def topic_terms(betas: DataFrame, n: int, keep_ties: bool = False) -> DataFrame:
@@ -139,76 +139,86 @@ def _expected_counts(docs: _Documents, betas: np.ndarray) -> tuple[np.ndarray, f
         chance = (cells @ mix[:, :, None])[:, :, 0]
         cells *= mix[:, None, :]
         cells *= (counts / chance / _GRAIN)[:, :, None]
-        np.add.at(expected, (terms[:, :, None] * topics + np.arange(topics)).ravel(), np.rint(cells).ravel())
+        places = terms[:, :, None] * topics + np.arange(topics)
+        np.add.at(expected, places.ravel(), np.rint(cells, out=cells).ravel())
         likelihood += np.rint(counts * np.log(chance) / _GRAIN).sum()
     return expected.reshape(betas.shape) * _GRAIN, likelihood * _GRAIN
 
 
-def _batch_counts(batch: pa.RecordBatch, betas: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """A batch's term indexes, their expected counts per topic, and its log-likelihood."""
+def _batch_counts(batch: pa.RecordBatch, betas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's term indexes, and their expected counts per topic."""
     docs, indexes = _Documents.of(batch)
-    return indexes, *_expected_counts(docs, betas[np.minimum(indexes, len(betas) - 1)])
+    expected, _ = _expected_counts(docs, betas[np.minimum(indexes, len(betas) - 1)])
+    return indexes, expected
 
 
-def _em_step(rows: DataFrame, model: np.ndarray) -> tuple[np.ndarray, float]:
-    """The next model, and the log-likelihood of all documents under this one."""
+def _as_model(indexes: np.ndarray, expected: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Put expected counts in their terms' rows; all terms beyond the model share its last."""
+    model = np.zeros(shape)
+    np.add.at(model, np.minimum(indexes, shape[0] - 1), expected)
+    return model
+
+
+def _em_step(rows: DataFrame, model: np.ndarray) -> np.ndarray:
+    """The next model, from one scan of all documents."""
     betas = _probabilities(model)
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
-        indexes, expected, likelihood = _batch_counts(batch, betas)
-        totals = np.zeros_like(betas)
-        np.add.at(totals, np.minimum(indexes, len(betas) - 1), expected)
-        return np.append(totals, likelihood)
+        return _as_model(*_batch_counts(batch, betas), betas.shape)
 
-    totals = sum_over_batches(rows, measure, (betas.size + 1,))
-    return totals[:-1].reshape(betas.shape), float(totals[-1])
+    return sum_over_batches(rows, measure, betas.shape)
 
 
 def _term_masses(rows: DataFrame, model: np.ndarray) -> DataFrame:
     """The last scan: the smoothed expected count, ``mass``, of every term in every topic."""
     betas = _probabilities(model)
-    topics = betas.shape[1]
+    names = [f"topic_{topic}" for topic in range(betas.shape[1])]
 
     def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            indexes, expected, _ = _batch_counts(batch, betas)
+            indexes, expected = _batch_counts(batch, betas)
             yield pa.record_batch([indexes, *expected.T], names=["term_index", *names])
 
-    names = [f"topic_{topic}" for topic in range(topics)]
     schema = ", ".join(["term_index int", *(f"{name} double" for name in names)])
-    masses = f"array({', '.join(f'sum({name}) + {TERM_PRIOR}d' for name in names)})"
-    per_term = rows.mapInArrow(share_out, schema).groupBy("term_index").agg(*formulas(masses=masses))
-    return per_term.selectExpr("term_index", "posexplode(masses) AS (place, mass)").selectExpr(
-        "place + 1 AS topic", "term_index", "mass"
+    masses = ", ".join(f"sum({name}) + {TERM_PRIOR}d" for name in names)
+    return (
+        rows.mapInArrow(share_out, schema)
+        .groupBy("term_index")
+        .agg(*formulas(masses=f"array({masses})"))
+        .selectExpr("term_index", "posexplode(masses) AS (place, mass)")
+        .selectExpr("place + 1 AS topic", "term_index", "mass")
     )
 
 
 def _starting_model(sample: DataFrame, doc: str, shape: tuple[int, int], seed: int) -> np.ndarray:
-    """The best of several online fits to the sample (Hoffman, Blei and Bach 2010), one per task."""
+    """The best of several fits to the sample, each made by a task of its own."""
 
     def attempt(rows: pa.Table) -> pa.Table:
         docs, indexes = _Documents.of(rows.sort_by(doc).combine_chunks().to_batches()[0])
         rng = np.random.default_rng([seed, rows["_start"][0].as_py()])
-        local, likelihood = _fit_online(docs, len(indexes), shape[1], rng)
-        model = np.zeros(shape)
-        np.add.at(model, np.minimum(indexes, shape[0] - 1), local)
+        expected, likelihood = _fit_online(docs, len(indexes), shape[1], rng)
+        model = _as_model(indexes, expected, shape)
         return pa.table({"likelihood": [likelihood], "model": [model.tobytes()]})
 
     copies = sample.selectExpr("*", f"explode(sequence(0, {_STARTS - 1})) AS _start")
-    attempts = by_group_number(copies, "_start", _STARTS).applyInArrow(attempt, "likelihood double, model binary")
-    best = max(attempts.collect(), default=None)
-    if best is None:
+    starts = by_group_number(copies, "_start", _STARTS)
+    attempts = starts.applyInArrow(attempt, "likelihood double, model binary").collect()
+    if not attempts:
         return np.random.default_rng(seed).gamma(1.0, size=shape)
-    return np.frombuffer(best.model).reshape(shape)
+    return np.frombuffer(max(attempts).model).reshape(shape)
 
 
-def _fit_online(docs: _Documents, terms: int, topics: int, rng: np.random.Generator) -> tuple[np.ndarray, float]:
+def _fit_online(
+    docs: _Documents, terms: int, topics: int, rng: np.random.Generator
+) -> tuple[np.ndarray, float]:
+    """Online EM from a random start (Hoffman, Blei and Bach 2010)."""
     size = len(docs.lengths)
     batch = min(_SAMPLE_BATCH, size)
     uses = np.bincount(docs.terms, docs.counts, terms)
     model = uses[:, None] / topics * rng.gamma(10.0, 0.1, (terms, topics))
     for step in range(_SAMPLE_STEPS):
         chosen = docs.take(rng.choice(size, batch, replace=False))
+        expected, _ = _expected_counts(chosen, _probabilities(model))
         rate = (step + 2) ** -0.5
-        model = (1 - rate) * model + rate * size / batch * _expected_counts(chosen, _probabilities(model))[0]
+        model = (1 - rate) * model + rate * size / batch * expected
     return _expected_counts(docs, _probabilities(model))

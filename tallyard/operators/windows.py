@@ -5,9 +5,11 @@ checked size. Beyond it, group statistics are aggregated and joined back, and or
 run on ranges of the sort order that hand their totals on to the next range.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,10 +65,7 @@ class _Running:
         }
 
     def carried_in(self, ranged: DataFrame, by: Sequence[str]) -> DataFrame:
-        """What other ranges contribute, for the groups that span several.
-
-        Only the first and the last group of a range can, so there are at most two rows per range.
-        """
+        """What other ranges contribute, for the groups that span several."""
         per_range = ranged.groupBy(*columns(by), "_range").agg(
             *[F.sum(value).alias(name) for name, value in {**self.sums, **self.totals}.items()],
             *[F.max(value).alias(name) for name, value in self.maxima.items()],
@@ -95,6 +94,28 @@ class _Running:
         }
 
 
+def in_ranges(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut a large table into even ranges of a sort order, numbered in ``_range``.
+
+    The boundaries come from a sample, so the result is staged to keep them from shifting.
+    """
+    if is_small(df):
+        return df
+    ranges = df.repartitionByRange(*columns(order_by))
+    return stage(ranges.withColumn("_range", F.spark_partition_id()))
+
+
+def in_key_ranges(df: DataFrame, key: str) -> DataFrame:
+    """``in_ranges`` for a unique number. Its quantiles are the boundaries, so no row is moved."""
+    if is_small(df):
+        return df
+    ranges = shuffle_partitions(df.sparkSession)
+    cuts = df.approxQuantile(key, [n / ranges for n in range(1, ranges)], 0.1 / ranges)
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    placed = Bucketizer(splits=splits, inputCol=key, outputCol="_bucket").transform(df)
+    return placed.withColumn("_range", F.expr("int(_bucket)")).drop("_bucket")
+
+
 def with_running(
     df: DataFrame,
     order_by: Sequence[ColumnOrName],
@@ -106,22 +127,27 @@ def with_running(
 ) -> DataFrame:
     """Add running ``sums`` and ``maxima`` up to each row, and the ``totals`` of its group.
 
-    ``order_by`` must tell the rows of a group apart. Null values are skipped.
+    ``order_by`` must tell the rows of a group apart. Null values are skipped. A table that is
+    already in ranges of ``order_by`` keeps them, so that several calculations can share one cut.
     """
     running = _Running(sums or {}, maxima or {}, totals or {})
     order = columns(order_by)
-    if not is_small(df):
-        # Range boundaries come from a sample, so they are written down before being used twice.
-        ranges = df.repartitionByRange(*columns(by), *order)
-        df = stage(ranges.withColumn("_range", F.spark_partition_id()))
-    if is_small(df):
-        return df.withColumns(running.within(by, order)).drop("_range")
-    keys = [*by, "_range"]
-    one_range_per_task = df.repartitionById(shuffle_partitions(df.sparkSession), "_range")
-    local = one_range_per_task.withColumns(running.within(keys, order))
-    carried = F.broadcast(running.carried_in(df, by))
-    joined = equi_join(local, carried, keys, "left", null_safe=True)
-    return joined.withColumns(running.completed()).drop("_range", "_carry")
+    shares_ranges = "_range" in df.columns
+    ranged = df if shares_ranges else in_ranges(df, [*by, *order])
+    if is_small(ranged):
+        result = ranged.withColumns(running.within(by, order))
+    else:
+        keys = [*by, "_range"]
+        one_per_task = ranged.repartitionById(shuffle_partitions(df.sparkSession), "_range")
+        local = one_per_task.withColumns(running.within(keys, order))
+        carried = running.carried_in(ranged, by)
+        if shares_ranges and by:
+            joined = lookup_join(local, stage(carried), keys, null_safe=True)
+        else:
+            # Groups lie one after another, so at most two of a range reach beyond it.
+            joined = equi_join(local, F.broadcast(carried), keys, "left", null_safe=True)
+        result = joined.withColumns(running.completed()).drop("_carry")
+    return result if shares_ranges else result.drop("_range")
 
 
 def number_rows(

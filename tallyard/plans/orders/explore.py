@@ -13,7 +13,7 @@ from tallyard.operators.distributions import box_outliers, box_stats, histogram
 from tallyard.operators.filters import drop_nulls
 from tallyard.operators.ranking import falling, top_k
 from tallyard.operators.reshape import pivot_longer
-from tallyard.operators.windows import number_rows
+from tallyard.operators.windows import in_ranges, number_rows
 from tallyard.plans.orders.model import roll_up_orders
 
 TOP_GROUPS = 25
@@ -62,7 +62,7 @@ class ChartBuilder:
         """The points of ``scatter``, numbered along x overall and within their series."""
         points = self.scatter(x, y, group, carry)
         order = [x, self.key]
-        numbered = number_rows(points, order, name="point_no")
+        numbered = number_rows(in_ranges(points, order), order, name="point_no")
         if group:
             numbered = number_rows(numbered, order, [group], "series_point_no")
         else:

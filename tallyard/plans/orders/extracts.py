@@ -69,12 +69,12 @@ def unreadable_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per month."""
-    return sales.monthly_sales(OrderData(spark, data_dir).dated_lines)
+    return sales.monthly_sales(sales.daily_sales(OrderData(spark, data_dir).lines))
 
 
 def holiday_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """October 1 to December 31 of each year with orders."""
-    return quarter_spans(OrderData(spark, data_dir).dated_lines, "order_date")
+    return quarter_spans(sales.daily_sales(OrderData(spark, data_dir).lines), "order_date")
 
 
 def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,15 +90,16 @@ def orders_full_analysis(
     Unreadable dates are reported in a table. With ``strict``, the job stops if there are any.
     """
     data = OrderData(spark, data_dir, checked=True)
-    lines, returns = data.dated_lines, data.returns
+    lines, returns = data.lines, data.returns
     outputs = Outputs.at(spark, output_dir, "orders-analysis")
-    unreadable = quality.unreadable_dates(data.lines)
+    unreadable = quality.unreadable_dates(lines)
     if strict and not outputs.write("unreadable_dates", unreadable).isEmpty():
         raise InputError(f"Some dates are unreadable; see {outputs.path('unreadable_dates')}.")
     details = ("segment", "sales_region", "city", "state_name")
     placed = stage_if_large(
         data.lines_with(*details).selectExpr("order_id", "sales_amount", "profit", *details)
     )
+    days = sales.daily_sales(lines)
     tables = {
         "column_profiles": lambda: quality.input_profiles(data),
         "unreadable_dates": lambda: unreadable,
@@ -107,10 +108,10 @@ def orders_full_analysis(
         "profit_boxes": lambda: box_stats(drop_nulls(lines, "category"), "profit", ["category"]),
         "return_rates": lambda: sales.return_rates(lines, returns, "category"),
         "return_drilldown": lambda: sales.return_drilldown(lines, returns, DRILLDOWN_CATEGORY),
-        "monthly_sales": lambda: sales.monthly_sales(lines),
-        "monthly_sales_by_category": lambda: sales.category_months(lines),
-        "monthly_sales_window": lambda: sales.category_months_wide(lines),
-        "fourth_quarters": lambda: quarter_spans(lines, "order_date"),
+        "monthly_sales": lambda: sales.monthly_sales(days),
+        "monthly_sales_by_category": lambda: sales.category_months(days),
+        "monthly_sales_window": lambda: sales.category_months_wide(days),
+        "fourth_quarters": lambda: quarter_spans(days, "order_date"),
         "sales_by_region": lambda: sales.region_sales(placed),
         "profit_by_segment": lambda: sales.segment_profit(placed),
     }
@@ -151,10 +152,10 @@ def monthly_sales_by_category(
     Each year's span from October 1 to December 31, which charts shade to show the holiday season,
     is written next to them.
     """
-    lines = OrderData(spark, data_dir).dated_lines
+    days = sales.daily_sales(OrderData(spark, data_dir).lines)
     tables = {
-        "monthly_sales_by_category": lambda: sales.category_months(lines),
-        "fourth_quarters": lambda: quarter_spans(lines, "order_date"),
+        "monthly_sales_by_category": lambda: sales.category_months(days),
+        "fourth_quarters": lambda: quarter_spans(days, "order_date"),
     }
     written = Outputs.at(spark, output_dir, "monthly-sales").write_all(tables)
     return written["monthly_sales_by_category"]

@@ -5,13 +5,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.dates import month_start
 from tallyard.functions.labels import format_measure
 from tallyard.functions.names import formulas
 from tallyard.functions.numbers import money_total
 from tallyard.operators.filters import drop_nulls
 from tallyard.operators.profiles import distinct_sketch
-from tallyard.plans.orders.model import EVERYTHING, FACETS
+from tallyard.plans.orders.model import EVERYTHING, FACETS, per_month
 from tallyard.runtime.staging import stage
 
 DIMENSIONS = ("order_year", *FACETS)
@@ -98,18 +97,13 @@ def approx_period_metrics(lines: DataFrame) -> DataFrame:
 
     Years and the total merge the months' sketches, so there is one scan and no id is shuffled.
     """
-    months = (
-        drop_nulls(lines, "order_date")
-        .groupBy(month_start("order_date").alias("month"))
-        .agg(
-            *formulas(
-                lines="count(*)",
-                sales="sum(sales_amount)",
-                customers=distinct_sketch("customer_id"),
-                orders=distinct_sketch("order_id"),
-            )
-        )
+    figures = formulas(
+        lines="count(*)",
+        sales="sum(sales_amount)",
+        customers=distinct_sketch("customer_id"),
+        orders=distinct_sketch("order_id"),
     )
+    months = per_month(lines, [], *figures).withColumnRenamed("month_start", "month")
     periods = "explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all'))"
     return (
         months.withColumn("period", F.expr(periods))

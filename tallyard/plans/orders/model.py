@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyard.functions.dates import month_start
+from tallyard.functions.names import formulas
 from tallyard.operators.aggregates import collapse_grain
 from tallyard.operators.columns import column_names, parse_dates
 from tallyard.operators.filters import filter_dates, filter_facets
@@ -45,6 +47,17 @@ def with_return_flag(rows: DataFrame, returns: DataFrame) -> DataFrame:
     return flag_matches(rows, returns, "order_id", "returned_flag")
 
 
+def per_month(lines: DataFrame, by: Sequence[str], *figures: Column) -> DataFrame:
+    """Aggregate the dated lines by ``month_start``.
+
+    Undated lines are dropped as a group, since a filter on the lines would read each date twice.
+    """
+    month = month_start("order_date").alias("month_start")
+    grouped = lines.select("*", month).groupBy("month_start", *by)
+    months = grouped.agg(*figures, *formulas(dated="count(month_start) > 0"))
+    return months.where("dated").drop("dated")
+
+
 def roll_up_orders(model: DataFrame) -> DataFrame:
     """One row per order with its totals, and the details and return flag that the lines have.
 

@@ -59,7 +59,7 @@ def approx_monthly_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_sales_window_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales from July 2016 to July 2017, with one column per category."""
-    return sales.category_months_wide(OrderData(spark, data_dir).dated_lines)
+    return sales.category_months_wide(sales.daily_sales(OrderData(spark, data_dir).lines))
 
 
 def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

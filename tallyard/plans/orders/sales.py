@@ -5,15 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyard.functions.dates import in_quarter, month_start
+from tallyard.functions.dates import in_quarter
 from tallyard.functions.labels import format_measure
 from tallyard.functions.names import formulas
 from tallyard.functions.numbers import MONEY_DIGITS, money_total, round_measure
+from tallyard.operators.columns import parse_dates
 from tallyard.operators.filters import drop_nulls, filter_dates, filter_facets
 from tallyard.operators.ranking import falling, with_rank
 from tallyard.operators.reshape import pivot_longer, pivot_wider
 from tallyard.operators.windows import with_group_stats
-from tallyard.plans.orders.model import with_return_flag
+from tallyard.plans.orders.model import per_month, with_return_flag
 from tallyard.runtime.staging import stage_if_large
 
 CATEGORIES = ("Furnishing", "Stationery", "Technology")
@@ -21,11 +22,19 @@ CATEGORIES = ("Furnishing", "Stationery", "Technology")
 FOCUS_START, FOCUS_END = date(2016, 7, 1), date(2017, 7, 31)
 
 
+def daily_sales(stored_lines: DataFrame) -> DataFrame:
+    """Sales per order date and category, which can stand in for the lines in monthly figures.
+
+    Summing by the date's text first leaves one date per day to read, instead of one per line.
+    """
+    days = stored_lines.groupBy("order_date", "category")
+    totals = days.agg(*formulas(sales_amount="sum(sales_amount)"))
+    return stage_if_large(parse_dates(totals, ["order_date"]))
+
+
 def monthly_sales(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total sales of each month that has dated lines."""
-    month = month_start("order_date").alias("month_start")
-    grouped = drop_nulls(lines, "order_date").groupBy(month, *by)
-    return grouped.agg(money_total("sales_amount").alias("total_sales"))
+    return per_month(lines, by, money_total("sales_amount").alias("total_sales"))
 
 
 def category_months(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyard.functions.text import WORD, strip_punctuation
 from tallyard.operators import terms
 from tallyard.operators.aggregates import count_by
 from tallyard.operators.ranking import falling, top_k, top_k_with_ties
-from tallyard.operators.reshape import stack_tables
+from tallyard.operators.reshape import stack_formulas, stack_tables
 from tallyard.operators.tokens import ngrams, remove_stopwords, tokenize
 from tallyard.operators.topics import fit_topics
 from tallyard.operators.windows import number_rows
@@ -51,12 +51,9 @@ def top_bigrams(corpus: Corpus, lists: WordLists) -> DataFrame:
 
 def uncleaned_terms(corpus: Corpus) -> DataFrame:
     """Every token and every pair of tokens as a ``term`` of its ``kind``, with no list applied."""
-    pairs = ngrams(corpus.texts, "clean_text", 2, ["band"])
-    kinds = {
-        "word": corpus.tokens(["band"]).selectExpr("band", "token AS term"),
-        "bigram": pairs.selectExpr("band", "concat(token_1, ' ', token_2) AS term"),
-    }
-    return stack_tables("kind", kinds)
+    pairs = ngrams(corpus.texts, "clean_text", 2, ["band"], padded=True)
+    kinds = {"word": ["token_1"], "bigram": ["concat(token_1, ' ', token_2)"]}
+    return stack_formulas(pairs, kinds, ["kind", "term"], keep=["band"]).where("term IS NOT NULL")
 
 
 def top_uncleaned_terms(corpus: Corpus, top: int = TOP_TERMS) -> DataFrame:
@@ -85,7 +82,8 @@ def word_cloud(corpus: Corpus, lists: WordLists, min_uses: int = CLOUD_MIN_USES)
 def frequent_words(counts: DataFrame, min_uses: Mapping[str, int] = FREQUENT_USES) -> DataFrame:
     """The words that reach their band's threshold, from word counts per review and ``band``."""
     needed = F.coalesce(*[F.when(column("band") == band, uses) for band, uses in min_uses.items()])
-    frequent = terms.frequent_terms(in_every_band(counts), "word", needed, ["band"])
+    totals = in_every_band(terms.term_totals(counts, "word", ["band"]))
+    frequent = terms.frequent_terms(totals, "word", needed, ["band"])
     return frequent.withColumnRenamed("documents", "reviews")
 
 
@@ -93,8 +91,8 @@ def associated_words(
     counts: DataFrame, word: str = ASSOCIATION_WORD, min_r: float = MIN_ASSOCIATION
 ) -> DataFrame:
     """The words of each band whose counts go together with those of ``word``."""
-    banded = in_every_band(counts)
-    associations = terms.term_associations(banded, "review_id", "word", word, min_r, ["band"])
+    sums = in_every_band(terms.association_sums(counts, "review_id", "word", word, ["band"]))
+    associations = terms.term_associations(sums, "word", word, min_r, ["band"])
     return associations.withColumnRenamed("shared_documents", "shared_reviews")
 
 

@@ -45,7 +45,8 @@ def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a scan of the written result."""
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
-    df.write.parquet(path)
+    # With dictionaries, billions of repetitive rows could pass for a small table.
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

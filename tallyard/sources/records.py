@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.names import aliased, column, formulas
 from tallyard.functions.strings import decode_text, split_key_value, trim_space
-from tallyard.operators.windows import number_rows, with_running
+from tallyard.operators.windows import in_key_ranges, number_rows, with_running
 from tallyard.runtime.sizing import spread
 from tallyard.runtime.staging import stage
 
@@ -24,7 +24,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS place",
         "binary(value) AS raw_line",
     )
-    return number_rows(stage(placed), ["file", "split", "place"], name="line_no").select("line_no", "raw_line")
+    numbered = number_rows(stage(placed), ["file", "split", "place"], name="line_no")
+    return numbered.select("line_no", "raw_line")
 
 
 def parse_records(
@@ -40,9 +41,11 @@ def parse_records(
     key, value = split_key_value("line", key_pattern)
     # Field 1 starts a record, and field 0 is any that is not wanted.
     field = F.array_position(F.lit(wanted), key)
-    texts = spread(lines).select("line_no", trim_space(decode_text("raw_line")).alias("line"))
-    keyed = texts.select("line_no", field.alias("field"), value.alias("text")).selectExpr(
-        "line_no", "field", "if(field = 0, NULL, text) AS text"
+    texts = spread(in_key_ranges(lines, "line_no"))
+    keyed = (
+        texts.withColumn("line", trim_space(decode_text("raw_line")))
+        .withColumns({"field": field, "text": value})
+        .withColumn("text", F.expr("if(field = 0, NULL, text)"))
     )
     placed = with_running(
         keyed,

@@ -99,8 +99,9 @@ def test_associations_count_the_zeros(table):
     counts = table("doc int, term string, uses bigint", cells)
     r, shared = np.corrcoef(dense[:, :4].T)[0], (dense[dense[:, 0] > 0] > 0).sum(axis=0)
     expected = [(str(term), r[term], shared[term]) for term in (1, 2, 3)]
-    assert_same_rows(terms.term_associations(counts, "doc", "term", "0", -1), expected)
-    assert terms.term_associations(counts, "doc", "term", "4", -1).isEmpty()
+    for target, rows in [("0", expected), ("4", [])]:
+        sums = terms.association_sums(counts, "doc", "term", target)
+        assert_same_rows(terms.term_associations(sums, "term", target, -1), rows)
 
 
 def test_frequent_terms_survive_a_long_tail(spark):
