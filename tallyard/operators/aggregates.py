@@ -49,7 +49,9 @@ def aggregate_by(df: DataFrame, by: Sequence[str], value: str, hows: Sequence[st
     """A column for each of sum, mean, median, count, min and max asked for. The median is exact."""
     unknown = [how for how in hows if how not in _OVER_RANKED_VALUES]
     if unknown:
-        raise ValueError(f"Unknown aggregation {unknown}; choose from {sorted(_OVER_RANKED_VALUES)}.")
+        raise ValueError(
+            f"Unknown aggregation {unknown}; choose from {sorted(_OVER_RANKED_VALUES)}."
+        )
     if "median" in hows:
         figures = formulas(**{how: _OVER_RANKED_VALUES[how] for how in hows})
         return ranked_values(df, value, by).groupBy(*columns(by)).agg(*figures)
@@ -106,15 +108,18 @@ def collapse_grain(
     )
 
 
-def facet_domains(df: DataFrame, facets: Sequence[str], day: str) -> DataFrame:
-    """What filters can offer: each facet's values in order, and the first and the last date."""
+def facet_domains(df: DataFrame, facets: Sequence[str]) -> DataFrame:
+    """What a filter can offer: each facet's non-null values as ``choice``, numbered in order."""
     values = pivot_longer(df, facets, "facet", "choice", keep=[]).where("choice IS NOT NULL")
     choices = number_rows(values.distinct(), ["choice"], ["facet"], "choice_no")
-    ends = df.selectExpr(f"posexplode(array(min({quote(day)}), max({quote(day)})))").select(
-        F.lit(day).alias("facet"), *formulas(choice_no="pos + 1", choice="string(col)")
-    )
-    return choices.selectExpr("facet", "int(choice_no) AS choice_no", "choice").union(
-        ends.where("choice IS NOT NULL")
+    return choices.selectExpr("facet", "int(choice_no) AS choice_no", "choice")
+
+
+def date_domain(df: DataFrame, day: str) -> DataFrame:
+    """The first and the last date, in the shape of ``facet_domains``."""
+    ends = df.selectExpr(f"posexplode(array(min({quote(day)}), max({quote(day)}))) AS (place, day)")
+    return ends.where("day IS NOT NULL").select(
+        F.lit(day).alias("facet"), *formulas(choice_no="place + 1", choice="string(day)")
     )
 
 

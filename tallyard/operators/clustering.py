@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.names import column, columns, formulas, quote
 from tallyard.operators.arrays import as_matrix, squared_distances, sum_over_batches
 from tallyard.operators.features import standardize
+from tallyard.operators.joins import lookup_join
 from tallyard.operators.reshape import pivot_longer
 from tallyard.operators.sampling import seeded_fraction
 from tallyard.runtime.sizing import task_slots
@@ -81,22 +82,24 @@ def assign_clusters(
     """
     if len(centres) == 0:
         return points.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
-    squares = ", ".join(_squared_distance(features, centre) for centre in centres.tolist())
-    labelled = (
-        points.selectExpr("*", f"array({squares}) AS _squares")
-        .selectExpr("*", "array_position(_squares, array_min(_squares)) AS _nearest")
-        .drop("_squares")
-    )
+
+    @F.arrow_udf("long")
+    def nearest(coordinates: pa.Array) -> pa.Array:
+        block = as_matrix(pa.RecordBatch.from_struct_array(coordinates), features)
+        return pa.array(squared_distances(block, centres).argmin(axis=1))
+
+    labelled = points.withColumn("_nearest", nearest(F.struct(*columns(features))))
     means = ", ".join(f"round(avg({quote(name)}), 12)" for name in features)
     summary = labelled.groupBy("_nearest").agg(
-        *formulas(size="count(*)", first=f"min({quote(key)})", mean=f"array({means})")
+        *formulas(_size="count(*)", _first=f"min({quote(key)})", _mean=f"array({means})")
     )
-    clusters = sorted(summary.collect(), key=lambda row: (-row.size, row.first))
-    numbers = " ".join(f"WHEN {row['_nearest']} THEN {n}" for n, row in enumerate(clusters, 1))
-    own = " ".join(f"WHEN {row['_nearest']} THEN {_squared_distance(features, row.mean)}" for row in clusters)
-    return labelled.selectExpr(
-        "*", f"CASE _nearest {numbers} END AS cluster", f"sqrt(CASE _nearest {own} END) AS distance"
-    ).drop("_nearest")
+    # One row per centre.
+    clusters = summary.toArrow().sort_by([("_size", "descending"), ("_first", "ascending")])
+    numbers = pa.array(range(1, len(clusters) + 1), pa.int32())
+    numbered = clusters.select(["_nearest", "_mean"]).append_column("cluster", numbers)
+    joined = lookup_join(labelled, points.sparkSession.createDataFrame(numbered), "_nearest")
+    squares = " + ".join(f"pow({quote(name)} - _mean[{i}], 2)" for i, name in enumerate(features))
+    return joined.selectExpr("*", f"sqrt({squares}) AS distance").drop("_nearest", "_mean")
 
 
 def kmeans(
@@ -116,17 +119,14 @@ def kmeans(
 
 
 def cluster_profile(df: DataFrame, cluster: str, names: Sequence[str]) -> DataFrame:
-    """Each cluster's ``size`` and ``mean`` of each ``variable``, and its ``z`` among the clusters."""
+    """Each cluster's ``size`` and ``mean`` of each ``variable``, and its ``z`` among them."""
     cells = pivot_longer(df, names, "variable", "_value", keep=[cluster])
-    means = cells.groupBy(column(cluster), "variable").agg(*formulas(size="count(*)", mean="avg(_value)"))
+    means = cells.groupBy(column(cluster), "variable").agg(
+        *formulas(size="count(*)", mean="avg(_value)")
+    )
     return standardize(means, {"z": "mean"}, ["variable"], constant=None)
 
 
-def _squared_distance(features: Sequence[str], centre: Sequence[float]) -> str:
-    gaps = [f"({quote(name)} - {value!r}d)" for name, value in zip(features, centre)]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-
 def _starting_sample(
     points: DataFrame, key: str, features: Sequence[str], distinct: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -142,10 +142,11 @@ def _starting_sample(
     ).first()
     if n == 0:
         return np.empty((0, len(features))), np.empty(0)
-    remoteness = f"coalesce(try_divide({_squared_distance(features, mean)}, {variance!r}d), 1)"
+    squares = " + ".join(f"pow({quote(name)} - {at!r}d, 2)" for name, at in zip(features, mean))
+    remoteness = f"coalesce(try_divide({squares}, {variance!r}d), 1)"
     chance = F.expr(f"least({STARTING_SAMPLE / n!r}d * (1 + {remoteness}) / 2, 1)")
-    drawn = points.where(seeded_fraction(key, 0) < chance).select(*columns(features), chance.alias("_chance"))
-    table = drawn.toArrow()
+    drawn = points.where(seeded_fraction(key, 0) < chance)
+    table = drawn.select(*columns(features), chance.alias("_chance")).toArrow()
     sample, weights = as_matrix(table, features), 1 / table["_chance"].to_numpy()
     if len(np.unique(sample.round(_DIGITS), axis=0)) < distinct and len(sample) < n:
         rounded = [f"round({quote(name)}, {_DIGITS}) AS {quote(name)}" for name in features]
@@ -157,7 +158,9 @@ def _starting_sample(
 
 
 def _settled_starts(
-    points: DataFrame, sample: np.ndarray, weights: np.ndarray, ks: list[int], starts: int, seed: int
+    points: DataFrame, sample: np.ndarray, weights: np.ndarray, ks: list[
+        int
+    ], starts: int, seed: int
 ) -> list[np.ndarray]:
     """The different sets of centres that the starts reach on the sample."""
     attempts = [(k, start) for k in ks for start in range(starts)]
@@ -174,7 +177,9 @@ def _settled_starts(
     return [np.frombuffer(centres).reshape(-1, sample.shape[1]) for centres in sorted(reached)]
 
 
-def _settle(sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+def _settle(
+    sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> np.ndarray:
     """Choose k centres by k-means++ and move them until they rest."""
     centres = np.empty((k, sample.shape[1]))
     gaps = np.full(len(sample), np.inf)
@@ -193,7 +198,9 @@ def _settle(sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Gene
     return rested[np.lexsort(rested.T)]
 
 
-def _member_totals(points: np.ndarray, weights: np.ndarray | float, centres: np.ndarray) -> np.ndarray:
+def _member_totals(
+    points: np.ndarray, weights: np.ndarray | float, centres: np.ndarray
+) -> np.ndarray:
     """For each centre: its members' weight, their summed squared distance and summed offset."""
     nearest = squared_distances(points, centres).argmin(axis=1)
     offsets = points - centres[nearest]

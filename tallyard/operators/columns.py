@@ -88,7 +88,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: column(name).try_cast(to) for name, to in types.items()})
 
 
-def nullify(df: DataFrame, sentinels: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
+def nullify(
+    df: DataFrame, sentinels: Sequence[str], names: Sequence[str] | None = None
+) -> DataFrame:
     """Turn placeholder texts such as ``NULL`` or ``NA`` into nulls, in the text columns."""
     texts = column_names(df, names, kind="text")
     return map_columns(df, texts, lambda value: F.when(~value.isin(*sentinels), value))

@@ -1,4 +1,4 @@
-"""Correlation tests, built from sums of squares so that constant columns give null, not an error."""
+"""Correlation tests, built from sums of squares so that a constant column is no error."""
 
 from collections.abc import Sequence
 
@@ -57,7 +57,8 @@ def _centred_sums(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame
 def _with_test(sums: DataFrame) -> DataFrame:
     """Replace the sums by r, its t statistic and probability, and Fisher's interval."""
     r = "greatest(-1, least(1, _xy / (sqrt(_xx) * sqrt(_yy))))"
-    scored = sums.selectExpr("*", f"if(df >= 1 AND _xx > 0 AND _yy > 0, {r}, NULL) AS r").selectExpr(
+    correlated = sums.selectExpr("*", f"if(df >= 1 AND _xx > 0 AND _yy > 0, {r}, NULL) AS r")
+    scored = correlated.selectExpr(
         "*", f"if(1 - abs(r) > {NEGLIGIBLE}, r * sqrt(df / (1 - r * r)), NULL) AS t_value"
     )
     bound = f"if(t_value IS NOT NULL AND df >= 2, tanh(atanh(r) {{}} {Z_95} / sqrt(df - 1)), NULL)"

@@ -53,7 +53,8 @@ def mean_silhouettes(
 
     def silhouette_sums(block: np.ndarray) -> tuple[np.ndarray, float]:
         members = [
-            np.eye(len(centres))[squared_distances(block, centres).argmin(axis=1)] for centres in fits
+            np.eye(len(centres))[squared_distances(block, centres).argmin(axis=1)]
+            for centres in fits
         ]
         everyone = np.hstack(members)
         totals = np.vstack(
@@ -92,7 +93,7 @@ def _block_ratios(
     seed: int,
     measure: Callable[[np.ndarray], tuple[np.ndarray, float]],
 ) -> DataFrame:
-    """For each ``place`` of the totals that ``measure`` gives: their sum over the sum of its bases."""
+    """The blocks' totals, ``place`` by place, as a ``ratio`` to the sum of the blocks' bases."""
 
     def measure_block(block: pa.Table) -> pa.Table:
         totals, base = measure(as_matrix(block, features))

@@ -42,7 +42,9 @@ def histogram(
     bounded = with_group_stats(values, by, _low="min(_x)", _high="max(_x)", _n="count(_x)")
     # The bit length of n-1 is the ceiling of log2(n), free of rounding.
     wanted = bins or "length(bin(_n - 1)) + 1"
-    sized = bounded.where("_x IS NOT NULL").selectExpr("*", f"if(_low = _high, 1, {wanted}) AS _bins")
+    sized = bounded.where("_x IS NOT NULL").selectExpr(
+        "*", f"if(_low = _high, 1, {wanted}) AS _bins"
+    )
     place = "least(1 + floor(try_divide(_bins * (_x - _low), _high - _low)), _bins)"
     layout = [*keys, "_low", "_high", "_bins"]
     counts = sized.groupBy(*layout, *formulas(bin_no=f"int({place})")).agg(
@@ -64,7 +66,9 @@ def histogram(
     )
 
 
-def histogram_by_width(df: DataFrame, value: str, width: float, by: Sequence[str] = ()) -> DataFrame:
+def histogram_by_width(
+    df: DataFrame, value: str, width: float, by: Sequence[str] = ()
+) -> DataFrame:
     """Count values in the non-empty bins of a fixed width. Bin 0 starts at 0."""
     if width <= 0:
         raise ValueError("The bin width must be positive.")

@@ -15,7 +15,7 @@ MIN_DEVIATION = 1e-12
 
 
 def composition(df: DataFrame, key: str, names: Sequence[str], min_total: float) -> DataFrame:
-    """Each column's share of an entity's total, for the entities whose total reaches the minimum."""
+    """Each column's share of an entity's total, for the entities with a large enough total."""
     if min_total <= 0:
         raise ValueError("Shares need a positive total.")
     totals = aggregate_columns(df, names, "sum", [key]).withColumn("_total", row_total(names))
@@ -41,7 +41,7 @@ def standardize(
 
 
 def principal_components(df: DataFrame, features: Sequence[str], components: int = 2) -> DataFrame:
-    """Add the coordinates ``pc1``, ``pc2``, ... and their shares of the variance, ``pc1_share``, ...
+    """Add the coordinates ``pc1``, ``pc2``, ... and the variance shares ``pc1_share``, ...
 
     Each component is signed so that its largest loading is positive. One aggregate yields the
     covariance matrix, whose size depends only on the number of features.
@@ -62,7 +62,9 @@ def principal_components(df: DataFrame, features: Sequence[str], components: int
     for number in range(1, components + 1):
         loadings = directions[:, -number]
         loadings = loadings * np.sign(loadings[np.abs(loadings).argmax()])
-        added[f"pc{number}"] = " + ".join(f"{x} * {w!r}d" for x, w in zip(centred, loadings.tolist()))
+        added[f"pc{number}"] = " + ".join(
+            f"{x} * {w!r}d" for x, w in zip(centred, loadings.tolist())
+        )
     for number in range(1, components + 1):
         explained, total = max(float(variances[-number]), 0.0), float(scatter.trace())
         added[f"pc{number}_share"] = f"try_divide({explained!r}d, {total!r}d)"

@@ -68,7 +68,12 @@ def trim_outliers(
     distances = {"both": f"abs({x} - _mean)", "upper": f"{x} - _mean", "lower": f"_mean - {x}"}
     if side not in distances:
         raise ValueError(f"The side is one of {sorted(distances)}, not {side!r}.")
-    stats = {"_mean": f"avg({x})", "_sd": f"stddev_samp({x})", "_low": f"min({x})", "_high": f"max({x})"}
+    stats = {
+        "_mean": f"avg({x})",
+        "_sd": f"stddev_samp({x})",
+        "_low": f"min({x})",
+        "_high": f"max({x})",
+    }
     within = f"{distances[side]} {'<' if strict else '<='} double({deviations}) * _sd"
     # Equal values are their own mean, whatever rounding makes of their sum.
     kept = f"{x} IS NOT NULL AND if(_low = _high, {not strict}, {within})"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import column, columns, formulas, name_list, quote
@@ -28,12 +28,19 @@ def equi_join(
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "left", null_safe: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Keys,
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    hot_keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join a table whose keys may be skewed to one that has few rows per key.
 
     A lookup table of checked size is broadcast. Otherwise both sides are shuffled, with the hot
-    keys of ``facts`` salted. Null keys match nothing unless ``null_safe`` is set.
+    keys salted. Finding those takes a scan of ``facts``, or of ``hot_keys_in`` where the same keys
+    are cheaper to come by. Null keys match nothing unless ``null_safe`` is set.
     """
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"A lookup is one of {_LOOKUP_KINDS}, not {how!r}.")
@@ -43,20 +50,8 @@ def lookup_join(
     hash_alike = all(facts.schema[key].dataType == lookup.schema[key].dataType for key in keys)
     if is_small(facts) or facts.isStreaming or not hash_alike:
         return equi_join(facts, lookup, keys, how, null_safe)
-    return _salted_join(facts, lookup, keys, how, null_safe)
-
-
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, null_safe: bool
-) -> DataFrame:
-    """Scatter the facts of each hot key over many salts, and copy its lookup rows to them all."""
-    partitions = shuffle_partitions(facts.sparkSession)
-    salts = min(4 * partitions, _MAX_SALTS)
-    key_hash = F.xxhash64(*columns(keys))
-    # One pass without a shuffle finds every key that would fill half of an average partition.
-    support = 1 / min(2 * partitions, _MAX_HOT_KEYS)
-    hot_hashes = facts.select(key_hash.alias("hash")).freqItems(["hash"], support).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    is_hot = _hot_key_test(facts if hot_keys_in is None else hot_keys_in, keys)
+    salts = min(4 * shuffle_partitions(facts.sparkSession), _MAX_SALTS)
     # A retried task reads the same input partition, so unlike a random salt this one repeats.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -64,6 +59,14 @@ def _salted_join(
     return equi_join(*salted, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def _hot_key_test(df: DataFrame, keys: list[str]) -> Column:
+    """True for every key that would fill half of an average partition, and for few others."""
+    key_hash = F.xxhash64(*columns(keys))
+    support = 1 / min(2 * shuffle_partitions(df.sparkSession), _MAX_HOT_KEYS)
+    (hot_hashes,) = df.select(key_hash.alias("hash")).freqItems(["hash"], support).first()
+    return key_hash.isin(hot_hashes)
+
+
 def natural_join(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
     """Look up ``right`` on all the column names that the two sides share."""
     shared = [name for name in left.columns if name in right.columns]
@@ -91,10 +94,13 @@ def full_join(facts: DataFrame, lookup: DataFrame, on: Keys) -> DataFrame:
     return lookup_join(facts, lookup, on).unionByName(unmatched, allowMissingColumns=True)
 
 
-def flag_matches(left: DataFrame, right: DataFrame, on: Keys, name: str) -> DataFrame:
+def flag_matches(
+    left: DataFrame, right: DataFrame, on: Keys, name: str, hot_keys_in: DataFrame | None = None
+) -> DataFrame:
     """Add 1 where the key occurs in ``right`` and 0 elsewhere. Repeated keys add no rows."""
     keys = _distinct_keys(right, on).withColumn(name, F.lit(1))
-    return lookup_join(left, keys, on).withColumn(name, F.coalesce(column(name), F.lit(0)))
+    flagged = lookup_join(left, keys, on, hot_keys_in=hot_keys_in)
+    return flagged.withColumn(name, F.coalesce(column(name), F.lit(0)))
 
 
 def key_counts(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:

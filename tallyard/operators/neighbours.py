@@ -44,7 +44,9 @@ class _Splits:
             nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.cuts[nodes])
         return nodes
 
-    def cells_near(self, points: np.ndarray, radii: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    def cells_near(
+        self, points: np.ndarray, radii: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Every (row, cell) where the cell's box is nearer to the row's point than its radius."""
         rows = np.flatnonzero(radii > 0)
         nodes = np.ones(len(rows), dtype=np.int32)
@@ -80,14 +82,17 @@ def nearest_neighbours(
         raise ValueError("k must be positive and the reach above 0 and at most 1.")
     axes = [f"x{place}" for place in range(len(features))]
     located = points.selectExpr(
-        f"{quote(key)} AS id", *[f"double({quote(name)}) AS {axis}" for name, axis in zip(features, axes)]
+        f"{quote(key)} AS id",
+        *[f"double({quote(name)}) AS {axis}" for name, axis in zip(features, axes)]
     ).withColumn("nudge", seeded_fraction("id", 1) * _NUDGE)
     n = located.count()
     depth = min(math.ceil(math.log2(max(n / cell_points, 1))), _MAX_DEPTH)
     splits = _find_splits(located, axes, n, depth)
 
     at_home = stage(_search_own_cell(_with_cell(located, axes, splits, depth), axes, k, 2**depth))
-    found = at_home.selectExpr("id", "inline(arrays_zip(neighbours, distances)) AS (neighbour, distance)")
+    found = at_home.selectExpr(
+        "id", "inline(arrays_zip(neighbours, distances)) AS (neighbour, distance)"
+    )
     if depth > 0:
         found = found.union(_search_other_cells(at_home, axes, k, splits, depth, reach))
     nearest = top_k(found, k, ["distance", "neighbour"], ["id"])
@@ -116,7 +121,9 @@ def _find_splits(located: DataFrame, axes: list[str], n: int, depth: int) -> _Sp
             nodes = _median_splits(_nudged(sample, axes), sample["cell"][0].as_py(), levels)
             return pa.table(list(map(list, zip(*nodes))), names=["node", "axis", "cut"])
 
-        drawn = located.where(seeded_fraction("id", 2) < _SAMPLE_PER_CELL * 2 ** (done + levels) / n)
+        drawn = located.where(
+            seeded_fraction("id", 2) < _SAMPLE_PER_CELL * 2 ** (done + levels) / n
+        )
         cells = by_group_number(_with_cell(drawn, axes, splits, done), "cell", 2**done)
         grown = cells.applyInArrow(split_cell, "node long, axis long, cut double").toArrow()
         splits.axes[grown["node"].to_numpy()] = grown["axis"].to_numpy()
@@ -149,8 +156,9 @@ def _search_own_cell(placed: DataFrame, axes: list[str], k: int, cells: int) ->
         return cell.append_column("distances", pa.ListArray.from_arrays(offsets, distances))
 
     placed = placed.drop("nudge")
-    found = f"neighbours ARRAY<{placed.schema['id'].dataType.simpleString()}>, distances ARRAY<DOUBLE>"
-    return by_group_number(placed, "cell", cells).applyInArrow(search, f"{placed.schema.toDDL()}, {found}")
+    id_type = placed.schema["id"].dataType.simpleString()
+    schema = f"{placed.schema.toDDL()}, neighbours ARRAY<{id_type}>, distances ARRAY<DOUBLE>"
+    return by_group_number(placed, "cell", cells).applyInArrow(search, schema)
 
 
 def _search_other_cells(
@@ -168,7 +176,9 @@ def _search_other_cells(
     def search(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
         bounds = visitors["bound"].to_numpy()
-        rows, picks, distances = _closest(as_matrix(visitors, axes), as_matrix(cell, axes), k, bounds, False)
+        rows, picks, distances = _closest(
+            as_matrix(visitors, axes), as_matrix(cell, axes), k, bounds, False
+        )
         found = {"id": visitors["id"].take(rows), "neighbour": cell["id"].take(picks)}
         return pa.table({**found, "distance": distances})
 
@@ -177,7 +187,8 @@ def _search_other_cells(
     visitors = by_group_number(bounded.mapInArrow(visit, bounded.schema), "cell", 2**depth)
     members = by_group_number(at_home.selectExpr("cell", "id", *axes), "cell", 2**depth)
     id_type = at_home.schema["id"].dataType.simpleString()
-    return visitors.cogroup(members).applyInArrow(search, f"id {id_type}, neighbour {id_type}, distance double")
+    schema = f"id {id_type}, neighbour {id_type}, distance double"
+    return visitors.cogroup(members).applyInArrow(search, schema)
 
 
 def _closest(

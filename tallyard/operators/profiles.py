@@ -6,17 +6,17 @@ A profile names every column, also when the table has no rows.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DateType, DoubleType, FloatType, IntegerType
 
 from tallyard.functions.names import column, formulas, quote
 from tallyard.functions.strings import trim_space
+from tallyard.operators.aggregates import count_by
 from tallyard.operators.columns import column_names
 from tallyard.operators.quantiles import MEAN, quantile, rank_counts, sample_sd
 from tallyard.operators.ranking import falling, top_k
-from tallyard.operators.reshape import pivot_longer, stack_formulas
+from tallyard.operators.reshape import pivot_longer, stack_formulas, text_table
 from tallyard.runtime.sizing import spread
 from tallyard.runtime.staging import stage_if_large
 
@@ -27,6 +27,8 @@ SKETCH_BITS = 14
 # Approximate quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 1000
 
+_QUARTILES = "array(0.25, 0.5, 0.75)"
+
 
 def distinct_sketch(name: str) -> str:
     """Aggregate: a mergeable sketch of the distinct non-null values of a column of any type."""
@@ -34,18 +36,6 @@ def distinct_sketch(name: str) -> str:
     return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS})"
 
 
-def _catalogue(df: DataFrame, names: Sequence[str], **details: Sequence[str]) -> DataFrame:
-    texts = {"column_name": names, **details}
-    table = pa.table({field: pa.array(values, pa.string()) for field, values in texts.items()})
-    return df.sparkSession.createDataFrame(table)
-
-
-def _cells(df: DataFrame, names: Sequence[str], formula) -> DataFrame:
-    """One row per input row and column, with ``formula(name)`` as ``_cell``."""
-    converted = df.select(*formulas(**{name: formula(name) for name in names}))
-    return pivot_longer(spread(converted), names, "column_name", "_cell", keep=[])
-
-
 def profile_columns(
     df: DataFrame, descriptions: Mapping[str, str] | None = None, numeric_stats: bool = True
 ) -> DataFrame:
@@ -58,9 +48,9 @@ def profile_columns(
     parts = [_count_profile(df, others)] if others else []
     parts += [_numeric_profile(df, numeric)] if numeric else []
     measured = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
-    catalogue = _catalogue(
-        df,
-        df.columns,
+    catalogue = text_table(
+        df.sparkSession,
+        column_name=df.columns,
         data_type=[field.dataType.simpleString() for field in df.schema],
         description=[(descriptions or {}).get(name, "") for name in df.columns],
     )
@@ -74,17 +64,31 @@ def profile_columns(
 
 
 def _count_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    cells = _cells(df, names, lambda name: f"string({quote(name)})")
-    values = cells.groupBy("column_name", "_cell").agg(*formulas(_rows="count(*)"))
+    def comparable(name: str) -> tuple[str, str]:
+        """The value as a double where that loses nothing, since making text of it is slow."""
+        value, kind = quote(name), df.schema[name].dataType
+        if isinstance(kind, DateType):
+            return f"double(unix_date({value}))", "string(NULL)"
+        if isinstance(kind, DoubleType | FloatType | IntegerType):
+            return f"nanvl(double({value}), NULL)", "string(NULL)"
+        return "double(NULL)", f"string({value})"
+
+    values = _value_counts(df, {name: comparable(name) for name in names})
     return values.groupBy("column_name").agg(
         *formulas(
             row_count="sum(_rows)",
-            missing_count="sum(if(_cell IS NULL, _rows, 0))",
-            distinct_count="count(_cell)",
+            missing_count="sum(if(_value IS NULL AND _text IS NULL, _rows, 0))",
+            distinct_count="count(_value) + count(_text)",
         )
     )
 
 
+def _value_counts(df: DataFrame, cells: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """The ``_rows`` of each column's values, which are given as a ``_value`` and a ``_text``."""
+    keys = ["column_name", "_value", "_text"]
+    return count_by(stack_formulas(spread(df), cells, keys), keys, "_rows")
+
+
 def _numeric_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
     def lossless(name: str) -> tuple[str, str]:
         """The value as a double, and as text where the double does not hold all its digits."""
@@ -94,11 +98,9 @@ def _numeric_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
         survives = f"try_cast(double({value}) AS {kind.simpleString()}) <=> {value}"
         return f"double({value})", f"if({survives}, '', string({value}))"
 
-    keys = ["column_name", "_value", "_exact"]
-    cells = stack_formulas(spread(df), {name: lossless(name) for name in names}, keys)
-    values = cells.groupBy(*keys).agg(*formulas(_rows="count(*)"))
+    values = _value_counts(df, {name: lossless(name) for name in names})
     return (
-        rank_counts(values, ["column_name"], ties=["_exact"])
+        rank_counts(values, ["column_name"], ties=["_text"])
         .groupBy("column_name")
         .agg(
             *formulas(
@@ -116,12 +118,12 @@ def _numeric_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def approx_profile_columns(df: DataFrame) -> DataFrame:
-    """Exact row and missing counts with sketched distinct counts and quartiles, in a single scan."""
+    """Exact row and missing counts with sketched distinct counts and quartiles, in one scan."""
     numeric = column_names(df, kind="numeric")
 
     def summary(name: str):
         value = quote(name)
-        quartiles = f"percentile_approx(double({value}), array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY})"
+        quartiles = f"percentile_approx(double({value}), {_QUARTILES}, {QUANTILE_ACCURACY})"
         return F.struct(
             F.lit(name).alias("column_name"),
             *formulas(
@@ -145,7 +147,7 @@ def skim_text(df: DataFrame, names: Sequence[str], free_text: Sequence[str] = ()
 
     Columns in ``free_text`` list no frequent values, so only a digest of each text is shuffled.
     """
-    cells = _cells(df, names, quote)
+    cells = pivot_longer(spread(df), names, "column_name", "_cell", keep=[])
     text, is_free = column("_cell"), column("column_name").isin(list(free_text))
     values = stage_if_large(
         cells.groupBy(
@@ -172,7 +174,7 @@ def skim_text(df: DataFrame, names: Sequence[str], free_text: Sequence[str] = ()
         .groupBy("column_name")
         .agg(*formulas(top="sort_array(collect_list(struct(rank_no, value, n)))"))
     )
-    joined = _catalogue(df, names).join(overview, "column_name", "left")
+    joined = text_table(df.sparkSession, column_name=names).join(overview, "column_name", "left")
     return joined.join(leaders, "column_name", "left").selectExpr(
         "column_name",
         "coalesce(missing_count, 0) AS missing_count",

@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import column, columns, formulas, literal, quote
@@ -69,6 +70,12 @@ def stack_tables(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def text_table(spark: SparkSession, **texts: Sequence[str]) -> DataFrame:
+    """Lists of names as a table, to give a result its rows whether or not the data has any."""
+    arrays = {name: pa.array(values, pa.string()) for name, values in texts.items()}
+    return spark.createDataFrame(pa.table(arrays))
+
+
 def split_rows(df: DataFrame, name: str, pattern: str, number: str = "part_no") -> DataFrame:
     """One row per trimmed, non-empty part of a text. ``number`` is its place among all parts."""
     parts = df.select("*", F.posexplode(F.split(column(name), pattern)).alias("_place", "_part"))

@@ -11,6 +11,7 @@ from tallyard.operators.joins import lookup_join
 from tallyard.operators.ranking import head
 from tallyard.operators.windows import number_rows
 from tallyard.runtime.sizing import is_small
+from tallyard.runtime.staging import stage_if_large
 
 _FRACTION_BITS = 53
 
@@ -50,5 +51,6 @@ def pseudonymize(df: DataFrame, codes: dict[str, str], seed: int) -> DataFrame:
     """
     coded = df
     for name, code in codes.items():
-        coded = lookup_join(coded, pseudonyms(df, name, code, seed), name).drop(name)
+        mapping = stage_if_large(pseudonyms(df, name, code, seed))
+        coded = lookup_join(coded, mapping, name, hot_keys_in=df).drop(name)
     return coded

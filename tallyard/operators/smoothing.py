@@ -120,7 +120,9 @@ def _fit_curve(cells: dict[str, np.ndarray], span: float, points: int) -> dict[s
         influence, determined = _influence(grid, cells["_x"], cells["_count"], neighbours)
         variance = _residual_squares(cells, neighbours) / (n - MODEL_FREEDOM)
         fit = np.where(determined, influence @ cells["_y"], np.nan)
-        error = np.where(determined, np.sqrt(variance * (influence**2 @ (1 / cells["_count"]))), np.nan)
+        error = np.where(
+            determined, np.sqrt(variance * (influence**2 @ (1 / cells["_count"]))), np.nan
+        )
     point_no = np.arange(1, points + 1, dtype=np.int32)
     return {"point_no": point_no, "n": np.full(points, n), "x": grid, "fit": fit, "error": error}
 
@@ -128,7 +130,7 @@ def _fit_curve(cells: dict[str, np.ndarray], span: float, points: int) -> dict[s
 def _influence(
     targets: np.ndarray, x: np.ndarray, counts: np.ndarray, neighbours: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """How much each cell's mean adds to the fit at each target, and where a quadratic is determined.
+    """What each cell's mean adds to the fit at each target, and where a quadratic is determined.
 
     The fit is expanded in polynomials that are orthogonal under the weights. That stays accurate
     far from the data, and falls back to a lower degree where too few cells have weight.

@@ -18,7 +18,7 @@ from tallyard.operators.quantiles import (
     sample_sd,
     trimmed_mean,
 )
-from tallyard.operators.reshape import stack_formulas
+from tallyard.operators.reshape import stack_formulas, text_table
 from tallyard.operators.windows import with_group_stats, with_running
 from tallyard.runtime.staging import stage_if_large
 
@@ -46,7 +46,9 @@ def summary_table(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFram
 
 def skim_numeric(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Completeness, mean, sample sd, five exact quantiles and a five-bin histogram."""
-    ranked = with_group_stats(ranked_values(df, value, by), by, _low="min(_value)", _high="max(_value)")
+    ranked = with_group_stats(
+        ranked_values(df, value, by), by, _low="min(_value)", _high="max(_value)"
+    )
     scaled = f"coalesce(try_divide({SKIM_BINS} * (_value - _low), _high - _low), 0)"
     binned = ranked.selectExpr("*", f"least(floor({scaled}), {SKIM_BINS - 1}) AS _bin")
     counts = ", ".join(f"sum(if(_bin = {place}, _weight, 0))" for place in range(SKIM_BINS))
@@ -110,6 +112,10 @@ def balance_table(
         **{name: (f"string({quote(name)})", "double(NULL)") for name in categorical},
     }
     cells = stack_formulas(df, traits, ["variable", "level", "_figure"], keep=by)
+    if not by:
+        # A blank cell gives each numeric variable its row even when the table has none.
+        blanks = text_table(df.sparkSession, variable=numeric).selectExpr("*", "''", "NULL")
+        cells = cells.union(blanks)
     levels = cells.groupBy(*columns(by), "variable", "level").agg(
         *formulas(
             _rows="count(*)",

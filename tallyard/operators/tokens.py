@@ -71,7 +71,9 @@ def expand_contractions(docs: DataFrame, key: str, text: str, contractions: Data
         return _expand_by_join(docs, key, text, contractions)
     long_forms = F.from_json(F.lit(json.dumps(dict(entries))), "map<string, string>")
     pattern = _APOSTROPHE_RUNS if all("'" in word for word, _ in entries) else _EVERY_RUN
-    pieces = F.transform(find_all(text, pattern), lambda piece: F.coalesce(long_forms[piece], piece))
+    pieces = F.transform(
+        find_all(text, pattern), lambda piece: F.coalesce(long_forms[piece], piece)
+    )
     return docs.withColumn(text, F.array_join(pieces, ""))
 
 

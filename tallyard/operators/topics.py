@@ -28,7 +28,7 @@ MAX_SCANS = 20
 # EM stops once a new model raises the expected log-likelihood per word by less than this.
 TOLERANCE = 0.003
 TOPIC_PRIOR = 0.1
-TERM_PRIOR = 0.05
+TERM_PRIOR = 1 / 16
 
 _STARTS = 4
 _SAMPLE_WORDS = 200_000

@@ -16,6 +16,7 @@ from tallyard.operators.reshape import stack_formulas
 from tallyard.operators.summaries import balance_table
 from tallyard.plans.grocery.shoppers import DEMOGRAPHICS
 from tallyard.plans.grocery.spend import SMALLEST_AMOUNT, categories
+from tallyard.runtime.sizing import is_small
 from tallyard.runtime.staging import stage, stage_if_large
 
 CLUSTERS = 7
@@ -26,6 +27,7 @@ MAX_CLUSTERS = 20
 CURVE_STARTS = 4
 CURVE_TOLERANCE = 0.002
 NEIGHBOURS = 5
+# On a large table this saves most of the search, and misses about one neighbour in 500.
 NEIGHBOUR_REACH = 0.6
 RADIUS_STEP, RADIUS_STEPS = 0.5, 24
 
@@ -81,8 +83,9 @@ class Diets:
         """Points, clustered or not, on the map of the first two principal components."""
         return principal_components(points, self.scores).drop(*self.categories, *self.scores)
 
-    def nearest(self, k: int = NEIGHBOURS, reach: float = NEIGHBOUR_REACH) -> DataFrame:
-        """For each shopper, the others with the most similar diet."""
+    def nearest(self, k: int = NEIGHBOURS, exact: bool = False) -> DataFrame:
+        """For each shopper, the others with the most similar diet; always exact on small input."""
+        reach = 1.0 if exact or is_small(self.points) else NEIGHBOUR_REACH
         found = nearest_neighbours(self.points, "cust_id", self.scores, k, reach=reach)
         return found.withColumnRenamed("neighbour", "neighbour_id")
 

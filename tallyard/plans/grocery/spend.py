@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.functions.names import literal
 from tallyard.functions.numbers import money_total, row_total
 from tallyard.operators.columns import column_names, rename_columns, select_columns
 from tallyard.operators.distributions import box_stats, density
@@ -44,8 +43,7 @@ def typical_amounts(spend: DataFrame) -> DataFrame:
 
 def category_summary(spend: DataFrame) -> DataFrame:
     """Mean, standard deviation and range of every category, also of one without amounts."""
-    names = ", ".join(map(literal, categories(spend)))
-    listed = spend.sparkSession.sql(f"SELECT explode(array({names})) AS category")
+    listed = text_table(spend.sparkSession, category=categories(spend))
     summary = summary_table(amounts(spend), "amount", ["category"])
     renamed = summary.withColumnsRenamed({"min_value": "min_spend", "max_value": "max_spend"})
     return listed.join(renamed, "category", "left").fillna(0, ["n", "missing_count"])

@@ -1,4 +1,4 @@
-"""The tables behind the dashboard's chart builder."""
+"""The tables behind the dashboard's filters and chart builder."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,20 +7,31 @@ from pyspark.sql import DataFrame
 
 from tallyard.functions.names import columns, formulas
 from tallyard.functions.numbers import MONEY_DIGITS, round_measure
-from tallyard.operators.aggregates import aggregate_by
+from tallyard.operators.aggregates import aggregate_by, date_domain, facet_domains
 from tallyard.operators.columns import require_kind
 from tallyard.operators.distributions import box_outliers, box_stats, histogram
 from tallyard.operators.filters import drop_nulls
 from tallyard.operators.ranking import falling, top_k
 from tallyard.operators.reshape import pivot_longer
 from tallyard.operators.windows import in_ranges, number_rows
-from tallyard.plans.orders.model import roll_up_orders
+from tallyard.plans.orders.model import OrderData, roll_up_orders
+from tallyard.plans.orders.sales import daily_sales
 
 TOP_GROUPS = 25
 BIN_COUNTS = range(5, 101)
 _KEYS = {"line": "row_id", "order": "order_id"}
 
 
+def filter_choices(data: OrderData) -> DataFrame:
+    """The segments, regions, categories and dates that have lines."""
+    buyers, days = data.customer_totals("segment", "sales_region"), daily_sales(data.lines)
+    return (
+        facet_domains(buyers, ["segment", "sales_region"])
+        .union(facet_domains(days, ["category"]))
+        .union(date_domain(days, "order_date"))
+    )
+
+
 @dataclass(frozen=True)
 class ChartBuilder:
     """Charts of order lines, filtered or not, at grain ``line`` or ``order``.

@@ -19,7 +19,7 @@ TOP_ORDERS = 10
 
 def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns of the line model, which the chart builder offers as measures."""
-    return select_columns(OrderData(spark, data_dir).model, kind="numeric")
+    return select_columns(OrderData(spark, data_dir).model(), kind="numeric")
 
 
 def focus_months_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def focus_months_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that pass the date, segment, region and category filters of the standard export."""
-    return STANDARD_EXPORT.apply(OrderData(spark, data_dir).model)
+    return OrderData(spark, data_dir).model(STANDARD_EXPORT)
 
 
 def selection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def selection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's preview: the first five lines that its default filters keep."""
-    return head(EVERYTHING.apply(OrderData(spark, data_dir).model), PREVIEW_LINES, ["row_id"])
+    return head(OrderData(spark, data_dir).model(EVERYTHING), PREVIEW_LINES, ["row_id"])
 
 
 def lines_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def flagged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order, with 1 if it was returned and 0 if not."""
     data = OrderData(spark, data_dir)
     orders = drop_nulls(data.lines, "order_id").select("order_id").distinct()
-    return with_return_flag(orders, data.returns)
+    return with_return_flag(orders, data.returns, data.lines)
 
 
 def unreadable_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:

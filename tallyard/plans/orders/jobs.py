@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.aggregates import aggregate_where, facet_domains, quarter_spans
+from tallyard.operators.aggregates import aggregate_where, quarter_spans
 from tallyard.operators.distributions import box_stats
 from tallyard.operators.filters import drop_nulls
 from tallyard.operators.profiles import profile_columns
 from tallyard.operators.ranking import falling, head
 from tallyard.operators.reshape import stack_tables
 from tallyard.plans.orders import quality, sales
+from tallyard.plans.orders.explore import filter_choices
 from tallyard.plans.orders.kpis import key_metrics
-from tallyard.plans.orders.model import EVERYTHING, FACETS, OrderData, Selection, roll_up_orders
+from tallyard.plans.orders.model import EVERYTHING, OrderData, Selection, roll_up_orders
 from tallyard.plans.orders.quality import COLUMN_DESCRIPTIONS
 from tallyard.plans.orders.uploads import ParsedUploads, apply_uploads, merged_lines_table
 from tallyard.runtime.concurrency import run_together
@@ -45,17 +46,16 @@ def orders_dashboard_refresh(
     Nothing is written if an input cannot be read or if no line has a readable order date.
     """
     data = OrderData(spark, data_dir, checked=True)
-    model = data.model
+    selected = data.model(selection)
     if drop_nulls(data.dated_lines, "order_date").isEmpty():
         raise InputError("No order date is readable; dates are written like 3/7/16.")
     outputs = Outputs.at(spark, output_dir, "orders-dashboard")
-    model = stage(spread(model))
-    lines = selection.apply(model)
+    lines = stage(spread(selected))
     tabs = {
         "column_summary": lambda: profile_columns(lines, COLUMN_DESCRIPTIONS, numeric_stats=False),
         "order_totals": lambda: roll_up_orders(lines),
         "key_metrics": lambda: key_metrics(lines),
-        "filter_choices": lambda: facet_domains(model, FACETS, "order_date"),
+        "filter_choices": lambda: filter_choices(data),
         "monthly_sales_by_category": lambda: sales.category_months(lines),
         "return_rate_by_category": lambda: sales.return_rates(lines, data.returns, "category"),
         "sales_by_region": lambda: sales.region_sales(lines),
@@ -76,7 +76,7 @@ def order_filtered_export(
     selection: Selection = STANDARD_EXPORT,
 ) -> DataFrame:
     """Export the selected lines, with all their details, as CSV, and return what the files hold."""
-    lines = selection.apply(OrderData(spark, data_dir).model)
+    lines = OrderData(spark, data_dir).model(selection)
     path = Outputs.at(spark, output_dir, "orders-export").path("filtered_lines_csv")
     write_csv(lines, path)
     return read_csv(spark, path, lines.schema, na_values=(), line_end="\n")
@@ -95,10 +95,8 @@ def orders_full_analysis(
     unreadable = quality.unreadable_dates(lines)
     if strict and not outputs.write("unreadable_dates", unreadable).isEmpty():
         raise InputError(f"Some dates are unreadable; see {outputs.path('unreadable_dates')}.")
-    details = ("segment", "sales_region", "city", "state_name")
-    placed = stage_if_large(
-        data.lines_with(*details).selectExpr("order_id", "sales_amount", "profit", *details)
-    )
+    placed = data.lines_with("city", "state_name")
+    buyers = stage_if_large(data.customer_totals("segment", "sales_region"))
     days = sales.daily_sales(lines)
     tables = {
         "column_profiles": lambda: quality.input_profiles(data),
@@ -112,8 +110,8 @@ def orders_full_analysis(
         "monthly_sales_by_category": lambda: sales.category_months(days),
         "monthly_sales_window": lambda: sales.category_months_wide(days),
         "fourth_quarters": lambda: quarter_spans(days, "order_date"),
-        "sales_by_region": lambda: sales.region_sales(placed),
-        "profit_by_segment": lambda: sales.segment_profit(placed),
+        "sales_by_region": lambda: sales.region_sales(buyers),
+        "profit_by_segment": lambda: sales.segment_profit(buyers),
     }
     return _findings(outputs.write_all(tables))
 

@@ -10,8 +10,9 @@ from tallyard.functions.names import formulas
 from tallyard.functions.numbers import money_total
 from tallyard.operators.filters import drop_nulls
 from tallyard.operators.profiles import distinct_sketch
-from tallyard.plans.orders.model import EVERYTHING, FACETS, per_month
-from tallyard.runtime.staging import stage
+from tallyard.plans.orders.model import FACETS, per_month
+from tallyard.runtime.sizing import is_small
+from tallyard.runtime.staging import stage_if_large
 
 DIMENSIONS = ("order_year", *FACETS)
 # Up to this many cells, the set of cells that a customer or order touches is held in one row.
@@ -50,15 +51,15 @@ def key_metrics(lines: DataFrame) -> DataFrame:
     )
 
 
-def metrics_by_selection(model: DataFrame, max_cells: int = MAX_FOOTPRINT_CELLS) -> DataFrame:
+def metrics_by_selection(selected: DataFrame, max_cells: int = MAX_FOOTPRINT_CELLS) -> DataFrame:
     """The key metrics for one or all (null) of each of year, segment, region and category."""
     facts = ("order_id", "customer_id", "sales_amount", "profit", "returned_flag")
     year = "year(order_date) AS order_year"
-    lines = stage(EVERYTHING.apply(model).selectExpr(year, *FACETS, *facts))
+    lines = stage_if_large(selected.selectExpr(year, *FACETS, *facts))
     cells = lines.groupBy(*DIMENSIONS).agg(
         *formulas(sales_amount="sum(sales_amount)", profit="sum(profit)")
     )
-    if cells.count() > max_cells:
+    if not is_small(lines) and cells.count() > max_cells:
         return lines.cube(*DIMENSIONS).agg(*_totals(), *_distinct_counts())
     return _cube_by_footprints(lines, cells)
 
@@ -82,14 +83,17 @@ def _cube_by_footprints(lines: DataFrame, cells: DataFrame) -> DataFrame:
         .unionByName(footprints("order_id", orders="count(*)", returned="sum(returned)"), True)
     )
     choices = [(f"cell.{name} AS {name}", f"NULL AS {name}") for name in DIMENSIONS]
-    selections = ", ".join(f"struct({', '.join(chosen)})" for chosen in product(*choices))
-    reached = f"array_distinct(flatten(transform(cells, cell -> array({selections}))))"
+    selections = ", ".join(
+        f"array_distinct(transform(cells, cell -> struct({', '.join(chosen)})))"
+        for chosen in product(*choices)
+    )
     counts = formulas(
         customer_count="coalesce(sum(customers), 0)",
         order_count="coalesce(sum(orders), 0)",
         return_rate="try_divide(sum(returned), sum(orders))",
     )
-    return parts.selectExpr("*", f"inline({reached})").groupBy(*DIMENSIONS).agg(*_totals(), *counts)
+    copies = parts.selectExpr("*", f"inline(concat({selections}))")
+    return copies.groupBy(*DIMENSIONS).agg(*_totals(), *counts)
 
 
 def approx_period_metrics(lines: DataFrame) -> DataFrame:

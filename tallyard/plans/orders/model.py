@@ -18,15 +18,8 @@ from tallyard.sources.tables import read_checked_table, read_table
 DATE_COLUMNS = ("order_date", "ship_date")
 CUSTOMER_DETAILS = ("segment", "country", "city", "state_name", "postal_code", "sales_region")
 FACETS = ("segment", "sales_region", "category")
-ORDER_DETAILS = (
-    "customer_id",
-    "segment",
-    "sales_region",
-    "city",
-    "state_name",
-    "ship_mode",
-    *DATE_COLUMNS,
-)
+BUYER_DETAILS = ("segment", "sales_region", "city", "state_name")
+ORDER_DETAILS = ("customer_id", *BUYER_DETAILS, "ship_mode", *DATE_COLUMNS)
 
 
 def with_dates(lines: DataFrame) -> DataFrame:
@@ -34,17 +27,14 @@ def with_dates(lines: DataFrame) -> DataFrame:
     return parse_dates(lines, DATE_COLUMNS)
 
 
-def with_customer(
-    lines: DataFrame, customers: DataFrame, details: Sequence[str] = CUSTOMER_DETAILS
-) -> DataFrame:
-    """Add details of each line's customer. Repeated customer rows do not multiply lines."""
-    known = customers.selectExpr("customer_id", *details).distinct()
-    return lookup_join(lines, known, "customer_id")
+def customer_details(customers: DataFrame, details: Sequence[str] = CUSTOMER_DETAILS) -> DataFrame:
+    """One row per customer, so that a repeated row cannot multiply lines."""
+    return customers.selectExpr("customer_id", *details).distinct()
 
 
-def with_return_flag(rows: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add ``returned_flag``: 1 if the row's order has a return, else 0."""
-    return flag_matches(rows, returns, "order_id", "returned_flag")
+def with_return_flag(rows: DataFrame, returns: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``returned_flag`` to rows made from ``lines``: 1 if the order has a return, else 0."""
+    return flag_matches(rows, returns, "order_id", "returned_flag", hot_keys_in=lines)
 
 
 def per_month(lines: DataFrame, by: Sequence[str], *figures: Column) -> DataFrame:
@@ -74,6 +64,30 @@ def roll_up_orders(model: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The dashboard's filters. ``None`` selects everything known, an empty collection nothing.
+
+    A line without a date, category, segment or region never passes.
+    """
+
+    start: date | None = None
+    end: date | None = None
+    segments: Collection[str] | None = None
+    regions: Collection[str] | None = None
+    categories: Collection[str] | None = None
+
+    def of_lines(self, rows: DataFrame) -> DataFrame:
+        in_span = filter_dates(rows, "order_date", self.start, self.end)
+        return filter_facets(in_span, {"category": self.categories})
+
+    def of_customers(self, rows: DataFrame) -> DataFrame:
+        return filter_facets(rows, {"segment": self.segments, "sales_region": self.regions})
+
+
+EVERYTHING = Selection()
+
+
 @dataclass(frozen=True)
 class OrderData:
     """The three order tables of a data folder. With ``checked``, each is validated when opened."""
@@ -104,28 +118,27 @@ class OrderData:
 
     def lines_with(self, *details: str) -> DataFrame:
         """Dated lines with only the named customer details."""
-        return with_customer(self.dated_lines, self.customers, details)
-
-    @cached_property
-    def model(self) -> DataFrame:
-        """Dated lines with their return flag and all customer details."""
-        return with_customer(with_return_flag(self.dated_lines, self.returns), self.customers)
-
-
-@dataclass(frozen=True)
-class Selection:
-    """The dashboard's filters. ``None`` selects everything known, an empty collection nothing."""
-
-    start: date | None = None
-    end: date | None = None
-    segments: Collection[str] | None = None
-    regions: Collection[str] | None = None
-    categories: Collection[str] | None = None
-
-    def apply(self, model: DataFrame) -> DataFrame:
-        """The lines that pass. One without a date, segment, region or category never does."""
-        chosen = dict(zip(FACETS, (self.segments, self.regions, self.categories)))
-        return filter_facets(filter_dates(model, "order_date", self.start, self.end), chosen)
-
-
-EVERYTHING = Selection()
+        customers = customer_details(self.customers, details)
+        return lookup_join(self.dated_lines, customers, "customer_id")
+
+    def customer_totals(self, *details: str) -> DataFrame:
+        """The ``line_count``, ``sales_amount`` and ``profit`` of each known customer with lines."""
+        totals = self.lines.groupBy("customer_id").agg(
+            *formulas(line_count="count(*)", sales_amount="sum(sales_amount)", profit="sum(profit)")
+        )
+        return totals.join(customer_details(self.customers, details), "customer_id")
+
+    def model(self, selection: Selection | None = None) -> DataFrame:
+        """Dated lines, all or the selected ones, with their return flag and customer details."""
+        lines, customers, how = self.dated_lines, customer_details(self.customers), "left"
+        if selection is not None:
+            lines, customers = selection.of_lines(lines), selection.of_customers(customers)
+            how = "inner"
+        placed = lookup_join(lines, customers, "customer_id", how, hot_keys_in=self.lines)
+        flagged = with_return_flag(placed, self.returns, self.lines)
+        return flagged.selectExpr(*lines.columns, "returned_flag", *CUSTOMER_DETAILS)
+
+    def orders(self) -> DataFrame:
+        """The model rolled up to orders. Returns are looked up per order, not per line."""
+        totals = roll_up_orders(self.lines_with(*BUYER_DETAILS))
+        return with_return_flag(totals, self.returns, self.lines)

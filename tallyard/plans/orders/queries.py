@@ -2,23 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators.aggregates import facet_domains
 from tallyard.operators.profiles import approx_profile_columns
 from tallyard.plans.orders import kpis, quality, sales
-from tallyard.plans.orders.explore import ChartBuilder
-from tallyard.plans.orders.model import FACETS, OrderData, roll_up_orders
+from tallyard.plans.orders.explore import ChartBuilder, filter_choices
+from tallyard.plans.orders.model import EVERYTHING, OrderData
 from tallyard.plans.orders.uploads import ParsedUploads
 from tallyard.sources.tables import read_table
 
 
 def order_line_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with typed dates, its return flag and its customer's details."""
-    return OrderData(spark, data_dir).model
+    return OrderData(spark, data_dir).model()
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, with its details, totals and return flag."""
-    return roll_up_orders(OrderData(spark, data_dir).model)
+    return OrderData(spark, data_dir).orders()
 
 
 def order_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +42,12 @@ def order_upload_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments, regions, categories and date range that the dashboard's filters offer."""
-    lines = OrderData(spark, data_dir).lines_with("segment", "sales_region")
-    return facet_domains(lines, FACETS, "order_date")
+    return filter_choices(OrderData(spark, data_dir))
 
 
 def order_kpis_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key metrics for every choice of one or all years, segments, regions and categories."""
-    return kpis.metrics_by_selection(OrderData(spark, data_dir).model)
+    return kpis.metrics_by_selection(OrderData(spark, data_dir).model(EVERYTHING))
 
 
 def approx_monthly_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +74,12 @@ def technology_return_drilldown(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales of each customer region, largest first."""
-    return sales.region_sales(OrderData(spark, data_dir).lines_with("sales_region"))
+    return sales.region_sales(OrderData(spark, data_dir).customer_totals("sales_region"))
 
 
 def profit_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total profit of each customer segment, most profitable first."""
-    return sales.segment_profit(OrderData(spark, data_dir).lines_with("segment"))
+    return sales.segment_profit(OrderData(spark, data_dir).customer_totals("segment"))
 
 
 def average_order_value_by_place(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def return_rates(lines: DataFrame, returns: DataFrame, group: str) -> DataFrame:
         returned_orders="sum(returned_flag)",
         return_rate="sum(returned_flag) / count(*)",
     )
-    rates = with_return_flag(orders, returns).groupBy(group).agg(*figures)
+    rates = with_return_flag(orders, returns, lines).groupBy(group).agg(*figures)
     return with_rank(rates, [falling("return_rate"), group])
 
 
@@ -81,10 +81,10 @@ def return_drilldown(lines: DataFrame, returns: DataFrame, category: str) -> Dat
     return rates.select(*rates.columns[:-1], label, "rank_no")
 
 
-def region_sales(lines: DataFrame) -> DataFrame:
-    """Total sales of each customer region, largest first, with a label in millions."""
+def region_sales(rows: DataFrame) -> DataFrame:
+    """Total sales of each region, from lines or customer totals, with a label in millions."""
     totals = (
-        drop_nulls(lines, "sales_region")
+        drop_nulls(rows, "sales_region")
         .groupBy("sales_region")
         .agg(money_total("sales_amount").alias("total_sales"))
         .withColumn("sales_label", format_measure("total_sales", "millions"))
@@ -92,12 +92,12 @@ def region_sales(lines: DataFrame) -> DataFrame:
     return with_rank(totals, [falling("total_sales"), "sales_region"])
 
 
-def segment_profit(lines: DataFrame) -> DataFrame:
+def segment_profit(customer_totals: DataFrame) -> DataFrame:
     """Lines and total profit of each customer segment, most profitable first."""
     totals = (
-        drop_nulls(lines, "segment")
+        drop_nulls(customer_totals, "segment")
         .groupBy("segment")
-        .agg(*formulas(line_count="count(*)"), money_total("profit").alias("total_profit"))
+        .agg(*formulas(line_count="sum(line_count)"), money_total("profit").alias("total_profit"))
     )
     return with_rank(totals, [falling("total_profit"), "segment"])
 

@@ -12,6 +12,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
@@ -19,7 +21,7 @@ _DIALECT = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` by a folder of CSV files. Null and empty text are both written as nothing."""
+    """Replace ``path`` by a folder of CSV files. Null and empty text both leave no trace."""
     df.write.mode("overwrite").options(**_DIALECT, lineSep="\n", emptyValue="").csv(path)
 
 
@@ -58,5 +60,9 @@ def read_csv(
     names = ["_index"] * skipped + [field.name for field in fields]
     as_text = StructType([StructField(name, StringType()) for name in names])
     texts = reader.csv(path, schema=as_text, nullValue="").drop("_index")
-    types = {field.name: field.dataType.simpleString() for field in fields if field.dataType != StringType()}
+    types = {
+        field.name: field.dataType.simpleString()
+        for field in fields
+        if field.dataType != StringType()
+    }
     return cast_columns(nullify(texts, na_values) if na_values else texts, types)

@@ -44,7 +44,9 @@ def csv_fields(record: ColumnOrName) -> Column:
     def unquoted(field: Column) -> Column:
         parts = rf'(?s)"({_INSIDE_QUOTES})"?+(.*)'
         inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+        after = F.regexp_extract(field, parts, 2)
+        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(F.split(record, ","))
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(plain)

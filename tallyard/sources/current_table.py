@@ -79,7 +79,8 @@ class CurrentTable:
         return self.spark.read.schema(f"{self.schema}, bucket int").parquet(path)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._empty().schema).selectExpr("*", self._bucket).hint("rebalance", "bucket")
+        conformed = rows.to(self._empty().schema)
+        return conformed.selectExpr("*", self._bucket).hint("rebalance", "bucket")
 
     def _write(self, rows: DataFrame, path: str, overwrite: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)

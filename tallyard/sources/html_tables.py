@@ -21,7 +21,9 @@ _MAX_COLSPAN = 1000
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _HIDDEN = r"!--.*?(?:-->|\Z)|script\b.*?(?:</script\s*>|\Z)|style\b.*?(?:</style\s*>|\Z)"
-_MARKUP = re.compile(rf"<(?:{_HIDDEN}|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z))", re.I | re.S | re.A)
+_MARKUP = re.compile(
+    rf"<(?:{_HIDDEN}|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z))", re.I | re.S | re.A
+)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.A)
 _SPAN = re.compile(r"\s*\+?([0-9]{1,9})")
 _ROW_ENDS = {"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "caption"}
@@ -59,11 +61,15 @@ def table_cells(pages: DataFrame, markup: str, css_class: str, keep: Sequence[st
     cells = table_rows(pages, markup, css_class, keep).selectExpr(
         *kept, "headers", "posexplode(cells) AS (_place, cell_text)"
     )
-    return cells.selectExpr(*kept, "_place + 1 AS column_no", "headers[_place] AS header", "cell_text")
+    return cells.selectExpr(
+        *kept, "_place + 1 AS column_no", "headers[_place] AS header", "cell_text"
+    )
 
 
 def _attribute(attributes: str, wanted: str) -> str:
-    values = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == wanted)
+    values = (
+        "".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == wanted
+    )
     return next(values, "")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.names import aliased, column, formulas
+from tallyard.functions.names import aliased, formulas
 from tallyard.functions.strings import decode_text, split_key_value, trim_space
 from tallyard.operators.windows import in_key_ranges, number_rows, with_running
 from tallyard.runtime.sizing import spread
@@ -64,4 +64,6 @@ def parse_records(
         name: F.expr(f"min_by(value, if(field = {wanted.index(key) + 1}, opened_at, NULL))")
         for key, name in fields.items()
     }
-    return values.groupBy("record_no").agg(*formulas(first_line_no="min(opened_at)"), *aliased(firsts))
+    return values.groupBy("record_no").agg(
+        *formulas(first_line_no="min(opened_at)"), *aliased(firsts)
+    )

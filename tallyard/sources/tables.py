@@ -31,7 +31,8 @@ SCHEMAS = {
     "order_customers": """customer_id string, segment string, country string, city string,
         state_name string, postal_code string, sales_region string""",
     "order_returns": "order_id string, returned string",
-    "order_uploads": "upload_id bigint, file_name string, uploaded_at timestamp_ntz, csv_text string",
+    "order_uploads": """upload_id bigint, file_name string, uploaded_at timestamp_ntz,
+        csv_text string""",
     "review_dump": "line_no bigint, raw_line binary",
     "food_reviews": """review_id bigint, product_id string, user_id string, score string,
         review_time timestamp_ntz, review_text string""",

@@ -6,7 +6,8 @@ from tallyard.functions.dates import month_start
 from tallyard.functions.names import formulas
 from tallyard.functions.numbers import EXACT_SUM_TYPE, MONEY_DIGITS, exact_sum
 from tallyard.operators.filters import drop_nulls
-from tallyard.plans.orders.model import with_customer, with_dates
+from tallyard.operators.joins import lookup_join
+from tallyard.plans.orders.model import customer_details, with_dates
 from tallyard.sources.current_table import CurrentTable
 from tallyard.sources.outputs import Outputs
 from tallyard.sources.tables import read_table, stream_table
@@ -22,7 +23,8 @@ def live_monthly_sales(lines: DataFrame, customers: DataFrame, folder: str) -> L
         total_sales {EXACT_SUM_TYPE}, total_profit {EXACT_SUM_TYPE}, batch_id bigint"""
 
     def summarise(batch: DataFrame) -> DataFrame:
-        placed = drop_nulls(with_customer(batch, customers, ["sales_region"]), *keys)
+        regions = customer_details(customers, ["sales_region"])
+        placed = drop_nulls(lookup_join(batch, regions, "customer_id", "inner"), *keys)
         return placed.groupBy(*keys).agg(*formulas(line_count="count(*)", **totals))
 
     def present(stored: DataFrame) -> DataFrame:

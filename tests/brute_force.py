@@ -70,7 +70,9 @@ def loess(x: np.ndarray, y: np.ndarray, grid: np.ndarray) -> list[tuple]:
     variance = sum((seen - fitted[value]) ** 2 for value, seen in zip(x, y)) / (len(x) - 5)
     spread = t_critical(len(x) - 5) * math.sqrt(variance)
     rows = [influence(target) for target in grid]
-    return [(None, None) if row is None else (row @ y, spread * np.linalg.norm(row)) for row in rows]
+    return [
+        (None, None) if row is None else (row @ y, spread * np.linalg.norm(row)) for row in rows
+    ]
 
 
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -79,7 +79,9 @@ def assert_same_rows(actual, expected, tolerance: float = TOLERANCE) -> None:
     if not found:
         return
     names = list(found[0])
-    wanted = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in wanted]
+    wanted = [
+        row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in wanted
+    ]
     assert sorted(names) == sorted(wanted[0])
     inexact = [name for name in names if any(isinstance(row[name], float) for row in found)]
 

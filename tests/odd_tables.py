@@ -1,4 +1,4 @@
-"""Input tables with rows that a tidy data set lacks. All of these rows are made up for the tests."""
+"""Input tables with rows that a tidy data set lacks. These rows are made up for the tests."""
 
 import random
 from datetime import date, datetime
@@ -30,6 +30,7 @@ _HOT_KEYS = {
 }
 
 _LINE = {"order_date": "7/31/17", "customer_id": "C odd", "category": "Technology"}
+_BUYER = {"customer_id": "C odd", "segment": "Consumer", "sales_region": "West"}
 _NAMES = ['a, "b"', " padded ", "back\\slash\\", "NA", "", "two\r\nlines\n", "lone\rreturn", "#𝄞"]
 _DATES = ["1/5/98", "12/31/68", "1/1/69", "2/30/16", "1/5/2016", " 1/5/16", "1/5/16\n", "١/٥/١٦"]
 _TEXTS = [
@@ -112,12 +113,14 @@ ODD_ROWS = {
         {**_LINE, "order_id": "", "category": "Only nulls", "sub_category": ""},
         {},
     ],
-    "order_customers": 2
-    * [{"customer_id": "C odd", "segment": "Consumer", "postal_code": "007", "sales_region": "West"}],
+    "order_customers": [_BUYER | {"postal_code": "007"}] * 2,
     "order_returns": [{"order_id": "O odd"}, {"order_id": "O odd"}, {"order_id": "no order"}],
     "order_uploads": [{"uploaded_at": datetime(2018, 6, 1), "csv_text": text} for text in _UPLOADS],
     "review_dump": [{"raw_line": line} for line in _DUMP],
-    "food_reviews": [{"score": "1.0", "user_id": "", "review_text": text} for text in _TEXTS] + [{}],
+    "food_reviews": [
+        *[{"score": "1.0", "user_id": "", "review_text": text} for text in _TEXTS],
+        {},
+    ],
     "word_lists": [
         {"list_name": "valence", "word": "but", "weight": 0.5},
         {"list_name": "booster", "word": "not", "weight": -0.293},

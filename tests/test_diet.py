@@ -78,7 +78,9 @@ def expected_profile(features: pd.DataFrame, labels: pd.Series) -> pd.DataFrame:
     cells = features.join(labels, on="cust_id").groupby(["diet_cluster", "category"]).share
     profile = cells.agg(shoppers="size", mean_share="mean").reset_index()
     across = profile.groupby("category").mean_share
-    return profile.assign(z=(profile.mean_share - across.transform("mean")) / across.transform("std"))
+    return profile.assign(
+        z=(profile.mean_share - across.transform("mean")) / across.transform("std")
+    )
 
 
 def cluster_members(odd_db, labels: pd.Series) -> pd.DataFrame:
@@ -126,7 +128,9 @@ def test_elbow_curve_holds_good_converged_fits(spark, odd_dir, points):
         centres = np.array(row["centres"])
         assert centres.shape == (k, 13)
         assert row["wss"] == pytest.approx(brute_force.wss(values, centres))
-        assert brute_force.wss(values, brute_force.member_means(values, centres)) > 0.99 * row["wss"]
+        assert brute_force.wss(
+            values, brute_force.member_means(values, centres)
+        ) > 0.99 * row["wss"]
         assert row["wss"] <= 1.1 * np.median(brute_force.kmeans_costs(values, k, 5))
 
 
@@ -171,7 +175,9 @@ def test_fewer_distinct_diets_than_clusters(spark, data_dir_of):
     rows = [{"cust_id": name, "purch_beef": x, "purch_veg": y} for name, (x, y) in baskets.items()]
     data_dir = data_dir_of(shopper_spend=rows)
     clusters = jobs.diet_segmentation(spark, data_dir).select("cust_id", "diet_cluster", "distance")
-    assert_same_rows(clusters, [("a", 1, 0), ("b", 1, 0), ("c", 2, 0), ("d", 3, 0), ("e", None, None)])
+    assert_same_rows(
+        clusters, [("a", 1, 0), ("b", 1, 0), ("c", 2, 0), ("d", 3, 0), ("e", None, None)]
+    )
     assert [row.k for row in queries.diet_elbow_curve(spark, data_dir).collect()] == [1, 2, 3]
     assert [row.k for row in queries.diet_silhouette_curve(spark, data_dir).collect()] == [2]
     assert queries.diet_nearest_shoppers(spark, data_dir).count() == 4 * 3
@@ -204,7 +210,9 @@ def test_blocks_estimate_the_figures_of_all_pairs(crowd):
         assert row.share_within == pytest.approx(exact, abs=0.003)
     centres = 8 * np.eye(4)[:3]
     exact = brute_force.mean_silhouette(between, brute_force.distances(centres, values).argmin(0))
-    assert distances.mean_silhouettes(frame, "id", AXES, [centres], 1) == pytest.approx([exact], abs=0.005)
+    assert distances.mean_silhouettes(
+        frame, "id", AXES, [centres], 1
+    ) == pytest.approx([exact], abs=0.005)
 
 
 @pytest.mark.parametrize("reach, recall", [(1.0, 1.0), (0.6, 0.97)])

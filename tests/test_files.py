@@ -16,10 +16,13 @@ from tests.compare import assert_same_rows, settings
 
 def test_any_text_survives_the_trip_through_csv(spark, table, tmp_path):
     rng = random.Random(0)
-    pieces = [",", '"', '""', "\\", "\n", "\r\n", "\r", " ", "\t", "NA", "#", "é", "𝄞", "\ufeff", "0"]
+    pieces = [",", '"', '""', "\\", "\n", "\r\n", "\r", " ", "\t", "NA", "#", "é", "𝄞", "0"]
+    pieces += ["\ufeff", "\0", "\x1a", "\x85", "\u2028"]
     texts = pieces + ["".join(rng.choices(pieces, k=rng.randint(2, 5))) for _ in range(3000)]
     rows = [(text, n, 1 / (n + 1e7), date(1998, 1, 5), texts[-n]) for n, text in enumerate(texts)]
-    frame = table("a string, n int, x double, d date, b string", [*rows, ("", -1, None, None, None)])
+    frame = table(
+        "a string, n int, x double, d date, b string", [*rows, ("", -1, None, None, None)]
+    )
     write_csv(frame, str(tmp_path))
 
     back = read_csv(spark, str(tmp_path), frame.schema, na_values=(), line_end="\n")
@@ -42,7 +45,8 @@ def test_types_are_inferred_past_an_index_a_mark_and_missing_values(spark, tmp_p
 def test_extracts_are_matched_to_a_table_by_header(spark, tmp_path):
     path = tmp_path / "standings.csv"
     path.write_text(
-        "Team Name,season,extra,Division,tier,position,points,goals_for,goals_against,Goal-Difference\n"
+        "Team Name,season,extra,Division,tier,position,points,"
+        "goals_for,goals_against,Goal-Difference\n"
         "A Women,2019-2020,x,North,1,2,NA,3,oops,-1\n"
     )
     expected = [(1, "2019-2020", "North", 1, "A Women", 2, None, 3, None, -1)]

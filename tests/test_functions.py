@@ -12,7 +12,10 @@ from tests.brute_force import t_probability
 @pytest.fixture
 def evaluate(table):
     def apply(expression, values, kind="string"):
-        return [row[0] for row in table(f"x {kind}", [(v,) for v in values]).select(expression).collect()]
+        return [
+            row[0]
+            for row in table(f"x {kind}", [(v,) for v in values]).select(expression).collect()
+        ]
 
     return apply
 
@@ -27,7 +30,9 @@ def check(evaluate):
 
 def test_awkward_names_and_texts_are_quoted(table):
     frame = table("x int", [(1,)]).toDF("2023\n`rank`.x")
-    assert frame.select(column(frame.columns[0]), F.expr(literal("it's \\n"))).first() == (1, "it's \\n")
+    assert frame.select(
+        column(frame.columns[0]), F.expr(literal("it's \\n"))
+    ).first() == (1, "it's \\n")
 
 
 def test_short_dates_pivot_at_1969_and_refuse_everything_else(check):
@@ -58,7 +63,9 @@ def test_plain_numbers_have_no_padding_or_exponent(check):
 
 
 def test_labels_show_missing_values(check):
-    check(labels.concat_label("Team:", column("x"), separator=" "), {"A": "Team: A", None: "Team: NA"})
+    check(
+        labels.concat_label("Team:", column("x"), separator=" "), {"A": "Team: A", None: "Team: NA"}
+    )
 
 
 def test_numbers_must_be_plain_digits(check):
@@ -73,7 +80,9 @@ def test_invalid_utf8_is_read_as_latin1(check):
 
 def test_strings_are_taken_apart(check):
     check(strings.first_field("x"), {"\u00a0Aber, NY, US": "Aber", "Aber\n": "Aber", ",x": ""})
-    check(strings.strip_literals("x", ["Women", "Ladies"]), {"A LadWomenies\t": "A", "women": "women"})
+    check(
+        strings.strip_literals("x", ["Women", "Ladies"]), {"A LadWomenies\t": "A", "women": "women"}
+    )
     key, value = strings.split_key_value("x", r"review/\w+")
     check(key, {"review/text: a: b": "review/text", "see review/text: a": None})
     check(value, {"review/text: a: b": " a: b", "see review/text: a": "see review/text: a"})
@@ -115,7 +124,9 @@ def test_patterns_cope_with_very_long_runs(evaluate):
 
 @pytest.mark.parametrize("freedom", [5, 30, 10_000])
 def test_student_t_agrees_with_numerical_integration(evaluate, freedom):
-    found = evaluate(numbers.t_two_sided_probability("x", F.lit(freedom)), [0.0, -1.3, 4.0, None], "double")
+    found = evaluate(
+        numbers.t_two_sided_probability("x", F.lit(freedom)), [0.0, -1.3, 4.0, None], "double"
+    )
     assert found[:3] == pytest.approx([t_probability(t, freedom) for t in (0, 1.3, 4)], rel=1e-6)
     assert found[3] is None
     (critical,) = evaluate(numbers.t_critical_95("x"), [freedom], "int")

@@ -16,7 +16,7 @@ from tallyard.plans.orders.kpis import metrics_by_selection
 from tallyard.plans.orders.model import OrderData, Selection
 from tallyard.plans.reviews.jobs import review_text_report
 from tallyard.sources.tables import InputError
-from tests.compare import assert_same_rows, connect
+from tests.compare import as_large, assert_same_rows, connect, plan_of
 
 # What the queries return when every table is empty; all others return no rows.
 ROWS_WITHOUT_INPUT = {
@@ -43,7 +43,9 @@ def test_dashboard_rerun_replaces_every_output(spark, tiny_dir, tmp_path):
     metrics = orders_dashboard_refresh(spark, tiny_dir, tmp_path, west).first()
     before = sizes()
     assert (before["export"], before["order_totals"]) == (metrics.line_count, metrics.order_count)
-    assert (before["sales_by_region"], before["first_lines"], metrics.first_date.year) == (1, 5, 2016)
+    assert (
+        before["sales_by_region"], before["first_lines"], metrics.first_date.year
+    ) == (1, 5, 2016)
 
     nothing = orders_dashboard_refresh(spark, tiny_dir, tmp_path, Selection(segments=[])).first()
     assert nothing == (0, None, None, 0, 0, 0, 0, None, "$0", "$0", "—")
@@ -70,7 +72,9 @@ def test_strict_analysis_reports_unreadable_dates_and_stops(spark, data_dir_of,
     data_dir = data_dir_of(order_lines=[{"order_date": "1/5/16", "ship_date": "2/30/16"}, {}])
     with pytest.raises(InputError, match="unreadable"):
         orders_full_analysis(spark, data_dir, tmp_path, strict=True)
-    assert pd.read_parquet(tmp_path / "unreadable_dates").values.tolist() == [["ship_date", "2/30/16", 1]]
+    assert pd.read_parquet(
+        tmp_path / "unreadable_dates"
+    ).values.tolist() == [["ship_date", "2/30/16", 1]]
 
 
 def test_review_report_can_start_from_its_saved_reviews(spark, tiny_dir, data_dir_of, tmp_path):
@@ -87,7 +91,9 @@ def test_review_report_can_start_from_its_saved_reviews(spark, tiny_dir, data_di
 
 
 def test_plain_cube_takes_over_when_there_are_too_many_cells(spark, tiny_dir):
-    cube = metrics_by_selection(OrderData(spark, tiny_dir).model, max_cells=1)
+    with as_large(spark):
+        cube = metrics_by_selection(OrderData(spark, tiny_dir).model(Selection()), max_cells=1)
+    assert "collect_set" not in plan_of(cube)
     assert_same_rows(cube, connect(tiny_dir).sql(sql_definition("order_kpis_by_selection")))
 
 

@@ -90,7 +90,8 @@ def pages(odd_db) -> list[dict]:
 @pytest.fixture(scope="module")
 def areas(pages) -> list[dict]:
     return [
-        {"url": url, "row_no": row_no, "page_id": page["page_id"]} | typed_row(page["grid"][0], cells)
+        {"url": url, "row_no": row_no, "page_id": page["page_id"]}
+        | typed_row(page["grid"][0], cells)
         for url, page in {page["url"]: page for page in pages}.items()
         for row_no, cells in enumerate(page["grid"][1:], 1)
         if "Metropolitan area" in page["grid"][0]
@@ -117,7 +118,9 @@ def test_spans_nested_tables_and_hidden_markup_by_hand(table):
         <tr><td colspan=0>5<script>"</td>"</script>6</td>outside</TABLE><tr><td>after"""
     rows = table_rows(table("id int, page string", [(1, page), (2, None)]), "page", "data", ["id"])
     headers = ["a\nb", "a\nb", "c"]
-    assert_same_rows(rows, [(1, 1, headers, ["<i>", "123", "4"]), (1, 2, headers, ["<i>", "56", None])])
+    assert_same_rows(
+        rows, [(1, 1, headers, ["<i>", "123", "4"]), (1, 2, headers, ["<i>", "56", None])]
+    )
 
 
 def test_cells_of_every_fetch(spark, odd_dir, pages):

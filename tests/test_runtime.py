@@ -10,8 +10,12 @@ from tallyard.sources.tables import read_table, table_path
 
 
 def test_size_is_that_of_the_files_read(spark, tiny_dir):
-    lines, returns = (read_table(spark, tiny_dir, name) for name in ("order_lines", "order_returns"))
-    on_disk = sum(os.path.getsize(table_path(tiny_dir, n)) for n in ("order_lines", "order_returns"))
+    lines, returns = (
+        read_table(spark, tiny_dir, name) for name in ("order_lines", "order_returns")
+    )
+    on_disk = sum(
+        os.path.getsize(table_path(tiny_dir, n)) for n in ("order_lines", "order_returns")
+    )
     assert source_bytes(lines.join(returns, "order_id").groupBy("category").count()) == on_disk
 
 

@@ -11,17 +11,26 @@ from tests.compare import assert_same_rows, by_key
 @pytest.mark.usefixtures("either_size")
 def test_quantiles_interpolate_like_numpy(table):
     rng = np.random.default_rng(0)
-    groups = {"one": [4.0], "two": [1.0, 2.0], "ties": rng.integers(0, 4, 50), None: rng.normal(size=301)}
+    groups = {
+        "one": [4.0],
+        "two": [1.0, 2.0],
+        "ties": rng.integers(0, 4, 50),
+        None: rng.normal(size=301),
+    }
     rows = [(name, float(x)) for name, values in groups.items() for x in values]
     frame = table("g string, x double", [*rows, ("one", None), ("none", None)])
     wanted = {"p0": 0, "p10": 0.1, "p50": 0.5, "p75": 0.75, "p100": 1}
     expected = [(g, *np.quantile(xs, list(wanted.values())).tolist()) for g, xs in groups.items()]
-    assert_same_rows(quantiles.quantiles(frame, "x", wanted, ["g"]), [*expected, ("none", *[None] * 5)])
+    assert_same_rows(
+        quantiles.quantiles(frame, "x", wanted, ["g"]), [*expected, ("none", *[None] * 5)]
+    )
 
 
 def test_describe_by_hand(table):
     rows = [("a", float(x)) for x in (1, 2, 3, 4, 10)] + [("flat", 0.1)] * 3 + [("one", 7.0)]
-    found = by_key(summaries.describe(table("g string, x double", [*rows, ("b", None)]), "x", ["g"]), "g")
+    found = by_key(
+        summaries.describe(table("g string, x double", [*rows, ("b", None)]), "x", ["g"]), "g"
+    )
     assert found.keys() == {"a", "flat", "one"}
     assert found["a"]["mad"] == pytest.approx(1.4826)
     assert found["a"]["skew"] == pytest.approx(36 / 12.5**1.5)
@@ -34,11 +43,15 @@ def test_skim_keeps_a_group_without_values(table):
     frame = table("g string, x int", [("a", 0), ("a", 2), ("a", 10), ("a", None), ("b", None)])
     found = by_key(summaries.skim_numeric(frame, "x", ["g"]), "g")
     assert (found["a"]["complete_rate"], found["a"]["histogram"]) == (0.75, [1, 1, 0, 0, 1])
-    assert (found["b"]["missing_count"], found["b"]["p50"], found["b"]["histogram"]) == (1, None, None)
+    assert (
+        found["b"]["missing_count"], found["b"]["p50"], found["b"]["histogram"]
+    ) == (1, None, None)
 
 
 def test_histogram_edges(table):
-    frame = table("g string, x int", [("a", 0), ("a", 3), ("a", 9), ("a", 9), ("b", 5), ("c", None)])
+    frame = table(
+        "g string, x int", [("a", 0), ("a", 3), ("a", 9), ("a", 9), ("b", 5), ("c", None)]
+    )
     expected = [("a", 1, 0, 3, 1), ("a", 2, 3, 6, 1), ("a", 3, 6, 9, 2), ("b", 1, 5, 5, 1)]
     assert_same_rows(distributions.histogram(frame, "x", by=["g"]), expected)
     by_width = distributions.histogram_by_width(table("x int", [(-1,), (5,), (9,)]), "x", 5)
@@ -64,7 +77,8 @@ def test_correlation_tests_of_degenerate_groups(table):
     rows = [(g, float(x), float(y)) for g, (xs, ys) in groups.items() for x, y in zip(xs, ys)]
     frame = table("g string, x double, y double", [*rows, ("none", 1.0, None), ("flat", 5.0, None)])
     expected = [
-        {"g": g, "n": len(xs), "df": len(xs) - 2} | brute_force.correlation_test(xs, ys, len(xs) - 2)
+        {"g": g, "n": len(xs), "df": len(xs) - 2}
+        | brute_force.correlation_test(xs, ys, len(xs) - 2)
         for g, (xs, ys) in groups.items()
     ]
     assert_same_rows(correlation.correlation_test(frame, "x", "y", ["g"]), expected, 1e-7)
@@ -76,11 +90,17 @@ def test_league_report_tests_attendance_against_previous_points(spark, odd_dir,
     raw = pairs[series].astype(float)
     centred = raw - raw.groupby(pairs.team_name).transform("mean")
     n, teams = len(pairs), pairs.team_name.nunique()
+    methods = [("pearson", raw, n - 2), ("within_team", centred, n - teams - 1)]
     expected = [
         {"method": method, "n": n, "teams": teams, "df": freedom}
         | brute_force.correlation_test(*values.to_numpy().T, freedom)
-        for method, values, freedom in [("pearson", raw, n - 2), ("within_team", centred, n - teams - 1)]
+        for method, values, freedom in methods
     ]
     assert_same_rows(league_attendance_report(spark, odd_dir, tmp_path), expected, 1e-7)
-    for name, query in [("points_stack", "season_points_stack"), ("final_positions", "season_positions")]:
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), odd_db.sql(sql_definition(query)))
+    for name, query in [
+        ("points_stack", "season_points_stack"),
+        ("final_positions", "season_positions"),
+    ]:
+        assert_same_rows(
+            spark.read.parquet(f"{tmp_path}/{name}"), odd_db.sql(sql_definition(query))
+        )

@@ -45,7 +45,11 @@ def test_strict_dates_raise_on_bad_text_but_not_on_null(table):
 
 
 def test_date_filters_include_the_whole_last_day_or_month(table):
-    times = [(1, datetime(2016, 11, 30)), (2, datetime(2016, 12, 1)), (3, datetime(2016, 12, 15, 23))]
+    times = [
+        (1, datetime(2016, 11, 30)),
+        (2, datetime(2016, 12, 1)),
+        (3, datetime(2016, 12, 15, 23)),
+    ]
     frame = table("id int, t timestamp_ntz", [*times, (4, datetime(2016, 12, 31, 23)), (5, None)])
 
     def kept(*bounds):
@@ -121,6 +125,8 @@ def test_aggregates_can_be_custom_but_not_unknown(table):
 
 def test_collapsing_takes_each_first_known_value(table):
     rows = [("o", 3, "late", "z", 0.1), ("o", 1, None, "x", 0.2), ("o", 2, "early", None, None)]
-    frame = table("k string, n int, a string, b string, x double", [*rows, (None, 4, "a", "b", 1.0)])
+    frame = table(
+        "k string, n int, a string, b string, x double", [*rows, (None, 4, "a", "b", 1.0)]
+    )
     orders = aggregates.collapse_grain(frame, "k", "n", firsts=["a", "b"], sums={"total": "x"})
     assert orders.collect() == [("o", "early", "x", 0.3, 3)]

@@ -138,7 +138,9 @@ def test_rules_by_hand(docs, lists, score, sums):
 
 
 def test_emphasis_goes_to_the_larger_side(docs, lists):
-    scores = sentiment.rule_sentiment(docs("good x!", "good bad!", "...", None), ["id"], "text", lists)
+    scores = sentiment.rule_sentiment(
+        docs("good x!", "good bad!", "...", None), ["id"], "text", lists
+    )
     shares = sentiment.sentiment_breakdown(scores, ["id"]).drop("sentiment")
     leaning = [(0, 1, 0), (0, 2, 1 / 4.292), (0, 3, 3.292 / 4.292)]
     assert_same_rows(shares, [*leaning, (1, 1, 0.5), (1, 2, 0), (1, 3, 0.5)])

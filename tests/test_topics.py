@@ -35,7 +35,7 @@ def test_topics_do_not_depend_on_partitioning(planted):
     matrix, vocabulary = planted
     layouts = (matrix.coalesce(1), matrix.repartition(5))
     fits = [fit_topics(layout, vocabulary, "doc", "term", 4, seed=1) for layout in layouts]
-    assert_same_rows(*fits, tolerance=1e-13)
+    assert_same_rows(*fits, tolerance=0)
 
 
 def best_mix_likelihood(counts: np.ndarray, betas: np.ndarray) -> float:
@@ -53,10 +53,14 @@ def best_mix_likelihood(counts: np.ndarray, betas: np.ndarray) -> float:
         (jobs.review_topics_uncleaned, "uncleaned_topic_betas", "review_tokens", "token", 45),
     ],
 )
-def test_review_topics_are_learned(spark, odd_dir, odd_db, tmp_path, job, model, source, term, variety):
+def test_review_topics_are_learned(
+    spark, odd_dir, odd_db, tmp_path, job, model, source, term, variety
+):
     leaders = job(spark, odd_dir, tmp_path).toPandas()
     betas = pd.read_parquet(tmp_path / model)
-    expected = betas.sort_values(["beta", "term"], ascending=[False, True]).groupby("topic").head(15)
+    expected = betas.sort_values(
+        ["beta", "term"], ascending=[False, True]
+    ).groupby("topic").head(15)
     expected = expected.assign(rank_no=expected.groupby("topic").cumcount() + 1)
     assert_same_rows(leaders.to_dict("records"), expected.to_dict("records"))
     assert len(leaders) == 225 and leaders.term.nunique() >= variety

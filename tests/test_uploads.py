@@ -74,7 +74,9 @@ def merged(accepted, odd_db) -> list[dict]:
     current = {key: line | {"upload_id": None, "origin": "stored"} for key, line in stored.items()}
     for record in accepted:
         line = {name: value for name, value in record.items() if name != "record_no"}
-        current[line["row_id"]] = line | {"origin": "replaced" if line["row_id"] in stored else "added"}
+        current[line["row_id"]] = line | {
+            "origin": "replaced" if line["row_id"] in stored else "added"
+        }
     return list(current.values())
 
 
@@ -98,8 +100,14 @@ def test_checks(spark, odd_dir, files):
     for upload_id, (status, lines) in files.items():
         good = [line for line in lines or [] if line]
         days = [line["order_date"] for line in good if line["order_date"]]
-        counts = [None] * 3 if lines is None else [len(good), lines.count(None), len(good) - len(days)]
-        expected.append((upload_id, status, *counts, min(days, default=None), max(days, default=None)))
+        counts = [None] * 3 if lines is None else [
+            len(good),
+            lines.count(None),
+            len(good) - len(days),
+        ]
+        expected.append(
+            (upload_id, status, *counts, min(days, default=None), max(days, default=None))
+        )
     assert {row[1] for row in expected} == {"ok", "empty", "bad_header", "no_dates"}
     assert_same_rows(queries.order_upload_checks(spark, odd_dir), expected)
 
@@ -120,7 +128,9 @@ def test_merge(spark, odd_dir, merged):
 
 def test_uploads_apply_in_any_order_and_any_number_of_times(spark, odd_dir, merged, tmp_path):
     table = merged_lines_table(spark, str(tmp_path))
-    stored, uploads = (read_table(spark, odd_dir, name) for name in ("order_lines", "order_uploads"))
+    stored, uploads = (
+        read_table(spark, odd_dir, name) for name in ("order_lines", "order_uploads")
+    )
     for part in ("upload_id % 3 <> 0", "upload_id % 3 <> 1"):
         current = apply_uploads(table, stored, uploads.where(part))
     assert_same_rows(current, merged)

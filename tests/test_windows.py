@@ -27,7 +27,9 @@ def test_running_sums_maxima_and_totals(frame):
         frame, [F.desc("id")], ["g"], sums={"s": x}, maxima={"m": x}, totals={"t": x}
     )
     total = "sum(x) OVER (PARTITION BY g) AS t"
-    assert_same_rows(found, frame.selectExpr("*", f"sum(x) {SO_FAR} s", f"max(x) {SO_FAR} m", total))
+    assert_same_rows(
+        found, frame.selectExpr("*", f"sum(x) {SO_FAR} s", f"max(x) {SO_FAR} m", total)
+    )
 
 
 @pytest.mark.usefixtures("either_size")
