@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from tallyard.runtime.sizing import task_slots
+from tallyard.runtime.sizing import is_small, task_slots
 
 # No task, and not the application either, adds up more than about this many partial sums.
 _FAN_IN = 32
@@ -49,7 +49,7 @@ def sum_over_batches(
     def unpacked(totals: list[bytes]) -> np.ndarray:
         return sum((np.frombuffer(total).reshape(shape) for total in totals), np.zeros(shape))
 
-    tasks = task_slots(df.sparkSession)
+    tasks = _FAN_IN if is_small(df) else task_slots(df.sparkSession)
     partial = df.coalesce(tasks).mapInArrow(adding(measure), "total binary")
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)

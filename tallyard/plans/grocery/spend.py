@@ -7,7 +7,7 @@ from tallyard.operators.columns import column_names, rename_columns, select_colu
 from tallyard.operators.distributions import box_stats, density
 from tallyard.operators.filters import drop_nulls, trim_outliers
 from tallyard.operators.joins import lookup_join
-from tallyard.operators.reshape import pivot_longer
+from tallyard.operators.reshape import pivot_longer, text_table
 from tallyard.operators.summaries import summary_table
 from tallyard.sources.tables import SPEND_PREFIX, read_table
 

@@ -15,7 +15,7 @@ from tallyard.operators.sampling import pseudonymize
 from tallyard.operators.terms import term_counts
 from tallyard.operators.tokens import content_bigrams, content_words, tokenize
 from tallyard.operators.word_lists import WordLists
-from tallyard.runtime.sizing import spread, task_slots
+from tallyard.runtime.sizing import partition_by, spread
 from tallyard.sources.records import parse_records
 from tallyard.sources.tables import read_table
 
@@ -64,33 +64,23 @@ def read_word_lists(spark: SparkSession, data_dir: str) -> WordLists:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Reviews with a unique ``review_id``, a ``score`` and a ``review_text``.
-
-    Counting per review needs the words of a review together. With ``by_review``, the texts are
-    shuffled to that end, which moves far fewer bytes than shuffling their words later would.
-    """
+    """Reviews with a unique ``review_id``, a ``score`` and a ``review_text``."""
 
     reviews: DataFrame
-    by_review: bool = False
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, by_review: bool = False) -> "Corpus":
-        return cls(read_table(spark, data_dir, "food_reviews"), by_review)
+    def read(cls, spark: SparkSession, data_dir: str) -> "Corpus":
+        return cls(read_table(spark, data_dir, "food_reviews"))
 
     @cached_property
     def texts(self) -> DataFrame:
         """The reviews with their ``band``, ``word_count`` and lightly cleaned ``clean_text``."""
-        if self.by_review:
-            dealt = self.reviews.repartition(task_slots(self.reviews.sparkSession), "review_id")
-        else:
-            dealt = spread(self.reviews, "review_id")
-        return dealt.withColumns(
-            {
-                "band": score_band(),
-                "word_count": word_count("review_text"),
-                "clean_text": clean_text("review_text"),
-            }
-        )
+        return _with_text_columns(spread(self.reviews, "review_id"))
+
+    @cached_property
+    def _texts_for_counting(self) -> DataFrame:
+        """Shuffling the texts by review moves far fewer bytes than shuffling their words would."""
+        return _with_text_columns(partition_by(self.reviews, "review_id"))
 
     def tokens(self, keep: Sequence[str] = ()) -> DataFrame:
         """Every ``token`` of the lightly cleaned texts."""
@@ -106,8 +96,17 @@ class Corpus:
 
     def token_counts(self) -> DataFrame:
         """The ``uses`` of each token in each review."""
-        return term_counts(self.tokens(), "review_id", "token")
+        tokens = tokenize(self._texts_for_counting, "clean_text", ["review_id"])
+        return term_counts(tokens, "review_id", "token")
 
     def word_counts(self, lists: WordLists, keep: Sequence[str] = ()) -> DataFrame:
         """The ``uses`` of each word in each review."""
-        return term_counts(self.words(lists, keep), "review_id", "word", keep)
+        words = content_words(self._texts_for_counting, "review_id", "clean_text", lists, keep)
+        return term_counts(words, "review_id", "word", keep)
+
+
+def _with_text_columns(reviews: DataFrame) -> DataFrame:
+    text = column("review_text")
+    return reviews.withColumns(
+        {"band": score_band(), "word_count": word_count(text), "clean_text": clean_text(text)}
+    )

@@ -32,8 +32,7 @@ def review_term_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the vocabulary and the matrix of word counts: sparse, and dense for the top 20."""
-    corpus = Corpus.read(spark, data_dir, by_review=True)
-    counts = stage(corpus.word_counts(read_word_lists(spark, data_dir)))
+    counts = stage(Corpus.read(spark, data_dir).word_counts(read_word_lists(spark, data_dir)))
     outputs = Outputs.at(spark, output_dir, "review-matrix")
     vocabulary = outputs.write("vocabulary", terms.build_vocabulary(counts, "word"))
     sparse = terms.document_term_matrix(counts, vocabulary, "review_id", "word")
@@ -43,8 +42,7 @@ def review_term_matrix(
 
 def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit 15 topics to the cleaned words, write the whole model, and return the leading terms."""
-    corpus = Corpus.read(spark, data_dir, by_review=True)
-    counts = stage(corpus.word_counts(read_word_lists(spark, data_dir)))
+    counts = stage(Corpus.read(spark, data_dir).word_counts(read_word_lists(spark, data_dir)))
     outputs = Outputs.at(spark, output_dir, "review-topics")
     betas = outputs.write("topic_betas", wording.topic_betas(counts, "word"))
     outputs.write("topic_chart_terms", topic_terms(betas, CHART_TERMS_PER_TOPIC, keep_ties=True))
@@ -55,7 +53,7 @@ def review_topics_uncleaned(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit 15 topics with stop words and inflections left in, to show what cleaning changes."""
-    counts = stage(Corpus.read(spark, data_dir, by_review=True).token_counts())
+    counts = stage(Corpus.read(spark, data_dir).token_counts())
     outputs = Outputs.at(spark, output_dir, "review-topics")
     betas = outputs.write("uncleaned_topic_betas", wording.topic_betas(counts, "token"))
     return topic_terms(betas, TERMS_PER_TOPIC)
@@ -77,8 +75,7 @@ def review_text_report(
         saved = outputs.write("reviews", with_pseudonyms(parsed))
     reviews = saved.withColumnsRenamed({"product_code": "product_id", "user_code": "user_id"})
     lists = read_word_lists(spark, data_dir)
-    word_counts = Corpus(reviews, by_review=True).word_counts(lists, ["score", "band"])
-    counts = outputs.write("word_counts", word_counts)
+    counts = outputs.write("word_counts", Corpus(reviews).word_counts(lists, ["score", "band"]))
     written = outputs.write_all(_report_tables(reviews, counts, lists))
     return _score_digest(reviews, counts, written["sentiment"])
 
@@ -90,7 +87,7 @@ def _report_tables(
     texts = corpus.texts
 
     def uncleaned_topics() -> DataFrame:
-        token_counts = stage(Corpus(reviews, by_review=True).token_counts())
+        token_counts = stage(corpus.token_counts())
         return topic_terms(wording.topic_betas(token_counts, "token"), TERMS_PER_TOPIC)
 
     return {

@@ -99,8 +99,7 @@ def review_cloud_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _word_counts(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    corpus = Corpus.read(spark, data_dir, by_review=True)
-    return corpus.word_counts(read_word_lists(spark, data_dir), keep)
+    return Corpus.read(spark, data_dir).word_counts(read_word_lists(spark, data_dir), keep)
 
 
 def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:

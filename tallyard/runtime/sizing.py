@@ -8,7 +8,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.functions.names import columns
+from tallyard.functions.names import column, columns
 
 SMALL_INPUT_SETTING = "spark.tallyard.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 16 << 20
@@ -47,3 +47,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if tasks <= 1 or size >= cores * _ROW_GROUP_BYTES or len(df.inputFiles()) >= tasks:
         return df
     return df.repartition(tasks, *columns(keys))
+
+
+def partition_by(df: DataFrame, key: str) -> DataFrame:
+    """Partition by a unique key, so that later steps per key need no shuffle of their own."""
+    spread_out = spread(df, key)
+    return df.repartition(column(key)) if spread_out is df else spread_out

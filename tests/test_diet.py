@@ -12,7 +12,7 @@ from tallyard.plans.grocery.shoppers import DEMOGRAPHICS
 from tallyard.runtime.staging import stage
 from tallyard.sources.tables import SPEND_CATEGORIES
 from tests import brute_force
-from tests.compare import assert_same_rows, by_key, settings
+from tests.compare import as_large, assert_same_rows, by_key, settings
 
 AXES = ["a", "b", "c", "d"]
 
@@ -196,7 +196,7 @@ def test_kmeans_finds_a_tiny_remote_cluster_in_any_layout(spark, crowd):
     found = clustering.kmeans(frame, "id", AXES, 5, starts=5, seed=1).toArrow()
     sizes = np.bincount(found["cluster"])[1:]
     assert (sizes[0], sizes[-1]) == (2000, 3)
-    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+    with as_large(spark), settings(spark, {"spark.sql.shuffle.partitions": "40"}):
         reordered = stage(frame.repartition(3, "a"))
         assert_same_rows(clustering.kmeans(reordered, "id", AXES, 5, starts=5, seed=1), found)
 
