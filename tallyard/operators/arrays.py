@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, GroupedData
 
 from tallyard.runtime.sizing import is_small, task_slots
 
-# No task, and not the application either, adds up more than about this many partial sums.
-_FAN_IN = 32
+# No task, and not the application either, takes in more partial sums than this, or more bytes.
+_MAX_FAN_IN = 32
+_MAX_MERGED_BYTES = 64 << 20
 
 
 def as_matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
@@ -49,10 +50,11 @@ def sum_over_batches(
     def unpacked(totals: list[bytes]) -> np.ndarray:
         return sum((np.frombuffer(total).reshape(shape) for total in totals), np.zeros(shape))
 
-    tasks = _FAN_IN if is_small(df) else task_slots(df.sparkSession)
+    fan_in = min(max(_MAX_MERGED_BYTES // (8 * math.prod(shape)), 2), _MAX_FAN_IN)
+    tasks = _MAX_FAN_IN if is_small(df) else task_slots(df.sparkSession)
     partial = df.coalesce(tasks).mapInArrow(adding(measure), "total binary")
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
-        merge = adding(lambda batch: unpacked(batch["total"].to_pylist()))
+    merge = adding(lambda batch: unpacked(batch["total"].to_pylist()))
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
         partial = partial.repartition(tasks).mapInArrow(merge, "total binary")
     return unpacked([row.total for row in partial.collect()])

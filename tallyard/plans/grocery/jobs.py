@@ -9,6 +9,7 @@ from tallyard.functions.names import formulas
 from tallyard.operators.joins import key_counts
 from tallyard.operators.windows import with_group_stats
 from tallyard.plans.grocery import diet, shoppers, spend
+from tallyard.plans.grocery.shoppers import with_level_order
 from tallyard.runtime.concurrency import run_together
 from tallyard.runtime.staging import stage, stage_if_large
 from tallyard.sources.outputs import Outputs
@@ -46,9 +47,9 @@ def grocery_dashboard_refresh(
         **_spend_tables(purchases, roster),
         "headlines": lambda: _headlines(purchases, visits),
         "spend_summary": lambda: spend.category_summary(purchases),
-        "shopper_summary": lambda: shoppers.shopper_summary(roster),
+        "shopper_summary": lambda: with_level_order(shoppers.shopper_summary(roster), "variable"),
         "habits_by_brand": lambda: shoppers.habit_boxes(roster),
-        "weekly_traffic": lambda: shoppers.traffic_mix(visits),
+        "weekly_traffic": lambda: with_level_order(shoppers.traffic_mix(visits), "dimension"),
     }
     _, written = run_together(
         spark,
@@ -77,8 +78,8 @@ def _spend_tables(purchases: DataFrame, roster: DataFrame) -> dict[str, Callable
     totals = stage_if_large(spend.totals_by_level(purchases, roster).drop("cust_id"))
     return {
         "spend_densities": lambda: spend.category_densities(purchases),
-        "spend_violins": lambda: spend.demographic_violins(totals),
-        "spend_boxes": lambda: spend.demographic_boxes(totals),
+        "spend_violins": lambda: with_level_order(spend.demographic_violins(totals), "dimension"),
+        "spend_boxes": lambda: with_level_order(spend.demographic_boxes(totals), "dimension"),
     }
 
 
@@ -92,7 +93,9 @@ def _write_diet_tables(
         {
             "cluster_map": lambda: diets.projected(clustered),
             "cluster_profile": lambda: diets.profile(clustered),
-            "cluster_demographics": lambda: diet.cluster_demographics(roster, clustered),
+            "cluster_demographics": lambda: with_level_order(
+                diet.cluster_demographics(roster, clustered), "variable"
+            ),
         }
     )
 

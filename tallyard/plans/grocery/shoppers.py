@@ -1,6 +1,7 @@
 """Shoppers and store traffic, from the visit rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.functions.categories import level_number, listed_level
 from tallyard.operators.aggregates import count_by
@@ -33,6 +34,15 @@ def tidy_visits(stored: DataFrame) -> DataFrame:
     return stored.drop("row_no").withColumns(known)
 
 
+def with_level_order(table: DataFrame, trait: str) -> DataFrame:
+    """Add the ``level_no`` that charts sort by, where column ``trait`` names an ordered trait."""
+    numbers = [
+        F.when(F.col(trait) == name, level_number("level", levels))
+        for name, levels in LEVELS.items()
+    ]
+    return table.withColumn("level_no", F.coalesce(*numbers))
+
+
 def roster(visits: DataFrame) -> DataFrame:
     """One row per version of each shopper, with the order of its age, education and income."""
     numbers = {number: level_number(name, LEVELS[name]) for name, number in LEVEL_NUMBERS.items()}

@@ -16,6 +16,7 @@ from tallyard.operators.terms import term_counts
 from tallyard.operators.tokens import content_bigrams, content_words, tokenize
 from tallyard.operators.word_lists import WordLists
 from tallyard.runtime.sizing import partition_by, spread
+from tallyard.runtime.staging import stage
 from tallyard.sources.records import parse_records
 from tallyard.sources.tables import read_table
 
@@ -82,6 +83,10 @@ class Corpus:
         """Shuffling the texts by review moves far fewer bytes than shuffling their words would."""
         return _with_text_columns(partition_by(self.reviews, "review_id"))
 
+    def staged(self) -> "Corpus":
+        """Clean and count the texts now, once, for callers that go on to read them many times."""
+        return Corpus(stage(self.texts.drop("review_text")))
+
     def tokens(self, keep: Sequence[str] = ()) -> DataFrame:
         """Every ``token`` of the lightly cleaned texts."""
         return tokenize(self.texts, "clean_text", ["review_id", *keep])
@@ -106,6 +111,8 @@ class Corpus:
 
 
 def _with_text_columns(reviews: DataFrame) -> DataFrame:
+    if "clean_text" in reviews.columns:
+        return reviews
     text = column("review_text")
     return reviews.withColumns(
         {"band": score_band(), "word_count": word_count(text), "clean_text": clean_text(text)}

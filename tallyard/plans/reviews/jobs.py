@@ -74,16 +74,15 @@ def review_text_report(
         parsed = stage(parse_export(read_table(spark, data_dir, "review_dump")))
         saved = outputs.write("reviews", with_pseudonyms(parsed))
     reviews = saved.withColumnsRenamed({"product_code": "product_id", "user_code": "user_id"})
-    lists = read_word_lists(spark, data_dir)
-    counts = outputs.write("word_counts", Corpus(reviews).word_counts(lists, ["score", "band"]))
-    written = outputs.write_all(_report_tables(reviews, counts, lists))
+    corpus, lists = Corpus(reviews).staged(), read_word_lists(spark, data_dir)
+    counts = outputs.write("word_counts", corpus.word_counts(lists, ["score", "band"]))
+    written = outputs.write_all(_report_tables(corpus, counts, lists))
     return _score_digest(reviews, counts, written["sentiment"])
 
 
 def _report_tables(
-    reviews: DataFrame, counts: DataFrame, lists: WordLists
+    corpus: Corpus, counts: DataFrame, lists: WordLists
 ) -> dict[str, Callable[[], DataFrame]]:
-    corpus = Corpus(reviews)
     texts = corpus.texts
 
     def uncleaned_topics() -> DataFrame:
@@ -99,7 +98,7 @@ def _report_tables(
         "top_words": lambda: wording.top_terms_by_band(counts, "word"),
         "frequent_words": lambda: wording.frequent_words(counts),
         "associations": lambda: wording.associated_words(counts),
-        "scores_by_popularity": lambda: overview.scores_by_popularity(reviews),
+        "scores_by_popularity": lambda: overview.scores_by_popularity(texts),
         "measure_statistics": lambda: overview.measure_statistics(texts),
         "count_histograms": lambda: overview.count_histograms(texts),
         "length_by_score": lambda: overview.length_boxes(texts),

@@ -117,6 +117,8 @@ def test_deck_portrays_the_same_clusters(spark, odd_dir, odd_db, features, label
     assert_same_rows(jobs.grocery_deck_refresh(spark, odd_dir, tmp_path), expected)
     on_map = pd.read_parquet(tmp_path / "cluster_map").set_index("cust_id").diet_cluster
     assert on_map.to_dict() == labels.to_dict()
+    incomes = pd.read_parquet(tmp_path / "spend_boxes").query("dimension == 'income_level'")
+    assert tuple(incomes.sort_values("level_no").level) == ("low", "lower-mid", "upper-mid", "high")
 
 
 def test_elbow_curve_holds_good_converged_fits(spark, odd_dir, points):
