@@ -84,8 +84,18 @@ def map_columns(
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns to SQL types. A value that does not fit becomes null."""
-    return df.withColumns({name: column(name).try_cast(to) for name, to in types.items()})
+    """Cast columns to SQL types. A value that does not fit becomes null.
+
+    Text such as ``5.0`` counts as a whole number, since many tools write whole numbers that way.
+    """
+
+    def cast(name: str, to: str) -> Column:
+        value = column(name)
+        if is_kind(df, name, "text") and isinstance(T.DataType.fromDDL(to), T.IntegralType):
+            value = F.regexp_replace(value, r"\.0*+\z", "")
+        return value.try_cast(to)
+
+    return df.withColumns({name: cast(name, to) for name, to in types.items()})
 
 
 def nullify(

@@ -32,7 +32,8 @@ def filter_dates(
     """
     if grain not in ("day", "month"):
         raise ValueError(f"The grain is 'day' or 'month', not {grain!r}.")
-    df = drop_nulls(df, name)
+    if start is None and end is None:
+        return drop_nulls(df, name)
     if start is not None:
         df = df.where(column(name) >= (start if grain == "day" else _next_month(start - _DAY)))
     if end is not None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import column, columns, formulas, name_list, quote
-from tallyard.runtime.sizing import is_small, shuffle_partitions
+from tallyard.runtime.sizing import in_one_wave, is_small, shuffle_partitions
 
 Keys = str | Sequence[str]
 
@@ -63,7 +63,8 @@ def _hot_key_test(df: DataFrame, keys: list[str]) -> Column:
     """True for every key that would fill half of an average partition, and for few others."""
     key_hash = F.xxhash64(*columns(keys))
     support = 1 / min(2 * shuffle_partitions(df.sparkSession), _MAX_HOT_KEYS)
-    (hot_hashes,) = df.select(key_hash.alias("hash")).freqItems(["hash"], support).first()
+    hashes = in_one_wave(df.select(key_hash.alias("hash")))
+    (hot_hashes,) = hashes.freqItems(["hash"], support).first()
     return key_hash.isin(hot_hashes)
 
 

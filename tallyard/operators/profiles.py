@@ -17,7 +17,7 @@ from tallyard.operators.columns import column_names
 from tallyard.operators.quantiles import MEAN, quantile, rank_counts, sample_sd
 from tallyard.operators.ranking import falling, top_k
 from tallyard.operators.reshape import pivot_longer, stack_formulas, text_table
-from tallyard.runtime.sizing import spread
+from tallyard.runtime.sizing import in_one_wave, spread
 from tallyard.runtime.staging import stage_if_large
 
 TOP_VALUES = 4
@@ -134,7 +134,7 @@ def approx_profile_columns(df: DataFrame) -> DataFrame:
             ),
         )
 
-    summaries = df.agg(F.array(*[summary(name) for name in df.columns]).alias("summaries"))
+    summaries = in_one_wave(df).agg(F.array(*map(summary, df.columns)).alias("summaries"))
     return (
         summaries.selectExpr("inline(summaries)")
         .select("*", *formulas(q1="quartiles[0]", median="quartiles[1]", q3="quartiles[2]"))

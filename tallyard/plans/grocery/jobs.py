@@ -11,31 +11,34 @@ from tallyard.operators.windows import with_group_stats
 from tallyard.plans.grocery import diet, shoppers, spend
 from tallyard.plans.grocery.shoppers import with_level_order
 from tallyard.runtime.concurrency import run_together
-from tallyard.runtime.staging import stage, stage_if_large
+from tallyard.runtime.staging import releases_stages, stage_if_large
 from tallyard.sources.outputs import Outputs
 
 TOP_CATEGORIES = 3
 
 
+@releases_stages
 def diet_segmentation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group shoppers into seven diet clusters, and return the label of every known shopper.
 
-    The labelled roster and the clusters' centres and sizes are written too.
+    The clustered points, the labelled roster and the clusters' centres and sizes are written.
     """
     purchases, visits = spend.read_spend(spark, data_dir), shoppers.read_visits(spark, data_dir)
     diets = diet.Diets(purchases)
-    clustered = stage(diets.clustered())
+    outputs = Outputs.at(spark, output_dir, "diet-segmentation")
+    clustered = outputs.write("diet_clusters", diets.clustered())
     roster = stage_if_large(shoppers.roster(visits))
     tables = {
         "labelled_roster": lambda: diet.labelled_roster(roster, clustered),
         "cluster_centres": lambda: diets.centres(clustered),
     }
-    Outputs.at(spark, output_dir, "diet-segmentation").write_all(tables)
+    outputs.write_all(tables)
     return diet.known_shoppers(visits, purchases, clustered)
 
 
+@releases_stages
 def grocery_dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +62,7 @@ def grocery_dashboard_refresh(
     return written["headlines"]
 
 
+@releases_stages
 def grocery_deck_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.plans.league import panel
+from tallyard.runtime.staging import releases_stages
 from tallyard.sources.outputs import Outputs
 
 
+@releases_stages
 def league_attendance_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

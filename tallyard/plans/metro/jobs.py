@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.summaries import describe
 from tallyard.plans.metro import gdp
+from tallyard.runtime.staging import releases_stages
 from tallyard.sources.outputs import Outputs
 from tallyard.sources.tables import read_table
 
 
+@releases_stages
 def metro_gdp_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyard.plans.orders.quality import COLUMN_DESCRIPTIONS
 from tallyard.plans.orders.uploads import ParsedUploads, apply_uploads, merged_lines_table
 from tallyard.runtime.concurrency import run_together
 from tallyard.runtime.sizing import spread
-from tallyard.runtime.staging import stage, stage_if_large
+from tallyard.runtime.staging import releases_stages, stage, stage_if_large
 from tallyard.sources.csv_files import read_csv, write_csv
 from tallyard.sources.outputs import Outputs
 from tallyard.sources.tables import InputError, read_table
@@ -35,6 +35,7 @@ STANDARD_EXPORT = Selection(
 )
 
 
+@releases_stages
 def orders_dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -69,6 +70,7 @@ def orders_dashboard_refresh(
     return written["key_metrics"]
 
 
+@releases_stages
 def order_filtered_export(
     spark: SparkSession,
     data_dir: str,
@@ -82,6 +84,7 @@ def order_filtered_export(
     return read_csv(spark, path, lines.schema, na_values=(), line_end="\n")
 
 
+@releases_stages
 def orders_full_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -142,6 +145,7 @@ def _findings(tables: dict[str, DataFrame]) -> DataFrame:
     return stack_tables("finding", findings)
 
 
+@releases_stages
 def monthly_sales_by_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -159,6 +163,7 @@ def monthly_sales_by_category(
     return written["monthly_sales_by_category"]
 
 
+@releases_stages
 def orders_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -172,6 +177,7 @@ def orders_csv_ingest(
     return Outputs.at(spark, output_dir, "orders-ingest").write_all(tables)["uploaded_lines"]
 
 
+@releases_stages
 def order_upload_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

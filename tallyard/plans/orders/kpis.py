@@ -11,7 +11,7 @@ from tallyard.functions.numbers import money_total
 from tallyard.operators.filters import drop_nulls
 from tallyard.operators.profiles import distinct_sketch
 from tallyard.plans.orders.model import FACETS, per_month
-from tallyard.runtime.sizing import is_small
+from tallyard.runtime.sizing import in_one_wave, is_small
 from tallyard.runtime.staging import stage_if_large
 
 DIMENSIONS = ("order_year", *FACETS)
@@ -107,7 +107,7 @@ def approx_period_metrics(lines: DataFrame) -> DataFrame:
         customers=distinct_sketch("customer_id"),
         orders=distinct_sketch("order_id"),
     )
-    months = per_month(lines, [], *figures).withColumnRenamed("month_start", "month")
+    months = per_month(in_one_wave(lines), [], *figures).withColumnRenamed("month_start", "month")
     periods = "explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all'))"
     return (
         months.withColumn("period", F.expr(periods))

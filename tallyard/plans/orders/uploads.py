@@ -10,7 +10,7 @@ from tallyard.functions.strings import parse_integer, parse_number
 from tallyard.operators.joins import lookup_join
 from tallyard.operators.ranking import falling, top_k
 from tallyard.plans.orders.model import with_dates
-from tallyard.runtime.sizing import spread
+from tallyard.runtime.sizing import partition_by
 from tallyard.runtime.staging import stage, stage_if_large
 from tallyard.sources.csv_text import BYTE_ORDER_MARK, csv_fields, csv_records, header_line
 from tallyard.sources.current_table import CurrentTable
@@ -104,7 +104,9 @@ class ParsedUploads:
 
 def _typed_records(files: DataFrame) -> DataFrame:
     readable = files.where(header_line("csv_text") == HEADER)
-    records = spread(csv_records(readable, "csv_text", ["uploaded_at", "upload_id"]))
+    # One task has to cut a file into records, but the rest of a long file's work is shared.
+    cut = csv_records(readable, "csv_text", ["uploaded_at", "upload_id"])
+    records = partition_by(cut, "upload_id", "record_no")
     texts = records.withColumn("fields", csv_fields("record")).selectExpr(
         *_VERSION,
         "record",

@@ -11,7 +11,7 @@ from tallyard.operators.topics import topic_terms
 from tallyard.operators.word_lists import WordLists
 from tallyard.plans.reviews import overview, tone, wording
 from tallyard.plans.reviews.corpus import Corpus, parse_export, read_word_lists, with_pseudonyms
-from tallyard.runtime.staging import stage
+from tallyard.runtime.staging import releases_stages, stage
 from tallyard.sources.outputs import Outputs
 from tallyard.sources.tables import read_table
 
@@ -20,6 +20,7 @@ TERMS_PER_TOPIC = 15
 CHART_TERMS_PER_TOPIC = 5
 
 
+@releases_stages
 def review_dump_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -28,6 +29,7 @@ def review_dump_ingest(
     return Outputs.at(spark, output_dir, "review-ingest").write("parsed_reviews", reviews)
 
 
+@releases_stages
 def review_term_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def review_term_matrix(
     return outputs.write("term_matrix", matrix)
 
 
+@releases_stages
 def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit 15 topics to the cleaned words, write the whole model, and return the leading terms."""
     counts = stage(Corpus.read(spark, data_dir).word_counts(read_word_lists(spark, data_dir)))
@@ -49,6 +52,7 @@ def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return topic_terms(betas, TERMS_PER_TOPIC)
 
 
+@releases_stages
 def review_topics_uncleaned(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +63,7 @@ def review_topics_uncleaned(
     return topic_terms(betas, TERMS_PER_TOPIC)
 
 
+@releases_stages
 def review_text_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_parsed: bool = False
 ) -> DataFrame:

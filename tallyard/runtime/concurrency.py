@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,8 +15,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run the steps at once, so that one's last tasks overlap with another's first.
 
     Results come back in the order of the steps, and the first failure is raised. The steps inherit
-    the caller's job group, so cancelling it cancels them too.
+    the caller's staging scope and its job group, so cancelling that cancels them too.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [future.result() for future in futures]

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,21 +16,30 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Make a new folder here and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.location)
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+
+class Flag(SharedPath):
+    """A file that stands for true while it has any content."""
 
     def is_raised(self) -> bool:
-        """Read a flag file, which is raised while it has any content."""
         return self.exists() and self._system.getFileStatus(self._path).getLen() > 0
 
-    def set_flag(self, raised: bool) -> None:
-        """Write a flag file."""
+    def set(self, raised: bool) -> None:
         stream = self._system.create(self._path, True)
         try:
             stream.writeBytes("1" if raised else "")
         finally:
             stream.close()
+
+
+class OwnFolder(SharedPath):
+    """A newly made folder with a random name. It is the only kind of path that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

@@ -8,7 +8,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.functions.names import column, columns
+from tallyard.functions.names import columns
 
 SMALL_INPUT_SETTING = "spark.tallyard.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 16 << 20
@@ -39,6 +39,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
+def in_one_wave(df: DataFrame) -> DataFrame:
+    """Read with one task per slot, for scans whose tasks each leave a sizeable summary to merge."""
+    return df.coalesce(task_slots(df.sparkSession))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Repartition ahead of compute-heavy work, but only if the scan would leave cores idle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -49,7 +54,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(tasks, *columns(keys))
 
 
-def partition_by(df: DataFrame, key: str) -> DataFrame:
-    """Partition by a unique key, so that later steps per key need no shuffle of their own."""
-    spread_out = spread(df, key)
-    return df.repartition(column(key)) if spread_out is df else spread_out
+def partition_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out evenly by a unique key; later steps per key then need no shuffle."""
+    spread_out = spread(df, *keys)
+    return df.repartition(*columns(keys)) if spread_out is df else spread_out

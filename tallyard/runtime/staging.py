@@ -7,14 +7,20 @@ has a known size, which later steps use to choose their strategy.
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.runtime.files import SharedPath
+from tallyard.runtime.files import OwnFolder
 from tallyard.runtime.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -28,23 +34,48 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _run_folder(spark: SparkSession, root: str) -> str:
-    """Make a folder for this run alone, which goes away when the application ends."""
-    folder = SharedPath(spark, f"{root.rstrip('/')}/tallyard-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
-    return folder.location
+def _run_folder(spark: SparkSession) -> str:
+    """A folder for this application alone, which goes away when the application ends."""
+    root = checkpoint_root(spark)
+    if root not in _run_folders:
+        folder = OwnFolder(spark, root, "tallyard")
+        folder.remove_at_exit()
+        _run_folders[root] = folder.location
+    return _run_folders[root]
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused location on shared storage that lasts as long as the application."""
-    return f"{_run_folder(spark, checkpoint_root(spark))}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_run_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside the block when it ends, instead of at the very end."""
+    folder = OwnFolder(spark, _run_folder(spark), "scope")
+    token = _scope_folder.set(folder.location)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+def releases_stages(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a ``staging_scope``. Its result must read only inputs and written outputs."""
+
+    @functools.wraps(job)
+    def scoped(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with staging_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
 
 
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a scan of the written result."""
     spark = df.sparkSession
-    path = scratch_path(spark, "stage")
+    path = f"{_scope_folder.get() or _run_folder(spark)}/stage-{uuid.uuid4().hex}"
     # With dictionaries, billions of repetitive rows could pass for a small table.
     df.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

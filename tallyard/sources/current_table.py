@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.runtime.files import SharedPath
+from tallyard.runtime.files import Flag, SharedPath
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -53,7 +53,7 @@ class CurrentTable:
         if touched:
             nearby = self._scan(self._rows).where(F.col("bucket").isin(touched)).drop("bucket")
             self._write(self._bucketed(combine(nearby, changes)), self._pending, "static")
-            self._publishing.set_flag(True)
+            self._publishing.set(True)
             self._publish()
 
     @property
@@ -65,8 +65,8 @@ class CurrentTable:
         return f"{self.folder}/pending"
 
     @property
-    def _publishing(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.folder}/publishing")
+    def _publishing(self) -> Flag:
+        return Flag(self.spark, f"{self.folder}/publishing")
 
     @property
     def _bucket(self) -> str:
@@ -88,7 +88,7 @@ class CurrentTable:
 
     def _publish(self) -> None:
         self._write(self._scan(self._pending), self._rows, "dynamic")
-        self._publishing.set_flag(False)
+        self._publishing.set(False)
 
     def _finish_interrupted_merge(self) -> None:
         if self._publishing.is_raised():

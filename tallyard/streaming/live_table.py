@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyard.functions.names import formulas
 from tallyard.operators.joins import equi_join
-from tallyard.runtime.staging import stage
+from tallyard.runtime.staging import stage, staging_scope
 from tallyard.sources.current_table import CurrentTable
 
 # Takes the stored rows, a batch's changes and the batch's id. It must give the same rows when the
@@ -47,10 +47,11 @@ class LiveTable:
         return self.present(self.table.read())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.summarise(batch)
-        if self.table.exists():
-            changes = stage(changes)
-        self.table.merge(changes, lambda stored, new: self.combine(stored, new, batch_id))
+        with staging_scope(batch.sparkSession):
+            changes = self.summarise(batch)
+            if self.table.exists():
+                changes = stage(changes)
+            self.table.merge(changes, lambda stored, new: self.combine(stored, new, batch_id))
 
     def _writer(self) -> DataStreamWriter:
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)

@@ -41,7 +41,7 @@ def live_review_sentiment(reviews: DataFrame, lists: WordLists, folder: str) ->
     month = month_start("review_time").alias("month_start")
     placed = drop_nulls(reviews, "product_id", "review_time")
     stream = placed.select("review_id", "product_id", month, "score", "review_text")
-    table = CurrentTable(reviews.sparkSession, folder, schema, "year(month_start)", buckets=16)
+    table = CurrentTable(reviews.sparkSession, folder, schema, "month_start", buckets=16)
     return LiveTable(stream, table, adding(keys), summarise, present)
 
 

@@ -47,7 +47,7 @@ def test_extracts_are_matched_to_a_table_by_header(spark, tmp_path):
     path.write_text(
         "Team Name,season,extra,Division,tier,position,points,"
         "goals_for,goals_against,Goal-Difference\n"
-        "A Women,2019-2020,x,North,1,2,NA,3,oops,-1\n"
+        "A Women,2019-2020,x,North,1,2.0,NA,3,oops,-1\n"
     )
     expected = [(1, "2019-2020", "North", 1, "A Women", 2, None, 3, None, -1)]
     assert_same_rows(table_from_csv(spark, str(path), "league_standings"), expected)

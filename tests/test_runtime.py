@@ -1,11 +1,12 @@
 import os
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyard.runtime.concurrency import run_together
 from tallyard.runtime.sizing import source_bytes
-from tallyard.runtime.staging import CHECKPOINT_SETTING, checkpoint_root, stage
+from tallyard.runtime.staging import CHECKPOINT_SETTING, checkpoint_root, stage, staging_scope
 from tallyard.sources.tables import read_table, table_path
 
 
@@ -25,6 +26,17 @@ def test_stages_lie_in_the_shared_checkpoint_folder(spark):
     assert all(checkpoint_root(spark).removeprefix("file:") in file for file in staged.inputFiles())
 
 
+def test_a_scope_removes_its_own_stages_and_no_others(spark):
+    def is_stored(staged) -> bool:
+        return all(os.path.exists(urlparse(file).path) for file in staged.inputFiles())
+
+    before = stage(spark.range(3))
+    with staging_scope(spark):
+        (inside,) = run_together(spark, lambda: stage(spark.range(3)))
+        assert is_stored(inside)
+    assert is_stored(before) and not is_stored(inside)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared"})

@@ -28,7 +28,8 @@ def test_many_columns_are_rewritten_at_once(table):
     frame = table("id int, a string, b string", [(1, "NULL", "5.0"), (2, "null", "five")])
     assert_same_rows(columns.nullify(frame, ["NULL"]), [(1, None, "5.0"), (2, "null", "five")])
     assert_same_rows(columns.map_columns(frame, ["b"], F.length, keep=["id"]), [(1, 3), (2, 4)])
-    assert_same_rows(columns.cast_columns(frame, {"b": "double"}).drop("a"), [(1, 5.0), (2, None)])
+    for kind in ("double", "int"):
+        assert_same_rows(columns.cast_columns(frame, {"b": kind}).drop("a"), [(1, 5), (2, None)])
 
 
 def test_ordered_category_relabels_and_numbers(table):
