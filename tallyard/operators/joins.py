@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import column, columns, formulas, name_list, quote
-from tallyard.runtime.sizing import in_one_wave, is_small, shuffle_partitions
+from tallyard.runtime.sizing import fits_broadcast, in_one_wave, is_small, shuffle_partitions
 
 Keys = str | Sequence[str]
 
@@ -45,7 +45,7 @@ def lookup_join(
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"A lookup is one of {_LOOKUP_KINDS}, not {how!r}.")
     keys = name_list(on)
-    if is_small(lookup):
+    if fits_broadcast(lookup):
         return equi_join(facts, F.broadcast(lookup), keys, how, null_safe)
     hash_alike = all(facts.schema[key].dataType == lookup.schema[key].dataType for key in keys)
     if is_small(facts) or facts.isStreaming or not hash_alike:

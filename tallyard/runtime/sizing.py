@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.functions.names import columns
 
 SMALL_INPUT_SETTING = "spark.tallyard.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 16 << 20
+BROADCAST_SETTING = "spark.tallyard.broadcastBytes"
 
+_DEFAULT_LIMITS = {SMALL_INPUT_SETTING: 8 << 20, BROADCAST_SETTING: 16 << 20}
 _MIN_BYTES_PER_TASK = 32 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -23,10 +24,18 @@ def source_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def _is_below(df: DataFrame, setting: str) -> bool:
+    return source_bytes(df) < int(df.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` comes from so little data that it may be broadcast or sorted by one task."""
-    limit = df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return source_bytes(df) < int(limit)
+    """Whether ``df`` comes from so little data that one task sorts it in about a second."""
+    return _is_below(df, SMALL_INPUT_SETTING)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` comes from so little data that every executor can hold a copy."""
+    return _is_below(df, BROADCAST_SETTING)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
