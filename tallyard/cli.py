@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
@@ -16,6 +17,9 @@ from tallyard.sources.tables import SCHEMAS, InputError, table_path
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. An unusable input ends it with a message and status 1."""
+    logging.basicConfig(format="tallyard: %(message)s")
+    logging.getLogger("tallyard").setLevel(logging.INFO)
     parser = _parser()
     options = parser.parse_args(arguments)
     try:

@@ -25,7 +25,7 @@ MIN_OBSERVATIONS = 10
 MODEL_FREEDOM = 5
 
 _CELLS = 1024
-_RESIDUAL_KNOTS = 400
+_RESIDUAL_KNOTS = 128
 
 
 def smooth(
@@ -144,7 +144,8 @@ def _influence(
     inside = distance < radius
     support = inside.sum(axis=1, keepdims=True)
     scaled = offset / np.where(radius > 0, radius, 1)
-    tricube = np.where(inside, 1 - np.abs(scaled) ** 3, 0) ** 3
+    closeness = np.where(inside, 1 - np.abs(scaled) * scaled**2, 0)
+    tricube = closeness * closeness**2
     weight = counts * np.where(support > 0, tricube, distance <= radius)
 
     def inner(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -168,7 +169,9 @@ def _influence(
 def _residual_squares(cells: dict[str, np.ndarray], neighbours: int) -> float:
     """The sum of squared residuals, with the curve taken as straight between closely set knots."""
     x, counts = cells["_x"], cells["_count"]
-    knots = np.unique(x[np.linspace(0, len(x) - 1, _RESIDUAL_KNOTS).round().astype(int)])
+    regular = np.linspace(0, len(x) - 1, _RESIDUAL_KNOTS).round().astype(int)
+    widest_gaps = np.diff(x).argsort(kind="stable")[-_RESIDUAL_KNOTS:]
+    knots = np.unique(x[np.concatenate([regular, widest_gaps, widest_gaps + 1])])
     heights = _influence(knots, x, counts, neighbours)[0] @ cells["_y"]
     slope = np.interp(x, knots, np.gradient(heights, knots)) if len(knots) > 1 else 0.0
     between = counts * (cells["_y"] - np.interp(x, knots, heights)) ** 2

@@ -26,14 +26,17 @@ class WordLists:
 
     @cached_property
     def stop_words(self) -> DataFrame:
+        """Words too common to tell anything."""
         return self._entries(self.stop_list)
 
     @cached_property
     def contractions(self) -> DataFrame:
+        """Contractions, with their long form as ``replacement``."""
         return self._entries("contraction", "replacement")
 
     @cached_property
     def lemmas(self) -> DataFrame:
+        """Inflected forms, with their base form as ``replacement``."""
         return self._entries("lemma", "replacement")
 
     @cached_property
@@ -53,4 +56,5 @@ class WordLists:
 
     @cached_property
     def negators(self) -> DataFrame:
+        """Words that turn the sentiment of what follows around."""
         return self._entries("negator")

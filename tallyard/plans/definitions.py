@@ -11,6 +11,7 @@ from pathlib import Path
 
 @functools.cache
 def definition_files() -> dict[str, Path]:
+    """The file of every definition, by name."""
     package = Path(__file__).resolve().parent.parent
     return {path.stem: path for path in sorted(package.glob("**/sql/*.sql"))}
 

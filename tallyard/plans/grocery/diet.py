@@ -40,10 +40,12 @@ class Diets:
 
     @cached_property
     def categories(self) -> list[str]:
+        """The names of the share columns."""
         return categories(self.spend)
 
     @cached_property
     def scores(self) -> list[str]:
+        """The names of the z-score columns."""
         return [f"z_{category}" for category in self.categories]
 
     def shares(self) -> DataFrame:

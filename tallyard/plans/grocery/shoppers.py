@@ -25,6 +25,7 @@ HABITS = ("visits", "kids")
 
 
 def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tidied visit rows of a data folder."""
     return tidy_visits(read_table(spark, data_dir, "shopper_visits"))
 
 
@@ -61,6 +62,7 @@ def habit_values(visits: DataFrame) -> DataFrame:
 
 
 def habit_boxes(visits: DataFrame) -> DataFrame:
+    """Box-plot statistics of ``habit_values`` per measure and brand."""
     return box_stats(habit_values(visits), "value", ["measure", "brand"]).drop("mean")
 
 

@@ -17,6 +17,7 @@ SMALLEST_AMOUNT = 0.005
 
 
 def read_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tidied spend rows of a data folder."""
     return tidy_spend(read_table(spark, data_dir, "shopper_spend"))
 
 
@@ -28,6 +29,7 @@ def tidy_spend(stored: DataFrame) -> DataFrame:
 
 
 def categories(spend: DataFrame) -> list[str]:
+    """The category columns of tidied spend rows."""
     return column_names(spend, exclude=["cust_id"])
 
 
@@ -69,8 +71,10 @@ def totals_by_level(spend: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def demographic_boxes(totals: DataFrame) -> DataFrame:
+    """Box-plot statistics of ``totals_by_level``."""
     return box_stats(totals, "total_spend", ["dimension", "level"])
 
 
 def demographic_violins(totals: DataFrame) -> DataFrame:
+    """Densities of ``totals_by_level``, each over its own range."""
     return density(totals, "total_spend", ["dimension", "level"], min_span=SMALLEST_AMOUNT)

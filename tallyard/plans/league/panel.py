@@ -23,6 +23,7 @@ TEAM_SEASON = ("team_name", "season")
 
 
 def top_tier(rows: DataFrame) -> DataFrame:
+    """The rows of each league's highest division."""
     return rows.where("tier = 1")
 
 

@@ -48,6 +48,7 @@ class ChartBuilder:
 
     @property
     def key(self) -> str:
+        """The column that names a row at this grain."""
         return _KEYS[self.grain]
 
     def _rows(self, measure: str, group: str | None = None) -> DataFrame:

@@ -78,10 +78,12 @@ class Selection:
     categories: Collection[str] | None = None
 
     def of_lines(self, rows: DataFrame) -> DataFrame:
+        """Apply the filters on date and category."""
         in_span = filter_dates(rows, "order_date", self.start, self.end)
         return filter_facets(in_span, {"category": self.categories})
 
     def of_customers(self, rows: DataFrame) -> DataFrame:
+        """Apply the filters on segment and region."""
         return filter_facets(rows, {"segment": self.segments, "sales_region": self.regions})
 
 

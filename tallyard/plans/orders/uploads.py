@@ -94,10 +94,12 @@ class ParsedUploads:
         return lookup_join(good, stage_if_large(dated_files), "upload_id", "left_semi")
 
     def quarantined_records(self) -> DataFrame:
+        """The bad records as they were written, each with the ``reason``."""
         bad = self.records.where("problem IS NOT NULL")
         return bad.selectExpr("upload_id", "record_no", "problem AS reason", "record")
 
     def refused_files(self) -> DataFrame:
+        """The files that add no lines, whole, each with the ``reason``."""
         refused = self.checks().where("status <> 'ok'").selectExpr("upload_id", "status AS reason")
         return refused.join(self.files, "upload_id")
 

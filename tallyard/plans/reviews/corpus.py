@@ -60,6 +60,7 @@ def in_every_band(rows: DataFrame) -> DataFrame:
 
 
 def read_word_lists(spark: SparkSession, data_dir: str) -> WordLists:
+    """The word lists of a data folder."""
     return WordLists(read_table(spark, data_dir, "word_lists"))
 
 

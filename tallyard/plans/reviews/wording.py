@@ -40,11 +40,13 @@ def top_terms_by_band(counted: DataFrame, term: str, top: int = TOP_TERMS) -> Da
 
 
 def top_words(corpus: Corpus, lists: WordLists) -> DataFrame:
+    """The most used fully cleaned words of each band."""
     counted = count_by(corpus.words(lists, ["band"]), ["band", "word"], "uses")
     return top_terms_by_band(counted, "word")
 
 
 def top_bigrams(corpus: Corpus, lists: WordLists) -> DataFrame:
+    """The most used pairs of base forms of each band."""
     counted = count_by(corpus.bigrams(lists, ["band"]), ["band", "bigram"], "uses")
     return top_terms_by_band(counted, "bigram")
 
@@ -63,6 +65,7 @@ def top_uncleaned_terms(corpus: Corpus, top: int = TOP_TERMS) -> DataFrame:
 
 
 def top_uncleaned_terms_by_band(corpus: Corpus) -> DataFrame:
+    """The most used of the ``uncleaned_terms``, for each kind and band."""
     counted = stage(count_by(uncleaned_terms(corpus), ["kind", "band", "term"], "uses"))
     lists = {
         kind: top_terms_by_band(counted.where(column("kind") == kind), "term")

@@ -44,11 +44,6 @@ def _run_folder(spark: SparkSession) -> str:
     return _run_folders[root]
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused location on shared storage that lasts as long as the application."""
-    return f"{_run_folder(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged inside the block when it ends, instead of at the very end."""

@@ -29,6 +29,7 @@ class CurrentTable:
     buckets: int
 
     def exists(self) -> bool:
+        """Whether the table's first write has been completed."""
         return SharedPath(self.spark, f"{self._rows}/_SUCCESS").exists()
 
     def read(self) -> DataFrame:
@@ -46,13 +47,13 @@ class CurrentTable:
         """
         if not self.exists():
             first = combine(self._empty() if initial is None else initial, changes)
-            self._write(self._bucketed(first), self._rows, "static")
+            self._write(self._bucketed(first), self._rows, "STATIC")
             return
         self._finish_interrupted_merge()
         touched = [row[0] for row in changes.selectExpr(self._bucket).distinct().collect()]
         if touched:
             nearby = self._scan(self._rows).where(F.col("bucket").isin(touched)).drop("bucket")
-            self._write(self._bucketed(combine(nearby, changes)), self._pending, "static")
+            self._write(self._bucketed(combine(nearby, changes)), self._pending, "STATIC")
             self._publishing.set(True)
             self._publish()
 
@@ -87,7 +88,7 @@ class CurrentTable:
         writer.partitionBy("bucket").parquet(path)
 
     def _publish(self) -> None:
-        self._write(self._scan(self._pending), self._rows, "dynamic")
+        self._write(self._scan(self._pending), self._rows, "DYNAMIC")
         self._publishing.set(False)
 
     def _finish_interrupted_merge(self) -> None:

@@ -26,6 +26,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.A)
 _SPAN = re.compile(r"\s*\+?([0-9]{1,9})")
+_CELL_SPACE = ASCII_SPACE + NO_BREAK_SPACE
 _ROW_ENDS = {"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "caption"}
 
 _Cell = tuple[str, list[str]]
@@ -73,9 +74,11 @@ def _attribute(attributes: str, wanted: str) -> str:
     return next(values, "")
 
 
-def _span(attributes: str, name: str) -> int:
-    digits = _SPAN.match(_attribute(attributes, name)) if attributes else None
-    return max(int(digits[1]), 1) if digits else 1
+def _spans(attributes: str) -> tuple[int, int]:
+    """How many rows and columns a cell covers."""
+    numbers = [_SPAN.match(_attribute(attributes, name)) for name in ("rowspan", "colspan")]
+    down, across = (max(int(number[1]), 1) if number else 1 for number in numbers)
+    return down, min(across, _MAX_COLSPAN)
 
 
 def _tags(page: str) -> Iterator[tuple[str, str, str]]:
@@ -92,22 +95,24 @@ def _written_rows(page: str, css_class: str) -> list[list[_Cell]]:
             break
     rows, row, cell, nested = [], None, None, 0
     for name, attributes, text in tags:
-        if name in ("table", "/table"):
-            nested += 1 if name == "table" else -1
-            if nested < 0:
-                break
-        elif not nested:
-            if name == "tr" or (row is None and name in ("td", "th")):
-                row, cell = [], None
-                rows.append(row)
-            if name in ("td", "th"):
-                cell = []
-                row.append((attributes, cell))
-            elif name in ("/td", "/th"):
-                cell = None
-            elif name in _ROW_ENDS:
-                row = cell = None
-        if cell is not None:
+        if name == "table":
+            nested += 1
+        elif nested:
+            nested -= name == "/table"
+        elif name in ("/td", "/th"):
+            cell = None
+        elif name in ("td", "th"):
+            if row is None:
+                rows.append(row := [])
+            row.append((attributes, cell := []))
+        elif name == "tr":
+            rows.append(row := [])
+            cell = None
+        elif name in _ROW_ENDS:
+            row = cell = None
+        elif name == "/table":
+            break
+        if text and cell is not None:
             cell.append(html.unescape(text))
     return rows
 
@@ -116,18 +121,15 @@ def _grid(rows: list[list[_Cell]]) -> list[list[str | None]]:
     """Lay cells out over their spans. The first row sets the width, and the surplus is dropped."""
     if not rows:
         return []
-    width = sum(min(_span(attributes, "colspan"), _MAX_COLSPAN) for attributes, _ in rows[0])
+    width = sum(_spans(attributes)[1] for attributes, _ in rows[0])
     grid = [[None] * width for _ in rows]
-    for top, row in enumerate(rows):
-        left = 0
-        for attributes, pieces in row:
-            while left < width and grid[top][left] is not None:
-                left += 1
-            text = "".join(pieces).strip(ASCII_SPACE + NO_BREAK_SPACE)
-            right = min(left + min(_span(attributes, "colspan"), _MAX_COLSPAN), width)
-            for covered in grid[top : top + _span(attributes, "rowspan")]:
-                for place in range(left, right):
-                    if covered[place] is None:
-                        covered[place] = text
-            left = right
+    for top, (row, line) in enumerate(zip(rows, grid)):
+        free_places = (place for place in range(width) if line[place] is None)
+        for (attributes, pieces), left in zip(row, free_places):
+            line[left] = text = "".join(pieces).strip(_CELL_SPACE)
+            if attributes:
+                down, across = _spans(attributes)
+                for covered in grid[top : top + down]:
+                    spanned = slice(left, left + across)
+                    covered[spanned] = [text if old is None else old for old in covered[spanned]]
     return grid

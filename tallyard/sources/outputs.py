@@ -1,12 +1,16 @@
 """Writing the result tables of a job, each to a folder of its name under the output location."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.runtime.concurrency import run_together
-from tallyard.runtime.staging import scratch_path
+from tallyard.runtime.staging import checkpoint_root
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -18,8 +22,11 @@ class Outputs:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None, job: str) -> "Outputs":
-        """Without a folder, the outputs go to shared scratch space for the life of the session."""
-        return cls(spark, str(folder) if folder else scratch_path(spark, job))
+        """Without a folder, the outputs go to a new one inside the shared checkpoint folder."""
+        if not folder:
+            folder = f"{checkpoint_root(spark).rstrip('/')}/tallyard-outputs/{job}-{uuid4().hex}"
+        _log.info("Writing %s to %s", job, folder)
+        return cls(spark, str(folder))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"

@@ -44,9 +44,11 @@ class LiveTable:
         return self._writer().trigger(processingTime=interval).start()
 
     def result(self) -> DataFrame:
+        """The result as of the last batch applied."""
         return self.present(self.table.read())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch into the table."""
         with staging_scope(batch.sparkSession):
             changes = self.summarise(batch)
             if self.table.exists():

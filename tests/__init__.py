@@ -1,0 +1,5 @@
+"""The tests keep NumPy to one thread, since Spark needs the other cores."""
+
+import os
+
+os.environ.setdefault("OMP_NUM_THREADS", "1")

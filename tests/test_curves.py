@@ -84,6 +84,7 @@ def test_loess_of_awkward_groups(spark):
     rng = np.random.default_rng(2)
     groups = {
         "long tail": rng.lognormal(12, 1.2, 4000).round(),
+        "far outliers": np.append(rng.lognormal(12, 1, 600), [4e7, 5e7, 9e7, 3e8, 1e9]),
         "ties": rng.integers(0, 6, 200).astype(float),
         "two places": np.repeat([1.0, 2.0], 10),
         "one place": np.ones(12),

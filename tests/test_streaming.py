@@ -102,7 +102,7 @@ def test_a_merge_that_stops_halfway_is_completed(spark, table, tmp_path, monkeyp
         return stored.join(changes, "k", "left_anti").unionByName(changes)
 
     def publish_one_row_then_fail(self):
-        self._write(self._scan(self._pending).where("k = 2"), self._rows, "dynamic")
+        self._write(self._scan(self._pending).where("k = 2"), self._rows, "DYNAMIC")
         raise RuntimeError("stopped while publishing")
 
     current.merge(table(current.schema, [(1, "old"), (2, "old"), (3, "old")]), upsert)
