@@ -10,9 +10,8 @@ from datetime import date
 from tallyard.catalog import all_queries
 from tallyard.plans.orders.model import Selection
 from tallyard.runtime.session import build_session
-from tallyard.sources.imports import table_from_csv
+from tallyard.sources.imports import table_from_files
 from tallyard.sources.outputs import Outputs
-from tallyard.sources.records import read_lines
 from tallyard.sources.tables import SCHEMAS, InputError, table_path
 
 
@@ -48,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     for facet in ("--segments", "--regions", "--categories"):
         filters.add_argument(facet, nargs="*", metavar="VALUE")
 
-    load = commands.add_parser("import", help="make an input table from CSV or a review export")
+    load = commands.add_parser("import", help="make an input table from CSV, text or HTML files")
     load.set_defaults(command=_import)
     load.add_argument("table", choices=SCHEMAS, metavar="table")
     load.add_argument("files", help="a file, folder or pattern")
@@ -84,8 +83,5 @@ def _run(options: argparse.Namespace) -> None:
 
 def _import(options: argparse.Namespace) -> None:
     spark = build_session(f"tallyard import {options.table}")
-    if options.table == "review_dump":
-        table = read_lines(spark, options.files)
-    else:
-        table = table_from_csv(spark, options.files, options.table)
+    table = table_from_files(spark, options.files, options.table)
     table.write.parquet(table_path(options.data_dir, options.table))

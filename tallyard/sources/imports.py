@@ -1,4 +1,4 @@
-"""Bringing CSV extracts into the shape of the input tables."""
+"""Bringing raw files into the shape of the input tables."""
 
 import re
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyard.functions.strings import decode_text
 from tallyard.sources.csv_files import csv_header, read_csv
+from tallyard.sources.records import read_lines
 from tallyard.sources.tables import SCHEMAS, InputError
 
 # Headers, in snake case, that extracts use for columns with another name.
@@ -23,6 +25,26 @@ HEADER_ALIASES = {
 FILE_INDEXES = ("row_no", "match_no", "standing_no")
 
 
+def table_from_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read files as the named input table: by line, by whole file or, for most tables, as CSV."""
+    if name == "review_dump":
+        return read_lines(spark, path)
+    if name in ("order_uploads", "metro_pages"):
+        return whole_files(spark, path).toDF(*StructType.fromDDL(SCHEMAS[name]).names)
+    return table_from_csv(spark, path, name)
+
+
+def whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per non-empty file: an id for this version, its path, its time and its text."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        "path",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        decode_text("content").alias("text"),
+    )
+
+
 def table_from_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read CSV files with one header as the named input table.
 

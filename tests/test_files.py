@@ -6,9 +6,10 @@ from datetime import date
 
 import pytest
 
+from tallyard.plans.metro.gdp import area_table, current_fetches
 from tallyard.plans.reviews.corpus import parse_export
 from tallyard.sources.csv_files import read_csv, write_csv
-from tallyard.sources.imports import table_from_csv
+from tallyard.sources.imports import table_from_csv, table_from_files
 from tallyard.sources.records import read_lines
 from tallyard.sources.tables import InputError
 from tests.compare import assert_same_rows, settings
@@ -55,6 +56,14 @@ def test_extracts_are_matched_to_a_table_by_header(spark, tmp_path):
         table_from_csv(spark, str(path), "order_returns")
 
 
+def test_stored_pages_become_fetches(spark, tmp_path):
+    page = "<table class=wikitable><tr><th>Metropolitan area<th>2021<tr><td>Côte, XY<td>1,200"
+    (tmp_path / "new.html").write_text(page, encoding="utf-8")
+    (tmp_path / "old.html").write_text(page, encoding="latin-1")
+    areas = area_table(current_fetches(table_from_files(spark, str(tmp_path), "metro_pages")))
+    assert_same_rows(areas.select("area", "gdp_2021"), [("Côte", 1200)] * 2)
+
+
 @pytest.mark.usefixtures("either_size")
 def test_records_run_on_across_splits_and_files(spark, tmp_path):
     # The export is made up for the test, with Latin-1 bytes on purpose.
