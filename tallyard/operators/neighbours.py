@@ -8,6 +8,7 @@ within that bound. There is no cap on the cells that it visits.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ _MAX_DEPTH = 22
 _LEVELS_PER_PASS = 10
 _SAMPLE_PER_CELL = 64
 _DISTANCES_AT_A_TIME = 1 << 17
+_VISITORS_AT_A_TIME = 1024
 # Points are nudged by up to this much when given a cell, so that even copies of one point split.
 _NUDGE = 1e-9
 
@@ -83,7 +85,7 @@ def nearest_neighbours(
     axes = [f"x{place}" for place in range(len(features))]
     located = points.selectExpr(
         f"{quote(key)} AS id",
-        *[f"double({quote(name)}) AS {axis}" for name, axis in zip(features, axes)]
+        *[f"double({quote(name)}) AS {axis}" for name, axis in zip(features, axes)],
     ).withColumn("nudge", seeded_fraction("id", 1) * _NUDGE)
     n = located.count()
     depth = min(math.ceil(math.log2(max(n / cell_points, 1))), _MAX_DEPTH)
@@ -167,7 +169,8 @@ def _search_other_cells(
     """The points of other cells that beat a point's k-th neighbour at home, at most k per cell."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (pa.table(batch).to_batches(_VISITORS_AT_A_TIME) for batch in batches)
+        for batch in chain.from_iterable(slices):
             radii = batch["bound"].to_numpy() * reach - len(axes) * _NUDGE
             rows, cells = splits.cells_near(as_matrix(batch, axes), radii, depth)
             away = cells != batch["cell"].to_numpy()[rows]

@@ -62,7 +62,8 @@ def tf_idf(counts: DataFrame, doc: str, term: str) -> DataFrame:
     rarity = holders.select(column(term), F.ln(documents / column("_holders")).alias("idf"))
     length = F.sum("uses").over(Window.partitionBy(column(doc)))
     frequencies = counts.withColumn("tf", column("uses") / length)
-    return lookup_join(frequencies, rarity, term).selectExpr("*", "tf * idf AS tf_idf")
+    weighted = lookup_join(frequencies, rarity, term, hot_keys_in=counts)
+    return weighted.selectExpr("*", "tf * idf AS tf_idf")
 
 
 def build_vocabulary(counts: DataFrame, term: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 
 from tallyard.functions.names import formulas, quote
 from tallyard.operators.arrays import by_group_number, sum_over_batches
-from tallyard.operators.joins import lookup_join
 from tallyard.operators.ranking import falling, top_k, top_k_with_ties
 from tallyard.operators.sampling import seeded_fraction
 from tallyard.operators.windows import share_within
@@ -101,7 +100,7 @@ def fit_topics(
             break
     betas = share_within(stage_if_large(_term_masses(rows, model)), ["topic"], "mass", "beta")
     names = vocabulary.selectExpr("term_index", f"{quote(term)} AS term")
-    return lookup_join(betas, names, "term_index").select("topic", "term", "beta")
+    return betas.join(names, "term_index").select("topic", "term", "beta")
 
 
 def topic_terms(betas: DataFrame, n: int, keep_ties: bool = False) -> DataFrame:

@@ -6,7 +6,6 @@ from tallyard.functions.numbers import money_total, row_total
 from tallyard.operators.columns import column_names, rename_columns, select_columns
 from tallyard.operators.distributions import box_stats, density
 from tallyard.operators.filters import drop_nulls, trim_outliers
-from tallyard.operators.joins import lookup_join
 from tallyard.operators.reshape import pivot_longer, text_table
 from tallyard.operators.summaries import summary_table
 from tallyard.sources.tables import SPEND_PREFIX, read_table
@@ -65,7 +64,7 @@ def shopper_totals(spend: DataFrame) -> DataFrame:
 def totals_by_level(spend: DataFrame, visits: DataFrame) -> DataFrame:
     """Each shopper's total, once under every ``level`` they have in each ``dimension``."""
     versions = visits.selectExpr("cust_id", *SPEND_DIMENSIONS).distinct()
-    totalled = lookup_join(versions, shopper_totals(spend), "cust_id", "inner")
+    totalled = versions.join(shopper_totals(spend), "cust_id")
     levels = pivot_longer(totalled, SPEND_DIMENSIONS, "dimension", "level")
     return drop_nulls(levels, "level").distinct()
 

@@ -80,7 +80,7 @@ def goal_difference_order(standings: DataFrame) -> DataFrame:
     overall = order_levels(results, "team_name", "goal_difference").withColumnsRenamed(
         {"mean": "mean_goal_difference", "level_no": "team_order"}
     )
-    return lookup_join(in_season, overall, "team_name")
+    return lookup_join(in_season, overall, "team_name", hot_keys_in=results)
 
 
 def points_stack(standings: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def final_positions(standings: DataFrame) -> DataFrame:
 def attendance_with_points(matches: DataFrame, standings: DataFrame) -> DataFrame:
     """Each team's mean attendance per season, with that season's points if they are known."""
     attendance = season_attendance(matches).selectExpr(*TEAM_SEASON, "mean_attendance")
-    return natural_join(attendance, standings.selectExpr(*TEAM_SEASON, "points"))
+    return natural_join(stage_if_large(attendance), standings.selectExpr(*TEAM_SEASON, "points"))
 
 
 def lagged_points(matches: DataFrame, standings: DataFrame) -> DataFrame:
