@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.names import ColumnOrName, aliased, column, columns, quote
 from tallyard.operators.joins import equi_join, lookup_join
-from tallyard.runtime.sizing import is_small, shuffle_partitions
+from tallyard.runtime.sizing import in_one_wave, is_small, shuffle_partitions
 from tallyard.runtime.staging import stage, stage_if_large
 
 
@@ -110,7 +110,7 @@ def in_key_ranges(df: DataFrame, key: str) -> DataFrame:
     if is_small(df):
         return df
     ranges = shuffle_partitions(df.sparkSession)
-    cuts = df.approxQuantile(key, [n / ranges for n in range(1, ranges)], 0.1 / ranges)
+    cuts = in_one_wave(df).approxQuantile(key, [n / ranges for n in range(1, ranges)], 0.1 / ranges)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     placed = Bucketizer(splits=splits, inputCol=key, outputCol="_bucket").transform(df)
     return placed.withColumn("_range", F.expr("int(_bucket)")).drop("_bucket")

@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.runtime.files import Flag, SharedPath
+from tallyard.runtime.files import Flag
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -18,8 +18,8 @@ class CurrentTable:
     ``locality`` is SQL over the table's key, such as its month; neither it nor ``buckets`` may
     change once the table exists. A merge rewrites only the partitions that its changes touch. Their
     new content is written in full beside the table before it is put in place, so that a merge which
-    stops at any point is either without effect or is completed by the next use of the table. There
-    must be only one writer at a time.
+    stops at any point is either without effect or is completed by the next merge. There must be
+    only one writer at a time, and a merge may add and replace rows but not empty a partition.
     """
 
     spark: SparkSession
@@ -30,14 +30,17 @@ class CurrentTable:
 
     def exists(self) -> bool:
         """Whether the table's first write has been completed."""
-        return SharedPath(self.spark, f"{self._rows}/_SUCCESS").exists()
+        return self._created.is_raised()
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows, including those of a merge that is not yet fully in place."""
         if not self.exists():
             return self._empty()
-        self._finish_interrupted_merge()
-        return self._scan(self._rows).drop("bucket")
+        rows = self._scan(self._rows)
+        if self._publishing.is_raised():
+            pending = self._scan(self._pending)
+            rows = rows.where(~self._is_near(pending)).union(pending)
+        return rows.drop("bucket")
 
     def merge(self, changes: DataFrame, combine: Combine, initial: DataFrame | None = None) -> None:
         """Replace the rows near ``changes`` by ``combine(those rows, changes)``.
@@ -48,14 +51,14 @@ class CurrentTable:
         if not self.exists():
             first = combine(self._empty() if initial is None else initial, changes)
             self._write(self._bucketed(first), self._rows, "STATIC")
+            self._created.set(True)
             return
-        self._finish_interrupted_merge()
-        touched = [row[0] for row in changes.selectExpr(self._bucket).distinct().collect()]
-        if touched:
-            nearby = self._scan(self._rows).where(F.col("bucket").isin(touched)).drop("bucket")
-            self._write(self._bucketed(combine(nearby, changes)), self._pending, "STATIC")
-            self._publishing.set(True)
+        if self._publishing.is_raised():
             self._publish()
+        nearby = self._scan(self._rows).where(self._is_near(changes)).drop("bucket")
+        self._write(self._bucketed(combine(nearby, changes)), self._pending, "STATIC")
+        self._publishing.set(True)
+        self._publish()
 
     @property
     def _rows(self) -> str:
@@ -65,6 +68,10 @@ class CurrentTable:
     def _pending(self) -> str:
         return f"{self.folder}/pending"
 
+    @property
+    def _created(self) -> Flag:
+        return Flag(self.spark, f"{self.folder}/created")
+
     @property
     def _publishing(self) -> Flag:
         return Flag(self.spark, f"{self.folder}/publishing")
@@ -73,6 +80,11 @@ class CurrentTable:
     def _bucket(self) -> str:
         return f"int(pmod(xxhash64({self.locality}), {self.buckets})) AS bucket"
 
+    def _is_near(self, rows: DataFrame) -> Column:
+        """A filter for the partitions that ``rows`` fall in, which number at most ``buckets``."""
+        touched = rows.selectExpr(self._bucket).distinct().collect()
+        return F.col("bucket").isin([row.bucket for row in touched])
+
     def _empty(self) -> DataFrame:
         return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{self.schema}>>))")
 
@@ -90,7 +102,3 @@ class CurrentTable:
     def _publish(self) -> None:
         self._write(self._scan(self._pending), self._rows, "DYNAMIC")
         self._publishing.set(False)
-
-    def _finish_interrupted_merge(self) -> None:
-        if self._publishing.is_raised():
-            self._publish()

@@ -111,4 +111,9 @@ def test_a_merge_that_stops_halfway_is_completed(spark, table, tmp_path, monkeyp
         patch.setattr(CurrentTable, "_publish", publish_one_row_then_fail)
         current.merge(table(current.schema, [(2, "new"), (3, "new")]), upsert)
     assert_same_rows(current.read(), [(1, "old"), (2, "new"), (3, "new")])
-    assert len(first_files & set((tmp_path / "rows").glob("*/*.parquet"))) == 1
+    assert sum(file.exists() for file in first_files) == 2, "reading must write nothing"
+
+    current.merge(table(current.schema, []), upsert)
+    stored = spark.read.parquet(f"{tmp_path}/rows").drop("bucket")
+    assert_same_rows(stored, [(1, "old"), (2, "new"), (3, "new")])
+    assert sum(file.exists() for file in first_files) == 1, "the untouched partition stays"
