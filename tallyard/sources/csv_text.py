@@ -15,7 +15,9 @@ from tallyard.functions.text import find_all
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# Possessive repeats never backtrack, so a long field cannot overflow the matcher's stack.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+# An optional quoted part, then plain text up to the next comma or line end.
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 

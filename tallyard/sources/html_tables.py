@@ -19,16 +19,20 @@ from tallyard.runtime.sizing import spread
 # The HTML standard reads any larger column span as this one.
 _MAX_COLSPAN = 1000
 
+# The rest of a tag after its name; a quoted value may hold a ">".
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+# Comments, scripts and style sheets, whose content is neither markup nor text.
 _HIDDEN = r"!--.*?(?:-->|\Z)|script\b.*?(?:</script\s*>|\Z)|style\b.*?(?:</style\s*>|\Z)"
 _MARKUP = re.compile(
     rf"<(?:{_HIDDEN}|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z))", re.I | re.S | re.A
 )
+# A name, and its value in double quotes, single quotes or none.
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.A)
 _SPAN = re.compile(r"\s*\+?([0-9]{1,9})")
 _CELL_SPACE = ASCII_SPACE + NO_BREAK_SPACE
 _ROW_ENDS = {"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "caption"}
 
+# A cell's attributes and the pieces of its text.
 _Cell = tuple[str, list[str]]
 
 
