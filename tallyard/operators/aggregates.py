@@ -45,17 +45,27 @@ def aggregate_where(condition: Column, value: str, how: Aggregation) -> Column:
     return aggregate(F.when(condition, column(value)), how)
 
 
-def aggregate_by(df: DataFrame, by: Sequence[str], value: str, hows: Sequence[str]) -> DataFrame:
-    """A column for each of sum, mean, median, count, min and max asked for. The median is exact."""
-    unknown = [how for how in hows if how not in _OVER_RANKED_VALUES]
+def aggregate_by(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    hows: Sequence[str] = (),
+    **custom: Callable[[Column], Column],
+) -> DataFrame:
+    """A column for each of sum, mean, median, count, min and max asked for. The median is exact.
+
+    Each ``custom`` function turns the value into a further aggregate. They need the rows, which
+    the median replaces by counts, so ask for the two in separate calls.
+    """
+    known = _OVER_ROWS if custom else _OVER_RANKED_VALUES
+    unknown = [how for how in hows if how not in known]
     if unknown:
-        raise ValueError(
-            f"Unknown aggregation {unknown}; choose from {sorted(_OVER_RANKED_VALUES)}."
-        )
+        raise ValueError(f"Cannot compute {unknown}; choose from {sorted(known)}.")
     if "median" in hows:
         figures = formulas(**{how: _OVER_RANKED_VALUES[how] for how in hows})
         return ranked_values(df, value, by).groupBy(*columns(by)).agg(*figures)
-    figures = aliased({how: aggregate(column(value), how) for how in hows})
+    named = {how: how for how in hows} | custom
+    figures = aliased({name: aggregate(column(value), how) for name, how in named.items()})
     return df.groupBy(*columns(by)).agg(*figures)
 
 

@@ -120,6 +120,9 @@ def test_aggregates_can_be_custom_but_not_unknown(table):
     frame = table("a int, b int", [(1, 10), (4, 30)])
     spans = aggregates.aggregate_columns(frame, ["a", "b"], lambda x: F.max(x) - F.min(x))
     assert_same_rows(spans, [(3, 20)])
+    assert_same_rows(aggregates.aggregate_by(frame, [], "a", ["sum"], var=F.var_pop), [(5, 2.25)])
+    with pytest.raises(ValueError, match="median"):
+        aggregates.aggregate_by(frame, [], "a", ["median"], var=F.var_pop)
     with pytest.raises(ValueError, match="mode"):
         aggregates.aggregate_by(frame, [], "a", ["mode"])
 
