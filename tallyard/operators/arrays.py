@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from tallyard.runtime.sizing import is_small, task_slots
+from tallyard.runtime.sizing import task_slots
 
 # No task, and not the application either, takes in more partial sums than this, or more bytes.
 _MAX_FAN_IN = 32
@@ -51,8 +51,8 @@ def sum_over_batches(
         return sum((np.frombuffer(total).reshape(shape) for total in totals), np.zeros(shape))
 
     fan_in = min(max(_MAX_MERGED_BYTES // (8 * math.prod(shape)), 2), _MAX_FAN_IN)
-    tasks = _MAX_FAN_IN if is_small(df) else task_slots(df.sparkSession)
-    partial = df.coalesce(tasks).mapInArrow(adding(measure), "total binary")
+    tasks = df.rdd.getNumPartitions()
+    partial = df.mapInArrow(adding(measure), "total binary")
     merge = adding(lambda batch: unpacked(batch["total"].to_pylist()))
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)

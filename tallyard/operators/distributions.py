@@ -11,7 +11,7 @@ from tallyard.operators.joins import lookup_join
 from tallyard.operators.quantiles import MEAN, central_sum, quantile, quantiles, ranked_values
 from tallyard.operators.windows import with_group_stats
 from tallyard.runtime.sizing import spread
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.staging import stage
 
 # Tukey's fences, and the slack that keeps a value on a fence inside despite rounding.
 _FENCE_LOW = "q1 - 1.5 * (q3 - q1)"
@@ -38,7 +38,7 @@ def histogram(
     if bins is not None and bins < 1:
         raise ValueError("A histogram needs at least one bin.")
     keys = [quote(key) for key in by]
-    values = stage_if_large(df.selectExpr(*keys, f"double({quote(value)}) AS _x"))
+    values = stage(df.selectExpr(*keys, f"double({quote(value)}) AS _x"))
     bounded = with_group_stats(values, by, _low="min(_x)", _high="max(_x)", _n="count(_x)")
     # The bit length of n-1 is the ceiling of log2(n), free of rounding.
     wanted = bins or "length(bin(_n - 1)) + 1"
@@ -107,7 +107,7 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     fences = quantiles(df, value, {"q1": 0.25, "q3": 0.75}, by).select(
         *columns(by), *formulas(fence_low=_FENCE_LOW, fence_high=_FENCE_HIGH)
     )
-    fenced = lookup_join(df, stage_if_large(fences), by, "inner", null_safe=True)
+    fenced = lookup_join(df, stage(fences), by, "inner", null_safe=True)
     side = f"""CASE WHEN {quote(value)} < fence_low - {_SLACK} THEN 'low'
         WHEN {quote(value)} > fence_high + {_SLACK} THEN 'high' END"""
     return fenced.withColumn("side", F.expr(side)).where("side IS NOT NULL")

@@ -2,17 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import column, columns, formulas, name_list, quote
-from tallyard.runtime.sizing import fits_broadcast, in_one_wave, is_small, shuffle_partitions
+from tallyard.runtime.sizing import (
+    broadcast_limit,
+    decoded_bytes,
+    once_per_table,
+    shuffle_partitions,
+    source_bytes,
+)
 
 Keys = str | Sequence[str]
 
 _LOOKUP_KINDS = ("left", "inner", "left_semi", "left_anti")
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 1024
+# Salting a key with fewer rows would move more copies of its lookup row than facts.
+_MIN_HOT_ROWS = _MAX_SALTS
 
 
 def equi_join(
@@ -35,23 +43,39 @@ def lookup_join(
     *,
     null_safe: bool = False,
     hot_keys_in: DataFrame | None = None,
+    key_rows: str | None = None,
 ) -> DataFrame:
     """Join a table whose keys may be skewed to one that has few rows per key.
 
-    A lookup table of checked size is broadcast. Otherwise both sides are shuffled, with the hot
-    keys salted. Finding those takes a scan of ``facts``, or of ``hot_keys_in`` where the same keys
-    are cheaper to come by. Null keys match nothing unless ``null_safe`` is set.
+    The lookup table is broadcast if its decoded rows have been measured to fit the session's limit.
+    Otherwise both sides are shuffled, with the hot keys salted. Those are found once per table, by
+    a scan of ``facts``, or of ``hot_keys_in`` where the same keys are cheaper to come by. No such
+    scan is needed if the lookup's column ``key_rows`` counts the facts of each key.
+
+    Null keys match nothing unless ``null_safe`` is set.
     """
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"A lookup is one of {_LOOKUP_KINDS}, not {how!r}.")
-    keys = name_list(on)
-    if fits_broadcast(lookup):
-        return equi_join(facts, F.broadcast(lookup), keys, how, null_safe)
+    keys, spark = name_list(on), facts.sparkSession
+    if source_bytes(lookup) <= broadcast_limit(spark):
+        if decoded_bytes(lookup) <= broadcast_limit(spark):
+            return equi_join(facts, F.broadcast(lookup), keys, how, null_safe)
+        # Without a hint, Spark would go by the size of the files and broadcast it all the same.
+        lookup = lookup.hint("merge")
     hash_alike = all(facts.schema[key].dataType == lookup.schema[key].dataType for key in keys)
-    if is_small(facts) or facts.isStreaming or not hash_alike:
+    if facts.isStreaming or not hash_alike:
         return equi_join(facts, lookup, keys, how, null_safe)
-    is_hot = _hot_key_test(facts if hot_keys_in is None else hot_keys_in, keys)
-    salts = min(4 * shuffle_partitions(facts.sparkSession), _MAX_SALTS)
+
+    key_hash = F.xxhash64(*columns(keys)).alias("hash")
+    most = min(2 * shuffle_partitions(spark), _MAX_HOT_KEYS)
+    if key_rows:
+        hot_hashes = _heaviest(lookup.select(key_hash, column(key_rows).alias("rows")), most)
+    else:
+        hot_hashes = _frequent(
+            (facts if hot_keys_in is None else hot_keys_in).select(key_hash), most
+        )
+    is_hot = F.xxhash64(*columns(keys)).isin(hot_hashes)
+    salts = min(4 * shuffle_partitions(spark), _MAX_SALTS)
     # A retried task reads the same input partition, so unlike a random salt this one repeats.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -59,13 +83,18 @@ def lookup_join(
     return equi_join(*salted, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def _hot_key_test(df: DataFrame, keys: list[str]) -> Column:
-    """True for every key that would fill half of an average partition, and for few others."""
-    key_hash = F.xxhash64(*columns(keys))
-    support = 1 / min(2 * shuffle_partitions(df.sparkSession), _MAX_HOT_KEYS)
-    hashes = in_one_wave(df.select(key_hash.alias("hash")))
-    (hot_hashes,) = hashes.freqItems(["hash"], support).first()
-    return key_hash.isin(hot_hashes)
+@once_per_table
+def _frequent(hashes: DataFrame, most: int) -> list[int]:
+    """The most frequent values of ``hash``, from sketches that many tasks merge."""
+    sketch = F.expr(f"approx_top_k(hash, {most}, {4 * most})").alias("top")
+    leaders = hashes.groupBy(F.spark_partition_id() % _MAX_SALTS).agg(sketch)
+    counts = leaders.selectExpr("inline(top) AS (hash, rows)")
+    return _heaviest(counts.groupBy("hash").agg(F.sum("rows").alias("rows")), most)
+
+
+def _heaviest(counts: DataFrame, most: int) -> list[int]:
+    heavy = counts.where(f"rows >= {_MIN_HOT_ROWS}").orderBy(F.desc("rows"), "hash")
+    return [row.hash for row in heavy.take(most)]
 
 
 def natural_join(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:

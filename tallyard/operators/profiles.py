@@ -17,8 +17,8 @@ from tallyard.operators.columns import column_names
 from tallyard.operators.quantiles import MEAN, quantile, rank_counts, sample_sd
 from tallyard.operators.ranking import falling, top_k
 from tallyard.operators.reshape import pivot_longer, stack_formulas, text_table
-from tallyard.runtime.sizing import in_one_wave, spread
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.sizing import spread
+from tallyard.runtime.staging import stage
 
 TOP_VALUES = 4
 
@@ -134,7 +134,7 @@ def approx_profile_columns(df: DataFrame) -> DataFrame:
             ),
         )
 
-    summaries = in_one_wave(df).agg(F.array(*map(summary, df.columns)).alias("summaries"))
+    summaries = df.agg(F.array(*map(summary, df.columns)).alias("summaries"))
     return (
         summaries.selectExpr("inline(summaries)")
         .select("*", *formulas(q1="quartiles[0]", median="quartiles[1]", q3="quartiles[2]"))
@@ -149,7 +149,7 @@ def skim_text(df: DataFrame, names: Sequence[str], free_text: Sequence[str] = ()
     """
     cells = pivot_longer(spread(df), names, "column_name", "_cell", keep=[])
     text, is_free = column("_cell"), column("column_name").isin(list(free_text))
-    values = stage_if_large(
+    values = stage(
         cells.groupBy(
             "column_name",
             F.when(is_free, F.sha2(text, 256)).otherwise(text).alias("value"),

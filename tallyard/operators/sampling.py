@@ -10,8 +10,7 @@ from tallyard.operators.filters import drop_nulls
 from tallyard.operators.joins import lookup_join
 from tallyard.operators.ranking import head
 from tallyard.operators.windows import number_rows
-from tallyard.runtime.sizing import is_small
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.staging import stage
 
 _FRACTION_BITS = 53
 
@@ -25,9 +24,7 @@ def seeded_fraction(key: ColumnOrName, seed: int) -> Column:
 def sample_n(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
     """Exactly ``n`` rows, or all if there are fewer, drawn without replacement by a unique key."""
     draw = seeded_fraction(key, seed)
-    if not is_small(df):
-        df = df.where(draw < _share_holding(df, n, draw))
-    return head(df, n, [draw, key])
+    return head(df.where(draw < _share_holding(df, n, draw)), n, [draw, key])
 
 
 def _share_holding(df: DataFrame, n: int, draw: Column) -> float:
@@ -51,6 +48,6 @@ def pseudonymize(df: DataFrame, codes: dict[str, str], seed: int) -> DataFrame:
     """
     coded = df
     for name, code in codes.items():
-        mapping = stage_if_large(pseudonyms(df, name, code, seed))
+        mapping = stage(pseudonyms(df, name, code, seed))
         coded = lookup_join(coded, mapping, name, hot_keys_in=df).drop(name)
     return coded

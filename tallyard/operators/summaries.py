@@ -20,7 +20,7 @@ from tallyard.operators.quantiles import (
 )
 from tallyard.operators.reshape import stack_formulas, text_table
 from tallyard.operators.windows import with_group_stats, with_running
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.staging import stage
 
 # Scales the median absolute deviation to the standard deviation of a normal distribution.
 MAD_SCALE = 1.4826
@@ -70,7 +70,7 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     Skew and kurtosis divide the mean third and fourth power of the deviations by the same power of
     the sample standard deviation; kurtosis is the excess over 3.
     """
-    ranked = stage_if_large(ranked_values(df, value, by).where("_weight > 0"))
+    ranked = stage(ranked_values(df, value, by).where("_weight > 0"))
     centred = with_group_stats(ranked, by, _median=quantile(0.5))
     distances = centred.selectExpr("*", "abs(_value - _median) AS _distance")
     twice_ranked = with_running(

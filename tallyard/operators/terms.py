@@ -18,7 +18,7 @@ from tallyard.operators.filters import drop_nulls
 from tallyard.operators.joins import lookup_join
 from tallyard.operators.ranking import falling
 from tallyard.operators.windows import number_rows, with_group_stats
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.staging import stage
 
 _ASSOCIATION_SUMS = {
     "_x": "sum(uses)",
@@ -50,14 +50,14 @@ def frequent_terms(
 
 def cloud_terms(terms: DataFrame, term: str, min_uses: int) -> DataFrame:
     """The terms used often enough for a word cloud, with a ``weight`` of 1 for the most used."""
-    frequent = stage_if_large(count_by(terms, [term], "uses").where(f"uses >= {min_uses}"))
+    frequent = stage(count_by(terms, [term], "uses").where(f"uses >= {min_uses}"))
     scaled = with_group_stats(frequent, _most="max(uses)")
     return scaled.selectExpr(quote(term), "uses", "uses / _most AS weight")
 
 
 def tf_idf(counts: DataFrame, doc: str, term: str) -> DataFrame:
     """Add ``tf``, the unsmoothed natural-log ``idf`` and their product."""
-    holders = stage_if_large(count_by(counts, [term], "_holders"))
+    holders = stage(count_by(counts, [term], "_holders"))
     documents = counts.agg(F.count_distinct(column(doc))).scalar()
     rarity = holders.select(column(term), F.ln(documents / column("_holders")).alias("idf"))
     length = F.sum("uses").over(Window.partitionBy(column(doc)))
@@ -129,7 +129,7 @@ def term_associations(
 
     is_target = column(term) == target
     paired = with_group_stats(
-        stage_if_large(aggregate_columns(sums, list(_ASSOCIATION_SUMS), "sum", [*by, term])),
+        stage(aggregate_columns(sums, list(_ASSOCIATION_SUMS), "sum", [*by, term])),
         by,
         _n="sum(_opened)",
         _y=F.sum(F.when(is_target, column("_x"))),
@@ -169,7 +169,7 @@ def approx_frequent_terms(terms: DataFrame, term: str, min_share: float, error:
     merged = summaries.toDF(term, "uses").groupBy(column(term)).agg(*formulas(uses="sum(uses)"))
     # The row without a term carries the number of uses that the tasks have seen.
     seen = F.sum(F.when(column(term).isNull(), column("uses")))
-    totalled = with_group_stats(stage_if_large(merged), total_uses=seen)
+    totalled = with_group_stats(stage(merged), total_uses=seen)
     return drop_nulls(totalled, term).where(f"uses >= total_uses * double({min_share - error})")
 
 

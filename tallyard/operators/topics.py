@@ -18,7 +18,7 @@ from tallyard.operators.arrays import by_group_number, sum_over_batches
 from tallyard.operators.ranking import falling, top_k, top_k_with_ties
 from tallyard.operators.sampling import seeded_fraction
 from tallyard.operators.windows import share_within
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.staging import stage
 
 # So many of the most used terms have a row of their own in the model that tasks share. Rarer terms
 # share one row while topic mixes are inferred, and still get their own counts in the last scan.
@@ -98,7 +98,7 @@ def fit_topics(
         gain = (model * np.log(_probabilities(model) / _probabilities(previous))).sum()
         if gain < TOLERANCE * words:
             break
-    betas = share_within(stage_if_large(_term_masses(rows, model)), ["topic"], "mass", "beta")
+    betas = share_within(stage(_term_masses(rows, model)), ["topic"], "mass", "beta")
     names = vocabulary.selectExpr("term_index", f"{quote(term)} AS term")
     return betas.join(names, "term_index").select("topic", "term", "beta")
 

@@ -1,8 +1,8 @@
 """Window calculations that do not need a whole group to fit in one task.
 
-A Spark window sends each group to a single task. These operators use one only on input of a
-checked size. Beyond it, group statistics are aggregated and joined back, and ordered calculations
-run on ranges of the sort order that hand their totals on to the next range.
+A Spark window sends each group to a single task. Here, group statistics are aggregated and joined
+back, and ordered calculations run on ranges of the sort order that hand their totals on to the next
+range. The plans are the same for input of every size.
 """
 
 import math
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.names import ColumnOrName, aliased, column, columns, quote
 from tallyard.operators.joins import equi_join, lookup_join
-from tallyard.runtime.sizing import in_one_wave, is_small, shuffle_partitions
-from tallyard.runtime.staging import stage, stage_if_large
+from tallyard.runtime.sizing import shuffle_partitions
+from tallyard.runtime.staging import stage
 
 
 def with_group_stats(df: DataFrame, by: Sequence[str] = (), **stats: Column | str) -> DataFrame:
@@ -25,14 +25,11 @@ def with_group_stats(df: DataFrame, by: Sequence[str] = (), **stats: Column | st
     Each statistic is one aggregate call, as a column or as SQL: ``mean="avg(price)"``.
     """
     calls = {name: F.expr(stat) if isinstance(stat, str) else stat for name, stat in stats.items()}
-    if is_small(df):
-        group = Window.partitionBy(*columns(by))
-        return df.withColumns({name: call.over(group) for name, call in calls.items()})
     if not by:
         overall = df.agg(F.struct(*aliased(calls))).scalar()
         return df.withColumn("_stats", overall).select("*", "_stats.*").drop("_stats")
-    per_group = stage(df.groupBy(*columns(by)).agg(*aliased(calls)))
-    return lookup_join(df, per_group, by, "left", null_safe=True)
+    per_group = stage(df.groupBy(*columns(by)).agg(*aliased({**calls, "_size": F.count("*")})))
+    return lookup_join(df, per_group, by, "left", null_safe=True, key_rows="_size").drop("_size")
 
 
 def with_group_count(df: DataFrame, by: Sequence[str], name: str = "n") -> DataFrame:
@@ -95,22 +92,18 @@ class _Running:
 
 
 def in_ranges(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Cut a large table into even ranges of a sort order, numbered in ``_range``.
+    """Cut a table into even ranges of a sort order, numbered in ``_range``.
 
     The boundaries come from a sample, so the result is staged to keep them from shifting.
     """
-    if is_small(df):
-        return df
     ranges = df.repartitionByRange(*columns(order_by))
     return stage(ranges.withColumn("_range", F.spark_partition_id()))
 
 
 def in_key_ranges(df: DataFrame, key: str) -> DataFrame:
     """``in_ranges`` for a unique number. Its quantiles are the boundaries, so no row is moved."""
-    if is_small(df):
-        return df
     ranges = shuffle_partitions(df.sparkSession)
-    cuts = in_one_wave(df).approxQuantile(key, [n / ranges for n in range(1, ranges)], 0.1 / ranges)
+    cuts = df.approxQuantile(key, [n / ranges for n in range(1, ranges)], 0.1 / ranges)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     placed = Bucketizer(splits=splits, inputCol=key, outputCol="_bucket").transform(df)
     return placed.withColumn("_range", F.expr("int(_bucket)")).drop("_bucket")
@@ -134,19 +127,16 @@ def with_running(
     order = columns(order_by)
     shares_ranges = "_range" in df.columns
     ranged = df if shares_ranges else in_ranges(df, [*by, *order])
-    if is_small(ranged):
-        result = ranged.withColumns(running.within(by, order))
+    keys = [*by, "_range"]
+    one_per_task = ranged.repartitionById(shuffle_partitions(df.sparkSession), "_range")
+    local = one_per_task.withColumns(running.within(keys, order))
+    carried = running.carried_in(ranged, by)
+    if shares_ranges and by:
+        joined = lookup_join(local, stage(carried), keys, null_safe=True, hot_keys_in=ranged)
     else:
-        keys = [*by, "_range"]
-        one_per_task = ranged.repartitionById(shuffle_partitions(df.sparkSession), "_range")
-        local = one_per_task.withColumns(running.within(keys, order))
-        carried = running.carried_in(ranged, by)
-        if shares_ranges and by:
-            joined = lookup_join(local, stage(carried), keys, null_safe=True)
-        else:
-            # Groups lie one after another, so at most two of a range reach beyond it.
-            joined = equi_join(local, F.broadcast(carried), keys, "left", null_safe=True)
-        result = joined.withColumns(running.completed()).drop("_carry")
+        # Groups lie one after another, so at most two of a range reach beyond it.
+        joined = equi_join(local, F.broadcast(carried), keys, "left", null_safe=True)
+    result = joined.withColumns(running.completed()).drop("_carry")
     return result if shares_ranges else result.drop("_range")
 
 
@@ -176,12 +166,6 @@ def with_lag(
     offset: int = 1,
 ) -> DataFrame:
     """Add values from ``offset`` rows earlier in the group; ``lagged`` maps new names to old."""
-    df = stage_if_large(df)
-    if is_small(df):
-        ordered = Window.partitionBy(*columns(by)).orderBy(*columns(order_by))
-        return df.withColumns(
-            {name: F.lag(column(source), offset).over(ordered) for name, source in lagged.items()}
-        )
     numbered = stage(number_rows(df, order_by, by, "_position"))
     earlier = numbered.select(
         *columns(by),

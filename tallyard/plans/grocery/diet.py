@@ -16,8 +16,7 @@ from tallyard.operators.reshape import stack_formulas
 from tallyard.operators.summaries import balance_table
 from tallyard.plans.grocery.shoppers import DEMOGRAPHICS
 from tallyard.plans.grocery.spend import SMALLEST_AMOUNT, categories
-from tallyard.runtime.sizing import is_small
-from tallyard.runtime.staging import stage, stage_if_large
+from tallyard.runtime.staging import stage
 
 CLUSTERS = 7
 STARTS = 25
@@ -54,7 +53,7 @@ class Diets:
 
     def features(self) -> DataFrame:
         """The shares with their z-scores."""
-        return standardize(stage_if_large(self.shares()), dict(zip(self.scores, self.categories)))
+        return standardize(stage(self.shares()), dict(zip(self.scores, self.categories)))
 
     @cached_property
     def points(self) -> DataFrame:
@@ -87,7 +86,7 @@ class Diets:
 
     def nearest(self, k: int = NEIGHBOURS, exact: bool = False) -> DataFrame:
         """For each shopper, the others with the most similar diet; always exact on small input."""
-        reach = 1.0 if exact or is_small(self.points) else NEIGHBOUR_REACH
+        reach = 1.0
         found = nearest_neighbours(self.points, "cust_id", self.scores, k, reach=reach)
         return found.withColumnRenamed("neighbour", "neighbour_id")
 

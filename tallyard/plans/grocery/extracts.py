@@ -11,7 +11,7 @@ from tallyard.plans.grocery import shoppers, spend
 from tallyard.plans.grocery.diet import Diets
 from tallyard.plans.grocery.shoppers import read_visits
 from tallyard.plans.grocery.spend import read_spend
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.staging import stage
 
 
 def spend_by_category_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,8 @@ def diet_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_with_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster with total spend, keeping visitors who spent nothing and spenders never seen."""
-    roster = stage_if_large(shoppers.roster(read_visits(spark, data_dir)))
-    totals = stage_if_large(spend.shopper_totals(read_spend(spark, data_dir)))
+    roster = stage(shoppers.roster(read_visits(spark, data_dir)))
+    totals = stage(spend.shopper_totals(read_spend(spark, data_dir)))
     return full_join(roster, totals, "cust_id")
 
 

@@ -11,7 +11,7 @@ from tallyard.operators.windows import with_group_stats
 from tallyard.plans.grocery import diet, shoppers, spend
 from tallyard.plans.grocery.shoppers import with_level_order
 from tallyard.runtime.concurrency import run_together
-from tallyard.runtime.staging import releases_stages, stage_if_large
+from tallyard.runtime.staging import releases_stages, stage
 from tallyard.sources.outputs import Outputs
 
 TOP_CATEGORIES = 3
@@ -29,7 +29,7 @@ def diet_segmentation(
     diets = diet.Diets(purchases)
     outputs = Outputs.at(spark, output_dir, "diet-segmentation")
     clustered = outputs.write("diet_clusters", diets.clustered())
-    roster = stage_if_large(shoppers.roster(visits))
+    roster = stage(shoppers.roster(visits))
     tables = {
         "labelled_roster": lambda: diet.labelled_roster(roster, clustered),
         "cluster_centres": lambda: diets.centres(clustered),
@@ -45,7 +45,7 @@ def grocery_dashboard_refresh(
     """Write the dashboard's spend, shopper, traffic and diet tables; return its headlines."""
     purchases, visits = spend.read_spend(spark, data_dir), shoppers.read_visits(spark, data_dir)
     outputs = Outputs.at(spark, output_dir, "grocery-dashboard")
-    roster = stage_if_large(shoppers.roster(visits))
+    roster = stage(shoppers.roster(visits))
     tables = {
         **_spend_tables(purchases, roster),
         "headlines": lambda: _headlines(purchases, visits),
@@ -69,7 +69,7 @@ def grocery_deck_refresh(
     """Write the tables behind the slide deck, and return a one-line portrait of each cluster."""
     purchases, visits = spend.read_spend(spark, data_dir), shoppers.read_visits(spark, data_dir)
     outputs = Outputs.at(spark, output_dir, "grocery-deck")
-    roster = stage_if_large(shoppers.roster(visits))
+    roster = stage(shoppers.roster(visits))
     written, _ = run_together(
         spark,
         lambda: _write_diet_tables(outputs, purchases, roster),
@@ -79,7 +79,7 @@ def grocery_deck_refresh(
 
 
 def _spend_tables(purchases: DataFrame, roster: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    totals = stage_if_large(spend.totals_by_level(purchases, roster).drop("cust_id"))
+    totals = stage(spend.totals_by_level(purchases, roster).drop("cust_id"))
     return {
         "spend_densities": lambda: spend.category_densities(purchases),
         "spend_violins": lambda: with_level_order(spend.demographic_violins(totals), "dimension"),

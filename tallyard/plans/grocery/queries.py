@@ -6,7 +6,7 @@ from tallyard.plans.grocery import diet, shoppers, spend
 from tallyard.plans.grocery.diet import Diets
 from tallyard.plans.grocery.shoppers import read_visits
 from tallyard.plans.grocery.spend import read_spend
-from tallyard.runtime.staging import stage, stage_if_large
+from tallyard.runtime.staging import stage
 
 
 def shopper_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +94,4 @@ def diet_cluster_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is in each diet cluster: age, gender, education, income, home density and children."""
     clustered = Diets(read_spend(spark, data_dir)).clustered()
     labels = stage(clustered.selectExpr("cust_id", "diet_cluster"))
-    return diet.cluster_demographics(stage_if_large(shopper_roster(spark, data_dir)), labels)
+    return diet.cluster_demographics(stage(shopper_roster(spark, data_dir)), labels)

@@ -10,7 +10,7 @@ from tallyard.operators.filters import drop_nulls
 from tallyard.operators.reshape import pivot_longer
 from tallyard.operators.summaries import balance_table
 from tallyard.operators.windows import share_within
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.staging import stage
 from tallyard.sources.tables import read_table
 
 # The levels of the ordered traits, lowest first.
@@ -70,4 +70,4 @@ def traffic_mix(visits: DataFrame) -> DataFrame:
     """Visit rows per half week and level of brand and of each demographic, with their share."""
     levels = pivot_longer(visits, ["brand", *DEMOGRAPHICS], "dimension", "level", keep=["week_no"])
     counts = count_by(levels, ["dimension", "week_no", "level"], "visit_rows")
-    return share_within(stage_if_large(counts), ["dimension", "week_no"], "visit_rows")
+    return share_within(stage(counts), ["dimension", "week_no"], "visit_rows")

@@ -13,7 +13,7 @@ from tallyard.operators.ranking import falling, order_levels, rising, top_k
 from tallyard.operators.reshape import stack_tables
 from tallyard.operators.smoothing import smooth
 from tallyard.operators.windows import number_rows, stack_within, with_group_stats, with_lag
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.staging import stage
 from tallyard.sources.tables import read_table
 
 # A team appears under its name with any of these suffixes, or none.
@@ -72,7 +72,7 @@ def matches_beside_mean(matches: DataFrame) -> DataFrame:
 
 def goal_difference_order(standings: DataFrame) -> DataFrame:
     """Top-tier teams in rising order of goal difference, within each season and over all."""
-    results = stage_if_large(
+    results = stage(
         top_tier(standings).selectExpr("season", "team_name", "final_position", "goal_difference")
     )
     order = [rising("goal_difference"), "team_name"]
@@ -97,7 +97,7 @@ def final_positions(standings: DataFrame) -> DataFrame:
 def attendance_with_points(matches: DataFrame, standings: DataFrame) -> DataFrame:
     """Each team's mean attendance per season, with that season's points if they are known."""
     attendance = season_attendance(matches).selectExpr(*TEAM_SEASON, "mean_attendance")
-    return natural_join(stage_if_large(attendance), standings.selectExpr(*TEAM_SEASON, "points"))
+    return natural_join(stage(attendance), standings.selectExpr(*TEAM_SEASON, "points"))
 
 
 def lagged_points(matches: DataFrame, standings: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyard.plans.orders.quality import COLUMN_DESCRIPTIONS
 from tallyard.plans.orders.uploads import ParsedUploads, apply_uploads, merged_lines_table
 from tallyard.runtime.concurrency import run_together
 from tallyard.runtime.sizing import spread
-from tallyard.runtime.staging import releases_stages, stage, stage_if_large
+from tallyard.runtime.staging import releases_stages, stage
 from tallyard.sources.csv_files import read_csv, write_csv
 from tallyard.sources.outputs import Outputs
 from tallyard.sources.tables import InputError, read_table
@@ -99,7 +99,7 @@ def orders_full_analysis(
     if strict and not outputs.write("unreadable_dates", unreadable).isEmpty():
         raise InputError(f"Some dates are unreadable; see {outputs.path('unreadable_dates')}.")
     placed = data.lines_with("city", "state_name")
-    buyers = stage_if_large(data.customer_totals("segment", "sales_region"))
+    buyers = stage(data.customer_totals("segment", "sales_region"))
     days = sales.daily_sales(lines)
     tables = {
         "column_profiles": lambda: quality.input_profiles(data),

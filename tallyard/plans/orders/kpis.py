@@ -11,8 +11,7 @@ from tallyard.functions.numbers import money_total
 from tallyard.operators.filters import drop_nulls
 from tallyard.operators.profiles import distinct_sketch
 from tallyard.plans.orders.model import FACETS, per_month
-from tallyard.runtime.sizing import in_one_wave, is_small
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.staging import stage
 
 DIMENSIONS = ("order_year", *FACETS)
 # Up to this many cells, the set of cells that a customer or order touches is held in one row.
@@ -55,11 +54,11 @@ def metrics_by_selection(selected: DataFrame, max_cells: int = MAX_FOOTPRINT_CEL
     """The key metrics for one or all (null) of each of year, segment, region and category."""
     facts = ("order_id", "customer_id", "sales_amount", "profit", "returned_flag")
     year = "year(order_date) AS order_year"
-    lines = stage_if_large(selected.selectExpr(year, *FACETS, *facts))
+    lines = stage(selected.selectExpr(year, *FACETS, *facts))
     cells = lines.groupBy(*DIMENSIONS).agg(
         *formulas(sales_amount="sum(sales_amount)", profit="sum(profit)")
     )
-    if not is_small(lines) and cells.count() > max_cells:
+    if cells.count() > max_cells:
         return lines.cube(*DIMENSIONS).agg(*_totals(), *_distinct_counts())
     return _cube_by_footprints(lines, cells)
 
@@ -107,7 +106,7 @@ def approx_period_metrics(lines: DataFrame) -> DataFrame:
         customers=distinct_sketch("customer_id"),
         orders=distinct_sketch("order_id"),
     )
-    months = per_month(in_one_wave(lines), [], *figures).withColumnRenamed("month_start", "month")
+    months = per_month(lines, [], *figures).withColumnRenamed("month_start", "month")
     periods = "explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all'))"
     return (
         months.withColumn("period", F.expr(periods))

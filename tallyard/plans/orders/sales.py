@@ -15,7 +15,7 @@ from tallyard.operators.ranking import falling, with_rank
 from tallyard.operators.reshape import pivot_longer, pivot_wider
 from tallyard.operators.windows import with_group_stats
 from tallyard.plans.orders.model import per_month, with_return_flag
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.staging import stage
 
 CATEGORIES = ("Furnishing", "Stationery", "Technology")
 # The months that the analysis looks at closely: one holiday season and what surrounds it.
@@ -29,7 +29,7 @@ def daily_sales(stored_lines: DataFrame) -> DataFrame:
     """
     days = stored_lines.groupBy("order_date", "category")
     totals = days.agg(*formulas(sales_amount="sum(sales_amount)"))
-    return stage_if_large(parse_dates(totals, ["order_date"]))
+    return stage(parse_dates(totals, ["order_date"]))
 
 
 def monthly_sales(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +39,7 @@ def monthly_sales(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def category_months(lines: DataFrame) -> DataFrame:
     """Monthly sales of each category beside the month's, which include lines without one."""
-    cells = stage_if_large(monthly_sales(lines, ["category"]))
+    cells = stage(monthly_sales(lines, ["category"]))
     totalled = with_group_stats(cells, ["month_start"], month_sales="sum(total_sales)")
     return drop_nulls(totalled, "category").withColumns(
         {

@@ -11,7 +11,7 @@ from tallyard.operators.joins import lookup_join
 from tallyard.operators.ranking import falling, top_k
 from tallyard.plans.orders.model import with_dates
 from tallyard.runtime.sizing import partition_by
-from tallyard.runtime.staging import stage, stage_if_large
+from tallyard.runtime.staging import stage
 from tallyard.sources.csv_text import BYTE_ORDER_MARK, csv_fields, csv_records, header_line
 from tallyard.sources.current_table import CurrentTable
 
@@ -91,7 +91,7 @@ class ParsedUploads:
         """The good records of the files in which a good record has a readable order date."""
         good = self.records.where("problem IS NULL").selectExpr(*_VERSION, *LINE_COLUMNS)
         dated_files = good.where("order_date IS NOT NULL").select("upload_id").distinct()
-        return lookup_join(good, stage_if_large(dated_files), "upload_id", "left_semi")
+        return lookup_join(good, stage(dated_files), "upload_id", "left_semi")
 
     def quarantined_records(self) -> DataFrame:
         """The bad records as they were written, each with the ``reason``."""
@@ -151,7 +151,7 @@ def apply_uploads(table: CurrentTable, stored_lines: DataFrame, files: DataFrame
     A new table starts from ``stored_lines``. Each line remembers which record it came from, so
     uploads may be applied in any order and any number of times.
     """
-    winners = stage_if_large(_latest_per_line(ParsedUploads.of(files).staged().accepted()))
+    winners = stage(_latest_per_line(ParsedUploads.of(files).staged().accepted()))
     untouched = with_dates(stored_lines).selectExpr(
         "*",
         "bigint(NULL) AS upload_id",

@@ -10,7 +10,7 @@ from tallyard.operators.filters import drop_nulls, trim_outliers
 from tallyard.operators.reshape import stack_tables
 from tallyard.operators.summaries import describe
 from tallyard.operators.windows import share_within, with_group_stats
-from tallyard.runtime.staging import stage_if_large
+from tallyard.runtime.staging import stage
 
 STAR_SCORES = ("1.0", "2.0", "3.0", "4.0", "5.0")
 LENGTH_BINS = 100
@@ -27,7 +27,7 @@ def reviews_per(reviews: DataFrame, key: str) -> DataFrame:
 
 def without_extreme_lengths(rows: DataFrame) -> DataFrame:
     """The reviews that have a ``word_count`` and are not extremely long."""
-    return trim_outliers(stage_if_large(rows), "word_count", LENGTH_DEVIATIONS, side="upper")
+    return trim_outliers(stage(rows), "word_count", LENGTH_DEVIATIONS, side="upper")
 
 
 def with_popularity(rows: DataFrame) -> DataFrame:
@@ -41,14 +41,14 @@ def with_popularity(rows: DataFrame) -> DataFrame:
 
 def scores_by_popularity(reviews: DataFrame) -> DataFrame:
     """Score counts and shares of much-reviewed products, of the rest, and of all."""
-    cells = stage_if_large(count_by(reviews, ["product_id", "score"], "reviews"))
+    cells = stage(count_by(reviews, ["product_id", "score"], "reviews"))
     counts = (
         drop_nulls(with_popularity(cells), "score")
         .selectExpr("explode(array(popularity, 'all')) AS popularity", "score", "reviews")
         .groupBy("popularity", "score")
         .agg(*formulas(reviews="sum(reviews)"))
     )
-    return share_within(stage_if_large(counts), ["popularity"], "reviews")
+    return share_within(stage(counts), ["popularity"], "reviews")
 
 
 def measure_statistics(texts: DataFrame) -> DataFrame:

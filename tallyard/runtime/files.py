@@ -16,6 +16,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The absolute address with its scheme, for readers other than Spark's."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
 
 class Flag(SharedPath):
     """A file that stands for true while it has any content."""

@@ -1,21 +1,22 @@
-"""Size checks that choose between a direct plan and one that holds at any scale.
+"""How large a table is, and how many tasks should share it.
 
-The checks add up the sizes of the files behind a DataFrame. That starts no job and, unlike an
-estimate of the result, does not depend on guesses about filters and joins.
+The size of a table's files is known without a job, but compression can hide any number of rows in
+them. It only ever decides how many tasks to use, or that a table is not worth measuring.
 """
 
+import functools
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tallyard.functions.names import columns
+from tallyard.functions.names import columns, quote
 
-SMALL_INPUT_SETTING = "spark.tallyard.smallInputBytes"
-BROADCAST_SETTING = "spark.tallyard.broadcastBytes"
-
-_DEFAULT_LIMITS = {SMALL_INPUT_SETTING: 8 << 20, BROADCAST_SETTING: 16 << 20}
 _MIN_BYTES_PER_TASK = 32 << 10
 _ROW_GROUP_BYTES = 128 << 20
+_BYTES_PER_VALUE = 8
+_REMEMBERED_TABLES = 512
 
 
 def source_bytes(df: DataFrame) -> int:
@@ -24,18 +25,40 @@ def source_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def _is_below(df: DataFrame, setting: str) -> bool:
-    return source_bytes(df) < int(df.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+def once_per_table[T](scan: Callable[..., T]) -> Callable[..., T]:
+    """Remember what a scan found out about a plan, for as long as its files stay the same."""
+    findings_of = functools.lru_cache(_REMEMBERED_TABLES)(lambda *identity: {})
+
+    @functools.wraps(scan)
+    def remembered(df: DataFrame, *settings) -> T:
+        files = hash(frozenset(df.inputFiles()))
+        findings = findings_of(df.semanticHash(), df.schema.simpleString(), files, source_bytes(df))
+        if settings not in findings:
+            findings[settings] = scan(df, *settings)
+        return findings[settings]
+
+    return remembered
+
 
+@once_per_table
+def decoded_bytes(df: DataFrame) -> int:
+    """The size of all rows of ``df`` once they are decompressed, measured by a scan."""
+    row_bytes = " + ".join(map(_value_bytes, df.schema.fields))
+    return df.selectExpr(f"coalesce(sum(0L + {row_bytes}), 0)").first()[0]
 
-def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` comes from so little data that one task sorts it in about a second."""
-    return _is_below(df, SMALL_INPUT_SETTING)
 
+def _value_bytes(field: StructField) -> str:
+    value = quote(field.name)
+    if not isinstance(field.dataType, AtomicType):
+        value = f"string({value})"
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return str(_BYTES_PER_VALUE)
+    return f"{_BYTES_PER_VALUE} + coalesce(octet_length({value}), 0)"
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` comes from so little data that every executor can hold a copy."""
-    return _is_below(df, BROADCAST_SETTING)
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold``, in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -48,11 +71,6 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
-def in_one_wave(df: DataFrame) -> DataFrame:
-    """Read with one task per slot, for scans whose tasks each leave a sizeable summary to merge."""
-    return df.coalesce(task_slots(df.sparkSession))
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Repartition ahead of compute-heavy work, but only if the scan would leave cores idle."""
     cores = df.sparkSession.sparkContext.defaultParallelism

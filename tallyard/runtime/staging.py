@@ -1,11 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-A staged table survives the loss of any executor, cuts lineage, can be read column by column and
-has a known size, which later steps use to choose their strategy.
+A staged table survives the loss of any executor, cuts lineage and can be read column by column.
 """
 
 import functools
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,24 +13,26 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.runtime.files import OwnFolder
-from tallyard.runtime.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 _run_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The shared folder that the session names; the session itself is left as it is.
+
+    A session that runs in a single process may name none, and then uses its ``hadoop.tmp.dir``.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyard-"))
-    return context.getCheckpointDir()
+    return context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -67,15 +68,14 @@ def releases_stages(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return scoped
 
 
-def stage(df: DataFrame) -> DataFrame:
+def staging_path(spark: SparkSession) -> str:
+    """A path that nothing uses yet, and that goes away with the current scope."""
+    return f"{_scope_folder.get() or _run_folder(spark)}/stage-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` once and return a scan of the written result."""
     spark = df.sparkSession
-    path = f"{_scope_folder.get() or _run_folder(spark)}/stage-{uuid.uuid4().hex}"
-    # With dictionaries, billions of repetitive rows could pass for a small table.
-    df.write.option("parquet.enable.dictionary", False).parquet(path)
+    path = path or staging_path(spark)
+    df.write.options(**COMPACT_PARQUET).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def stage_if_large(df: DataFrame) -> DataFrame:
-    """Stage ``df`` unless its sources are so small that computing it again is cheaper."""
-    return df if is_small(df) else stage(df)

@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.runtime.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING
 from tallyard.sources.tables import SCHEMAS, table_path
 
 TOLERANCE = 2e-9
@@ -31,9 +30,9 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def as_large(spark: SparkSession):
-    """Treat every input as large, and keep tiny partitions apart as if they were too."""
+    """Treat every table as too large to broadcast, and keep even tiny partitions apart."""
     separate = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    return settings(spark, {SMALL_INPUT_SETTING: "0", BROADCAST_SETTING: "0", **separate})
+    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **separate})
 
 
 def plan_of(df: DataFrame) -> str:

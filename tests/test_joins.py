@@ -1,7 +1,14 @@
+import re
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyard.operators import joins
+from tallyard.operators.windows import number_rows, with_group_stats
+from tallyard.runtime.sizing import source_bytes
 from tests.compare import as_large, assert_same_rows, plan_of, settings
 
 FACTS = [("a", 1), ("a", 2), ("b", 3), (None, 4)]
@@ -62,3 +69,34 @@ def test_a_hot_key_is_spread_over_tasks(spark, hot_key):
         hot_rows = joined.where(f"k <=> {hot_key} AND v <=> k").groupBy("task").count().collect()
     assert sum(row["count"] for row in hot_rows) == 10_000
     assert max(row["count"] for row in hot_rows) <= 5_000
+
+
+@pytest.fixture(scope="module")
+def compressed(spark, tmp_path_factory):
+    """Two million rows in a few kilobytes."""
+    path = str(tmp_path_factory.mktemp("compressed") / "keys.parquet")
+    keys = pa.table({"k": np.arange(2_000_000)})
+    encoding = {"use_dictionary": False, "column_encoding": "DELTA_BINARY_PACKED"}
+    pq.write_table(keys, path, compression="zstd", **encoding)
+    return spark.read.parquet(path)
+
+
+def test_small_files_do_not_pass_for_a_small_table(spark, compressed):
+    assert source_bytes(compressed) < 100_000
+    facts = spark.range(2_000_000).selectExpr("id % 7 AS k")
+    assert "Broadcast" not in plan_of(joins.lookup_join(facts, compressed, "k"))
+    assert "Window" not in plan_of(with_group_stats(compressed, total="sum(k)"))
+    numbered = plan_of(number_rows(compressed, ["k"]))
+    assert re.search(r"Window .*windowspecdefinition\(_range#\d+, k#", numbered)
+    assert "Coalesce" not in numbered
+
+
+def test_hot_keys_are_found_once_per_table(spark, compressed):
+    def jobs_of(group: str) -> int:
+        spark.sparkContext.setJobGroup(group, group)
+        joins.lookup_join(compressed, spark.range(5).toDF("k"), "k")
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    with as_large(spark):
+        assert jobs_of("first lookup") > 0 == jobs_of("second lookup")
