@@ -115,9 +115,9 @@ def _open_documents(texts: DataFrame, shingle_words: int, scheme: PartEnum) -> D
     per_byte = scheme.signatures_per_element() / BYTES_PER_WORD
     expected = texts.agg(F.sum(F.octet_length("text") * per_byte + 4)).first()[0] or 0
     ends = links_to_earlier_holders(texts, postings, expected).selectExpr(
-        "stack(2, doc_id, part, earlier_id, earlier_part) AS (doc_id, certain)", "n_keys"
+        "stack(2, doc_id, part, earlier_id, earlier_part) AS (doc_id, certain)"
     )
-    shared = ends.groupBy("doc_id", "certain").agg(F.sum("n_keys").alias("shared"))
+    shared = ends.groupBy("doc_id", "certain").agg(F.count("*").alias("shared"))
     return shared.where("shared >= certain").selectExpr("doc_id", "true AS is_open").distinct()
 
 

@@ -22,7 +22,7 @@ from tallyard.operators.arrays import by_group_number
 KEYS_PER_SHARD = 1 << 20
 
 _TYPES = (np.uint64, np.int64, np.int32)
-_LINK_KEYS = ["doc_id", "part", "earlier_id", "earlier_part"]
+_LINK_COLUMNS = ["doc_id", "part", "earlier_id", "earlier_part"]
 
 
 class Postings(NamedTuple):
@@ -51,10 +51,9 @@ def links_to_earlier_holders(
     expected_keys: float,
     keys_per_shard: int = KEYS_PER_SHARD,
 ) -> DataFrame:
-    """``doc_id`` and ``part``, linked to ``earlier_id`` and ``earlier_part`` by ``n_keys``.
+    """``doc_id`` and ``part``, with an ``earlier_id`` and ``earlier_part`` that share a key with it.
 
-    Each key of a part that some document with a smaller id holds as well is counted in a link to
-    such a document. The same two parts may be linked in several rows.
+    There is one row for each key of a part that any document with a smaller id holds as well.
     """
     shards = max(math.ceil(expected_keys / keys_per_shard), 1)
 
@@ -65,7 +64,7 @@ def links_to_earlier_holders(
     # In a fixed order, a task that is run again forms the same slices and so gives the same salts.
     ordered = texts.sortWithinPartitions("doc_id")
     packed = ordered.mapInArrow(pack, "shard int, keys binary, doc_ids binary, parts binary")
-    schema = "doc_id long, part int, earlier_id long, earlier_part int, n_keys long"
+    schema = "doc_id long, part int, earlier_id long, earlier_part int"
     return by_group_number(packed, "shard", shards).applyInArrow(_links, schema)
 
 
@@ -103,6 +102,4 @@ def _links(shard: pa.Table) -> pa.Table:
     rows, firsts = postings.repeats()
     is_later = postings.doc_ids[rows] != postings.doc_ids[firsts]
     later, earlier = postings.take(rows[is_later]), postings.take(firsts[is_later])
-    links = pa.table([later.doc_ids, later.parts, earlier.doc_ids, earlier.parts], _LINK_KEYS)
-    counted = links.group_by(_LINK_KEYS, use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "n_keys"})
+    return pa.table([later.doc_ids, later.parts, earlier.doc_ids, earlier.parts], _LINK_COLUMNS)

@@ -88,7 +88,7 @@ def _reference_blocks(texts: DataFrame, window: int, block_windows: int) -> Data
 
     plain = texts.select("doc_id", "text")
     links = links_to_earlier_holders(plain, postings, text_bytes(plain) / BYTES_PER_WORD)
-    return links.drop("n_keys").distinct()
+    return links.distinct()
 
 
 def _blocks(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
