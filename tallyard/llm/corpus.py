@@ -41,6 +41,14 @@ def unboxed_once(rows: DataFrame, *keys: str) -> DataFrame:
     ).where("copy = 1").select("row.*")
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """The lighter side of a join between tables that both grow with the corpus.
+
+    Left to itself, Spark would broadcast it whenever its compressed files happen to be small.
+    """
+    return side.hint("shuffle_hash")
+
+
 def text_bytes(texts: DataFrame) -> int:
     """The total size of the ``text`` column."""
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm.corpus import boxed, settled, texts_of, unboxed_once
+from tallyard.llm.corpus import boxed, settled, shuffled, texts_of, unboxed_once
 from tallyard.llm.fuse_filter import FuseFilter
 from tallyard.llm.words import BLANKS
 from tallyard.operators.arrays import by_group_number
@@ -170,7 +170,7 @@ def screen(batch: Snapshot, snapshot: Snapshot) -> DataFrame:
 
 def _held_by(snapshot: Snapshot, batch: Snapshot) -> DataFrame:
     """The digests of ``batch`` whose text is in ``snapshot``, byte for byte."""
-    positives = batch.texts().join(screen(batch, snapshot).hint("shuffle_hash"), "digest")
+    positives = batch.texts().join(shuffled(screen(batch, snapshot)), "digest")
     stored = snapshot.texts().withColumnRenamed("content", "stored").hint("merge")
     # An equality would make the texts part of the join key, and the buckets would be shuffled.
     same_bytes = "octet_length(content) <= octet_length(stored) AND startswith(content, stored)"
@@ -228,4 +228,4 @@ def drop_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     kept = find_exact_duplicates(docs, batches).where("kept")
     keys = kept.selectExpr("doc_id", "unhex(text_sha256) AS digest")
     rows = boxed(docs).select("doc_id", _digest(_content()).alias("digest"), "row")
-    return unboxed_once(rows.join(keys, ["doc_id", "digest"], "left_semi"), "doc_id", "digest")
+    return unboxed_once(rows.join(shuffled(keys), keys.columns, "left_semi"), *keys.columns)

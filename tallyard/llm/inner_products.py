@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyard.functions.names import column
+from tallyard.llm.corpus import shuffled
 from tallyard.llm.ragged import opens_run, ranges
 from tallyard.operators.arrays import by_group_number, sum_over_batches
 from tallyard.runtime.staging import stage
@@ -87,7 +88,7 @@ def top_inner_products(
         floors = _ranked(found, k).where(f"rank = {k}").selectExpr(
             "query_id AS id", "double(score) AS floor"
         )
-        asking = queries.join(floors, "id", "left").fillna(-math.inf, "floor")
+        asking = queries.join(shuffled(floors), "id", "left").fillna(-math.inf, "floor")
         # The least length with which a candidate can still reach the query's floor.
         need = F.expr(f"greatest(try_divide(floor, length) * (1 - {_SLACK}), 0)")
         asking, least_needs = _in_blocks(asking, need, rows_per_block, "block")

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.names import formulas
 from tallyard.llm.components import connected_components
-from tallyard.llm.corpus import boxed, in_slices, map_texts, settled, texts_of, unboxed_once
+from tallyard.llm.corpus import (
+    boxed,
+    in_slices,
+    map_texts,
+    settled,
+    shuffled,
+    texts_of,
+    unboxed_once,
+)
 from tallyard.llm.part_enum import PartEnum
 from tallyard.llm.ragged import Ragged, offsets_of, opens_run
 from tallyard.llm.shared_keys import Postings, links_to_earlier_holders
@@ -64,14 +72,14 @@ def jaccard_components(
 
     def join() -> DataFrame:
         opened = stage(_open_documents(texts, shingle_words, scheme))
-        shingled = stage(_shingled(texts.join(opened, "doc_id", "left"), shingle_words))
+        shingled = stage(_shingled(texts.join(shuffled(opened), "doc_id", "left"), shingle_words))
         sets = stage(
             shingled.where("digest IS NOT NULL")
             .groupBy("digest", "n_shingles")
             .agg(*formulas(set_id="min(doc_id)", copies="count(*)", shingles="first(shingles)"))
         )
         roots = _components_of_sets(sets, scheme, block_sets).toDF("set_id", "root")
-        classes = sets.join(roots, "set_id", "left").selectExpr(
+        classes = sets.join(shuffled(roots), "set_id", "left").selectExpr(
             "digest", "copies", "coalesce(root, set_id) AS root"
         )
         closed = shingled.where("digest IS NULL").selectExpr(
@@ -89,7 +97,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The whole row with the smallest id of each of ``jaccard_components``, once."""
     first = jaccard_components(docs, shingle_words, threshold).where("doc_id = component_id")
-    rows = boxed(docs).join(first.select("doc_id"), "doc_id", "left_semi")
+    rows = boxed(docs).join(shuffled(first.select("doc_id")), "doc_id", "left_semi")
     return unboxed_once(rows, "doc_id")
 
 
@@ -138,7 +146,7 @@ def _components_of_sets(sets: DataFrame, scheme: PartEnum, block_sets: int) -> D
         def link(block: pa.Table) -> pa.Table:
             return _spanning_links(block, scheme.threshold)
 
-        filled = places.join(sets.select("set_id", "shingles"), "set_id")
+        filled = shuffled(places).join(sets.select("set_id", "shingles"), "set_id")
         return filled.groupBy("cell", "block", "turn").applyInArrow(link, "node long, root long")
 
     def blocks_for(members: DataFrame, name: str) -> DataFrame:
@@ -219,7 +227,7 @@ def _cells(sets: DataFrame, scheme: PartEnum) -> DataFrame:
 
 def _outside_largest(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of each cell that are not in the component that most of them are in."""
-    joined = members.join(roots.toDF("set_id", "root"), "set_id", "left")
+    joined = members.join(shuffled(roots.toDF("set_id", "root")), "set_id", "left")
     placed = stage(joined.withColumn("root", F.coalesce("root", "set_id")))
     sizes = placed.groupBy("cell", "root").count()
     largest = sizes.groupBy("cell").agg(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import formulas, literal
-from tallyard.llm.corpus import boxed, settled, texts_of
+from tallyard.llm.corpus import boxed, settled, shuffled, texts_of
 from tallyard.operators.joins import lookup_join
 from tallyard.runtime.staging import stage
 
@@ -89,7 +89,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         F.array_sort(F.collect_list(ranked)).alias("ranked")
     )
     texts = texts_of(docs).selectExpr("doc_id", "xxhash64(text) AS text_hash")
-    return texts.join(per_text, _TEXT_KEY, "left").selectExpr(
+    return texts.join(shuffled(per_text), _TEXT_KEY, "left").selectExpr(
         "doc_id", "coalesce(ranked.span, array()) AS spans"
     )
 
@@ -121,7 +121,7 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
             'UTF-32') || cut.mark), ''))[0]"""
     rows = boxed(docs).selectExpr("doc_id", "xxhash64(text) AS text_hash", "row")
     text = F.expr(f"if(cuts IS NULL, row.text, {masked})")
-    joined = rows.join(per_text, _TEXT_KEY, "left")
+    joined = rows.join(shuffled(per_text), _TEXT_KEY, "left")
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import ColumnOrName, column
+from tallyard.llm.corpus import shuffled
 from tallyard.operators.joins import lookup_join
 from tallyard.operators.windows import with_running
 from tallyard.runtime.staging import stage
@@ -87,7 +88,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     matches = stage(_latest_earlier(captures))
     joined = lookup_join(
-        revisits.join(matches, "row_no"), originals, "original_no", hot_keys_in=matches
+        revisits.join(shuffled(matches), "row_no"), originals, "original_no", hot_keys_in=matches
     )
 
     agreement = f"""coalesce(

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.corpus import in_slices, map_texts, settled, text_bytes, texts_of
+from tallyard.llm.corpus import in_slices, map_texts, settled, shuffled, text_bytes, texts_of
 from tallyard.llm.ragged import Ragged, ranges
 from tallyard.llm.shared_keys import Postings, links_to_earlier_holders
 from tallyard.llm.words import BYTES_PER_WORD, Words, mixed, window_hashes
@@ -61,7 +61,7 @@ def remove_repeated_passages(
             "doc_id AS earlier_id", "part AS earlier_part", "text AS reference"
         )
         pairs = lookup_join(references, earlier, ["earlier_id", "earlier_part"], "inner")
-        pairs = pairs.join(blocks, ["doc_id", "part"]).select(
+        pairs = shuffled(pairs).join(blocks, ["doc_id", "part"]).select(
             *_TEXT_KEY, "part", "text", "reference"
         )
         factors = pairs.mapInArrow(
@@ -72,7 +72,8 @@ def remove_repeated_passages(
             F.collect_set(F.struct("start", "end")).alias("factors")
         )
 
-    marked = texts.join(settled(docs.sparkSession, parse), _TEXT_KEY, "left").drop("text_hash")
+    parsed = settled(docs.sparkSession, parse)
+    marked = texts.join(shuffled(parsed), _TEXT_KEY, "left").drop("text_hash")
     schema = """doc_id long, n_words long, n_removed long,
         spans array<struct<start long, end long>>, text string"""
     return map_texts(marked, _without_factors, schema)
