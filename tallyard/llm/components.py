@@ -21,9 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             "inline(array(struct(node, root), struct(root AS node, NULL AS root)))"
         )
         nodes = ends.groupBy("node").agg(*formulas(least="min(root)", degree="count(*)"))
-        children = stage(nodes.where("least IS NOT NULL"))
-        if children.where("degree > 1").isEmpty():
+        children = nodes.where("least IS NOT NULL")
+        if not children.where("degree > 1").count():
             return edges
+        children = stage(children)
         ahead = children.toDF("root", "ahead", "root_degree")
         joined = lookup_join(edges, children, "node", key_rows="degree")
         joined = lookup_join(joined, ahead, "root", key_rows="root_degree")

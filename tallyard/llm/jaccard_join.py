@@ -76,17 +76,17 @@ def jaccard_components(
         sets = stage(
             shingled.where("digest IS NOT NULL")
             .groupBy("digest", "n_shingles")
-            .agg(*formulas(set_id="min(doc_id)", copies="count(*)", shingles="first(shingles)"))
+            .agg(*formulas(set_id="min(doc_id)", shingles="first(shingles)"))
         )
         roots = _components_of_sets(sets, scheme, block_sets).toDF("set_id", "root")
         classes = sets.join(shuffled(roots), "set_id", "left").selectExpr(
-            "digest", "copies", "coalesce(root, set_id) AS root"
+            "digest", "coalesce(root, set_id) AS root"
         )
         closed = shingled.where("digest IS NULL").selectExpr(
             "doc_id", "n_shingles", "doc_id AS root"
         )
         members = shingled.where("digest IS NOT NULL").select("doc_id", "n_shingles", "digest")
-        placed = lookup_join(members, stage(classes), "digest", key_rows="copies")
+        placed = lookup_join(members, classes, "digest")
         return closed.union(placed.select(closed.columns)).withColumnRenamed("root", "component_id")
 
     return settled(docs.sparkSession, join)
@@ -149,47 +149,45 @@ def _components_of_sets(sets: DataFrame, scheme: PartEnum, block_sets: int) -> D
         filled = shuffled(places).join(sets.select("set_id", "shingles"), "set_id")
         return filled.groupBy("cell", "block", "turn").applyInArrow(link, "node long, root long")
 
-    def blocks_for(members: DataFrame, name: str) -> DataFrame:
-        """Add the number of blocks that the members of each cell fill, and their count."""
-        load = f"ceil(sum(1 + n_shingles / {_SHINGLES_PER_SET}) / {block_sets})"
-        sizes = members.groupBy("cell").agg(
-            *formulas(**{name: f"least({load}, count(*))"}, members="count(*)")
-        )
-        return lookup_join(members, stage(sizes), "cell", key_rows="members")
+    def blocks_for(load: str, members: str) -> str:
+        return f"least(ceil({load} / {block_sets * _SHINGLES_PER_SET}), {members})"
 
     def block_of(blocks: str, seed: int) -> str:
         return f"pmod(xxhash64(set_id, {seed}), {blocks})"
 
-    members = stage(
-        blocks_for(stage(_cells(sets, scheme)), "blocks").where("members > 1").drop("members")
+    def places(members: DataFrame, block: str, turn: str, asks: bool) -> DataFrame:
+        return members.select("cell", "set_id", *formulas(block=block, turn=turn, asks=str(asks)))
+
+    cells = stage(_cells(sets, scheme)).withColumn("load", F.col("n_shingles") + _SHINGLES_PER_SET)
+    sizes = stage(
+        cells.groupBy("cell")
+        .agg(*formulas(blocks=blocks_for("sum(load)", "count(*)"), members="count(*)"))
+        .where("members > 1")
     )
+    members = lookup_join(cells, sizes, "cell", "inner", key_rows="members").drop("members")
     # Lying in two blocks, each set ties them together, so that a dense group becomes one component.
-    both_blocks = f"array_distinct(array({block_of('blocks', 1)}, {block_of('blocks', 2)}))"
-    places = members.selectExpr(
-        "cell", f"explode({both_blocks}) AS block", "0L AS turn", "set_id", "true AS asks"
-    )
-    roots = connected_components(links_within(places))
-
-    divided = members.where("blocks > 1")
-    outsiders = divided if divided.isEmpty() else stage(_outside_largest(divided, roots))
-    if outsiders.isEmpty():
+    both = f"explode(array_distinct(array({block_of('blocks', 1)}, {block_of('blocks', 2)})))"
+    roots = connected_components(links_within(places(members, both, "0L", asks=True)))
+    if sizes.where("blocks > 1").isEmpty():
         return roots
-    outsiders = stage(blocks_for(outsiders, "turns"))
-    asking = outsiders.selectExpr(
-        "cell",
-        "explode(sequence(0, blocks - 1)) AS block",
-        f"{block_of('turns', 3)} AS turn",
-        "set_id",
-        "true AS asks",
+
+    rooted = members.where("blocks > 1").join(
+        shuffled(roots.toDF("set_id", "root")), "set_id", "left"
     )
-    unsettled = outsiders.select("cell", "turns").distinct()
-    asked = lookup_join(divided, unsettled, "cell", "inner").selectExpr(
-        "cell",
-        f"{block_of('blocks', 1)} AS block",
-        "explode(sequence(0, turns - 1)) AS turn",
-        "set_id",
-        "false AS asks",
+    rooted = stage(rooted.withColumn("root", F.coalesce("root", "set_id")))
+    parts = rooted.groupBy("cell", "root").agg(*formulas(load="sum(load)", members="count(*)"))
+    outside = blocks_for("(sum(load) - max(load))", "sum(members)")
+    unsettled = stage(
+        parts.groupBy("cell")
+        .agg(*formulas(largest="max(struct(load, root)).root", turns=outside, total="sum(members)"))
+        .where("turns > 0")
     )
+    if unsettled.isEmpty():
+        return roots
+    rest = lookup_join(rooted, unsettled, "cell", "inner", key_rows="total")
+    outsiders = rest.where("root != largest")
+    asking = places(outsiders, "explode(sequence(0, blocks - 1))", block_of("turns", 3), asks=True)
+    asked = places(rest, block_of("blocks", 1), "explode(sequence(0, turns - 1))", asks=False)
     return connected_components(roots.union(links_within(asking.union(asked))))
 
 
@@ -225,18 +223,6 @@ def _cells(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     return per_set.selectExpr(f"explode({rarer}) AS cell", "set_id", "n_shingles").distinct()
 
 
-def _outside_largest(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of each cell that are not in the component that most of them are in."""
-    joined = members.join(shuffled(roots.toDF("set_id", "root")), "set_id", "left")
-    placed = stage(joined.withColumn("root", F.coalesce("root", "set_id")))
-    sizes = placed.groupBy("cell", "root").count()
-    largest = sizes.groupBy("cell").agg(
-        *formulas(largest="max_by(root, struct(count, root))", total="sum(count)")
-    )
-    beside = lookup_join(placed, stage(largest), "cell", key_rows="total")
-    return beside.where("root != largest").select(members.columns)
-
-
 def _spanning_links(block: pa.Table, threshold: Fraction) -> pa.Table:
     """Compare the sets that ``asks`` marks with all; link each set to the least one it reaches."""
     block = block.sort_by("set_id")
