@@ -51,7 +51,7 @@ def links_to_earlier_holders(
     expected_keys: float,
     keys_per_shard: int = KEYS_PER_SHARD,
 ) -> DataFrame:
-    """``doc_id`` and ``part``, with an ``earlier_id`` and ``earlier_part`` that share a key with it.
+    """``doc_id`` and ``part``, and an ``earlier_id`` and ``earlier_part`` with the same key.
 
     There is one row for each key of a part that any document with a smaller id holds as well.
     """
