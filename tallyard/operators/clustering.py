@@ -1,11 +1,12 @@
 """k-means for many starts and many k at once.
 
 Restarts and a sweep over k mean dozens of fits, and MLlib would scan the data for every iteration
-of each. Here the starts are first settled, in parallel, on a small weighted sample. Lloyd's
-iterations then run over all points, and every fit advances in the same scan. Randomness depends on
-the keys alone, so the result does not change with row order or partitioning.
+of each. Here every start is seeded from all points by k-means++ and then moved by Lloyd's
+iterations over all points, and all starts advance in the same scan. Randomness depends on the keys
+alone, so the result does not change with row order or partitioning.
 """
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -20,10 +21,12 @@ from tallyard.operators.features import standardize
 from tallyard.operators.joins import lookup_join
 from tallyard.operators.reshape import pivot_longer
 from tallyard.operators.sampling import seeded_fraction
-from tallyard.runtime.sizing import task_slots
 
-STARTING_SAMPLE = 4096
-MAX_ITERATIONS = 100
+_log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 300
+# The starts are compared once a further iteration would improve none by this share.
+COMPARISON_TOLERANCE = 1e-3
 # Centres are kept to this many decimals, which hides the order in which tasks added up points.
 _DIGITS = 9
 
@@ -52,25 +55,14 @@ def fit_kmeans(
     less than the share ``tolerance``. ``points`` is scanned repeatedly, so stage it first.
     """
     ks = sorted(ks)
-    sample, weights = _starting_sample(points, key, features, ks[-1])
-    if len(sample) == 0:
-        return {}
-    feasible = sorted({min(k, len(sample)) for k in ks})
-    moving = _settled_starts(points, sample, weights, feasible, starts, seed)
-    fits = {}
-    for _ in range(MAX_ITERATIONS):
-        steps = _lloyd_steps(points, features, moving)
-        best = {len(step.centres): step for step in sorted(steps, key=lambda step: -step.outlook)}
-        usable = {k: step for k, step in best.items() if step.filled or k not in fits}
-        fits |= {k: KMeansFit(step.centres, step.wss) for k, step in usable.items()}
-        moving = [
-            step.means
-            for k, step in usable.items()
-            if step.gain > (tolerance * step.wss if k > 1 else 0)
-        ]
-        if not moving:
-            break
-    return dict(sorted(fits.items()))
+    seeds = _seeds(points, key, features, ks[-1], starts, seed)
+    feasible = sorted({min(k, seeds.shape[1]) for k in ks} - {0})
+    openings = [centres[:k] for k in feasible for centres in seeds]
+    steps = _lloyd_steps(points, features, openings) if openings else []
+    steps = _converged(points, features, steps, max(tolerance, COMPARISON_TOLERANCE))
+    best = {len(step.centres): step for step in sorted(steps, key=lambda step: -step.outlook)}
+    final = _converged(points, features, [best[k] for k in feasible], tolerance)
+    return {k: KMeansFit(step.centres, step.wss) for k, step in zip(feasible, final)}
 
 
 def assign_clusters(
@@ -127,85 +119,48 @@ def cluster_profile(df: DataFrame, cluster: str, names: Sequence[str]) -> DataFr
     return standardize(means, {"z": "mean"}, ["variable"], constant=None)
 
 
-def _starting_sample(
-    points: DataFrame, key: str, features: Sequence[str], distinct: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """About ``STARTING_SAMPLE`` distinct points, and how many points each stands for.
+def _seeds(
+    points: DataFrame, key: str, features: Sequence[str], k: int, starts: int, seed: int
+) -> np.ndarray:
+    """For each start, ``k`` different points, or all that there are. One scan adds one to each.
 
-    Far points are drawn more readily, so that small remote clusters are not overlooked (Bachem,
-    Lucic and Krause 2018, "Scalable k-Means Clustering via Lightweight Coresets").
+    A point is drawn in proportion to its squared distance from the start's earlier points: it wins
+    if that distance, divided by an exponential variate of its key, is the largest.
     """
-    n, mean, variance = points.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg({quote(name)})' for name in features)})",
-        " + ".join(f"var_pop({quote(name)})" for name in features),
-    ).first()
-    if n == 0:
-        return np.empty((0, len(features))), np.empty(0)
-    squares = " + ".join(f"pow({quote(name)} - {at!r}d, 2)" for name, at in zip(features, mean))
-    remoteness = f"coalesce(try_divide({squares}, {variance!r}d), 1)"
-    chance = F.expr(f"least({STARTING_SAMPLE / n!r}d * (1 + {remoteness}) / 2, 1)")
-    drawn = points.where(seeded_fraction(key, 0) < chance)
-    table = drawn.select(*columns(features), chance.alias("_chance")).toArrow()
-    sample, weights = as_matrix(table, features), 1 / table["_chance"].to_numpy()
-    if len(np.unique(sample.round(_DIGITS), axis=0)) < distinct and len(sample) < n:
-        rounded = [f"round({quote(name)}, {_DIGITS}) AS {quote(name)}" for name in features]
-        others = points.selectExpr(*rounded).distinct().orderBy(*columns(features)).limit(distinct)
-        rare = as_matrix(others.toArrow(), features)
-        sample, weights = np.vstack([sample, rare]), np.concatenate([weights, np.ones(len(rare))])
-    sample, place = np.unique(sample.round(_DIGITS) + 0.0, axis=0, return_inverse=True)
-    return sample, np.bincount(place.ravel(), weights).round(4)
-
-
-def _settled_starts(
-    points: DataFrame, sample: np.ndarray, weights: np.ndarray, ks: list[
-        int
-    ], starts: int, seed: int
-) -> list[np.ndarray]:
-    """The different sets of centres that the starts reach on the sample."""
-    attempts = [(k, start) for k in ks for start in range(starts)]
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k, start in (attempts[index] for index in batch["id"].to_pylist()):
-                centres = _settle(sample, weights, k, np.random.default_rng([seed, k, start]))
-                yield pa.record_batch({"centres": [centres.tobytes()]})
-
-    spark = points.sparkSession
-    tasks = spark.range(len(attempts), numPartitions=min(len(attempts), task_slots(spark)))
-    reached = {bytes(row.centres) for row in tasks.mapInArrow(settle, "centres binary").collect()}
-    return [np.frombuffer(centres).reshape(-1, sample.shape[1]) for centres in sorted(reached)]
-
+    chosen = np.empty((starts, 0, len(features)))
 
-def _settle(
-    sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> np.ndarray:
-    """Choose k centres by k-means++ and move them until they rest."""
-    centres = np.empty((k, sample.shape[1]))
-    gaps = np.full(len(sample), np.inf)
-    for index in range(k):
-        odds = weights * gaps if index else weights
-        centres[index] = sample[rng.choice(len(sample), p=odds / odds.sum())]
-        gaps = np.minimum(gaps, ((sample - centres[index]) ** 2).sum(axis=1))
-    rested = centres
-    for _ in range(MAX_ITERATIONS):
-        step = _Step(centres, _member_totals(sample, weights, centres))
-        if not step.filled:
-            break
-        rested, centres = centres, step.means
-        if step.gain == 0:
+    def contend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = as_matrix(batch, features).round(_DIGITS) + 0.0
+            odds = -1 / np.log(np.maximum(batch["_draws"].flatten().to_numpy(), 1e-300))
+            odds = odds.reshape(len(block), starts)
+            for start, centres in enumerate(chosen if chosen.size else []):
+                offsets = block - centres[squared_distances(block, centres).argmin(axis=1)]
+                odds[:, start] *= np.einsum("ij,ij->i", offsets, offsets)
+            winners = {"odds": odds.max(axis=0), "point": list(block[odds.argmax(axis=0)])}
+            yield pa.record_batch({"start": np.arange(starts), **winners})
+
+    for place in range(k):
+        draws = F.transform(
+            F.sequence(F.lit(place * starts), F.lit((place + 1) * starts - 1)),
+            lambda turn: seeded_fraction(F.struct(turn, column(key)), seed),
+        )
+        drawn = points.select(*columns(features), draws.alias("_draws"))
+        contenders = drawn.mapInArrow(contend, "start long, odds double, point array<double>")
+        per_start = contenders.groupBy("start").agg(F.max(F.struct("odds", "point")))
+        winners = [winner for _, winner in sorted(per_start.collect())]
+        if not winners or min(winner.odds for winner in winners) == 0:
             break
-    return rested[np.lexsort(rested.T)]
+        chosen = np.concatenate([chosen, [[winner.point] for winner in winners]], axis=1)
+    return chosen
 
 
-def _member_totals(
-    points: np.ndarray, weights: np.ndarray | float, centres: np.ndarray
-) -> np.ndarray:
-    """For each centre: its members' weight, their summed squared distance and summed offset."""
+def _member_totals(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre: its members' number, their summed squared distance and summed offset."""
     nearest = squared_distances(points, centres).argmin(axis=1)
     offsets = points - centres[nearest]
     membership = np.zeros((len(centres), len(points)))
-    membership[nearest, np.arange(len(points))] = weights
+    membership[nearest, np.arange(len(points))] = 1
     squares = np.einsum("ij,ij->i", offsets, offsets)
     return np.column_stack([membership.sum(axis=1), membership @ squares, membership @ offsets])
 
@@ -223,12 +178,34 @@ class _Step:
         self.outlook = self.wss - self.gain
 
 
+def _converged(
+    points: DataFrame, features: Sequence[str], steps: list[_Step], tolerance: float
+) -> list[_Step]:
+    """Iterate each fit until it gains less than ``tolerance``, or would lose a cluster."""
+
+    def is_moving(step: _Step) -> bool:
+        return step.gain > (tolerance * step.wss if len(step.centres) > 1 else 0)
+
+    latest = dict(enumerate(steps))
+    moving = [number for number, step in latest.items() if is_moving(step)]
+    for _ in range(MAX_ITERATIONS):
+        if not moving:
+            break
+        advanced = _lloyd_steps(points, features, [latest[number].means for number in moving])
+        filled = {number: step for number, step in zip(moving, advanced) if step.filled}
+        latest |= filled
+        moving = [number for number, step in filled.items() if is_moving(step)]
+    if moving:
+        _log.warning("%d k-means fits still moved after %d iterations", len(moving), MAX_ITERATIONS)
+    return list(latest.values())
+
+
 def _lloyd_steps(points: DataFrame, features: Sequence[str], fits: list[np.ndarray]) -> list[_Step]:
     """Advance every fit with a single scan of the points."""
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         block = as_matrix(batch, features)
-        return np.vstack([_member_totals(block, 1.0, centres) for centres in fits])
+        return np.vstack([_member_totals(block, centres) for centres in fits])
 
     ends = np.cumsum([len(centres) for centres in fits])
     coordinates = points.selectExpr(*map(quote, features))

@@ -1,106 +1,184 @@
-"""What the full distance matrix would tell, at a cost that is linear in the number of points.
+"""What the full distance matrix would tell, at a cost that is linear in the number of points."""
 
-Every point is dealt into one random block of bounded size and compared with the rest of its block.
-Only totals leave the task. With a single block the figures are exact; otherwise they are incomplete
-U-statistics in which every point takes part, and their error falls as the table grows.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.names import columns, formulas
-from tallyard.operators.arrays import as_matrix, by_group_number, squared_distances
+from tallyard.functions.names import column, columns, formulas
+from tallyard.operators.arrays import (
+    as_matrix,
+    by_group_number,
+    squared_distances,
+    sum_over_batches,
+)
 from tallyard.operators.sampling import seeded_fraction
+from tallyard.runtime.sizing import spread
+
+SHARE_ERROR = 0.01
+SHARE_RISK = 0.001
+WHOLE_CLUSTER = 1000
 
-PAIR_BLOCK = 1000
-SILHOUETTE_BLOCK = 2000
-_ROWS_AT_A_TIME = 256
+# Smaller blocks would save no time.
+_SMALLEST_BLOCK = 1000
+_DISTANCES_AT_A_TIME = 1 << 18
+# A shell holds the members whose squared distances to their centre are within a factor of two.
+_SHELL_RANGE = (2.0**-40, 2.0**40)
 
 
 def distance_distribution(
-    points: DataFrame, key: str, features: Sequence[str], step: float, steps: int, seed: int
+    points: DataFrame,
+    key: str,
+    features: Sequence[str],
+    step: float,
+    steps: int,
+    seed: int,
+    error: float = SHARE_ERROR,
+    risk: float = SHARE_RISK,
 ) -> DataFrame:
-    """The share of all pairs of points that lie within each ``radius``, a multiple of ``step``."""
+    """The share of all pairs of points that lie within each ``radius``, a multiple of ``step``.
+
+    Every point is dealt into one random block and compared with the rest of it. The blocks hold so
+    many pairs that, by Chebyshev's inequality, a share is off by more than ``error`` with a
+    probability below ``risk``. More pairs than ``pair_count`` can hold are an error.
+    """
 
-    def pairs_within(block: np.ndarray) -> tuple[np.ndarray, float]:
-        counts = np.zeros(steps + 2)
-        for start in range(0, len(block), _ROWS_AT_A_TIME):
-            distances = np.sqrt(squared_distances(block[start : start + _ROWS_AT_A_TIME], block))
+    def pairs_within(rows: pa.Table) -> pa.Table:
+        block, counts = as_matrix(rows, features), np.zeros(steps + 2)
+        for part in _row_groups(block, len(block)):
+            distances = np.sqrt(squared_distances(part, block))
             reached = np.minimum(np.ceil(distances / step), steps + 1).astype(np.intp)
             counts += np.bincount(reached.ravel(), minlength=steps + 2)
         # Each point has met itself once, within the first radius.
-        return np.cumsum(counts)[1:-1] - len(block), len(block) * (len(block) - 1)
+        within = np.cumsum(counts)[1:-1] - len(block)
+        pairs = np.full(steps, float(len(block) * (len(block) - 1)))
+        return pa.table({"place": np.arange(steps), "within": within, "pairs": pairs})
 
     n = points.count()
-    shares = _block_ratios(points, key, features, max(n // PAIR_BLOCK, 1), seed, pairs_within)
+    needed_pairs = 1 / (4 * risk * error**2)
+    blocks = max(int(min(n / _SMALLEST_BLOCK, n * (n - 1) / 2 / needed_pairs)), 1)
+    block = F.floor(seeded_fraction(key, seed) * blocks).cast("int").alias("_block")
+    dealt = by_group_number(points.select(block, *columns(features)), "_block", blocks)
+    counted = dealt.applyInArrow(pairs_within, "place long, within double, pairs double")
+    shares = counted.groupBy("place").agg(*formulas(share="try_divide(sum(within), sum(pairs))"))
     radii = points.sparkSession.range(steps, numPartitions=1).toDF("place")
     return radii.join(shares, "place", "left").selectExpr(
         "int(place + 1) AS step_no",
         f"(place + 1) * double({step}) AS radius",
-        f"try_cast({n * (n - 1) // 2} AS BIGINT) AS pair_count",
-        "ratio AS share_within",
+        f"{n * (n - 1) // 2}L AS pair_count",
+        "share AS share_within",
     )
 
 
 def mean_silhouettes(
-    points: DataFrame, key: str, features: Sequence[str], fits: Sequence[np.ndarray], seed: int
+    points: DataFrame,
+    key: str,
+    features: Sequence[str],
+    fits: Sequence[np.ndarray],
+    whole_cluster: int = WHOLE_CLUSTER,
 ) -> list[float]:
-    """The mean Euclidean silhouette under each set of centres, from one pass over the points."""
-
-    def silhouette_sums(block: np.ndarray) -> tuple[np.ndarray, float]:
-        members = [
-            np.eye(len(centres))[squared_distances(block, centres).argmin(axis=1)]
-            for centres in fits
-        ]
-        everyone = np.hstack(members)
-        totals = np.vstack(
-            [
-                np.sqrt(squared_distances(block[start : start + _ROWS_AT_A_TIME], block)) @ everyone
-                for start in range(0, len(block), _ROWS_AT_A_TIME)
-            ]
-        )
-        parts = np.hsplit(totals, np.cumsum([len(centres) for centres in fits])[:-1])
-        return np.array([_silhouettes(*pair).sum() for pair in zip(members, parts)]), len(block)
+    """The mean Euclidean silhouette under each set of centres.
 
+    Every point is measured against every cluster, with its true size. A cluster is represented by
+    micro-clusters that are built from all its members: those in one shell around its centre, and in
+    one direction, give their number, mean and variance. In a cluster of at most ``whole_cluster``
+    members each stands for itself, and the distances to it are exact.
+    """
     if not fits:
         return []
-    blocks = max(points.count() // SILHOUETTE_BLOCK, 1)
-    means = dict(_block_ratios(points, key, features, blocks, seed, silhouette_sums).collect())
-    return [round(means[place], 9) for place in range(len(fits))]
-
+    located = spread(points.select(F.xxhash64(column(key)).alias("_member"), *columns(features)))
+    shared = points.sparkSession.sparkContext.broadcast(
+        _micro_clusters(located, features, fits, whole_cluster)
+    )
 
-def _silhouettes(members: np.ndarray, distance_totals: np.ndarray) -> np.ndarray:
-    """Each point's silhouette, from its summed distance to every cluster; 0 if it is alone."""
-    sizes = members.sum(axis=0)
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        block = as_matrix(batch, features)
+        sums = [_silhouettes(block, *fit).sum() for fit in zip(fits, shared.value)]
+        return np.array([*sums, len(block)])
+
+    *sums, n = sum_over_batches(located, measure, (len(fits) + 1,)).tolist()
+    return [round(total / n, 9) for total in sums]
+
+
+def _row_groups(block: np.ndarray, others: int) -> list[np.ndarray]:
+    stride = max(_DISTANCES_AT_A_TIME // others, 1)
+    return np.split(block, range(stride, len(block), stride))
+
+
+def _nearest(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return squared_distances(block, centres).argmin(axis=1)
+
+
+def _micro_clusters(
+    located: DataFrame, features: Sequence[str], fits: Sequence[np.ndarray], whole_cluster: int
+) -> list[tuple[np.ndarray, ...]]:
+    """Per fit, the cluster, size, mean and variance of each micro-cluster.
+
+    Their number is bounded by ``whole_cluster``, or by the shells and directions, per cluster.
+    """
+    most, axes = max(map(len, fits)), [f"offset_{place}" for place in range(len(features))]
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        block = as_matrix(batch, features)
+        return np.array([np.bincount(_nearest(block, centres), minlength=most) for centres in fits])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = as_matrix(batch, features)
+            for fit, centres in enumerate(fits):
+                cluster = _nearest(block, centres)
+                offsets = block - centres[cluster]
+                squares = np.einsum("ij,ij->i", offsets, offsets)
+                shell = np.floor(np.log2(squares.clip(*_SHELL_RANGE))).astype(np.int64)
+                direction = np.hstack([offsets, -offsets]).argmax(axis=1)
+                is_whole = sizes[fit, cluster] <= whole_cluster
+                cell = np.where(is_whole, batch["_member"], 2 * len(axes) * shell + direction)
+                keys = {"fit": np.full(len(block), fit), "cluster": cluster, "cell": cell}
+                yield pa.record_batch({**keys, "square": squares, **dict(zip(axes, offsets.T))})
+
+    sizes = sum_over_batches(located, count, (len(fits), most))
+    values = ["square", *axes]
+    schema = "fit long, cluster long, cell long, " + ", ".join(f"{name} double" for name in values)
+    cells = (
+        located.mapInArrow(place, schema)
+        .groupBy("fit", "cluster", "cell")
+        .agg(*formulas(n="count(*)", **{name: f"avg({name})" for name in values}))
+        .toArrow()
+    )
+    summaries = []
+    for fit, centres in enumerate(fits):
+        own = cells.filter(cells["fit"].to_numpy() == fit)
+        cluster, offsets = own["cluster"].to_numpy(), as_matrix(own, axes)
+        variances = np.maximum(
+            own["square"].to_numpy() - np.einsum("ij,ij->i", offsets, offsets), 0
+        )
+        summaries.append((cluster, own["n"].to_numpy(), centres[cluster] + offsets, variances))
+    return summaries
+
+
+def _silhouettes(
+    block: np.ndarray, centres: np.ndarray, summary: tuple[np.ndarray, ...]
+) -> np.ndarray:
+    """Each point's silhouette; 0 if it is alone in its cluster."""
+    cluster, counts, means, variances = summary
+    weights, wide = np.eye(len(centres))[cluster] * counts[:, None], np.flatnonzero(variances)
+
+    def distance_totals(part: np.ndarray) -> np.ndarray:
+        squares = squared_distances(part, means)
+        # The mean square is exact. Its root overstates the mean distance, to second order by this.
+        mean_squares = squares[:, wide] + variances[wide]
+        excess = squares[:, wide] * variances[wide] / (block.shape[1] * mean_squares)
+        squares[:, wide] = mean_squares - excess
+        return np.sqrt(squares, out=squares) @ weights
+
+    totals = np.vstack([distance_totals(part) for part in _row_groups(block, len(means))])
+    members, sizes = np.eye(len(centres))[_nearest(block, centres)], weights.sum(axis=0)
     company = members @ sizes - 1
-    own = (distance_totals * members).sum(axis=1) / np.maximum(company, 1)
+    own = (totals * members).sum(axis=1) / np.maximum(company, 1)
     foreign = (members == 0) & (sizes > 0)
-    other = np.where(foreign, distance_totals / np.maximum(sizes, 1), np.inf).min(axis=1)
+    other = np.where(foreign, totals / np.maximum(sizes, 1), np.inf).min(axis=1)
     larger = np.maximum(own, other)
     defined = (company > 0) & np.isfinite(other) & (larger > 0)
-    return np.divide(other - own, larger, out=np.zeros(len(members)), where=defined)
-
-
-def _block_ratios(
-    points: DataFrame,
-    key: str,
-    features: Sequence[str],
-    blocks: int,
-    seed: int,
-    measure: Callable[[np.ndarray], tuple[np.ndarray, float]],
-) -> DataFrame:
-    """The blocks' totals, ``place`` by place, as a ``ratio`` to the sum of the blocks' bases."""
-
-    def measure_block(block: pa.Table) -> pa.Table:
-        totals, base = measure(as_matrix(block, features))
-        bases = np.full(len(totals), float(base))
-        return pa.table({"place": np.arange(len(totals)), "total": totals, "base": bases})
-
-    block = F.floor(seeded_fraction(key, seed) * blocks).cast("int").alias("_block")
-    dealt = by_group_number(points.select(block, *columns(features)), "_block", blocks)
-    measured = dealt.applyInArrow(measure_block, "place long, total double, base double")
-    return measured.groupBy("place").agg(*formulas(ratio="try_divide(sum(total), sum(base))"))
+    return np.divide(other - own, larger, out=np.zeros(len(block)), where=defined)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from tallyard.functions.names import formulas
 from tallyard.operators.clustering import KMeansFit, cluster_profile, fit_kmeans, kmeans
-from tallyard.operators.distances import distance_distribution, mean_silhouettes
+from tallyard.operators.distances import SHARE_ERROR, distance_distribution, mean_silhouettes
 from tallyard.operators.features import composition, principal_components, standardize
 from tallyard.operators.joins import full_join
-from tallyard.operators.neighbours import nearest_neighbours
+from tallyard.operators.neighbours import CELL_POINTS, nearest_neighbours
+from tallyard.operators.outlines import convex_hulls
 from tallyard.operators.reshape import stack_formulas
 from tallyard.operators.summaries import balance_table
 from tallyard.plans.grocery.shoppers import DEMOGRAPHICS
@@ -26,8 +27,6 @@ MAX_CLUSTERS = 20
 CURVE_STARTS = 4
 CURVE_TOLERANCE = 0.002
 NEIGHBOURS = 5
-# On a large table this saves most of the search, and misses about one neighbour in 500.
-NEIGHBOUR_REACH = 0.6
 RADIUS_STEP, RADIUS_STEPS = 0.5, 24
 
 
@@ -84,15 +83,23 @@ class Diets:
         """Points, clustered or not, on the map of the first two principal components."""
         return principal_components(points, self.scores).drop(*self.categories, *self.scores)
 
-    def nearest(self, k: int = NEIGHBOURS, exact: bool = False) -> DataFrame:
-        """For each shopper, the others with the most similar diet; always exact on small input."""
-        reach = 1.0
-        found = nearest_neighbours(self.points, "cust_id", self.scores, k, reach=reach)
+    def outlines(self, on_map: DataFrame) -> DataFrame:
+        """The corners of the convex hull of each cluster of projected points."""
+        hulls = convex_hulls(on_map, "diet_cluster", "cust_id", "pc1", "pc2")
+        return hulls.selectExpr(
+            "diet_cluster", "corner_no", "cust_id", "pc1", "pc2", "members AS shoppers"
+        )
+
+    def nearest(self, k: int = NEIGHBOURS, cell_points: int = CELL_POINTS) -> DataFrame:
+        """For each shopper, exactly the others with the most similar diet."""
+        found = nearest_neighbours(self.points, "cust_id", self.scores, k, cell_points=cell_points)
         return found.withColumnRenamed("neighbour", "neighbour_id")
 
-    def pair_distances(self, step: float = RADIUS_STEP, steps: int = RADIUS_STEPS) -> DataFrame:
+    def pair_distances(
+        self, step: float = RADIUS_STEP, steps: int = RADIUS_STEPS, error: float = SHARE_ERROR
+    ) -> DataFrame:
         """The share of all pairs of shoppers within each of a series of distances."""
-        return distance_distribution(self.points, "cust_id", self.scores, step, steps, SEED)
+        return distance_distribution(self.points, "cust_id", self.scores, step, steps, SEED, error)
 
     def elbow_curve(self, k_max: int = MAX_CLUSTERS) -> DataFrame:
         """The within-cluster sum of squares for each k up to the number of distinct points."""
@@ -106,7 +113,7 @@ class Diets:
         """The mean silhouette for each k from 2 that is below the number of distinct points."""
         fits = self._sweep(k_max + 1)
         centres = [fit.centres for k, fit in fits.items() if k >= 2 and k + 1 in fits]
-        means = mean_silhouettes(self.points, "cust_id", self.scores, centres, SEED)
+        means = mean_silhouettes(self.points, "cust_id", self.scores, centres)
         rows = [
             {
                 "k": len(fit),

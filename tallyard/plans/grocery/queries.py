@@ -53,6 +53,11 @@ def spend_violin_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame
     return spend.demographic_violins(_totals_by_level(spark, data_dir))
 
 
+def shopper_spend_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's total and mean spend under their income, gender, age and education."""
+    return spend.points_by_level(read_spend(spark, data_dir), read_visits(spark, data_dir))
+
+
 def diet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's share of spend per category, and that share standardised for clustering."""
     return Diets(read_spend(spark, data_dir)).long_form()
@@ -84,6 +89,12 @@ def diet_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return diets.projected(diets.points)
 
 
+def diet_cluster_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outline of each diet cluster on the map, so that not every shopper has to be drawn."""
+    diets = Diets(read_spend(spark, data_dir))
+    return diets.outlines(diets.projected(stage(diets.clustered())))
+
+
 def diet_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each diet cluster buys, scaled per category for a heat map."""
     diets = Diets(read_spend(spark, data_dir))

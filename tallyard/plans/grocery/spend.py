@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.functions.names import formulas
 from tallyard.functions.numbers import money_total, row_total
 from tallyard.operators.columns import column_names, rename_columns, select_columns
 from tallyard.operators.distributions import box_stats, density
@@ -63,8 +64,23 @@ def shopper_totals(spend: DataFrame) -> DataFrame:
 
 def totals_by_level(spend: DataFrame, visits: DataFrame) -> DataFrame:
     """Each shopper's total, once under every ``level`` they have in each ``dimension``."""
+    return _by_level(shopper_totals(spend), visits)
+
+
+def points_by_level(spend: DataFrame, visits: DataFrame) -> DataFrame:
+    """``totals_by_level`` with ``average_spend``, the mean of the shopper's known amounts."""
+    figures = amounts(spend).groupBy("cust_id").agg(
+        money_total("amount").alias("total_spend"), *formulas(known="count(amount)")
+    )
+    return _by_level(figures, visits).selectExpr(
+        *("cust_id", "dimension", "level", "total_spend"),
+        "try_divide(total_spend, known) AS average_spend",
+    )
+
+
+def _by_level(per_shopper: DataFrame, visits: DataFrame) -> DataFrame:
     versions = visits.selectExpr("cust_id", *SPEND_DIMENSIONS).distinct()
-    totalled = versions.join(shopper_totals(spend), "cust_id")
+    totalled = versions.join(per_shopper, "cust_id")
     levels = pivot_longer(totalled, SPEND_DIMENSIONS, "dimension", "level")
     return drop_nulls(levels, "level").distinct()
 

@@ -6,9 +6,12 @@ import pytest
 
 from tallyard.operators import clustering, distances
 from tallyard.operators.neighbours import nearest_neighbours
+from tallyard.operators.outlines import convex_hulls
 from tallyard.plans.definitions import sql_definition
 from tallyard.plans.grocery import jobs, queries
+from tallyard.plans.grocery.diet import Diets
 from tallyard.plans.grocery.shoppers import DEMOGRAPHICS
+from tallyard.plans.grocery.spend import read_spend
 from tallyard.runtime.staging import stage
 from tallyard.sources.tables import SPEND_CATEGORIES
 from tests import brute_force
@@ -45,7 +48,7 @@ def labels(segmented) -> pd.Series:
 
 @pytest.fixture(scope="module")
 def crowd(spark):
-    """More points than one sample or block holds: blobs, a far handful, and a third in copies."""
+    """More points than one block holds: blobs, a far handful, and a third in copies."""
     rng = np.random.default_rng(0)
     blobs = rng.normal(size=(4000, 4)) + 8 * np.eye(4)[rng.integers(0, 3, 4000)]
     values = np.vstack([blobs, np.full((2000, 4), -5.0), rng.normal(300, 1, (3, 4))])
@@ -161,6 +164,8 @@ def test_nearest_shoppers(spark, odd_dir, points, between):
         for rank, other in enumerate(row.argsort(kind="stable")[:5], 1)
     ]
     assert_same_rows(queries.diet_nearest_shoppers(spark, odd_dir), expected)
+    with as_large(spark):
+        assert_same_rows(Diets(read_spend(spark, odd_dir)).nearest(cell_points=50), expected)
 
 
 def test_projection_agrees_with_a_singular_value_decomposition(spark, odd_dir, points):
@@ -228,3 +233,54 @@ def test_neighbours_are_found_across_cells(crowd, reach, recall):
     np.testing.assert_allclose(found.distance, true_distances, atol=1e-12)
     assert np.mean(found.distance <= fifth[found.id] + 1e-7) >= recall
     assert (found.distance <= fifth[found.id] / reach + 1e-7).all()
+
+
+@pytest.mark.parametrize("error", [0.02, 0.001])
+def test_pair_shares_keep_to_the_error_asked_for(crowd, error):
+    values, frame = crowd
+    within = (brute_force.distances(values, values) <= 3).sum() - len(values)
+    found = distances.distance_distribution(frame, "id", AXES, 3.0, 1, seed=2, error=error).first()
+    assert found.share_within == pytest.approx(within / (2 * found.pair_count), abs=error / 10)
+
+
+def test_one_remote_shopper_among_thousands(spark):
+    rng = np.random.default_rng(1)
+    values = rng.standard_t(4, (5000, 13)) + 3 * rng.normal(size=(6, 13))[rng.integers(0, 6, 5000)]
+    values[0] = 2000
+    axes = [f"z{place}" for place in range(13)]
+    frame = stage(spark.createDataFrame(pd.DataFrame(values, columns=axes).reset_index()))
+    fits = clustering.fit_kmeans(frame, "index", axes, [2, 7], starts=25, seed=1, tolerance=2e-6)
+    assert fits[7].wss <= 1.05 * min(brute_force.kmeans_costs(values, 7, 25))
+    labels = [brute_force.distances(fit.centres, values).argmin(0) for fit in fits.values()]
+    means = brute_force.member_means(values, fits[7].centres)
+    assert np.mean(brute_force.distances(means, values).argmin(0) == labels[1]) >= 0.99
+
+    between = brute_force.distances(values, values)
+    exact = [brute_force.mean_silhouette(between, nearest) for nearest in labels]
+    found = distances.mean_silhouettes(frame, "index", axes, [fit.centres for fit in fits.values()])
+    assert exact[0] > 0.99 and found == pytest.approx(exact, abs=0.005)
+
+
+def test_outlines_by_hand(table):
+    square = [(1, "a", 0.0, 0.0), (1, "b", 2.0, 0.0), (1, "c", 2.0, 2.0), (1, "d", 0.0, 2.0)]
+    within = [(1, f"in{n}", n % 3 * 1.0, 1.0) for n in range(50)] + [(1, "z", 0.0, 0.0)]
+    point, line = [(2, "p", 5.0, 5.0), (2, "q", 5.0, 5.0)], [
+        (3, f"l{n}", 1.0, -n * 1.0) for n in range(3)
+    ]
+    points = table("g int, k string, x double, y double", within + square + point + line)
+    expected = [(*corner, 55, number) for number, corner in enumerate(square, 1)]
+    expected += [(*point[0], 2, 1), (*line[2], 3, 1), (*line[0], 3, 2)]
+    assert_same_rows(convex_hulls(points, "g", "k", "x", "y"), expected)
+
+
+def test_outlines_enclose_the_same_clusters(spark, odd_dir, labels):
+    on_map = queries.diet_projection(spark, odd_dir).toPandas().set_index("cust_id")
+    outlines = queries.diet_cluster_outlines(spark, odd_dir).toPandas().sort_values("corner_no")
+    assert set(outlines.diet_cluster) == set(labels)
+    for cluster, corners in outlines.groupby("diet_cluster"):
+        members = on_map.loc[labels.index[labels == cluster]]
+        assert set(corners.shoppers) == {len(members)} and set(corners.cust_id) <= set(
+            members.index
+        )
+        at, inside = ((rows.pc1 + 1j * rows.pc2).to_numpy() for rows in (corners, members))
+        assert ((np.roll(at, -1) - at).conj() * (inside[:, None] - at)).imag.min() > -1e-9
