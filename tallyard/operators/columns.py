@@ -10,6 +10,7 @@ from tallyard.functions.categories import level_number, listed_level
 from tallyard.functions.dates import parse_short_date
 from tallyard.functions.names import column, columns
 
+_NUMBER = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 _KINDS = {
     "numeric": (T.NumericType,),
     "text": (T.StringType,),
@@ -87,12 +88,15 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns to SQL types. A value that does not fit becomes null.
 
     Text such as ``5.0`` counts as a whole number, since many tools write whole numbers that way.
+    Text such as ``5d`` or ``NaN``, which Spark's own cast would accept, is no number.
     """
 
     def cast(name: str, to: str) -> Column:
-        value = column(name)
-        if is_kind(df, name, "text") and isinstance(T.DataType.fromDDL(to), T.IntegralType):
+        value, target = column(name), T.DataType.fromDDL(to)
+        if is_kind(df, name, "text") and isinstance(target, T.IntegralType):
             value = F.regexp_replace(value, r"\.0*+\z", "")
+        elif is_kind(df, name, "text") and isinstance(target, T.FractionalType):
+            value = F.when(value.rlike(_NUMBER), value)
         return value.try_cast(to)
 
     return df.withColumns({name: cast(name, to) for name, to in types.items()})

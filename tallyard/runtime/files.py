@@ -1,10 +1,16 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """A pattern for Spark's readers that matches this path and no other."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class SharedPath:
     """A path on any file system that the session can reach."""
 

@@ -1,11 +1,14 @@
 """CSV files in the common dialect: UTF-8, a header, doubled quotes, plain backslashes."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyard.functions.names import formulas
 from tallyard.operators.columns import cast_columns, nullify
+from tallyard.runtime.files import literal_pattern
 
 _DIALECT = {
     "header": True,
@@ -25,14 +28,38 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_DIALECT, lineSep="\n", emptyValue="").csv(path)
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
+def csv_layouts(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """The files in groups that have the same first line, and whether a value there spans lines.
+
+    Such a value leaves a line with an odd number of quotes. The scan for one is split between
+    tasks.
+    """
+    lines = spark.read.text(path).where("value != ''").selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+    )
+    quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
+    files = lines.groupBy("file").agg(
+        *formulas(header="min_by(value, place)", multi_line=f"any(({quotes}) % 2 = 1)")
+    )
+    groups = files.groupBy("header", "multi_line").agg(
+        *formulas(files="sort_array(collect_list(file))")
+    )
+    return sorted(
+        ([literal_pattern(unquote(file)) for file in group.files], group.multi_line)
+        for group in groups.collect()
+    )
+
+
+def csv_header(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
     """The column names in the first of the files."""
-    return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
+    return spark.read.options(**_DIALECT, multiLine=multi_line).csv(path).columns
 
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str | None = None,
     *,
     na_values: Sequence[str] = ("NA",),

@@ -16,9 +16,6 @@ from tallyard.functions.names import column, quote
 from tallyard.functions.strings import ASCII_SPACE, NO_BREAK_SPACE
 from tallyard.runtime.sizing import spread
 
-# The HTML standard reads any larger column span as this one.
-_MAX_COLSPAN = 1000
-
 # The rest of a tag after its name; a quoted value may hold a ">".
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Comments, scripts and style sheets, whose content is neither markup nor text.
@@ -82,7 +79,7 @@ def _spans(attributes: str) -> tuple[int, int]:
     """How many rows and columns a cell covers."""
     numbers = [_SPAN.match(_attribute(attributes, name)) for name in ("rowspan", "colspan")]
     down, across = (max(int(number[1]), 1) if number else 1 for number in numbers)
-    return down, min(across, _MAX_COLSPAN)
+    return down, across
 
 
 def _tags(page: str) -> Iterator[tuple[str, str, str]]:

@@ -1,13 +1,14 @@
 """Bringing raw files into the shape of the input tables."""
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyard.functions.strings import decode_text
-from tallyard.sources.csv_files import csv_header, read_csv
+from tallyard.sources.csv_files import csv_header, csv_layouts, read_csv
 from tallyard.sources.records import read_lines
 from tallyard.sources.tables import SCHEMAS, InputError
 
@@ -46,23 +47,35 @@ def whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def table_from_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read CSV files with one header as the named input table.
+    """Read CSV files as the named input table.
 
-    Columns are found by header, whatever their order, case and punctuation, and others are ignored.
-    A missing file index is made up from the order of the rows.
+    Columns are found by each file's own header, whatever their order, case and punctuation, and
+    others are ignored. Unless every file has a file index, one is made up from the order of the
+    rows. A large file is split between tasks if none of its values spans lines.
     """
     declared = StructType.fromDDL(SCHEMAS[name])
+    parts = [_by_header(spark, *layout, declared) for layout in csv_layouts(spark, path)]
+    if not parts:
+        raise InputError(f"{path} holds no CSV file with a header.")
+    rows = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+    for index in FILE_INDEXES:
+        if index in declared.names and not all(index in part.columns for part in parts):
+            rows = rows.withColumn(index, F.monotonically_increasing_id() + 1)
+    return rows.select(declared.names)
+
+
+def _by_header(
+    spark: SparkSession, files: list[str], multi_line: bool, declared: StructType
+) -> DataFrame:
     fields = []
-    for place, header in enumerate(csv_header(spark, path)):
+    for place, header in enumerate(csv_header(spark, files[0], multi_line)):
         found = re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
         found = found if found in declared.names else HEADER_ALIASES.get(found)
         wanted = found in declared.names and declared[found] not in fields
         fields.append(declared[found] if wanted else StructField(f"_other_{place}", StringType()))
-    rows = read_csv(spark, path, StructType(fields))
-    for index in FILE_INDEXES:
-        if index in declared.names and index not in rows.columns:
-            rows = rows.withColumn(index, F.monotonically_increasing_id() + 1)
-    missing = [column for column in declared.names if column not in rows.columns]
+    missing = [
+        field.name for field in declared if field not in fields and field.name not in FILE_INDEXES
+    ]
     if missing:
-        raise InputError(f"{path} has no header for the columns {missing} of {name}.")
-    return rows.select(declared.names)
+        raise InputError(f"{files[0]} has no header for the columns {missing}.")
+    return read_csv(spark, files, StructType(fields), multi_line=multi_line)

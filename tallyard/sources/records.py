@@ -16,9 +16,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as ``raw_line`` bytes, with a ``line_no`` by file name and position.
 
     Large files are split between tasks. The bytes are not decoded, so encodings may be mixed.
+    Only a line feed ends a line; a carriage return is part of it.
     """
     # A split is read by one task from start to end, so the ids rise along it.
-    placed = spark.read.text(path).selectExpr(
+    placed = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",

@@ -1,10 +1,10 @@
 """The input tables. Each lies in a data folder as ``<name>.parquet``, a file or a folder."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyard.runtime.files import literal_pattern
+
 SPEND_PREFIX = "purch_"
 # The grocery categories, in the order of their columns.
 SPEND_CATEGORIES = (
@@ -37,6 +37,8 @@ SCHEMAS = {
     "food_reviews": """review_id bigint, product_id string, user_id string, score string,
         review_time timestamp_ntz, review_text string""",
     "word_lists": "list_name string, word string, replacement string, weight double",
+    "phrase_lists": "list_name string, phrase string, weight double",
+    "short_reviews": "review_id bigint, review_text string",
     "shopper_visits": """row_no bigint, cust_id string, week_no double, brand string,
         store_choice string, gender string, age_bins string, educ string, income_level string,
         density_cat string, kids bigint, visits bigint, store1_dist double, store2_dist double,
@@ -86,6 +88,6 @@ def stream_table(
 ) -> DataFrame:
     """Read a table's files as a stream, in the order in which they arrive."""
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
+    folder = literal_pattern(str(data_dir))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(table_path(folder, "{" + name + "}"))

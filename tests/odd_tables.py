@@ -16,6 +16,7 @@ _NEVER_NULL = {
     "order_uploads": ["uploaded_at"],
     "review_dump": ["raw_line"],
     "word_lists": ["word"],
+    "phrase_lists": ["phrase", "weight"],
     "shopper_visits": ["cust_id"],
     "shopper_spend": ["cust_id"],
     "league_matches": ["home_team_name", "season"],
@@ -181,5 +182,5 @@ def write_odd_tables(source: Path, folder: Path) -> None:
             if name != "order_customers":
                 row.update({field: None for field in nullable if rng.random() < 0.02})
         rng.shuffle(rows)
-        tables[name] = rows + ODD_ROWS[name]
+        tables[name] = rows + ODD_ROWS.get(name, [])
     write_tables(source, folder, tables)

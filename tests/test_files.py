@@ -6,9 +6,11 @@ from datetime import date
 
 import pytest
 
+from tallyard.operators.columns import cast_columns
 from tallyard.plans.metro.gdp import area_table, current_fetches
 from tallyard.plans.reviews.corpus import parse_export
 from tallyard.sources.csv_files import read_csv, write_csv
+from tallyard.sources.html_tables import table_cells
 from tallyard.sources.imports import table_from_csv, table_from_files
 from tallyard.sources.records import read_lines
 from tallyard.sources.tables import InputError
@@ -76,3 +78,32 @@ def test_records_run_on_across_splits_and_files(spark, tmp_path):
         reviews = parse_export(read_lines(spark, str(tmp_path)))
         expected = [(n + 1, 4 * n + 2, f"P{n}", None, None, "café thé") for n in range(200)]
         assert_same_rows(reviews, expected)
+
+
+def test_each_file_is_read_by_its_own_header_and_a_large_one_in_parts(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_text("Order ID,Returned\n" + "A,Yes\n" * 2000)
+    (tmp_path / "b.csv").write_text('Returned,Order ID\nYes,"B\nB"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        returns = table_from_csv(spark, str(tmp_path), "order_returns")
+        assert returns.rdd.getNumPartitions() >= 5
+        assert_same_rows(returns, [("A", "Yes")] * 2000 + [("B\nB", "Yes")])
+
+
+def test_a_lone_carriage_return_ends_no_line(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(
+        b"product/productId: A\nreview/text: one\rproduct/productId: B"
+    )
+    reviews = parse_export(read_lines(spark, str(tmp_path))).select("product_id", "review_text")
+    assert_same_rows(reviews, [("A", "one\rproduct/productId: B")])
+
+
+def test_only_numbers_are_cast_to_numbers(table):
+    expected = {"5d": None, "4f": None, "NaN": None, "inf": None, " 5 ": 5.0, "-.5e1": -5.0}
+    texts = table("text string, number string", [(text, text) for text in expected])
+    assert dict(cast_columns(texts, {"number": "double"}).collect()) == expected
+
+
+def test_a_column_span_of_any_width_is_laid_out(table):
+    page = "<table class=wide><tr><th colspan=1200>a<th>b<tr><td>1"
+    cells = table_cells(table("id int, html string", [(1, page)]), "html", "wide", ["id"])
+    assert cells.count() == 1201
