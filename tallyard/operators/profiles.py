@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, IntegerType
 
-from tallyard.functions.names import column, formulas, quote
+from tallyard.functions.names import column, columns, formulas, quote
 from tallyard.functions.strings import trim_space
 from tallyard.operators.aggregates import count_by
 from tallyard.operators.columns import column_names
+from tallyard.operators.joins import equi_join
 from tallyard.operators.quantiles import MEAN, quantile, rank_counts, sample_sd
 from tallyard.operators.ranking import falling, top_k
 from tallyard.operators.reshape import pivot_longer, stack_formulas, text_table
+from tallyard.operators.summaries import skim_numeric
 from tallyard.runtime.sizing import spread
 from tallyard.runtime.staging import stage
 
@@ -142,48 +144,78 @@ def approx_profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def skim_table(df: DataFrame, by: Sequence[str] = (), free_text: Sequence[str] = ()) -> DataFrame:
+    """One row for each group and each text or numeric column, whose type decides its ``kind``.
+
+    It has the figures of ``skim_text`` or of ``summaries.skim_numeric``; the others are null.
+    """
+    keys = [*by, "column_name"]
+    texts, numbers = (column_names(df, kind=kind, exclude=by) for kind in ("text", "numeric"))
+    if not texts and not numbers:
+        raise ValueError("The table has no text or numeric column to skim.")
+    parts = {"text": _text_figures(df, texts, free_text, by)} if texts else {}
+    if numbers:
+        doubles = {name: [f"nanvl(double({quote(name)}), NULL)"] for name in numbers}
+        cells = stack_formulas(df, doubles, ["column_name", "_cell"], by)
+        sizes = count_by(cells, keys, "row_count")
+        parts["numeric"] = equi_join(
+            sizes, skim_numeric(cells, "_cell", keys), keys, null_safe=True
+        )
+    labelled = [
+        part.select(*columns(keys), F.lit(kind).alias("kind"), *part.columns[len(keys) :])
+        for kind, part in parts.items()
+    ]
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), labelled)
+
+
 def skim_text(df: DataFrame, names: Sequence[str], free_text: Sequence[str] = ()) -> DataFrame:
     """Completeness, lengths, and distinct and most frequent values of text columns.
 
     Columns in ``free_text`` list no frequent values, so only a digest of each text is shuffled.
     """
-    cells = pivot_longer(spread(df), names, "column_name", "_cell", keep=[])
+    figures = _text_figures(df, names, free_text, []).drop("row_count")
+    listed = text_table(df.sparkSession, column_name=names).join(figures, "column_name", "left")
+    counted = listed.fillna(0, ["missing_count", "empty_count", "blank_count", "distinct_count"])
+    return counted.withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("top_values", "top_counts")}
+    )
+
+
+def _text_figures(
+    df: DataFrame, names: Sequence[str], free_text: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    keys = [*by, "column_name"]
+    cells = pivot_longer(spread(df), names, "column_name", "_cell", keep=by)
     text, is_free = column("_cell"), column("column_name").isin(list(free_text))
     values = stage(
         cells.groupBy(
-            "column_name",
-            F.when(is_free, F.sha2(text, 256)).otherwise(text).alias("value"),
-            F.length(text).alias("length"),
-            (trim_space(text) == "").alias("invisible"),
-        ).agg(*formulas(n="count(*)"))
+            *columns(keys),
+            F.when(is_free, F.sha2(text, 256)).otherwise(text).alias("_value"),
+            F.length(text).alias("_length"),
+            (trim_space(text) == "").alias("_invisible"),
+        ).agg(*formulas(_n="count(*)"))
     )
-    overview = values.groupBy("column_name").agg(
+    overview = values.groupBy(*columns(keys)).agg(
         *formulas(
-            missing_count="sum(if(value IS NULL, n, 0))",
-            complete_rate="sum(if(value IS NULL, 0, n)) / sum(n)",
-            min_length="min(length)",
-            max_length="max(length)",
-            empty_count="sum(if(length = 0, n, 0))",
-            blank_count="sum(if(length > 0 AND invisible, n, 0))",
-            distinct_count="count(value)",
+            row_count="sum(_n)",
+            missing_count="sum(if(_value IS NULL, _n, 0))",
+            complete_rate="sum(if(_value IS NULL, 0, _n)) / sum(_n)",
+            min_length="min(_length)",
+            max_length="max(_length)",
+            empty_count="sum(if(_length = 0, _n, 0))",
+            blank_count="sum(if(_length > 0 AND _invisible, _n, 0))",
+            distinct_count="count(_value)",
         )
     )
-    listed = values.where(~is_free).where("value IS NOT NULL")
+    listed = values.where(~is_free).where("_value IS NOT NULL")
     leaders = (
-        top_k(listed, TOP_VALUES, [falling("n"), "value"], ["column_name"])
-        .groupBy("column_name")
-        .agg(*formulas(top="sort_array(collect_list(struct(rank_no, value, n)))"))
+        top_k(listed, TOP_VALUES, [falling("_n"), "_value"], keys)
+        .groupBy(*columns(keys))
+        .agg(*formulas(_top="sort_array(collect_list(struct(rank_no, _value, _n)))"))
     )
-    joined = text_table(df.sparkSession, column_name=names).join(overview, "column_name", "left")
-    return joined.join(leaders, "column_name", "left").selectExpr(
-        "column_name",
-        "coalesce(missing_count, 0) AS missing_count",
-        "complete_rate",
-        "min_length",
-        "max_length",
-        "coalesce(empty_count, 0) AS empty_count",
-        "coalesce(blank_count, 0) AS blank_count",
-        "coalesce(distinct_count, 0) AS distinct_count",
-        "coalesce(top.value, array()) AS top_values",
-        "coalesce(top.n, array()) AS top_counts",
+    return equi_join(overview, leaders, keys, "left", null_safe=True).select(
+        *columns(overview.columns),
+        *formulas(
+            top_values="coalesce(_top._value, array())", top_counts="coalesce(_top._n, array())"
+        ),
     )

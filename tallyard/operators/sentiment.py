@@ -6,9 +6,8 @@ word lists are joined on, so the only shuffle is of a few sums per document.
 """
 
 import re
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,48 +28,6 @@ CAPITALS = 0.733
 NEVER_SO = 1.25
 NORMALISER = 15
 
-# The published valences of idioms, which replace those of their words.
-IDIOMS = {
-    "back handed": -2.0,
-    "bad ass": 1.5,
-    "beating heart": 3.1,
-    "blow smoke": -2.0,
-    "blowing smoke": -2.0,
-    "break a leg": 2.0,
-    "broken heart": -2.9,
-    "bus stop": 0.0,
-    "cooking with gas": 2.0,
-    "cut the mustard": 2.0,
-    "hand to mouth": -2.0,
-    "in the black": 2.0,
-    "in the red": -2.0,
-    "kiss of death": -1.5,
-    "on the ball": 2.0,
-    "the bomb": 3.0,
-    "the shit": 3.0,
-    "to die for": 3.0,
-    "under the weather": -2.0,
-    "upper hand": 1.0,
-    "yeah right": -2.0,
-}
-# Phrases that weaken what follows, as a booster does.
-HEDGES = {"just enough": -0.293, "kind of": -0.293, "sort of": -0.293}
-# Valences of common emoticons, for valence lists that lack them.
-EMOTICONS = {
-    ":'(": -2.2,
-    ":(": -1.9,
-    ":)": 2.0,
-    ":-(": -1.5,
-    ":-)": 1.3,
-    ":-d": 2.3,
-    ":/": -1.4,
-    ":d": 2.3,
-    ":p": 1.4,
-    ";)": 0.9,
-    ";-)": 1.0,
-    "<3": 1.9,
-}
-
 SENTIMENTS = ("negative", "neutral", "positive")
 _TIE = "1e-9"
 
@@ -120,20 +77,24 @@ def full_rule_sentiment(
     """Score texts in their original case by all the rules, with the columns of ``rule_sentiment``.
 
     On top of the core rules come capitals in mixed-case text, idioms, hedges, emoticons, any word
-    in "n't", and the special cases "no", "least", "never so" and "without doubt".
+    in "n't", and the special cases "no", "least", "never so" and "without doubt". The idioms,
+    hedges and emoticons are those of ``lists``. Of overlapping ones the leftmost counts, then the
+    longest.
     """
+    listed = [lists.idioms.union(lists.hedges), lists.emoticons]
+    phrases, emoticons = ([row.word for row in entries.collect()] for entries in listed)
     straight = F.replace("_text", F.lit("’"), F.lit("'"))
     # No token holds a line break, so all of them can be lower-cased in one go.
     lowered = F.split(lower_case(F.array_join("_written", "\n")), "\n")
     tokenised = (
         _with_emphasis(docs, keys, text)
-        .withColumn("_written", find_all(straight, _phrase_pattern([*IDIOMS, *HEDGES], EMOTICONS)))
+        .withColumn("_written", find_all(straight, _phrase_pattern(phrases, emoticons)))
         .withColumn("_tokens", F.array_remove(lowered, ""))
         .withColumn("_mixed", F.expr(f"exists(_written, form -> NOT {_in_capitals('form')})"))
     )
     roles = _word_roles(
-        _with_defaults(lists.valence, {**IDIOMS, **EMOTICONS}),
-        _with_defaults(lists.boosters, HEDGES),
+        _with_defaults(lists.valence, lists.idioms.union(lists.emoticons)),
+        _with_defaults(lists.boosters, lists.hedges),
         lists.negators,
     )
     forms = [f"get(_written, _place - {back}) AS _form_{back}" for back in (0, *BOOST_BY_DISTANCE)]
@@ -172,18 +133,17 @@ def _phrase_pattern(phrases: Collection[str], emoticons: Collection[str]) -> str
 
     def any_of(texts: Collection[str]) -> str:
         """A look at the first character spares most tokens the list of alternatives."""
-        initials = "".join(sorted({text[0] for text in texts}))
-        return f"(?=[{re.escape(initials)}])(?:{'|'.join(map(re.escape, texts))})"
+        initials = "".join(sorted({text[:1] for text in texts}))
+        longest_first = "|".join(map(re.escape, sorted(texts, key=len, reverse=True)))
+        return f"(?=[{re.escape(initials)}])(?:{longest_first})" if initials else "(?!)"
 
     emoticon = rf"(?<!\S){any_of(emoticons)}(?!\S)"
     phrase = rf"{any_of(phrases)}(?=[{MARKS}]*+(?!\S))"
     return f"(?i:{emoticon}|{phrase})|{BARE_TOKEN}"
 
 
-def _with_defaults(entries: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
-    table = pa.table({"word": list(defaults), "weight": list(defaults.values())})
-    unlisted = anti_join(entries.sparkSession.createDataFrame(table), entries, "word")
-    return entries.unionByName(unlisted)
+def _with_defaults(entries: DataFrame, defaults: DataFrame) -> DataFrame:
+    return entries.unionByName(anti_join(defaults, entries, "word"))
 
 
 def _special_negation(back: int) -> str:

@@ -57,12 +57,15 @@ def cloud_terms(terms: DataFrame, term: str, min_uses: int) -> DataFrame:
 
 def tf_idf(counts: DataFrame, doc: str, term: str) -> DataFrame:
     """Add ``tf``, the unsmoothed natural-log ``idf`` and their product."""
-    holders = stage(count_by(counts, [term], "_holders"))
-    documents = counts.agg(F.count_distinct(column(doc))).scalar()
-    rarity = holders.select(column(term), F.ln(documents / column("_holders")).alias("idf"))
     length = F.sum("uses").over(Window.partitionBy(column(doc)))
-    frequencies = counts.withColumn("tf", column("uses") / length)
-    weighted = lookup_join(frequencies, rarity, term, hot_keys_in=counts)
+    frequencies = stage(counts.withColumn("tf", column("uses") / length))
+    holders = stage(
+        frequencies.groupBy(column(term)).agg(*formulas(_holders="count(*)", _tf="sum(tf)"))
+    )
+    # The frequencies of each document add up to 1.
+    (documents,) = holders.selectExpr("round(coalesce(sum(_tf), 0))").first()
+    rarity = holders.selectExpr(quote(term), "_holders", f"ln({documents}d / _holders) AS idf")
+    weighted = lookup_join(frequencies, rarity, term, key_rows="_holders").drop("_holders")
     return weighted.selectExpr("*", "tf * idf AS tf_idf")
 
 

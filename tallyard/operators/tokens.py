@@ -70,11 +70,12 @@ def expand_contractions(docs: DataFrame, key: str, text: str, contractions: Data
     if len(entries) > MAX_INLINE_CONTRACTIONS:
         return _expand_by_join(docs, key, text, contractions)
     long_forms = F.from_json(F.lit(json.dumps(dict(entries))), "map<string, string>")
-    pattern = _APOSTROPHE_RUNS if all("'" in word for word, _ in entries) else _EVERY_RUN
-    pieces = F.transform(
-        find_all(text, pattern), lambda piece: F.coalesce(long_forms[piece], piece)
-    )
-    return docs.withColumn(text, F.array_join(pieces, ""))
+    need_apostrophe = all("'" in word for word, _ in entries)
+    pieces = find_all(text, _APOSTROPHE_RUNS if need_apostrophe else _EVERY_RUN)
+    expanded = F.array_join(F.transform(pieces, lambda run: F.coalesce(long_forms[run], run)), "")
+    if need_apostrophe:
+        expanded = F.when(column(text).contains("'"), expanded).otherwise(column(text))
+    return docs.withColumn(text, expanded)
 
 
 def _expand_by_join(docs: DataFrame, key: str, text: str, contractions: DataFrame) -> DataFrame:

@@ -1,12 +1,18 @@
 """Latent Dirichlet allocation by variational EM (Blei, Ng and Jordan 2003).
 
-Every iteration is one scan: tasks infer the topic mix of their documents and add up expected
-counts per term and topic. Starting topics come from a few quick fits to a small sample, which
-saves most of the scans. Unlike MLlib's optimisers, this uses every document, keeps the shared
-model bounded however large the vocabulary is, and gives the same result under any partitioning.
+The model is a table with a row of expected counts per term, and never leaves the cluster. In each
+iteration, every block of documents is sent the rows of its own terms, infers its documents' topic
+mixes, and returns new counts, which are added up by term.
+
+EM from a random model would spend dozens of iterations just to tell the topics apart. So one scan
+first sketches which terms occur together, over all documents and all terms, in a matrix of fixed
+size, and a seeded factorisation of that is the first model. The result is the same under any
+partitioning.
 """
 
-from collections.abc import Iterator
+import logging
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,25 +20,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyard.functions.names import formulas, quote
-from tallyard.operators.arrays import by_group_number, sum_over_batches
+from tallyard.operators.arrays import as_matrix, by_group_number, sum_over_batches
 from tallyard.operators.ranking import falling, top_k, top_k_with_ties
-from tallyard.operators.sampling import seeded_fraction
-from tallyard.operators.windows import share_within
 from tallyard.runtime.staging import stage
 
-# So many of the most used terms have a row of their own in the model that tasks share. Rarer terms
-# share one row while topic mixes are inferred, and still get their own counts in the last scan.
-MODEL_TERMS = 1 << 17
-MAX_SCANS = 20
+_log = logging.getLogger(__name__)
+
+MAX_SCANS = 100
 # EM stops once a new model raises the expected log-likelihood per word by less than this.
 TOLERANCE = 0.003
 TOPIC_PRIOR = 0.1
 TERM_PRIOR = 1 / 16
 
+# A block has at most about the larger number of words, and fewer while cores would be idle.
+_BLOCK_WORDS = (1 << 16, 1 << 22)
+# In the sketch, terms are folded into this many classes by their index.
+_CLASSES = 512
 _STARTS = 4
-_SAMPLE_WORDS = 200_000
-_SAMPLE_STEPS = 40
-_SAMPLE_BATCH = 200
+_FACTORISING_STEPS = 120
+_DOCUMENTS_AT_A_TIME = 2048
 _MIX_ITERATIONS = 8
 _CELLS_AT_A_TIME = 1 << 13
 _WIDTHS = (12 * 1.25 ** np.arange(90)).astype(int)
@@ -50,18 +56,17 @@ class _Documents:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> tuple["_Documents", np.ndarray]:
-        """A batch's documents with their terms renumbered from 0, and those terms' real indexes."""
-        lengths = batch["term_indexes"].value_lengths().to_numpy()
-        indexes, terms = np.unique(batch["term_indexes"].flatten().to_numpy(), return_inverse=True)
-        counts = batch["term_counts"].flatten().to_numpy()
-        return cls(np.cumsum(lengths) - lengths, lengths, terms, counts), indexes
-
-    def take(self, chosen: np.ndarray) -> "_Documents":
-        return _Documents(self.starts[chosen], self.lengths[chosen], self.terms, self.counts)
-
-    def padded(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rectangles of terms and counts from documents of similar length, padded with count 0."""
+    def of(cls, rows: pa.Table) -> tuple["_Documents", np.ndarray]:
+        """The documents with their terms renumbered from 0, and those terms' real indexes."""
+        listed, counts = (rows[name].combine_chunks() for name in ("term_indexes", "term_counts"))
+        lengths = listed.value_lengths().to_numpy()
+        indexes, terms = np.unique(listed.flatten().to_numpy(), return_inverse=True)
+        return cls(
+            np.cumsum(lengths) - lengths, lengths, terms, counts.flatten().to_numpy()
+        ), indexes
+
+    def padded(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Documents of similar length, with rectangles of their terms and counts padded by 0."""
         widths = _WIDTHS[np.searchsorted(_WIDTHS, self.lengths)]
         for width in np.unique(widths):
             alike, places = np.flatnonzero(widths == width), np.arange(width)
@@ -69,38 +74,120 @@ class _Documents:
             for chosen in np.split(alike, range(stride, len(alike), stride)):
                 real = places < self.lengths[chosen, None]
                 cells = self.starts[chosen, None] + places * real
-                yield self.terms[cells], self.counts[cells] * real
+                yield chosen, self.terms[cells], self.counts[cells] * real
 
 
-def fit_topics(
-    matrix: DataFrame,
-    vocabulary: DataFrame,
-    doc: str,
-    term: str,
-    topics: int,
-    seed: int,
-    model_terms: int = MODEL_TERMS,
-) -> DataFrame:
-    """Each ``term``'s probability ``beta`` in each ``topic``, numbered from 1.
+class TopicModel:
+    """Topics fitted to a ``terms.document_term_matrix`` and its ``terms.build_vocabulary``.
 
-    The inputs are those of ``terms.document_term_matrix`` and ``terms.build_vocabulary``. Both are
-    scanned repeatedly, so stage them first.
+    Both inputs are scanned repeatedly, so stage them first. A fit that has not ``converged`` after
+    ``max_scans`` iterations is logged as a warning.
     """
-    size, words = vocabulary.selectExpr("count(*)", "sum(uses)").first()
-    if size == 0:
-        return vocabulary.selectExpr("1 AS topic", f"{quote(term)} AS term", "1d AS beta")
-    shape = (min(size, model_terms + 1), topics)
-    sample = matrix.where(seeded_fraction(doc, seed) < _SAMPLE_WORDS / words)
-    rows = matrix.select("term_indexes", "term_counts")
-    model = _starting_model(sample, doc, shape, seed)
-    for _ in range(MAX_SCANS):
-        previous, model = model, _em_step(rows, model)
-        gain = (model * np.log(_probabilities(model) / _probabilities(previous))).sum()
-        if gain < TOLERANCE * words:
-            break
-    betas = share_within(stage(_term_masses(rows, model)), ["topic"], "mass", "beta")
-    names = vocabulary.selectExpr("term_index", f"{quote(term)} AS term")
-    return betas.join(names, "term_index").select("topic", "term", "beta")
+
+    def __init__(
+        self,
+        matrix: DataFrame,
+        vocabulary: DataFrame,
+        doc: str,
+        topics: int,
+        seed: int,
+        max_scans: int = MAX_SCANS,
+    ):
+        self._vocabulary, self._doc = vocabulary, doc
+        self._topics = [f"topic_{topic}" for topic in range(topics)]
+        self._terms, words = vocabulary.selectExpr("count(*)", "coalesce(sum(uses), 0)").first()
+        cores = matrix.sparkSession.sparkContext.defaultParallelism
+        self._blocks = math.ceil(
+            max(min(cores, words / _BLOCK_WORDS[0]), words / _BLOCK_WORDS[1], 1)
+        )
+        block = f"int(pmod(xxhash64({quote(doc)}), {self._blocks})) AS _block"
+        self._documents = matrix.selectExpr(block, quote(doc), "term_indexes", "term_counts")
+        used = self._documents.selectExpr("_block", "explode(term_indexes) AS term_index")
+        self._needs = stage(used.distinct())
+
+        self._counts, self._totals = _first_model(matrix, vocabulary, self._topics, seed)
+        self.converged = any(self._iterate() <= TOLERANCE * words for _ in range(max_scans))
+        if not self.converged:
+            _log.warning("The topic model was still improving after %d iterations", max_scans)
+
+    def betas(self, term: str) -> DataFrame:
+        """Each ``term``'s probability ``beta`` in each ``topic``, numbered from 1."""
+        shares = ", ".join(
+            f"({name} + {TERM_PRIOR}d) / {mass!r}d"
+            for name, mass in zip(self._topics, self._masses().tolist())
+        )
+        names = self._vocabulary.selectExpr("term_index", f"{quote(term)} AS term")
+        cells = self._counts.join(names.hint("shuffle_hash"), "term_index").selectExpr(
+            "term", f"posexplode(array({shares})) AS (place, beta)"
+        )
+        return cells.selectExpr("place + 1 AS topic", "term", "beta")
+
+    def mixes(self) -> DataFrame:
+        """Each document's ``topic_shares`` in the order of the topics, and its ``main_topic``."""
+        doc = self._doc
+
+        def infer(rows: pa.Table, betas: np.ndarray) -> pa.Table:
+            shares = np.empty((len(rows), betas.shape[1]))
+            for chosen, _, cells in _shared_out(_Documents.of(rows)[0], betas):
+                masses = cells.sum(axis=1) + TOPIC_PRIOR
+                shares[chosen] = masses / masses.sum(axis=1, keepdims=True)
+            return pa.table({doc: rows[doc], "topic_shares": list(shares)})
+
+        key_type = self._documents.schema[doc].dataType.simpleString()
+        mixed = self._per_block(infer, f"{quote(doc)} {key_type}, topic_shares array<double>")
+        main = "int(array_position(topic_shares, array_max(topic_shares))) AS main_topic"
+        return mixed.selectExpr("*", main)
+
+    def _masses(self) -> np.ndarray:
+        return self._totals + TERM_PRIOR * self._terms
+
+    def _per_block(
+        self, compute: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply ``compute`` to each block, with the probabilities of its terms by rising index."""
+        names, masses = self._topics, self._masses()
+
+        def apply(rows: pa.Table, counts: pa.Table) -> pa.Table:
+            return compute(
+                rows, (as_matrix(counts.sort_by("term_index"), names) + TERM_PRIOR) / masses
+            )
+
+        # Even the commonest term is needed only once per block.
+        sent = self._needs.join(self._counts.hint("shuffle_hash"), "term_index")
+        blocks, models = (
+            by_group_number(df, "_block", self._blocks) for df in (self._documents, sent)
+        )
+        return blocks.cogroup(models).applyInArrow(apply, schema)
+
+    def _iterate(self) -> float:
+        """Replace the model by the next one, and return the gain in expected log-likelihood."""
+        names = self._topics
+
+        def expect(rows: pa.Table, betas: np.ndarray) -> pa.Table:
+            docs, indexes = _Documents.of(rows)
+            expected = np.zeros(betas.shape)
+            for _, terms, cells in _shared_out(docs, betas):
+                places = terms[:, :, None] * len(names) + np.arange(len(names))
+                np.add.at(expected.ravel(), places.ravel(), cells.ravel())
+            before = (expected * np.log(betas)).sum(axis=1)
+            return pa.table([indexes, before, *expected.T], ["term_index", "before", *names])
+
+        summed = ["before", *names]
+        schema = ", ".join(["term_index int", *(f"{name} double" for name in summed)])
+        by_term = self._per_block(expect, schema).groupBy("term_index")
+        model = stage(by_term.agg(*formulas(**{name: f"sum({name})" for name in summed})))
+        after = " + ".join(f"{name} * ln({name} + {TERM_PRIOR}d)" for name in names)
+        sums = [f"coalesce(sum({value}), 0)" for value in (f"{after} - before", *names)]
+        gain, *totals = model.selectExpr(*sums).first()
+        self._counts, self._totals = model.drop("before"), np.array(totals)
+        return gain - self._totals @ np.log(self._masses()) if self._terms else 0.0
+
+
+def fit_topics(
+    matrix: DataFrame, vocabulary: DataFrame, doc: str, term: str, topics: int, seed: int
+) -> DataFrame:
+    """The ``betas`` of a ``TopicModel``."""
+    return TopicModel(matrix, vocabulary, doc, topics, seed).betas(term)
 
 
 def topic_terms(betas: DataFrame, n: int, keep_ties: bool = False) -> DataFrame:
@@ -118,106 +205,66 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     return (shifted + 1 / (24 * shifted)) * np.exp(-1 / x - 1 / (x + 1))
 
 
-def _probabilities(model: np.ndarray) -> np.ndarray:
-    """From expected counts per term and topic to each topic's distribution over terms."""
-    smoothed = model + TERM_PRIOR
-    return smoothed / smoothed.sum(axis=0)
-
-
-def _expected_counts(docs: _Documents, betas: np.ndarray) -> tuple[np.ndarray, float]:
-    """The E-step: the documents' words shared out over topics, and their log-likelihood."""
-    topics = betas.shape[1]
-    expected, likelihood = np.zeros(betas.size), 0.0
-    for terms, counts in docs.padded():
+def _shared_out(docs: _Documents, betas: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The E-step: documents, their terms, and the uses of each shared out over the topics."""
+    for chosen, terms, counts in docs.padded():
         cells = betas[terms]
-        mix = np.ones((len(terms), topics))
+        mix = np.ones((len(terms), betas.shape[1]))
         for _ in range(_MIX_ITERATIONS):
             surprise = counts / (cells @ mix[:, :, None])[:, :, 0]
             mix = _exp_digamma(TOPIC_PRIOR + mix * (surprise[:, None, :] @ cells)[:, 0, :])
-        mix /= mix.sum(axis=1, keepdims=True)
         chance = (cells @ mix[:, :, None])[:, :, 0]
         cells *= mix[:, None, :]
         cells *= (counts / chance / _GRAIN)[:, :, None]
-        places = terms[:, :, None] * topics + np.arange(topics)
-        np.add.at(expected, places.ravel(), np.rint(cells, out=cells).ravel())
-        likelihood += np.rint(counts * np.log(chance) / _GRAIN).sum()
-    return expected.reshape(betas.shape) * _GRAIN, likelihood * _GRAIN
-
-
-def _batch_counts(batch: pa.RecordBatch, betas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A batch's term indexes, and their expected counts per topic."""
-    docs, indexes = _Documents.of(batch)
-    expected, _ = _expected_counts(docs, betas[np.minimum(indexes, len(betas) - 1)])
-    return indexes, expected
-
-
-def _as_model(indexes: np.ndarray, expected: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """Put expected counts in their terms' rows; all terms beyond the model share its last."""
-    model = np.zeros(shape)
-    np.add.at(model, np.minimum(indexes, shape[0] - 1), expected)
-    return model
+        yield chosen, terms, np.rint(cells, out=cells) * _GRAIN
 
 
-def _em_step(rows: DataFrame, model: np.ndarray) -> np.ndarray:
-    """The next model, from one scan of all documents."""
-    betas = _probabilities(model)
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        return _as_model(*_batch_counts(batch, betas), betas.shape)
-
-    return sum_over_batches(rows, measure, betas.shape)
-
-
-def _term_masses(rows: DataFrame, model: np.ndarray) -> DataFrame:
-    """The last scan: the smoothed expected count, ``mass``, of every term in every topic."""
-    betas = _probabilities(model)
-    names = [f"topic_{topic}" for topic in range(betas.shape[1])]
+def _first_model(
+    matrix: DataFrame, vocabulary: DataFrame, names: list[str], seed: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each term's uses shared out like those of its class in the sketch, and the topics' totals."""
+    rows = matrix.select("term_indexes", "term_counts")
+    sketch = sum_over_batches(rows, _class_pairs, (_CLASSES + 1, _CLASSES))
+    uses = np.trim_zeros(sketch[-1], "b")
+    shares = _class_shares(sketch[: len(uses), : len(uses)], len(names), seed)
 
     def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            indexes, expected = _batch_counts(batch, betas)
-            yield pa.record_batch([indexes, *expected.T], names=["term_index", *names])
+            counts = shares[batch["term_index"].to_numpy() % _CLASSES].T * batch["uses"].to_numpy()
+            yield pa.record_batch([batch["term_index"], *counts], ["term_index", *names])
 
     schema = ", ".join(["term_index int", *(f"{name} double" for name in names)])
-    masses = ", ".join(f"sum({name}) + {TERM_PRIOR}d" for name in names)
-    return (
-        rows.mapInArrow(share_out, schema)
-        .groupBy("term_index")
-        .agg(*formulas(masses=f"array({masses})"))
-        .selectExpr("term_index", "posexplode(masses) AS (place, mass)")
-        .selectExpr("place + 1 AS topic", "term_index", "mass")
-    )
-
-
-def _starting_model(sample: DataFrame, doc: str, shape: tuple[int, int], seed: int) -> np.ndarray:
-    """The best of several fits to the sample, each made by a task of its own."""
-
-    def attempt(rows: pa.Table) -> pa.Table:
-        docs, indexes = _Documents.of(rows.sort_by(doc).combine_chunks().to_batches()[0])
-        rng = np.random.default_rng([seed, rows["_start"][0].as_py()])
-        expected, likelihood = _fit_online(docs, len(indexes), shape[1], rng)
-        model = _as_model(indexes, expected, shape)
-        return pa.table({"likelihood": [likelihood], "model": [model.tobytes()]})
-
-    copies = sample.selectExpr("*", f"explode(sequence(0, {_STARTS - 1})) AS _start")
-    starts = by_group_number(copies, "_start", _STARTS)
-    attempts = starts.applyInArrow(attempt, "likelihood double, model binary").collect()
-    if not attempts:
-        return np.random.default_rng(seed).gamma(1.0, size=shape)
-    return np.frombuffer(max(attempts).model).reshape(shape)
-
-
-def _fit_online(
-    docs: _Documents, terms: int, topics: int, rng: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """Online EM from a random start (Hoffman, Blei and Bach 2010)."""
-    size = len(docs.lengths)
-    batch = min(_SAMPLE_BATCH, size)
-    uses = np.bincount(docs.terms, docs.counts, terms)
-    model = uses[:, None] / topics * rng.gamma(10.0, 0.1, (terms, topics))
-    for step in range(_SAMPLE_STEPS):
-        chosen = docs.take(rng.choice(size, batch, replace=False))
-        expected, _ = _expected_counts(chosen, _probabilities(model))
-        rate = (step + 2) ** -0.5
-        model = (1 - rate) * model + rate * size / batch * expected
-    return _expected_counts(docs, _probabilities(model))
+    return vocabulary.select("term_index", "uses").mapInArrow(share_out, schema), uses @ shares
+
+
+def _class_pairs(batch: pa.RecordBatch) -> np.ndarray:
+    """How often two classes meet in a document, each word weighing 1 in all; last, their uses."""
+    sketch = np.zeros((_CLASSES + 1, _CLASSES))
+    for first in range(0, len(batch), _DOCUMENTS_AT_A_TIME):
+        listed, counts = (batch[first : first + _DOCUMENTS_AT_A_TIME][name] for name in (0, 1))
+        owners = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy())
+        cells = owners * _CLASSES + listed.flatten().to_numpy() % _CLASSES
+        uses = np.bincount(cells, counts.flatten().to_numpy(), len(listed) * _CLASSES)
+        uses = uses.reshape(-1, _CLASSES)
+        weighted = uses * np.ceil(1 / _GRAIN / uses.sum(axis=1, keepdims=True)) * _GRAIN
+        sketch[:-1] += weighted.T @ uses - np.diag(weighted.sum(axis=0))
+        sketch[-1] += uses.sum(axis=0)
+    return sketch
+
+
+def _class_shares(pairs: np.ndarray, topics: int, seed: int) -> np.ndarray:
+    """Each class's share in each topic, by the likeliest of several fits of topics to its pairs."""
+    pairs = (pairs / max(pairs.sum(), 1) + 1e-12).astype(np.float32)
+
+    def fit(start: int) -> np.ndarray:
+        noise = np.random.default_rng([seed, start]).gamma(2.0, size=(len(pairs), topics))
+        factors = (pairs.sum(axis=1, keepdims=True) * noise).astype(np.float32)
+        for _ in range(_FACTORISING_STEPS):
+            masses = factors * (pairs / (factors @ factors.T.copy()) @ factors) + 1e-15
+            factors = masses / np.sqrt(masses.sum(axis=0))
+        return factors
+
+    best = max(map(fit, range(_STARTS)), key=lambda f: (pairs * np.log(f @ f.T)).sum(dtype=float))
+    masses = (best * best.sum(axis=0)).astype(np.float64)
+    # A class holds unrelated terms too, so no topic is ruled out for any of them.
+    return 0.95 * masses / masses.sum(axis=1, keepdims=True) + 0.05 / topics

@@ -14,11 +14,16 @@ class WordLists:
     """The lists in a table of ``list_name``, ``word``, ``replacement`` and ``weight``.
 
     Words are in lower case and occur once per list. An entry without the value that its list needs
-    counts as absent.
+    counts as absent. The optional table ``phrases`` has ``list_name``, ``phrase`` and ``weight``.
     """
 
     table: DataFrame
     stop_list: str = "stop_basic"
+    phrases: DataFrame | None = None
+
+    def _phrases(self, list_name: str) -> DataFrame:
+        table = self.table.limit(0) if self.phrases is None else self.phrases
+        return WordLists(table.withColumnRenamed("phrase", "word"))._entries(list_name, "weight")
 
     def _entries(self, list_name: str, *values: str) -> DataFrame:
         entries = self.table.where(column("list_name") == list_name)
@@ -58,3 +63,18 @@ class WordLists:
     def negators(self) -> DataFrame:
         """Words that turn the sentiment of what follows around."""
         return self._entries("negator")
+
+    @cached_property
+    def idioms(self) -> DataFrame:
+        """Phrases whose weight replaces the valences of their words."""
+        return self._phrases("idiom")
+
+    @cached_property
+    def hedges(self) -> DataFrame:
+        """Phrases that act as boosters do."""
+        return self._phrases("hedge")
+
+    @cached_property
+    def emoticons(self) -> DataFrame:
+        """Tokens with a valence that count only where they stand free."""
+        return self._phrases("emoticon")

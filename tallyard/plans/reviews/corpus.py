@@ -15,10 +15,11 @@ from tallyard.operators.sampling import pseudonymize
 from tallyard.operators.terms import term_counts
 from tallyard.operators.tokens import content_bigrams, content_words, tokenize
 from tallyard.operators.word_lists import WordLists
+from tallyard.runtime.files import SharedPath
 from tallyard.runtime.sizing import partition_by, spread
 from tallyard.runtime.staging import stage
 from tallyard.sources.records import parse_records
-from tallyard.sources.tables import read_table
+from tallyard.sources.tables import read_table, table_path
 
 SEED = 22
 HIGH_SCORES = ("5.0",)
@@ -64,6 +65,13 @@ def read_word_lists(spark: SparkSession, data_dir: str) -> WordLists:
     return WordLists(read_table(spark, data_dir, "word_lists"))
 
 
+def read_lists_with_phrases(spark: SparkSession, data_dir: str) -> WordLists:
+    """The word lists of a data folder, and its phrase lists if it has any."""
+    has_phrases = SharedPath(spark, table_path(data_dir, "phrase_lists")).exists()
+    phrases = read_table(spark, data_dir, "phrase_lists") if has_phrases else None
+    return WordLists(read_table(spark, data_dir, "word_lists"), phrases=phrases)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Reviews with a unique ``review_id``, a ``score`` and a ``review_text``."""

@@ -2,13 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.functions.names import formulas
 from tallyard.functions.text import strip_markup
-from tallyard.operators.profiles import skim_text
+from tallyard.operators.profiles import skim_table, skim_text
 from tallyard.operators.sampling import sample_n
 from tallyard.operators.sentiment import full_rule_sentiment, sentiment_breakdown
 from tallyard.operators.terms import approx_frequent_terms, tf_idf
 from tallyard.plans.reviews import overview, tone, wording
-from tallyard.plans.reviews.corpus import SEED, Corpus, read_word_lists, with_pseudonyms
+from tallyard.plans.reviews.corpus import (
+    SEED,
+    Corpus,
+    in_every_band,
+    read_lists_with_phrases,
+    read_word_lists,
+    with_pseudonyms,
+)
+from tallyard.runtime.sizing import spread
 from tallyard.runtime.staging import stage
 from tallyard.sources.tables import read_table
 
@@ -35,6 +44,16 @@ def review_table_skim(spark: SparkSession, data_dir: str) -> DataFrame:
     return skim_text(reviews, TEXT_COLUMNS, free_text=["review_text"])
 
 
+def review_scored_table_skim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One overview of the reviews' text and numeric columns, overall and for each score band."""
+    corpus = Corpus.read(spark, data_dir)
+    scores = tone.rule_scores(corpus, read_word_lists(spark, data_dir))
+    reviews = overview.with_popularity(corpus.texts.selectExpr("*", "1 AS reviews"))
+    measures = ("popularity", "product_reviews", "word_count", "compound")
+    scored = reviews.join(scores, "review_id").select("band", *TEXT_COLUMNS, *measures)
+    return skim_table(in_every_band(stage(scored)), ["band"], free_text=["review_text"])
+
+
 def review_scores_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star scores of much-reviewed products beside those of the rest."""
     return overview.scores_by_popularity(read_table(spark, data_dir, "food_reviews"))
@@ -104,7 +123,7 @@ def _word_counts(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 
 def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """How typical each word is of each review that uses it."""
-    return tf_idf(stage(_word_counts(spark, data_dir)), "review_id", "word")
+    return tf_idf(_word_counts(spark, data_dir), "review_id", "word")
 
 
 def review_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +136,13 @@ def review_term_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     return wording.associated_words(_word_counts(spark, data_dir, "band"))
 
 
+def review_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each review is about: its shares of the 15 fitted topics, and its main topic."""
+    counts = stage(_word_counts(spark, data_dir, "score"))
+    lengths = counts.groupBy("review_id", "score").agg(*formulas(word_uses="sum(uses)"))
+    return lengths.join(wording.topic_model(counts, "word").mixes(), "review_id")
+
+
 def review_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's sentiment from -1 to 1, minding boosters, negation, "but" and punctuation."""
     scores = tone.rule_scores(Corpus.read(spark, data_dir), read_word_lists(spark, data_dir))
@@ -125,7 +151,14 @@ def review_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_rule_sentiment_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's sentiment and proportions by all the rules, from its text in original case."""
-    texts, lists = Corpus.read(spark, data_dir).texts, read_word_lists(spark, data_dir)
+    texts, lists = Corpus.read(spark, data_dir).texts, read_lists_with_phrases(spark, data_dir)
+    return full_rule_sentiment(texts, ["review_id"], strip_markup("review_text"), lists)
+
+
+def short_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of each short, informal review, where capitals, idioms and emoticons abound."""
+    texts = spread(read_table(spark, data_dir, "short_reviews"), "review_id")
+    lists = read_lists_with_phrases(spark, data_dir)
     return full_rule_sentiment(texts, ["review_id"], strip_markup("review_text"), lists)
 
 

@@ -12,7 +12,7 @@ from tallyard.operators.aggregates import count_by
 from tallyard.operators.ranking import falling, top_k, top_k_with_ties
 from tallyard.operators.reshape import stack_formulas, stack_tables
 from tallyard.operators.tokens import ngrams, remove_stopwords, tokenize
-from tallyard.operators.topics import fit_topics
+from tallyard.operators.topics import TopicModel
 from tallyard.operators.windows import number_rows
 from tallyard.operators.word_lists import WordLists
 from tallyard.plans.reviews.corpus import Corpus, in_every_band
@@ -99,10 +99,15 @@ def associated_words(
     return associations.withColumnRenamed("shared_documents", "shared_reviews")
 
 
-def topic_betas(
+def topic_model(
     counts: DataFrame, term: str, topics: int = TOPICS, seed: int = TOPIC_SEED
-) -> DataFrame:
-    """Fit topics to staged per-review counts; every term gets a probability in every topic."""
+) -> TopicModel:
+    """Fit topics to staged per-review counts."""
     vocabulary = stage(terms.build_vocabulary(counts, term))
     matrix = stage(terms.document_term_matrix(counts, vocabulary, "review_id", term))
-    return fit_topics(matrix, vocabulary, "review_id", term, topics, seed)
+    return TopicModel(matrix, vocabulary, "review_id", topics, seed)
+
+
+def topic_betas(counts: DataFrame, term: str) -> DataFrame:
+    """Every term's probability in every topic of ``topic_model``."""
+    return topic_model(counts, term).betas(term)

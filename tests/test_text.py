@@ -9,6 +9,7 @@ from tallyard.operators.word_lists import WordLists
 from tallyard.plans.definitions import sql_definition
 from tallyard.plans.reviews import queries
 from tallyard.sources.tables import SCHEMAS
+from tallyard.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows, by_key
 
 # The word lists and their weights are made up for the tests.
@@ -37,6 +38,14 @@ CORE_SUMS = {
     "good bad!": 0,
     "": 0,
 }
+PHRASES = [
+    ("idiom", "bad ass", 1.5),
+    ("idiom", "to die for", 3.0),
+    ("hedge", "kind of", -0.293),
+    ("emoticon", ":(", -1.9),
+    ("emoticon", ":)", 2.0),
+    ("emoticon", "<3", 1.9),
+]
 FULL_SUMS = {
     "GOOD food": 2.733,
     "GOOD FOOD": 2,
@@ -131,7 +140,8 @@ def test_approximate_bigrams_of_the_reviews(spark, odd_dir, odd_db):
     "score, sums",
     [(sentiment.rule_sentiment, CORE_SUMS), (sentiment.full_rule_sentiment, CORE_SUMS | FULL_SUMS)],
 )
-def test_rules_by_hand(docs, lists, score, sums):
+def test_rules_by_hand(table, docs, lists, score, sums):
+    lists = WordLists(lists.table, phrases=table(SCHEMAS["phrase_lists"], PHRASES))
     found = by_key(score(docs(*sums, None), ["id", "text"], "text", lists), "text")
     expected = {text: pytest.approx(s / math.sqrt(s * s + 15)) for text, s in sums.items()}
     assert {text: row["compound"] for text, row in found.items()} == expected | {None: None}
@@ -154,3 +164,26 @@ def test_full_rules_follow_the_stars(spark, odd_dir, odd_db):
     np.testing.assert_allclose(scores[list(sentiment.SENTIMENTS)].dropna().sum(axis=1), 1)
     means = reviews.groupby("score").compound.mean()
     assert means["1.0"] < means["3.0"] < means["5.0"]
+
+
+def test_phrases_are_the_callers_and_the_longest_counts(table, docs, lists):
+    rows = [
+        ("idiom", "tastes like", 0.0), ("idiom", "tastes like paper", -1.0), ("emoticon", "👍", 1.0)
+    ]
+    texts = docs("Tastes like paper.", "tastes like tea 👍", "in the red box")
+    for phrases, expected in (
+        (table(SCHEMAS["phrase_lists"], rows), [-0.25, 0.25, 0]), (None, [0] * 3)
+    ):
+        scores = sentiment.full_rule_sentiment(
+            texts, ["id"], "text", WordLists(lists.table, phrases=phrases)
+        )
+        assert_same_rows(scores.select("id", "compound"), list(enumerate(expected)))
+
+
+def test_every_short_review_is_scored(spark, odd_dir, odd_db):
+    scores = queries.short_review_sentiment(spark, odd_dir).selectExpr(
+        "review_id", "compound IS NULL AS missing"
+    )
+    assert_same_rows(
+        scores, odd_db.sql("SELECT review_id, review_text IS NULL AS missing FROM short_reviews")
+    )

@@ -2,10 +2,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyard.operators import terms
-from tallyard.operators.topics import MODEL_TERMS, fit_topics
+from tallyard.operators import terms, topics
+from tallyard.operators.topics import TopicModel, fit_topics
 from tallyard.plans.definitions import sql_definition
-from tallyard.plans.reviews import jobs
+from tallyard.plans.reviews import jobs, queries
 from tallyard.runtime.staging import stage
 from tests.compare import assert_same_rows
 
@@ -21,9 +21,10 @@ def planted(table):
     return stage(terms.document_term_matrix(counts, vocabulary, "doc", "term")), vocabulary
 
 
-@pytest.mark.parametrize("model_terms", [MODEL_TERMS, 24])
-def test_planted_themes_are_found_even_for_terms_beyond_the_shared_model(planted, model_terms):
-    betas = fit_topics(*planted, "doc", "term", 3, seed=1, model_terms=model_terms).toPandas()
+@pytest.mark.parametrize("classes", [512, 24])
+def test_planted_themes_are_found_even_for_terms_that_share_a_class(planted, classes, monkeypatch):
+    monkeypatch.setattr(topics, "_CLASSES", classes)
+    betas = fit_topics(*planted, "doc", "term", 3, seed=1).toPandas()
     wide = betas.pivot(index="term", columns="topic", values="beta")
     assert wide.shape == (24 + 150, 3)
     np.testing.assert_allclose(wide.sum(), 1)
@@ -31,11 +32,17 @@ def test_planted_themes_are_found_even_for_terms_beyond_the_shared_model(planted
     assert len(pairings) == len({topic for _, topic in pairings}) == 3
 
 
-def test_topics_do_not_depend_on_partitioning(planted):
+def test_topics_do_not_depend_on_partitioning(planted, monkeypatch):
     matrix, vocabulary = planted
-    layouts = (matrix.coalesce(1), matrix.repartition(5))
-    fits = [fit_topics(layout, vocabulary, "doc", "term", 4, seed=1) for layout in layouts]
-    assert_same_rows(*fits, tolerance=0)
+    whole = fit_topics(matrix.coalesce(1), vocabulary, "doc", "term", 4, seed=1)
+    monkeypatch.setattr(topics, "_BLOCK_WORDS", (500, 1000))
+    in_blocks = fit_topics(matrix.repartition(5), vocabulary, "doc", "term", 4, seed=1)
+    assert_same_rows(whole, in_blocks, tolerance=0)
+
+
+def test_a_fit_that_is_cut_short_says_so(planted, caplog):
+    assert not TopicModel(*planted, "doc", 3, seed=1, max_scans=1).converged
+    assert "still improving" in caplog.text
 
 
 def best_mix_likelihood(counts: np.ndarray, betas: np.ndarray) -> float:
@@ -72,3 +79,11 @@ def test_review_topics_are_learned(
     np.testing.assert_allclose(wide.sum(), 1)
     overall = counts.sum().to_numpy() / len(uses)
     assert best_mix_likelihood(counts.to_numpy(), wide.to_numpy()) > overall @ np.log(overall) + 0.2
+    if job is jobs.review_topics:
+        mixes = queries.review_topic_mix(spark, odd_dir).toPandas().sort_values("review_id")
+        shares = np.stack(mixes.topic_shares)
+        assert mixes.set_index("review_id").word_uses.to_dict() == counts.sum(axis=1).to_dict()
+        assert (mixes.main_topic == shares.argmax(axis=1) + 1).all()
+        np.testing.assert_allclose(shares.sum(axis=1), 1)
+        mixed = (counts.to_numpy() * np.log(shares @ wide.to_numpy().T)).sum() / len(uses)
+        assert mixed > overall @ np.log(overall) + 0.2
