@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyard.functions.names import formulas
 from tallyard.operators.joins import equi_join
+from tallyard.runtime.files import SharedPath
 from tallyard.runtime.staging import stage, staging_scope
 from tallyard.sources.current_table import CurrentTable
 
@@ -15,6 +16,9 @@ from tallyard.sources.current_table import CurrentTable
 # stored ones already include this batch, which is replayed after a stop.
 BatchCombine = Callable[[DataFrame, DataFrame, int], DataFrame]
 
+# For tables that grow with their input.
+MERGE_EVERY = 64
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -25,6 +29,11 @@ class LiveTable:
     """Each micro-batch is reduced by ``summarise`` and merged into ``table`` by ``combine``.
 
     ``present`` turns the stored rows into the result that readers see.
+
+    A merge rewrites whole partitions, and a few scattered keys touch them all. So a table that
+    grows merges only once in ``merge_every`` batches, a number that may not change later. The other
+    batches just store their changes beside it, where ``result`` finds them; ``combine`` must then
+    accept the changes of several batches at once.
     """
 
     stream: DataFrame
@@ -33,6 +42,7 @@ class LiveTable:
     summarise: Callable[[DataFrame], DataFrame] = _unchanged
     present: Callable[[DataFrame], DataFrame] = _unchanged
     output_mode: str = "append"
+    merge_every: int = 1
 
     def catch_up(self) -> DataFrame:
         """Take in all that has arrived since the last run, stop, and return the result."""
@@ -45,16 +55,40 @@ class LiveTable:
 
     def result(self) -> DataFrame:
         """The result as of the last batch applied."""
-        return self.present(self.table.read())
+        rows = self.table.read()
+        if SharedPath(self.table.spark, self._changes_folder).exists():
+            (latest,) = self._stored_changes("_batch bigint").selectExpr("max(_batch)").first()
+            if latest is not None:
+                rows = self.combine(rows, self._changes_up_to(latest), latest)
+        return self.present(rows)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the table."""
+        """Take one micro-batch into the table."""
         with staging_scope(batch.sparkSession):
             changes = self.summarise(batch)
-            if self.table.exists():
+            if self.table.exists() and self.merge_every > 1:
+                slot = batch_id % self.merge_every
+                numbered = changes.selectExpr("*", f"{batch_id}L AS _batch")
+                numbered.write.mode("overwrite").parquet(f"{self._changes_folder}/_slot={slot}")
+                if slot:
+                    return
+                changes = self._changes_up_to(batch_id)
+            elif self.table.exists():
                 changes = stage(changes)
             self.table.merge(changes, lambda stored, new: self.combine(stored, new, batch_id))
 
+    @property
+    def _changes_folder(self) -> str:
+        return f"{self.table.folder}/changes"
+
+    def _stored_changes(self, schema: str | None = None) -> DataFrame:
+        return self.table.spark.read.load(self._changes_folder, "parquet", schema)
+
+    def _changes_up_to(self, batch_id: int) -> DataFrame:
+        """The changes since the last merge before this batch."""
+        merged = (batch_id - 1) // self.merge_every * self.merge_every
+        return self._stored_changes().where(f"_batch > {merged}").drop("_batch", "_slot")
+
     def _writer(self) -> DataStreamWriter:
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
         return writer.option("checkpointLocation", f"{self.table.folder}/checkpoint")

@@ -10,20 +10,23 @@ from tallyard.plans.metro.gdp import area_table, current_fetches
 from tallyard.sources.current_table import CurrentTable
 from tallyard.sources.outputs import Outputs
 from tallyard.sources.tables import stream_table
-from tallyard.streaming.live_table import LiveTable
+from tallyard.streaming.live_table import MERGE_EVERY, LiveTable
 
 _SCHEMA = """url string, row_no int, page_id bigint, fetched_at timestamp_ntz, area string,
     gdp_2023 double, population double"""
 
 
-def live_gdp_table(pages: DataFrame, folder: str, buckets: int = 8) -> LiveTable:
+def live_gdp_table(
+    pages: DataFrame, folder: str, buckets: int = 8, merge_every: int = MERGE_EVERY
+) -> LiveTable:
     """The rows of each address's newest successful fetch. Give a large table more ``buckets``.
 
     Every address also stores a row without a ``row_no`` that names its fetch. So even a newest
     version without a usable list keeps older fetches out when they arrive late.
     """
     table = CurrentTable(pages.sparkSession, folder, _SCHEMA, "url", buckets)
-    return LiveTable(drop_nulls(pages, "html"), table, _keep_newest, _versions, _listed_areas)
+    stream = drop_nulls(pages, "html")
+    return LiveTable(stream, table, _keep_newest, _versions, _listed_areas, merge_every=merge_every)
 
 
 def _versions(batch: DataFrame) -> DataFrame:
@@ -35,8 +38,8 @@ def _versions(batch: DataFrame) -> DataFrame:
 
 
 def _keep_newest(stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-    """Each side has one version of an address; of two equal ones, either will do."""
-    both = stack_tables("side", {"stored": stored, "arrived": changes})
+    """Of a version that is on both sides, either copy will do."""
+    both = stack_tables("side", {"stored": stored, "arrived": changes.distinct()})
     newest = top_k_with_ties(both, 1, F.struct("fetched_at", "page_id", "side"), ["url"])
     return newest.drop("side", "rank_no")
 

@@ -12,10 +12,12 @@ from tallyard.plans.reviews.tone import SENTIMENT_DIGITS, lexicon_scores
 from tallyard.sources.current_table import CurrentTable
 from tallyard.sources.outputs import Outputs
 from tallyard.sources.tables import stream_table
-from tallyard.streaming.live_table import LiveTable, adding
+from tallyard.streaming.live_table import MERGE_EVERY, LiveTable, adding
 
 
-def live_review_sentiment(reviews: DataFrame, lists: WordLists, folder: str) -> LiveTable:
+def live_review_sentiment(
+    reviews: DataFrame, lists: WordLists, folder: str, merge_every: int = MERGE_EVERY
+) -> LiveTable:
     """Reviews, low scores and lexicon sentiment per product and month. Each batch adds its sums."""
     keys = ["product_id", "month_start"]
     schema = f"""product_id string, month_start date, reviews bigint, low_reviews bigint,
@@ -42,7 +44,7 @@ def live_review_sentiment(reviews: DataFrame, lists: WordLists, folder: str) ->
     placed = drop_nulls(reviews, "product_id", "review_time")
     stream = placed.select("review_id", "product_id", month, "score", "review_text")
     table = CurrentTable(reviews.sparkSession, folder, schema, "month_start", buckets=16)
-    return LiveTable(stream, table, adding(keys), summarise, present)
+    return LiveTable(stream, table, adding(keys), summarise, present, merge_every=merge_every)
 
 
 def stream_review_sentiment(

@@ -13,7 +13,7 @@ from tallyard.plans.definitions import sql_definition
 from tallyard.sources.current_table import CurrentTable
 from tallyard.sources.tables import stream_table
 from tallyard.streaming.grocery import live_weekly_traffic
-from tallyard.streaming.live_table import LiveTable
+from tallyard.streaming.live_table import LiveTable, adding
 from tallyard.streaming.metro import stream_metro_page_refresh
 from tests.compare import assert_same_rows, connect
 from tests.odd_tables import arrow_table
@@ -117,3 +117,17 @@ def test_a_merge_that_stops_halfway_is_completed(spark, table, tmp_path, monkeyp
     stored = spark.read.parquet(f"{tmp_path}/rows").drop("bucket")
     assert_same_rows(stored, [(1, "old"), (2, "new"), (3, "new")])
     assert sum(file.exists() for file in first_files) == 1, "the untouched partition stays"
+
+
+def test_small_batches_leave_the_stored_files_alone_until_they_are_merged(spark, table, tmp_path):
+    current = CurrentTable(spark, str(tmp_path), "k int, n bigint, batch_id bigint", "k", buckets=2)
+    live = LiveTable(None, current, adding(["k"]), merge_every=3)
+    total, files = 0, set()
+    for batch_id, rows in enumerate([8, 8, 0, 8, 8]):
+        batch = table("k int, n bigint", [(key, 1) for key in range(rows)])
+        for _ in range(2 if batch_id >= 3 else 1):
+            live.apply_batch(batch, batch_id)
+        total += rows
+        assert live.result().selectExpr("sum(n)").first() == (total,)
+        before, files = files, set((tmp_path / "rows").glob("*/*.parquet"))
+        assert (files == before) == (batch_id % 3 != 0)
