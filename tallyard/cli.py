@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or import files as an input table."""
+"""The command line: list the queries, run one, build a chart, or import files as a table."""
 
 import argparse
 import inspect
@@ -8,7 +8,8 @@ from dataclasses import fields
 from datetime import date
 
 from tallyard.catalog import all_queries
-from tallyard.plans.orders.model import Selection
+from tallyard.plans.orders.explore import CHART_KINDS, Chart, filtered_chart
+from tallyard.plans.orders.model import OrderData, Selection
 from tallyard.runtime.session import build_session
 from tallyard.sources.imports import table_from_files
 from tallyard.sources.outputs import Outputs
@@ -41,11 +42,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, default=20, metavar="ROWS")
     run.add_argument("--strict", action="store_true", help="stop on unreadable dates")
     run.add_argument("--reuse-parsed", action="store_true", help="start from saved reviews")
-    filters = run.add_argument_group("filters of the orders dashboard and export")
-    for bound in ("--start", "--end"):
-        filters.add_argument(bound, type=date.fromisoformat, metavar="YYYY-MM-DD")
-    for facet in ("--segments", "--regions", "--categories"):
-        filters.add_argument(facet, nargs="*", metavar="VALUE")
+    _add_filters(run)
+
+    chart = commands.add_parser("chart", help="show the table behind any chart of the orders")
+    chart.set_defaults(command=_chart)
+    chart.add_argument("kind", choices=CHART_KINDS)
+    chart.add_argument("measure", help="the numeric column to chart")
+    chart.add_argument("data_dir", help="the folder that holds the input tables")
+    chart.add_argument("--grain", choices=("line", "order"), default="line")
+    chart.add_argument("--x", help="the date or number along a scatter or line chart")
+    chart.add_argument("--group", help="the text column that names bars, boxes or series")
+    chart.add_argument("--aggregation", choices=("sum", "mean", "median", "count"), default="sum")
+    chart.add_argument("--bins", type=int, default=30)
+    chart.add_argument("--output", help="the folder to write the table to")
+    chart.add_argument("--show", type=int, default=20, metavar="ROWS")
+    _add_filters(chart)
 
     load = commands.add_parser("import", help="make an input table from CSV, text or HTML files")
     load.set_defaults(command=_import)
@@ -55,6 +66,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_filters(command: argparse.ArgumentParser) -> None:
+    filters = command.add_argument_group("filters of the orders dashboard, charts and export")
+    for bound in ("--start", "--end"):
+        filters.add_argument(bound, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    for facet in ("--segments", "--regions", "--categories"):
+        filters.add_argument(facet, nargs="*", metavar="VALUE")
+
+
+def _chosen(options: argparse.Namespace, kind: type) -> dict:
+    return {field.name: getattr(options, field.name) for field in fields(kind)}
+
+
 def _list(options: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
@@ -64,7 +87,7 @@ def _run(options: argparse.Namespace) -> None:
     query = all_queries()[options.query]
     accepted = inspect.signature(query).parameters
     settings = {name: True for name in ("strict", "reuse_parsed") if getattr(options, name)}
-    chosen = {field.name: getattr(options, field.name) for field in fields(Selection)}
+    chosen = _chosen(options, Selection)
     if any(value is not None for value in chosen.values()):
         settings["selection"] = Selection(**chosen)
     refused = [name for name in settings if name not in accepted]
@@ -81,6 +104,18 @@ def _run(options: argparse.Namespace) -> None:
     result.show(options.show, truncate=40)
 
 
+def _chart(options: argparse.Namespace) -> None:
+    data = OrderData(build_session("tallyard chart"), options.data_dir, checked=True)
+    try:
+        chart = Chart(**_chosen(options, Chart))
+        table = filtered_chart(data, Selection(**_chosen(options, Selection)), chart)
+    except (KeyError, TypeError, ValueError) as refusal:
+        raise InputError(str(refusal)) from refusal
+    if options.output:
+        table = Outputs(data.spark, options.output).write(f"{chart.grain}_{chart.kind}", table)
+    table.show(options.show, truncate=40)
+
+
 def _import(options: argparse.Namespace) -> None:
     spark = build_session(f"tallyard import {options.table}")
     table = table_from_files(spark, options.files, options.table)

@@ -1,23 +1,24 @@
 """The tables behind the dashboard's filters and chart builder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyard.functions.names import columns, formulas
+from tallyard.functions.names import columns, formulas, quote
 from tallyard.functions.numbers import MONEY_DIGITS, round_measure
 from tallyard.operators.aggregates import aggregate_by, date_domain, facet_domains
 from tallyard.operators.columns import require_kind
 from tallyard.operators.distributions import box_outliers, box_stats, histogram
 from tallyard.operators.filters import drop_nulls
-from tallyard.operators.ranking import falling, top_k
-from tallyard.operators.reshape import pivot_longer
+from tallyard.operators.ranking import falling, top_k, with_rank
+from tallyard.operators.reshape import pivot_longer, stack_tables
 from tallyard.operators.windows import in_ranges, number_rows
-from tallyard.plans.orders.model import OrderData, roll_up_orders
+from tallyard.plans.orders.model import OrderData, Selection, roll_up_orders
 from tallyard.plans.orders.sales import daily_sales
 
 TOP_GROUPS = 25
+CHART_KINDS = ("scatter", "line", "bar", "histogram", "box", "outliers")
 BIN_COUNTS = range(5, 101)
 _KEYS = {"line": "row_id", "order": "order_id"}
 
@@ -37,6 +38,7 @@ class ChartBuilder:
     """Charts of order lines, filtered or not, at grain ``line`` or ``order``.
 
     Each chart refuses columns of the wrong kind, and leaves out rows that lack one of its columns.
+    Only the scatter chart keeps the rows without a group.
     """
 
     lines: DataFrame
@@ -62,8 +64,10 @@ class ChartBuilder:
     def scatter(
         self, x: str, y: str, group: str | None = None, carry: Sequence[str] = ()
     ) -> DataFrame:
-        """All complete points, with the columns in ``carry`` for their tooltips."""
-        rows = self._rows(y, group)
+        """All points with both coordinates, grouped or not, and the columns in ``carry``."""
+        rows = self._rows(y)
+        if group:
+            require_kind(rows, group, "text")
         require_kind(rows, x, "date", "numeric")
         shown = dict.fromkeys([self.key, *([group] if group else []), x, y, *carry])
         return drop_nulls(rows, x, y).select(*columns(shown))
@@ -73,6 +77,7 @@ class ChartBuilder:
     ) -> DataFrame:
         """The points of ``scatter``, numbered along x overall and within their series."""
         points = self.scatter(x, y, group, carry)
+        points = drop_nulls(points, group) if group else points
         order = [x, self.key]
         numbered = number_rows(in_ranges(points, order), order, name="point_no")
         if group:
@@ -83,10 +88,20 @@ class ChartBuilder:
         return numbered.select(*columns(shown))
 
     def bars(
-        self, group: str, measure: str, aggregations: Sequence[str], top: int = TOP_GROUPS
+        self,
+        group: str,
+        measure: str,
+        aggregations: Sequence[str],
+        top: int = TOP_GROUPS,
+        empty_groups: bool = True,
     ) -> DataFrame:
-        """The leading groups by each of the aggregations: sum, mean, median or count."""
-        figures = aggregate_by(self._rows(measure, group), [group], measure, aggregations)
+        """The leading groups by each of the aggregations: sum, mean, median or count.
+
+        ``empty_groups`` are those in which the measure is always null.
+        """
+        rows = self._rows(measure, group)
+        rows = rows if empty_groups else drop_nulls(rows, measure)
+        figures = aggregate_by(rows, [group], measure, aggregations)
         amounts = pivot_longer(figures, aggregations, "aggregation", "amount")
         by_amount = falling(round_measure("amount", MONEY_DIGITS))
         return top_k(amounts, top, [by_amount, group], ["aggregation"]).select(
@@ -108,3 +123,65 @@ class ChartBuilder:
         """The points that lie beyond the fences of ``boxes``."""
         shown = dict.fromkeys([self.key, group, measure])
         return box_outliers(self._rows(measure, group).select(*columns(shown)), measure, [group])
+
+
+@dataclass(frozen=True)
+class Chart:
+    """What a user picks in the chart builder. Only scatter and line charts have an ``x``."""
+
+    kind: str
+    measure: str
+    grain: str = "line"
+    x: str | None = None
+    group: str | None = None
+    aggregation: str = "sum"
+    bins: int = 30
+
+    def __post_init__(self):
+        if self.kind not in CHART_KINDS:
+            raise ValueError(f"A chart is one of {CHART_KINDS}, not {self.kind!r}.")
+        needed = {"scatter": "x", "line": "x", "histogram": "bins"}.get(self.kind, "group")
+        if getattr(self, needed) is None:
+            raise ValueError(f"A {self.kind} chart needs its {needed}.")
+
+    def of(self, lines: DataFrame) -> DataFrame:
+        """The table behind this chart, for lines that are already filtered."""
+        charts = ChartBuilder(lines, self.grain)
+        match self.kind:
+            case "scatter":
+                return charts.scatter(self.x, self.measure, self.group)
+            case "line":
+                return charts.line(self.x, self.measure, self.group)
+            case "bar":
+                return charts.bars(self.group, self.measure, [self.aggregation], empty_groups=False)
+            case "histogram":
+                return charts.histogram(self.measure, self.bins)
+            case "box":
+                return charts.boxes(self.measure, self.group)
+            case _:
+                return charts.outliers(self.measure, self.group)
+
+
+def filtered_chart(data: OrderData, selection: Selection, chart: Chart) -> DataFrame:
+    """Any chart under any of the dashboard's filters, which apply before lines become orders."""
+    return chart.of(data.model(selection))
+
+
+def chart_marks(lines: DataFrame, bar: Chart, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``bar``, ``histogram`` and ``box`` tables of one grain, with a row per mark."""
+    rows = lines if bar.grain == "line" else roll_up_orders(lines)
+    sizes = rows.groupBy(bar.group).agg(*formulas(n=f"count({quote(bar.measure)})"))
+    box_group = tables["box"].columns[0]
+    marks = {
+        "bar": tables["bar"].join(sizes, bar.group).selectExpr(
+            "rank_no", quote(bar.group), "n", "double(NULL)", "amount", "double(NULL)"
+        ),
+        "histogram": tables["histogram"].selectExpr(
+            "bin_no", "string(NULL)", f"{bar.grain}_count", "bin_low", "double(NULL)", "bin_high"
+        ),
+        "box": with_rank(tables["box"], [box_group]).selectExpr(
+            "rank_no", quote(box_group), "n", "q1", "median", "q3"
+        ),
+    }
+    names = ("mark_no", "label", "n", "low", "amount", "high")
+    return stack_tables("chart", {kind: table.toDF(*names) for kind, table in marks.items()})

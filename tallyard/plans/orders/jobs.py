@@ -1,5 +1,7 @@
 """The order jobs that write tables. Running one again replaces what it wrote before."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tallyard.operators.filters import drop_nulls
 from tallyard.operators.profiles import profile_columns
 from tallyard.operators.ranking import falling, head
 from tallyard.operators.reshape import stack_tables
-from tallyard.plans.orders import quality, sales
-from tallyard.plans.orders.explore import filter_choices
+from tallyard.plans.orders import quality, sales, side_uploads
+from tallyard.plans.orders.explore import Chart, chart_marks, filter_choices
 from tallyard.plans.orders.kpis import key_metrics
 from tallyard.plans.orders.model import EVERYTHING, OrderData, Selection, roll_up_orders
 from tallyard.plans.orders.quality import COLUMN_DESCRIPTIONS
@@ -19,6 +21,7 @@ from tallyard.runtime.concurrency import run_together
 from tallyard.runtime.sizing import spread
 from tallyard.runtime.staging import releases_stages, stage
 from tallyard.sources.csv_files import read_csv, write_csv
+from tallyard.sources.imports import whole_files
 from tallyard.sources.outputs import Outputs
 from tallyard.sources.tables import InputError, read_table
 
@@ -84,6 +87,38 @@ def order_filtered_export(
     return read_csv(spark, path, lines.schema, na_values=(), line_end="\n")
 
 
+@releases_stages
+def explore_filtered_charts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selection: Selection = STANDARD_EXPORT,
+) -> DataFrame:
+    """Write every kind of sales chart of the selection, and return the bars, bins and boxes.
+
+    For any other chart, see ``explore.filtered_chart``.
+    """
+    lines = stage(OrderData(spark, data_dir).model(selection))
+    groups = {"scatter": "segment", "line": "segment", "bar": "city", "histogram": None}
+    groups |= {"box": "ship_mode", "outliers": "ship_mode"}
+    measures = {"line": "sales_amount", "order": "total_sales"}
+    charts = {
+        f"{grain}_{kind}": Chart(kind, measure, grain, "order_date", group)
+        for grain, measure in measures.items()
+        for kind, group in groups.items()
+    }
+    outputs = Outputs.at(spark, output_dir, "orders-charts")
+    written = outputs.write_all({name: partial(chart.of, lines) for name, chart in charts.items()})
+
+    def marks(grain: str) -> DataFrame:
+        tables = {kind: written[f"{grain}_{kind}"] for kind in groups}
+        return chart_marks(lines, charts[f"{grain}_bar"], tables)
+
+    return outputs.write(
+        "marks", stack_tables("grain", {grain: marks(grain) for grain in measures})
+    )
+
+
 @releases_stages
 def orders_full_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
@@ -177,6 +212,38 @@ def orders_csv_ingest(
     return Outputs.at(spark, output_dir, "orders-ingest").write_all(tables)["uploaded_lines"]
 
 
+@releases_stages
+def returns_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the returns files among the uploads, and give each record its status.
+
+    The written table ``order_returns`` can stand in for the stored one. Bad records are set aside
+    with a reason, and each upload is reported with its records by status.
+    """
+    files = read_table(spark, data_dir, "order_uploads")
+    outputs = Outputs.at(spark, output_dir, "returns-ingest")
+    records = outputs.write(
+        "records", side_uploads.return_records(files, OrderData(spark, data_dir))
+    )
+    outputs.write_all(side_uploads.return_tables(files, records))
+    return records.drop("record")
+
+
+@releases_stages
+def ingest_customer_files(
+    spark: SparkSession, path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the CSV files at ``path`` as one row per customer, with their number of ``records``.
+
+    Bad records, and files whose header lacks a column, are set aside with a reason. Each file is
+    reported with its good and bad records and the missing values of each column.
+    """
+    files = whole_files(spark, path).selectExpr("path AS file", "text AS csv_text")
+    tables = side_uploads.customer_tables(files)
+    return Outputs.at(spark, output_dir, "customers-ingest").write_all(tables)["customers"]
+
+
 @releases_stages
 def order_upload_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -1,2 +1,2 @@
 SELECT order_id, segment, total_sales, total_profit, customer_id, sales_region
-FROM ({{order_totals}}) WHERE segment IS NOT NULL
+FROM ({{order_totals}})

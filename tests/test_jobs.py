@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tallyard import cli
@@ -137,3 +138,65 @@ def test_command_line_imports_lists_and_runs(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "export_key_counts", f"{tmp_path}/data", "--regions", "West"])
     assert "takes no selection" in capsys.readouterr().err
+
+
+def test_a_chart_filters_lines_before_they_become_orders(spark, data_dir_of, tmp_path, capsys):
+    line = {"order_id": "A", "order_date": "1/5/16", "customer_id": "C", "category": "Technology"}
+    data_dir = data_dir_of(
+        order_lines=[
+            line | {"sales_amount": 1.0},
+            line | {"sales_amount": 2.0},
+            line | {"sales_amount": 40.0, "category": "Stationery"},
+            line | {"sales_amount": 5.0, "order_id": "B"},
+        ],
+        order_customers=[{"customer_id": "C", "segment": "S", "sales_region": "R", "city": "Here"}],
+    )
+    command = ["chart", "bar", "total_sales", data_dir, "--grain", "order", "--aggregation", "mean"]
+    cli.main([*command, "--group", "city", "--output", str(tmp_path), "--categories", "Technology"])
+    assert_same_rows(pq.read_table(tmp_path / "order_bar"), [("mean", 1, "Here", 4.0)])
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    assert "needs its group" in capsys.readouterr().err
+
+
+# The tables that each job writes, with the SQL definition that states one where there is any.
+WRITTEN_TABLES = {
+    "orders_full_analysis": {
+        "column_profiles": None,
+        "unreadable_dates": "unreadable_date_texts",
+        "join_audit": "order_join_audit",
+        "top_places": None,
+        "profit_boxes": "profit_box_by_category",
+        "return_rates": "return_rate_by_category",
+        "return_drilldown": "technology_return_drilldown",
+        "monthly_sales": "monthly_totals",
+        "monthly_sales_by_category": "monthly_sales_by_category",
+        "monthly_sales_window": "monthly_sales_window_wide",
+        "fourth_quarters": "holiday_seasons",
+        "sales_by_region": "sales_by_region",
+        "profit_by_segment": "profit_by_segment",
+    },
+    "grocery_dashboard_refresh": {
+        "headlines": "grocery_dashboard_refresh",
+        "spend_summary": "spend_summary_table",
+        "spend_boxes": "spend_by_demographic",
+        "shopper_summary": "shopper_balance_table",
+        "habits_by_brand": "shopper_habits_by_brand",
+        "weekly_traffic": "weekly_traffic_mix",
+        **dict.fromkeys(["spend_densities", "spend_violins", "diet_clusters", "cluster_map"]),
+        **dict.fromkeys(["cluster_profile", "cluster_demographics"]),
+    },
+}
+
+
+@pytest.mark.parametrize("job", WRITTEN_TABLES)
+def test_a_job_writes_each_of_its_tables(spark, tiny_dir, tmp_path, job):
+    all_queries()[job](spark, tiny_dir, tmp_path)
+    assert {path.name for path in tmp_path.iterdir()} == WRITTEN_TABLES[job].keys()
+    database = connect(tiny_dir)
+    for name, definition in WRITTEN_TABLES[job].items():
+        written = pq.read_table(tmp_path / name)
+        assert len(written) > 0, name
+        if definition:
+            expected = database.sql(sql_definition(definition))
+            assert_same_rows(written.select(expected.columns), expected)
