@@ -57,10 +57,12 @@ def lookup_join(
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"A lookup is one of {_LOOKUP_KINDS}, not {how!r}.")
     keys, spark = name_list(on), facts.sparkSession
-    if source_bytes(lookup) <= broadcast_limit(spark):
-        if decoded_bytes(lookup) <= broadcast_limit(spark):
-            return equi_join(facts, F.broadcast(lookup), keys, how, null_safe)
-        # Without a hint, Spark would go by the size of the files and broadcast it all the same.
+    limit = broadcast_limit(spark)
+    looks_small = source_bytes(lookup) <= limit
+    if looks_small and decoded_bytes(lookup) <= limit:
+        return equi_join(facts, F.broadcast(lookup), keys, how, null_safe)
+    if looks_small or (how == "inner" and not facts.isStreaming and source_bytes(facts) <= limit):
+        # Without a hint, Spark would broadcast a side by the size of its compressed files.
         lookup = lookup.hint("merge")
     hash_alike = all(facts.schema[key].dataType == lookup.schema[key].dataType for key in keys)
     if facts.isStreaming or not hash_alike:
