@@ -60,10 +60,10 @@ def remove_repeated_passages(
         earlier = blocks.selectExpr(
             "doc_id AS earlier_id", "part AS earlier_part", "text AS reference"
         )
-        pairs = lookup_join(references, earlier, ["earlier_id", "earlier_part"], "inner")
-        pairs = shuffled(pairs).join(blocks, ["doc_id", "part"]).select(
-            *_TEXT_KEY, "part", "text", "reference"
-        )
+        # Staged in between, the two joins do not hold their shuffles of all blocks at once.
+        named = stage(lookup_join(references, earlier, ["earlier_id", "earlier_part"], "inner"))
+        pairs = shuffled(named).join(blocks, ["doc_id", "part"])
+        pairs = pairs.select(*_TEXT_KEY, "part", "text", "reference")
         factors = pairs.mapInArrow(
             lambda batches: _factors(batches, window, block_windows),
             "doc_id long, text_hash long, start long, end long",
