@@ -1,20 +1,33 @@
-"""Connected components of a graph of any size, by hooking and pointer jumping."""
+"""Connected components of a graph of any size, by local contraction and pointer jumping."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyard.functions.names import formulas
+from tallyard.operators.arrays import by_group_number
 from tallyard.operators.joins import lookup_join
 from tallyard.runtime.staging import stage
 
+LINK_SCHEMA = "node long, root long"
+LINKS_PER_SHARD = 1 << 20
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
     """``node`` and ``root``, the smallest id that it reaches, for links between two id columns.
 
-    The roots themselves get no row. Every link points from its larger end to its smaller one. In
-    each step, a node's least link jumps ahead to where its target's least link points, and its
-    other links are handed on to their ends' least targets. No step adds a link, and chains halve.
+    The roots themselves get no row, and links with a null end are left out. The links are first
+    contracted to stars in shards of about ``links_per_shard``, which changes no result.
+
+    Every link then points from its larger end to its smaller one. In each step, a node's least link
+    jumps ahead to where its target's least link points, and its other links are handed on to their
+    ends' least targets. No step adds a link, and chains halve.
     """
-    pointing = _downward(links.toDF("a", "b"))
+    pointing = _contracted(links.toDF("node", "root").where("node != root"), links_per_shard)
     while True:
         edges = stage(pointing)
         ends = edges.selectExpr(
@@ -33,6 +46,39 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
+def stars(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """Link each of the sorted ``ids`` to the least one it reaches by links between positions."""
+    least = np.arange(len(ids))
+    while len(left):
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while (least[least] != least).any():
+            least = least[least]
+        apart = least[left] != least[right]
+        left, right = least[left[apart]], least[right[apart]]
+    linked = ids != ids[least]
+    return pa.table({"node": ids[linked], "root": ids[least[linked]]})
+
+
+def _contracted(links: DataFrame, links_per_shard: int) -> DataFrame:
+    """No more links, with the same components. A hub sends its shard only one link per batch."""
+
+    def contract(some: pa.Table) -> pa.Table:
+        ends = np.concatenate([column.to_numpy() for column in some.columns], dtype=np.int64)
+        ids, positions = np.unique(ends, return_inverse=True)
+        return stars(ids, *np.split(positions, 2))
+
+    def contract_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from contract(pa.table(batch)).to_batches()
+
+    partial = stage(links.mapInArrow(contract_each, LINK_SCHEMA))
+    shards = max(math.ceil(partial.count() / links_per_shard), 1)
+    dealt = partial.withColumn("shard", F.expr(f"int(pmod(xxhash64(node), {shards}))"))
+    return by_group_number(dealt, "shard", shards).applyInArrow(
+        lambda shard: contract(shard.drop_columns("shard")), LINK_SCHEMA
+    )
+
+
 def _downward(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr(
         "greatest(a, b) AS node", "least(a, b) AS root"

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import formulas
-from tallyard.llm.components import connected_components
+from tallyard.llm.components import LINK_SCHEMA, connected_components, stars
 from tallyard.llm.corpus import (
     boxed,
     in_slices,
@@ -147,7 +147,7 @@ def _components_of_sets(sets: DataFrame, scheme: PartEnum, block_sets: int) -> D
             return _spanning_links(block, scheme.threshold)
 
         filled = shuffled(places).join(sets.select("set_id", "shingles"), "set_id")
-        return filled.groupBy("cell", "block", "turn").applyInArrow(link, "node long, root long")
+        return filled.groupBy("cell", "block", "turn").applyInArrow(link, LINK_SCHEMA)
 
     def blocks_for(load: str, members: str) -> str:
         return f"least(ceil({load} / {block_sets * _SHINGLES_PER_SET}), {members})"
@@ -231,16 +231,7 @@ def _spanning_links(block: pa.Table, threshold: Fraction) -> pa.Table:
     common = _intersections(sets, asking)
     union = sets.lengths[asking, None] + sets.lengths - common
     left, right = np.nonzero(threshold.denominator * common >= threshold.numerator * union)
-    left = asking[left]
-    least = np.arange(len(ids))
-    while len(left):
-        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
-        while (least[least] != least).any():
-            least = least[least]
-        apart = least[left] != least[right]
-        left, right = least[left[apart]], least[right[apart]]
-    linked = ids != ids[least]
-    return pa.table({"node": ids[linked], "root": ids[least[linked]]})
+    return stars(ids, asking[left], right)
 
 
 def _intersections(sets: Ragged, asking: np.ndarray) -> np.ndarray:

@@ -65,14 +65,15 @@ def test_sets_at_the_threshold_share_the_signatures_that_they_are_certain_to(thr
             assert shared >= max(signed.certain[[a, b]]) and min(signed.certain) >= 1
 
 
-def test_components_of_chains_stars_and_cycles(table):
+@pytest.mark.parametrize("links_per_shard", [300, 10_000])
+def test_components_of_chains_stars_and_cycles(table, links_per_shard):
     generator = random.Random(3)
     chain = generator.sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((3000, n) for n in range(100, 2000)), (7, 7), (None, 3)]
     links += [(generator.randrange(5000, 5060), generator.randrange(5000, 5060)) for _ in range(50)]
     usable = [link for link in links if None not in link]
     roots = smallest_reachable({node for link in usable for node in link}, usable)
-    found = connected_components(table("x long, y long", links))
+    found = connected_components(table("x long, y long", links).repartition(9), links_per_shard)
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
