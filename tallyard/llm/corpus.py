@@ -54,14 +54,26 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def release_memory() -> None:
+    """Return freed memory to the operating system.
+
+    Python workers outlive their tasks. Arrow's allocator and that of NumPy and the tokenizers would
+    each keep the most that any earlier task needed, and neither can use what the other keeps.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_slices(
     batches: Iterable[pa.RecordBatch], *names: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that the named columns hold about ``limit`` bytes at most."""
+    release_memory()
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in names)
         for rows in bounded_slices(sizes, limit):
             yield batch[rows]
+    release_memory()
 
 
 def map_texts(
