@@ -71,8 +71,10 @@ def _contracted(links: DataFrame, links_per_shard: int) -> DataFrame:
         for batch in batches:
             yield from contract(pa.table(batch)).to_batches()
 
-    partial = stage(links.mapInArrow(contract_each, LINK_SCHEMA))
-    shards = max(math.ceil(partial.count() / links_per_shard), 1)
+    # Links often come from Python, and a second Python step in that task would double the workers.
+    stored = stage(links)
+    shards = max(math.ceil(stored.count() / links_per_shard), 1)
+    partial = stored.mapInArrow(contract_each, LINK_SCHEMA)
     dealt = partial.withColumn("shard", F.expr(f"int(pmod(xxhash64(node), {shards}))"))
     return by_group_number(dealt, "shard", shards).applyInArrow(
         lambda shard: contract(shard.drop_columns("shard")), LINK_SCHEMA
