@@ -112,7 +112,7 @@ def keep_identified(
     @F.arrow_udf("boolean")
     def accepted(texts: pa.Array) -> pa.Array:
         verdicts = np.zeros(len(texts), bool)
-        for rows in bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+        for rows in bounded_slices(pc.binary_length(texts).to_numpy(), _SCORING_BYTES):
             found, scores = scorer.get().identify(texts[rows])
             is_wanted = pc.is_in(found, wanted).to_numpy(zero_copy_only=False)
             verdicts[rows] = is_wanted & (scores >= min_score) & (scores > 0)
