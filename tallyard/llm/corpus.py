@@ -14,7 +14,10 @@ from tallyard.runtime.staging import stage, staging_path, staging_scope
 
 # Tasks work on this much text at a time, which bounds their memory whatever Spark hands them.
 SLICE_BYTES = 4 << 20
+# Spark ends a batch with the row that passes its limit, which should still fit in the slice.
+_BATCH_BYTES = SLICE_BYTES * 7 // 8
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,6 +57,16 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python one slice at a time, unless the session has a limit of its own.
+
+    Spark's default batch holds up to 64 MB, and each task keeps several copies of it outside the
+    heap. The setting stays, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Return freed memory to the operating system.
 
@@ -85,6 +98,7 @@ def map_texts(
         for batch in in_slices(batches, "text"):
             yield pa.record_batch(compute(batch))
 
+    limit_batches(texts.sparkSession)
     return texts.mapInArrow(task, schema)
 
 

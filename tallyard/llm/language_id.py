@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import formulas
-from tallyard.llm.corpus import SLICE_BYTES, PerWorker, boxed, in_slices, map_texts, texts_of
+from tallyard.llm.corpus import (
+    SLICE_BYTES,
+    PerWorker,
+    boxed,
+    in_slices,
+    limit_batches,
+    map_texts,
+    texts_of,
+)
 from tallyard.llm.ragged import Ragged, bounded_slices, offsets_of, ranges
 from tallyard.llm.words import Words, code_points
 from tallyard.operators.joins import lookup_join
@@ -118,6 +126,7 @@ def keep_identified(
             verdicts[rows] = is_wanted & (scores >= min_score) & (scores > 0)
         return pa.array(verdicts)
 
+    limit_batches(docs.sparkSession)
     return boxed(docs).where(accepted("text")).select("row.*")
 
 

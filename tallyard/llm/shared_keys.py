@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyard.llm.corpus import in_slices
+from tallyard.llm.corpus import in_slices, limit_batches
 from tallyard.llm.ragged import Ragged, offsets_of, opens_run
 from tallyard.llm.words import ODD_MULTIPLIER, mixed
 from tallyard.operators.arrays import by_group_number
@@ -61,6 +61,7 @@ def links_to_earlier_holders(
         for batch in in_slices(batches, "text"):
             yield _packed(_salted(postings_of(batch)), shards)
 
+    limit_batches(texts.sparkSession)
     # In a fixed order, a task that is run again forms the same slices and so gives the same salts.
     ordered = texts.sortWithinPartitions("doc_id")
     packed = ordered.mapInArrow(pack, "shard int, keys binary, doc_ids binary, parts binary")
