@@ -1,8 +1,8 @@
 """A k-nearest-neighbour self-join that does not compare all pairs.
 
 Median splits cut the space into cells of about equal size. Each point first searches its own
-cell, which bounds the distance to its k-th neighbour, and is then sent only to the cells that lie
-within that bound. There is no cap on the cells that it visits.
+cell, which bounds the distance to its k-th neighbour, and then the few nearest cells, which tighten
+that bound. Last it is sent to every other cell whose points may still lie within it.
 """
 
 import math
@@ -13,8 +13,9 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyard.functions.names import column, quote
+from tallyard.functions.names import column, formulas, quote
 from tallyard.operators.arrays import as_matrix, by_group_number
 from tallyard.operators.ranking import top_k
 from tallyard.operators.sampling import seeded_fraction
@@ -24,6 +25,9 @@ CELL_POINTS = 2048
 
 # Bounds the splits that are sent to the tasks: 2^22 cells take about 40 MB.
 _MAX_DEPTH = 22
+# Bounds the boxes that go with them. The levels below those that fit are pruned by their splits.
+_BOX_BYTES = 32 << 20
+_NEAREST_CELLS = 4
 _LEVELS_PER_PASS = 10
 _SAMPLE_PER_CELL = 64
 _DISTANCES_AT_A_TIME = 1 << 17
@@ -46,23 +50,40 @@ class _Splits:
             nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.cuts[nodes])
         return nodes
 
-    def cells_near(
-        self, points: np.ndarray, radii: np.ndarray, depth: int
+
+@dataclass(frozen=True)
+class _Cells:
+    """The finished tree, with the smallest box around the points of each of its upper nodes."""
+
+    splits: _Splits
+    depth: int
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def near(
+        self, points: np.ndarray, homes: np.ndarray, radii: np.ndarray, places: range
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Every (row, cell) where the cell's box is nearer to the row's point than its radius."""
+        """(row, cell) for the other cells in a row's radius, at these places from the nearest."""
         rows = np.flatnonzero(radii > 0)
         nodes = np.ones(len(rows), dtype=np.int32)
         gaps = np.zeros((len(rows), points.shape[1]))
-        for _ in range(depth):
-            axes = self.axes[nodes]
-            offsets = points[rows, axes] - self.cuts[nodes]
-            across = gaps.copy()
-            across[np.arange(len(rows)), axes] = offsets**2
-            crosses = across.sum(axis=1) < radii[rows] ** 2
-            near_side = 2 * nodes + (offsets > 0)
-            nodes = np.concatenate([near_side, near_side[crosses] ^ 1])
-            rows, gaps = np.concatenate([rows, rows[crosses]]), np.vstack([gaps, across[crosses]])
-        return rows, nodes
+        for level in range(1, self.depth + 1):
+            rows, parents = np.tile(rows, 2), np.tile(nodes, 2)
+            nodes, at = np.concatenate([2 * nodes, 2 * nodes + 1]), points[rows]
+            if 2**level < len(self.lows):
+                gaps = np.maximum(self.lows[nodes] - at, at - self.highs[nodes]).clip(0)
+            else:
+                gaps = np.vstack([gaps, gaps])
+                split = np.arange(len(at)), self.splits.axes[parents]
+                above = at[split] - self.splits.cuts[parents]
+                gaps[split] = np.maximum(gaps[split], np.where(nodes % 2, -above, above))
+            within = (gaps**2).sum(axis=1) < radii[rows] ** 2
+            rows, nodes, gaps = rows[within], nodes[within], gaps[within]
+        order = np.lexsort((nodes, (gaps**2).sum(axis=1), rows))
+        order = order[nodes[order] != homes[rows[order]]]
+        place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        chosen = order[(place >= places.start) & (place < places.stop)]
+        return rows[chosen], nodes[chosen]
 
 
 def nearest_neighbours(
@@ -95,9 +116,22 @@ def nearest_neighbours(
     found = at_home.selectExpr(
         "id", "inline(arrays_zip(neighbours, distances)) AS (neighbour, distance)"
     )
-    if depth > 0:
-        found = found.union(_search_other_cells(at_home, axes, k, splits, depth, reach))
-    nearest = top_k(found, k, ["distance", "neighbour"], ["id"])
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        return top_k(candidates, k, ["distance", "neighbour"], ["id"])
+
+    members, others = at_home.select("cell", "id", *axes), range(2**depth - 1)
+    if close := others[:_NEAREST_CELLS]:
+        cells = _with_boxes(members, axes, splits, depth)
+        visitors = at_home.withColumn("bound", F.get(F.sort_array("distances"), k - 1))
+        found = found.union(_search_other_cells(visitors, members, axes, k, cells, close, reach))
+    if far := others[_NEAREST_CELLS:]:
+        so_far = stage(best_of(found))
+        bounds = so_far.where(f"rank_no = {k}").selectExpr("id", "distance AS bound")
+        visitors = members.join(bounds.hint("shuffle_hash"), "id", "left")
+        more = _search_other_cells(visitors, members, axes, k, cells, far, reach)
+        found = so_far.drop("rank_no").union(more)
+    nearest = best_of(found)
     return nearest.select(column("id").alias(key), "rank_no", "neighbour", "distance")
 
 
@@ -163,18 +197,40 @@ def _search_own_cell(placed: DataFrame, axes: list[str], k: int, cells: int) ->
     return by_group_number(placed, "cell", cells).applyInArrow(search, schema)
 
 
+def _with_boxes(members: DataFrame, axes: list[str], splits: _Splits, depth: int) -> _Cells:
+    """Measure the boxes of the deepest level that fits, and merge them up to the root."""
+    levels = min(depth, int(math.log2(max(_BOX_BYTES / (32 * len(axes)), 1))))
+    # With the upper ends negated, both ends of a box are minima.
+    ends = {f"low_{axis}": f"min({axis})" for axis in axes}
+    ends |= {f"high_{axis}": f"min(-{axis})" for axis in axes}
+    node = F.shiftright("cell", depth - levels).alias("node")
+    measured = members.groupBy(node).agg(*formulas(**ends)).toArrow()
+    boxes = np.full((2 << levels, len(ends)), np.inf)
+    boxes[measured["node"].to_numpy()] = as_matrix(measured, list(ends))
+    for level in reversed(range(levels)):
+        parents = np.arange(1 << level, 2 << level)
+        boxes[parents] = np.minimum(boxes[2 * parents], boxes[2 * parents + 1])
+    return _Cells(splits, depth, boxes[:, : len(axes)], -boxes[:, len(axes) :])
+
+
 def _search_other_cells(
-    at_home: DataFrame, axes: list[str], k: int, splits: _Splits, depth: int, reach: float
+    bounded: DataFrame,
+    members: DataFrame,
+    axes: list[str],
+    k: int,
+    cells: _Cells,
+    places: range,
+    reach: float,
 ) -> DataFrame:
-    """The points of other cells that beat a point's k-th neighbour at home, at most k per cell."""
+    """The members that beat a point's ``bound``, if it has one; at most k from each cell."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (pa.table(batch).to_batches(_VISITORS_AT_A_TIME) for batch in batches)
         for batch in chain.from_iterable(slices):
             radii = batch["bound"].to_numpy() * reach - len(axes) * _NUDGE
-            rows, cells = splits.cells_near(as_matrix(batch, axes), radii, depth)
-            away = cells != batch["cell"].to_numpy()[rows]
-            yield batch.take(rows[away]).set_column(0, "cell", pa.array(cells[away]))
+            homes = batch["cell"].to_numpy()
+            rows, targets = cells.near(as_matrix(batch, axes), homes, radii, places)
+            yield batch.take(rows).set_column(0, "cell", pa.array(targets))
 
     def search(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
@@ -185,13 +241,14 @@ def _search_other_cells(
         found = {"id": visitors["id"].take(rows), "neighbour": cell["id"].take(picks)}
         return pa.table({**found, "distance": distances})
 
-    bound = f"if(size(distances) < {k}, double('Infinity'), array_max(distances)) AS bound"
-    bounded = at_home.selectExpr("cell", "id", *axes, bound)
-    visitors = by_group_number(bounded.mapInArrow(visit, bounded.schema), "cell", 2**depth)
-    members = by_group_number(at_home.selectExpr("cell", "id", *axes), "cell", 2**depth)
-    id_type = at_home.schema["id"].dataType.simpleString()
+    asking = bounded.selectExpr(*members.columns, "coalesce(bound, double('Infinity')) AS bound")
+    guests, hosts = (
+        by_group_number(df, "cell", 2**cells.depth)
+        for df in (asking.mapInArrow(visit, asking.schema.toNullable()), members)
+    )
+    id_type = members.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, neighbour {id_type}, distance double"
-    return visitors.cogroup(members).applyInArrow(search, schema)
+    return guests.cogroup(hosts).applyInArrow(search, schema)
 
 
 def _closest(

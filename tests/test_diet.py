@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyard.operators import clustering, distances
+from tallyard.operators import clustering, distances, neighbours
 from tallyard.operators.neighbours import nearest_neighbours
 from tallyard.operators.outlines import convex_hulls
 from tallyard.plans.definitions import sql_definition
@@ -235,6 +235,22 @@ def test_neighbours_are_found_across_cells(crowd, reach, recall):
     assert (found.distance <= fifth[found.id] / reach + 1e-7).all()
 
 
+@pytest.mark.parametrize(("count", "cell_points"), [(1500, 50), (40, 2)])
+def test_neighbours_stay_exact_where_only_upper_cells_have_boxes(
+    spark, monkeypatch, count, cell_points
+):
+    monkeypatch.setattr(neighbours, "_BOX_BYTES", 2000)
+    values = np.random.default_rng(3).standard_t(3, (count, 13))
+    values[: count // 3] = values[0]
+    axes = [f"z{place}" for place in range(13)]
+    frame = stage(spark.createDataFrame(pd.DataFrame(values, columns=axes).reset_index()))
+    found = nearest_neighbours(frame, "index", axes, 5, cell_points=cell_points).toPandas()
+    assert (found.groupby("index").neighbour.nunique() == 5).all()
+    expected = np.sort(brute_force.distances(values, values), axis=1)[:, 1:6]
+    in_order = found.sort_values(["index", "rank_no"]).distance
+    np.testing.assert_allclose(in_order, expected.ravel(), atol=1e-6)
+
+
 @pytest.mark.parametrize("error", [0.02, 0.001])
 def test_pair_shares_keep_to_the_error_asked_for(crowd, error):
     values, frame = crowd
