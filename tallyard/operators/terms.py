@@ -18,8 +18,12 @@ from tallyard.operators.filters import drop_nulls
 from tallyard.operators.joins import lookup_join
 from tallyard.operators.ranking import falling
 from tallyard.operators.windows import number_rows, with_group_stats
+from tallyard.runtime.sizing import bounded_tasks
 from tallyard.runtime.staging import stage
 
+# A task that sorts cells of the matrix gets at most about this many.
+_CELLS_PER_TASK = 1 << 21
+
 _ASSOCIATION_SUMS = {
     "_x": "sum(uses)",
     "_xx": "sum(uses * uses)",
@@ -34,6 +38,15 @@ def term_counts(terms: DataFrame, doc: str, term: str, by: Sequence[str] = ()) -
     return count_by(terms, [doc, *by, term], "uses")
 
 
+def by_document(counts: DataFrame, doc: str) -> DataFrame:
+    """Deal stored counts out to tasks of bounded size; steps per document then need no shuffle."""
+    return counts.repartition(_cell_tasks(counts), column(doc))
+
+
+def _cell_tasks(counts: DataFrame) -> int:
+    return bounded_tasks(counts.sparkSession, counts.count(), _CELLS_PER_TASK)
+
+
 def term_totals(counts: DataFrame, term: str, by: Sequence[str] = ()) -> DataFrame:
     """Each term's ``uses`` in each group, and the number of ``documents`` that have it."""
     figures = formulas(uses="sum(uses)", documents="count(*)")
@@ -79,9 +92,14 @@ def build_vocabulary(counts: DataFrame, term: str) -> DataFrame:
 def document_term_matrix(
     counts: DataFrame, vocabulary: DataFrame, doc: str, term: str
 ) -> DataFrame:
-    """One sparse row per document: rising ``term_indexes`` and the matching ``term_counts``."""
+    """One sparse row per document: rising ``term_indexes`` and the matching ``term_counts``.
+
+    ``counts`` is scanned more than once, so stage it first.
+    """
+    tasks = _cell_tasks(counts)
     indexed = lookup_join(counts, vocabulary.select(column(term), "term_index"), term, "inner")
-    rows = indexed.groupBy(column(doc)).agg(
+    documents = indexed.repartition(tasks, column(doc)).groupBy(column(doc))
+    rows = documents.agg(
         *formulas(_cells="sort_array(collect_list(struct(term_index, int(uses) AS uses)))")
     )
     return rows.selectExpr(

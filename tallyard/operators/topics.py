@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyard.functions.names import formulas, quote
-from tallyard.operators.arrays import as_matrix, by_group_number, sum_over_batches
+from tallyard.operators.arrays import as_matrix, sum_over_batches
 from tallyard.operators.ranking import falling, top_k, top_k_with_ties
 from tallyard.runtime.staging import stage
 
@@ -101,7 +101,9 @@ class TopicModel:
             max(min(cores, words / _BLOCK_WORDS[0]), words / _BLOCK_WORDS[1], 1)
         )
         block = f"int(pmod(xxhash64({quote(doc)}), {self._blocks})) AS _block"
-        self._documents = matrix.selectExpr(block, quote(doc), "term_indexes", "term_counts")
+        self._documents = self._one_block_per_task(
+            matrix.selectExpr(block, quote(doc), "term_indexes", "term_counts")
+        )
         used = self._documents.selectExpr("_block", "explode(term_indexes) AS term_index")
         self._needs = stage(used.distinct())
 
@@ -141,6 +143,9 @@ class TopicModel:
     def _masses(self) -> np.ndarray:
         return self._totals + TERM_PRIOR * self._terms
 
+    def _one_block_per_task(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._blocks, "_block")
+
     def _per_block(
         self, compute: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
@@ -154,10 +159,8 @@ class TopicModel:
 
         # Even the commonest term is needed only once per block.
         sent = self._needs.join(self._counts.hint("shuffle_hash"), "term_index")
-        blocks, models = (
-            by_group_number(df, "_block", self._blocks) for df in (self._documents, sent)
-        )
-        return blocks.cogroup(models).applyInArrow(apply, schema)
+        models = self._one_block_per_task(sent).groupBy("_block")
+        return self._documents.groupBy("_block").cogroup(models).applyInArrow(apply, schema)
 
     def _iterate(self) -> float:
         """Replace the model by the next one, and return the gain in expected log-likelihood."""

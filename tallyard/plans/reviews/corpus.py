@@ -16,7 +16,7 @@ from tallyard.operators.terms import term_counts
 from tallyard.operators.tokens import content_bigrams, content_words, tokenize
 from tallyard.operators.word_lists import WordLists
 from tallyard.runtime.files import SharedPath
-from tallyard.runtime.sizing import partition_by, spread
+from tallyard.runtime.sizing import bounded_tasks, decoded_bytes, spread
 from tallyard.runtime.staging import stage
 from tallyard.sources.records import parse_records
 from tallyard.sources.tables import read_table, table_path
@@ -35,6 +35,9 @@ EXPORT_FIELDS = {
 EXPORT_START = "product/productId"
 EXPORT_KEY = r"(?:product|review)/\w++"
 
+# A task holds a counter for every review and word of its texts, so it gets only this much text.
+_TEXT_BYTES_PER_TASK = 8 << 20
+
 
 def parse_export(lines: DataFrame) -> DataFrame:
     """One row per review of a raw export, numbered in file order."""
@@ -90,7 +93,10 @@ class Corpus:
     @cached_property
     def _texts_for_counting(self) -> DataFrame:
         """Shuffling the texts by review moves far fewer bytes than shuffling their words would."""
-        return _with_text_columns(partition_by(self.reviews, "review_id"))
+        text = "clean_text" if "clean_text" in self.reviews.columns else "review_text"
+        size = decoded_bytes(self.reviews.select(text))
+        tasks = bounded_tasks(self.reviews.sparkSession, size, _TEXT_BYTES_PER_TASK)
+        return _with_text_columns(self.reviews.repartition(tasks, "review_id"))
 
     def staged(self) -> "Corpus":
         """Clean and count the texts now, once, for callers that go on to read them many times."""
