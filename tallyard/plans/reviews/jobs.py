@@ -102,7 +102,7 @@ def _report_tables(
         "top_bigrams": lambda: wording.top_bigrams(corpus, lists),
         "top_words": lambda: wording.top_terms_by_band(counts, "word"),
         "frequent_words": lambda: wording.frequent_words(counts),
-        "associations": lambda: wording.associated_words(counts),
+        "associations": lambda: wording.associated_words(terms.by_document(counts, "review_id")),
         "scores_by_popularity": lambda: overview.scores_by_popularity(texts),
         "measure_statistics": lambda: overview.measure_statistics(texts),
         "count_histograms": lambda: overview.count_histograms(texts),

@@ -1,12 +1,15 @@
 """More reviews make more tasks, not larger ones. The loads of tasks are scaled down here."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators import terms, topics
-from tallyard.plans.reviews import corpus
+from tallyard.plans.reviews import corpus, jobs, queries
 from tallyard.runtime.staging import stage
+from tests.compare import assert_same_rows, plan_of
 
 REVIEWS = 600
 WORDS_PER_REVIEW = 5
@@ -46,6 +49,11 @@ def largest_task(df: DataFrame) -> int:
     return tasks.value_counts().max()
 
 
+def fewest_tasks(df: DataFrame, key: str) -> int:
+    """The smallest number of tasks that any shuffle by ``key`` deals rows out to."""
+    return min(map(int, re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\)", plan_of(df))))
+
+
 def test_each_step_of_a_topic_model_runs_in_bounded_tasks(reviews):
     assert largest_task(reviews.token_counts()) <= MOST_CELLS
     counts = stage(reviews.token_counts())
@@ -54,3 +62,17 @@ def test_each_step_of_a_topic_model_runs_in_bounded_tasks(reviews):
     assert largest_task(matrix) <= MOST_REVIEWS
     model = topics.TopicModel(stage(matrix), vocabulary, "review_id", 2, seed=1, max_scans=1)
     assert largest_task(model.mixes()) <= MOST_REVIEWS
+
+
+def test_associations_sort_fresh_and_stored_counts_in_bounded_tasks(spark, reviews, reviews_dir):
+    lists = corpus.read_word_lists(spark, reviews_dir)
+    stored = stage(reviews.word_counts(lists, ["band"]))
+    together = ("green", "tea", "good")
+    for found in (
+        queries.review_term_associations(spark, reviews_dir),
+        jobs._report_tables(reviews, stored, lists)["associations"](),
+    ):
+        assert_same_rows(found, [("all", word, 1.0, REVIEWS // 2) for word in together])
+    for counts in (reviews.word_counts(lists), terms.by_document(stored, "review_id")):
+        sums = terms.association_sums(counts, "review_id", "word", "find")
+        assert fewest_tasks(sums, "review_id") >= REVIEWS / REVIEWS_PER_TASK
