@@ -78,8 +78,9 @@ def tf_idf(counts: DataFrame, doc: str, term: str) -> DataFrame:
     # The frequencies of each document add up to 1.
     (documents,) = holders.selectExpr("round(coalesce(sum(_tf), 0))").first()
     rarity = holders.selectExpr(quote(term), "_holders", f"ln({documents}d / _holders) AS idf")
-    weighted = lookup_join(frequencies, rarity, term, key_rows="_holders").drop("_holders")
-    return weighted.selectExpr("*", "tf * idf AS tf_idf")
+    tasks = _cell_tasks(frequencies)
+    weighted = lookup_join(frequencies, rarity, term, key_rows="_holders", tasks=tasks)
+    return weighted.drop("_holders").selectExpr("*", "tf * idf AS tf_idf")
 
 
 def build_vocabulary(counts: DataFrame, term: str) -> DataFrame:

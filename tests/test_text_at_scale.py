@@ -1,5 +1,6 @@
 """More reviews make more tasks, not larger ones. The loads of tasks are scaled down here."""
 
+import math
 import re
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.operators import terms, topics
 from tallyard.plans.reviews import corpus, jobs, queries
 from tallyard.runtime.staging import stage
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import as_large, assert_same_rows, plan_of
 
 REVIEWS = 600
 WORDS_PER_REVIEW = 5
@@ -76,3 +77,16 @@ def test_associations_sort_fresh_and_stored_counts_in_bounded_tasks(spark, revie
     for counts in (reviews.word_counts(lists), terms.by_document(stored, "review_id")):
         sums = terms.association_sums(counts, "review_id", "word", "find")
         assert fewest_tasks(sums, "review_id") >= REVIEWS / REVIEWS_PER_TASK
+
+
+def test_tf_idf_joins_a_large_vocabulary_in_bounded_tasks(spark, table):
+    cells = [
+        (doc, str((doc + step) % REVIEWS), 1)
+        for doc in range(REVIEWS)
+        for step in range(WORDS_PER_REVIEW)
+    ]
+    tf, idf = 1 / WORDS_PER_REVIEW, math.log(REVIEWS / WORDS_PER_REVIEW)
+    with as_large(spark):
+        weighted = terms.tf_idf(table("doc int, term string, uses bigint", cells), "doc", "term")
+        assert largest_task(weighted) <= MOST_CELLS
+        assert_same_rows(weighted, [(*cell, tf, idf, tf * idf) for cell in cells])
