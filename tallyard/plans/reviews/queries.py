@@ -7,7 +7,7 @@ from tallyard.functions.text import strip_markup
 from tallyard.operators.profiles import skim_table, skim_text
 from tallyard.operators.sampling import sample_n
 from tallyard.operators.sentiment import full_rule_sentiment, sentiment_breakdown
-from tallyard.operators.terms import approx_frequent_terms, tf_idf
+from tallyard.operators.terms import approx_frequent_terms, by_document, tf_idf
 from tallyard.plans.reviews import overview, tone, wording
 from tallyard.plans.reviews.corpus import (
     SEED,
@@ -139,7 +139,8 @@ def review_term_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each review is about: its shares of the 15 fitted topics, and its main topic."""
     counts = stage(_word_counts(spark, data_dir, "score"))
-    lengths = counts.groupBy("review_id", "score").agg(*formulas(word_uses="sum(uses)"))
+    reviews = by_document(counts, "review_id").groupBy("review_id", "score")
+    lengths = reviews.agg(*formulas(word_uses="sum(uses)"))
     return lengths.join(wording.topic_model(counts, "word").mixes(), "review_id")
 
 

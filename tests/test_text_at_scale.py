@@ -90,3 +90,9 @@ def test_tf_idf_joins_a_large_vocabulary_in_bounded_tasks(spark, table):
         weighted = terms.tf_idf(table("doc int, term string, uses bigint", cells), "doc", "term")
         assert largest_task(weighted) <= MOST_CELLS
         assert_same_rows(weighted, [(*cell, tf, idf, tf * idf) for cell in cells])
+
+
+def test_topic_mixes_meet_their_reviews_in_bounded_tasks(spark, reviews_dir):
+    mixes = queries.review_topic_mix(spark, reviews_dir)
+    assert fewest_tasks(mixes, "review_id") >= REVIEWS / REVIEWS_PER_TASK
+    assert_same_rows(mixes.select("review_id", "word_uses"), [(n, 6) for n in range(REVIEWS)])
