@@ -96,3 +96,11 @@ def test_topic_mixes_meet_their_reviews_in_bounded_tasks(spark, reviews_dir):
     mixes = queries.review_topic_mix(spark, reviews_dir)
     assert fewest_tasks(mixes, "review_id") >= REVIEWS / REVIEWS_PER_TASK
     assert_same_rows(mixes.select("review_id", "word_uses"), [(n, 6) for n in range(REVIEWS)])
+
+
+def test_frequent_words_are_counted_in_bounded_tasks(spark, reviews, reviews_dir):
+    counts = reviews.word_counts(corpus.read_word_lists(spark, reviews_dir), ["band"])
+    assert largest_task(counts) <= MOST_CELLS
+    once = [("low", word, 300, 300) for word in ("stale", "black", "tea", "very")]
+    more_often = [("high", "tea", 600, 300), ("low", "bad", 600, 300)]
+    assert_same_rows(queries.review_frequent_terms(spark, reviews_dir), [*once, *more_often])
