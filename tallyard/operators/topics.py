@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyard.functions.names import formulas, quote
-from tallyard.operators.arrays import as_matrix, sum_over_batches
+from tallyard.operators.arrays import sum_over_batches
 from tallyard.operators.ranking import falling, top_k, top_k_with_ties
 from tallyard.runtime.staging import stage
 
@@ -48,7 +48,10 @@ _GRAIN = 2.0**-16
 
 @dataclass(frozen=True)
 class _Documents:
-    """Sparse rows: document i has ``lengths[i]`` terms and counts from ``starts[i]`` on."""
+    """Sparse rows: document i has ``lengths[i]`` terms and counts from ``starts[i]`` on.
+
+    The terms and counts are views of a batch, which is never copied as a whole.
+    """
 
     starts: np.ndarray
     lengths: np.ndarray
@@ -56,14 +59,10 @@ class _Documents:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> tuple["_Documents", np.ndarray]:
-        """The documents with their terms renumbered from 0, and those terms' real indexes."""
-        listed, counts = (rows[name].combine_chunks() for name in ("term_indexes", "term_counts"))
-        lengths = listed.value_lengths().to_numpy()
-        indexes, terms = np.unique(listed.flatten().to_numpy(), return_inverse=True)
-        return cls(
-            np.cumsum(lengths) - lengths, lengths, terms, counts.flatten().to_numpy()
-        ), indexes
+    def of(cls, rows: pa.RecordBatch) -> "_Documents":
+        terms, counts = (rows[name].flatten() for name in ("term_indexes", "term_counts"))
+        lengths = rows["term_indexes"].value_lengths().to_numpy()
+        return cls(np.cumsum(lengths) - lengths, lengths, terms.to_numpy(), counts.to_numpy())
 
     def padded(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Documents of similar length, with rectangles of their terms and counts padded by 0."""
@@ -128,9 +127,9 @@ class TopicModel:
         """Each document's ``topic_shares`` in the order of the topics, and its ``main_topic``."""
         doc = self._doc
 
-        def infer(rows: pa.Table, betas: np.ndarray) -> pa.Table:
+        def infer(rows: pa.Table, indexes: np.ndarray, betas: np.ndarray) -> pa.Table:
             shares = np.empty((len(rows), betas.shape[1]))
-            for chosen, _, cells in _shared_out(_Documents.of(rows)[0], betas):
+            for chosen, _, cells in _shared_out(rows, indexes, betas):
                 masses = cells.sum(axis=1) + TOPIC_PRIOR
                 shares[chosen] = masses / masses.sum(axis=1, keepdims=True)
             return pa.table({doc: rows[doc], "topic_shares": list(shares)})
@@ -147,15 +146,18 @@ class TopicModel:
         return rows.repartitionById(self._blocks, "_block")
 
     def _per_block(
-        self, compute: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+        self, compute: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
-        """Apply ``compute`` to each block, with the probabilities of its terms by rising index."""
+        """Apply ``compute`` to each block, with its terms' rising indexes and probabilities."""
         names, masses = self._topics, self._masses()
 
         def apply(rows: pa.Table, counts: pa.Table) -> pa.Table:
-            return compute(
-                rows, (as_matrix(counts.sort_by("term_index"), names) + TERM_PRIOR) / masses
-            )
+            indexes = counts["term_index"].to_numpy()
+            rising = np.argsort(indexes)
+            betas = np.empty((len(indexes), len(names)))
+            for topic, name in enumerate(names):
+                betas[:, topic] = (counts[name].to_numpy()[rising] + TERM_PRIOR) / masses[topic]
+            return compute(rows, indexes[rising], betas)
 
         # Even the commonest term is needed only once per block.
         sent = self._needs.join(self._counts.hint("shuffle_hash"), "term_index")
@@ -166,13 +168,12 @@ class TopicModel:
         """Replace the model by the next one, and return the gain in expected log-likelihood."""
         names = self._topics
 
-        def expect(rows: pa.Table, betas: np.ndarray) -> pa.Table:
-            docs, indexes = _Documents.of(rows)
+        def expect(rows: pa.Table, indexes: np.ndarray, betas: np.ndarray) -> pa.Table:
             expected = np.zeros(betas.shape)
-            for _, terms, cells in _shared_out(docs, betas):
+            for _, terms, cells in _shared_out(rows, indexes, betas):
                 places = terms[:, :, None] * len(names) + np.arange(len(names))
                 np.add.at(expected.ravel(), places.ravel(), cells.ravel())
-            before = (expected * np.log(betas)).sum(axis=1)
+            before = np.multiply(expected, np.log(betas, out=betas), out=betas).sum(axis=1)
             return pa.table([indexes, before, *expected.T], ["term_index", "before", *names])
 
         summed = ["before", *names]
@@ -208,9 +209,20 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     return (shifted + 1 / (24 * shifted)) * np.exp(-1 / x - 1 / (x + 1))
 
 
-def _shared_out(docs: _Documents, betas: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _rectangles(rows: pa.Table, indexes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The ``padded`` documents of each batch, with terms numbered by their place in ``indexes``."""
+    first = 0
+    for batch in rows.to_batches():
+        for chosen, terms, counts in _Documents.of(batch).padded():
+            yield first + chosen, np.searchsorted(indexes, terms), counts
+        first += len(batch)
+
+
+def _shared_out(
+    rows: pa.Table, indexes: np.ndarray, betas: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
     """The E-step: documents, their terms, and the uses of each shared out over the topics."""
-    for chosen, terms, counts in docs.padded():
+    for chosen, terms, counts in _rectangles(rows, indexes):
         cells = betas[terms]
         mix = np.ones((len(terms), betas.shape[1]))
         for _ in range(_MIX_ITERATIONS):

@@ -1,5 +1,8 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tallyard.operators import terms, topics
@@ -45,6 +48,24 @@ def test_a_fit_that_is_cut_short_says_so(planted, caplog):
     assert "still improving" in caplog.text
 
 
+def test_a_block_is_worked_through_without_a_copy_of_it():
+    documents, length, batches = 1000, 100, 20
+    indexes = np.arange(length, dtype=np.int32) * 7
+    batch = pa.record_batch(
+        {"term_indexes": [indexes] * documents, "term_counts": [np.ones_like(indexes)] * documents}
+    )
+    rows, uses = pa.Table.from_batches([batch] * batches), np.zeros(documents * batches)
+    tracemalloc.start()
+    try:
+        for chosen, _, cells in topics._shared_out(rows, indexes, np.full((length, 2), 1 / length)):
+            uses[chosen] += cells.sum(axis=(1, 2))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (uses == length).all()
+    assert peak < batch.nbytes * batches / 8
+
+
 def best_mix_likelihood(counts: np.ndarray, betas: np.ndarray) -> float:
     mix = np.full((len(counts), betas.shape[1]), 1 / betas.shape[1])
     for _ in range(10):
