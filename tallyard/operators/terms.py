@@ -98,7 +98,8 @@ def document_term_matrix(
     ``counts`` is scanned more than once, so stage it first.
     """
     tasks = _cell_tasks(counts)
-    indexed = lookup_join(counts, vocabulary.select(column(term), "term_index"), term, "inner")
+    indexes = vocabulary.select(column(term), "term_index")
+    indexed = lookup_join(counts, indexes, term, "inner", tasks=tasks)
     documents = indexed.repartition(tasks, column(doc)).groupBy(column(doc))
     rows = documents.agg(
         *formulas(_cells="sort_array(collect_list(struct(term_index, int(uses) AS uses)))")

@@ -104,3 +104,13 @@ def test_frequent_words_are_counted_in_bounded_tasks(spark, reviews, reviews_dir
     once = [("low", word, 300, 300) for word in ("stale", "black", "tea", "very")]
     more_often = [("high", "tea", 600, 300), ("low", "bad", 600, 300)]
     assert_same_rows(queries.review_frequent_terms(spark, reviews_dir), [*once, *more_often])
+
+
+def test_the_matrix_looks_up_a_large_vocabulary_in_bounded_tasks(spark, reviews):
+    counts = stage(reviews.token_counts())
+    vocabulary = stage(terms.build_vocabulary(counts, "token"))
+    rows = [([0, 2, 4, 5, 6], [2, 1, 1, 1, 1]), ([0, 1, 2, 3, 7], [1, 2, 1, 1, 1])]
+    with as_large(spark):
+        matrix = terms.document_term_matrix(counts, vocabulary, "review_id", "token")
+        assert fewest_tasks(matrix, "token") >= REVIEWS / REVIEWS_PER_TASK
+        assert_same_rows(matrix, [(n, *rows[n % 2]) for n in range(REVIEWS)])
