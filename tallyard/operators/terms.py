@@ -38,6 +38,11 @@ def term_counts(terms: DataFrame, doc: str, term: str, by: Sequence[str] = ()) -
     return count_by(terms, [doc, *by, term], "uses")
 
 
+def term_uses(counts: DataFrame) -> DataFrame:
+    """The inverse of ``term_counts``: one row for every single use of a term."""
+    return counts.withColumn("uses", F.expr("explode(array_repeat(1, int(uses)))")).drop("uses")
+
+
 def by_document(counts: DataFrame, doc: str) -> DataFrame:
     """Deal stored counts out to tasks of bounded size; steps per document then need no shuffle."""
     return counts.repartition(_cell_tasks(counts), column(doc))

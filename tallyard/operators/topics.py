@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tallyard.functions.names import formulas, quote
 from tallyard.operators.arrays import sum_over_batches
@@ -44,6 +44,7 @@ _CELLS_AT_A_TIME = 1 << 13
 _WIDTHS = (12 * 1.25 ** np.arange(90)).astype(int)
 # Sums of multiples of this are exact in floating point, hence the same in any order.
 _GRAIN = 2.0**-16
+_PACKED_SCHEMA = "_block int, documents binary, new_terms array<int>"
 
 
 @dataclass(frozen=True)
@@ -93,6 +94,7 @@ class TopicModel:
         max_scans: int = MAX_SCANS,
     ):
         self._vocabulary, self._doc = vocabulary, doc
+        self._doc_type = matrix.schema[doc].dataType.simpleString()
         self._topics = [f"topic_{topic}" for topic in range(topics)]
         self._terms, words = vocabulary.selectExpr("count(*)", "coalesce(sum(uses), 0)").first()
         cores = matrix.sparkSession.sparkContext.defaultParallelism
@@ -100,11 +102,10 @@ class TopicModel:
             max(min(cores, words / _BLOCK_WORDS[0]), words / _BLOCK_WORDS[1], 1)
         )
         block = f"int(pmod(xxhash64({quote(doc)}), {self._blocks})) AS _block"
-        self._documents = self._one_block_per_task(
-            matrix.selectExpr(block, quote(doc), "term_indexes", "term_counts")
-        )
-        used = self._documents.selectExpr("_block", "explode(term_indexes) AS term_index")
-        self._needs = stage(used.distinct())
+        documents = matrix.selectExpr(block, quote(doc), "term_indexes", "term_counts")
+        packed = stage(self._by_block(documents).applyInArrow(_packed, _PACKED_SCHEMA))
+        self._documents = packed.select("_block", "documents")
+        self._needs = stage(packed.selectExpr("_block", "explode(new_terms) AS term_index"))
 
         self._counts, self._totals = _first_model(matrix, vocabulary, self._topics, seed)
         self.converged = any(self._iterate() <= TOLERANCE * words for _ in range(max_scans))
@@ -134,16 +135,16 @@ class TopicModel:
                 shares[chosen] = masses / masses.sum(axis=1, keepdims=True)
             return pa.table({doc: rows[doc], "topic_shares": list(shares)})
 
-        key_type = self._documents.schema[doc].dataType.simpleString()
-        mixed = self._per_block(infer, f"{quote(doc)} {key_type}, topic_shares array<double>")
+        mixed = self._per_block(infer, f"{quote(doc)} {self._doc_type}, topic_shares array<double>")
         main = "int(array_position(topic_shares, array_max(topic_shares))) AS main_topic"
         return mixed.selectExpr("*", main)
 
     def _masses(self) -> np.ndarray:
         return self._totals + TERM_PRIOR * self._terms
 
-    def _one_block_per_task(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._blocks, "_block")
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        """Each block gets a task of its own, so that no task sorts more than one."""
+        return rows.repartitionById(self._blocks, "_block").groupBy("_block")
 
     def _per_block(
         self, compute: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str
@@ -151,18 +152,18 @@ class TopicModel:
         """Apply ``compute`` to each block, with its terms' rising indexes and probabilities."""
         names, masses = self._topics, self._masses()
 
-        def apply(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        def apply(packed: pa.Table, counts: pa.Table) -> pa.Table:
             indexes = counts["term_index"].to_numpy()
             rising = np.argsort(indexes)
             betas = np.empty((len(indexes), len(names)))
             for topic, name in enumerate(names):
                 betas[:, topic] = (counts[name].to_numpy()[rising] + TERM_PRIOR) / masses[topic]
-            return compute(rows, indexes[rising], betas)
+            return compute(_unpacked(packed), indexes[rising], betas)
 
         # Even the commonest term is needed only once per block.
         sent = self._needs.join(self._counts.hint("shuffle_hash"), "term_index")
-        models = self._one_block_per_task(sent).groupBy("_block")
-        return self._documents.groupBy("_block").cogroup(models).applyInArrow(apply, schema)
+        blocks, models = self._by_block(self._documents), self._by_block(sent)
+        return blocks.cogroup(models).applyInArrow(apply, schema)
 
     def _iterate(self) -> float:
         """Replace the model by the next one, and return the gain in expected log-likelihood."""
@@ -203,6 +204,27 @@ def topic_terms(betas: DataFrame, n: int, keep_ties: bool = False) -> DataFrame:
     return leaders.select("topic", "rank_no", "term", "beta")
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of a block as one value, beside the terms that no earlier batch has used.
+
+    Every iteration reads and shuffles the documents, which is much cheaper in this form.
+    """
+    seen = np.empty(0, np.int32)
+    for batch in batches:
+        new_terms = np.setdiff1d(batch["term_indexes"].flatten().unique().to_numpy(), seen)
+        seen = np.concatenate([seen, new_terms])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write_batch(batch)
+        values = [batch["_block"][:1], [sink.getvalue().to_pybytes()], [new_terms]]
+        yield pa.record_batch(values, ["_block", "documents", "new_terms"])
+
+
+def _unpacked(packed: pa.Table) -> pa.Table:
+    streams = (pa.ipc.open_stream(value.as_buffer()) for value in packed["documents"])
+    return pa.concat_tables([stream.read_all() for stream in streams])
+
+
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
     """exp(digamma(x)) to three digits, by two steps of the recurrence and the asymptotic series."""
     shifted = x + 1.5

@@ -97,7 +97,7 @@ def _report_tables(
     return {
         "topics": lambda: topic_terms(wording.topic_betas(counts, "word"), TERMS_PER_TOPIC),
         "uncleaned_topics": uncleaned_topics,
-        "sentiment": lambda: tone.both_scores(corpus, lists, ["score", "word_count"]),
+        "sentiment": lambda: tone.both_scores(corpus, lists, ["score", "word_count"], counts),
         "top_uncleaned_terms": lambda: wording.top_uncleaned_terms_by_band(corpus),
         "top_bigrams": lambda: wording.top_bigrams(corpus, lists),
         "top_words": lambda: wording.top_terms_by_band(counts, "word"),

@@ -11,6 +11,7 @@ from tallyard.operators.filters import drop_nulls
 from tallyard.operators.reshape import pivot_longer, stack_tables
 from tallyard.operators.sentiment import lexicon_matches, lexicon_sentiment, rule_sentiment
 from tallyard.operators.smoothing import smooth
+from tallyard.operators.terms import term_uses
 from tallyard.operators.word_lists import WordLists
 from tallyard.plans.reviews.corpus import Corpus
 from tallyard.plans.reviews.overview import without_extreme_lengths
@@ -28,11 +29,17 @@ def lexicon_scores(corpus: Corpus, lists: WordLists, keep: Sequence[str] = ()) -
     return lexicon_sentiment(corpus.words(lists, keep), ["review_id", *keep], lists.polarity)
 
 
-def both_scores(corpus: Corpus, lists: WordLists, keep: Sequence[str]) -> DataFrame:
-    """One row per review with its ``compound`` and its ``mean_polarity``; either may be null."""
+def both_scores(
+    corpus: Corpus, lists: WordLists, keep: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """One row per review with its ``compound`` and its ``mean_polarity``; either may be null.
+
+    Stored word ``counts`` of the corpus save cleaning its words a second time.
+    """
     by_rules = rule_scores(corpus, lists, keep).selectExpr("review_id", *keep, "compound")
-    by_lexicon = lexicon_scores(corpus, lists).selectExpr("review_id", "mean_polarity")
-    return by_rules.join(by_lexicon, "review_id", "left")
+    words = corpus.words(lists) if counts is None else term_uses(counts)
+    by_lexicon = lexicon_sentiment(words, ["review_id"], lists.polarity)
+    return by_rules.join(by_lexicon.select("review_id", "mean_polarity"), "review_id", "left")
 
 
 def by_method(scores: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators import terms, topics
+from tallyard.operators.word_lists import WordLists
 from tallyard.plans.reviews import corpus, jobs, queries
 from tallyard.runtime.staging import stage
+from tallyard.sources.tables import SCHEMAS
 from tests.compare import as_large, assert_same_rows, plan_of
 
 REVIEWS = 600
@@ -114,3 +116,14 @@ def test_the_matrix_looks_up_a_large_vocabulary_in_bounded_tasks(spark, reviews)
         matrix = terms.document_term_matrix(counts, vocabulary, "review_id", "token")
         assert fewest_tasks(matrix, "token") >= REVIEWS / REVIEWS_PER_TASK
         assert_same_rows(matrix, [(n, *rows[n % 2]) for n in range(REVIEWS)])
+
+
+def test_the_report_scores_polarity_from_its_stored_counts(table, reviews):
+    # The weights are made up for the test.
+    entries = [("polarity", "bad", None, -2.0), ("polarity", "stale", None, -0.5)]
+    lists = WordLists(table(SCHEMAS["word_lists"], entries))
+    counts = stage(reviews.word_counts(lists))
+    sentiment = jobs._report_tables(reviews, counts, lists)["sentiment"]()
+    assert set(counts.inputFiles()) <= set(sentiment.inputFiles())
+    expected = [(n, -1.5 if n % 2 else None) for n in range(REVIEWS)]
+    assert_same_rows(sentiment.select("review_id", "mean_polarity"), expected)

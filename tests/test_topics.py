@@ -10,7 +10,7 @@ from tallyard.operators.topics import TopicModel, fit_topics
 from tallyard.plans.definitions import sql_definition
 from tallyard.plans.reviews import jobs, queries
 from tallyard.runtime.staging import stage
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,14 @@ def test_topics_do_not_depend_on_partitioning(planted, monkeypatch):
     assert_same_rows(whole, in_blocks, tolerance=0)
 
 
+def test_documents_travel_a_batch_to_a_row_with_the_same_result(spark, planted):
+    whole = TopicModel(*planted, "doc", 3, seed=1, max_scans=2)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        in_batches = TopicModel(*planted, "doc", 3, seed=1, max_scans=2)
+    assert (whole._documents.count(), in_batches._documents.count()) == (1, 3)
+    assert_same_rows(whole.mixes(), in_batches.mixes(), tolerance=0)
+
+
 def test_a_fit_that_is_cut_short_says_so(planted, caplog):
     assert not TopicModel(*planted, "doc", 3, seed=1, max_scans=1).converged
     assert "still improving" in caplog.text
