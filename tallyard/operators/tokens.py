@@ -1,4 +1,8 @@
-"""From texts to one row per token, word or n-gram. Word lists are applied as lookup joins."""
+"""From texts to one row per token, word or n-gram. Word lists are applied as lookup joins.
+
+A list that cannot be broadcast makes its join sort every token. Give a number of ``tasks`` that
+follows the amount of text, or else the session's shuffle partitions have to share all of them.
+"""
 
 import json
 from collections.abc import Sequence
@@ -52,23 +56,31 @@ def ngrams(
     return runs.selectExpr(*map(quote, keep), "token_1", *following)
 
 
-def remove_stopwords(tokens: DataFrame, name: str, stop_words: DataFrame) -> DataFrame:
+def remove_stopwords(
+    tokens: DataFrame, name: str, stop_words: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Drop the rows whose token is a ``word`` of the list."""
-    return lookup_join(tokens, stop_words.selectExpr(f"word AS {quote(name)}"), name, "left_anti")
+    entries = stop_words.selectExpr(f"word AS {quote(name)}")
+    return lookup_join(tokens, entries, name, "left_anti", tasks=tasks)
 
 
-def replace_tokens(tokens: DataFrame, name: str, dictionary: DataFrame) -> DataFrame:
+def replace_tokens(
+    tokens: DataFrame, name: str, dictionary: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Swap each token that is a ``word`` of the dictionary for its ``replacement``, once."""
     entries = dictionary.selectExpr(f"word AS {quote(name)}", "replacement AS _replacement")
     replaced = F.expr(f"coalesce(_replacement, {quote(name)})")
-    return lookup_join(tokens, entries, name).withColumn(name, replaced).drop("_replacement")
+    matched = lookup_join(tokens, entries, name, tasks=tasks)
+    return matched.withColumn(name, replaced).drop("_replacement")
 
 
-def expand_contractions(docs: DataFrame, key: str, text: str, contractions: DataFrame) -> DataFrame:
+def expand_contractions(
+    docs: DataFrame, key: str, text: str, contractions: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Swap each run of letters and straight apostrophes that is listed for its long form."""
     entries = contractions.select("word", "replacement").take(MAX_INLINE_CONTRACTIONS + 1)
     if len(entries) > MAX_INLINE_CONTRACTIONS:
-        return _expand_by_join(docs, key, text, contractions)
+        return _expand_by_join(docs, key, text, contractions, tasks)
     long_forms = F.from_json(F.lit(json.dumps(dict(entries))), "map<string, string>")
     need_apostrophe = all("'" in word for word, _ in entries)
     pieces = find_all(text, _APOSTROPHE_RUNS if need_apostrophe else _EVERY_RUN)
@@ -78,35 +90,43 @@ def expand_contractions(docs: DataFrame, key: str, text: str, contractions: Data
     return docs.withColumn(text, expanded)
 
 
-def _expand_by_join(docs: DataFrame, key: str, text: str, contractions: DataFrame) -> DataFrame:
+def _expand_by_join(
+    docs: DataFrame, key: str, text: str, contractions: DataFrame, tasks: int | None
+) -> DataFrame:
     pieces = tokenize(docs, text, [key], pattern=_EVERY_RUN, name="_piece")
     in_order = "sort_array(collect_list(struct(_piece_no, _piece)))._piece"
-    texts = (
-        replace_tokens(pieces, "_piece", contractions)
-        .groupBy(column(key))
-        .agg(*formulas(_expanded=f"array_join({in_order}, '')"))
-    )
+    replaced = replace_tokens(pieces, "_piece", contractions, tasks)
+    if tasks:
+        replaced = replaced.repartition(tasks, column(key))
+    texts = replaced.groupBy(column(key)).agg(*formulas(_expanded=f"array_join({in_order}, '')"))
     expanded = F.coalesce("_expanded", column(text))
     return docs.join(texts, key, "left").withColumn(text, expanded).select(*columns(docs.columns))
 
 
 def content_words(
-    docs: DataFrame, key: str, text: str, lists: WordLists, keep: Sequence[str] = ()
+    docs: DataFrame,
+    key: str,
+    text: str,
+    lists: WordLists,
+    keep: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per fully cleaned ``word``: long forms, no punctuation, base forms, no stop words.
 
     ``word_no`` is given before stop words are dropped, so it has gaps.
     """
-    expanded = expand_contractions(docs, key, text, lists.contractions)
+    expanded = expand_contractions(docs, key, text, lists.contractions, tasks)
     words = tokenize(expanded, strip_punctuation(text), [key, *keep], pattern=WORD, name="word")
-    return remove_stopwords(replace_tokens(words, "word", lists.lemmas), "word", lists.stop_words)
+    base_forms = replace_tokens(words, "word", lists.lemmas, tasks)
+    return remove_stopwords(base_forms, "word", lists.stop_words, tasks)
 
 
 def content_bigrams(
-    docs: DataFrame, text: str, lists: WordLists, keep: Sequence[str] = ()
+    docs: DataFrame, text: str, lists: WordLists, keep: Sequence[str] = (), tasks: int | None = None
 ) -> DataFrame:
     """One row per ``bigram`` of base forms. A pair with a stop word is dropped, never bridged."""
     pairs = ngrams(docs, text, 2, keep)
     for name in ("token_1", "token_2"):
-        pairs = replace_tokens(remove_stopwords(pairs, name, lists.stop_words), name, lists.lemmas)
+        pairs = remove_stopwords(pairs, name, lists.stop_words, tasks)
+        pairs = replace_tokens(pairs, name, lists.lemmas, tasks)
     return pairs.selectExpr(*map(quote, keep), "concat(token_1, ' ', token_2) AS bigram")

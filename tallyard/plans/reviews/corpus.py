@@ -91,12 +91,16 @@ class Corpus:
         return _with_text_columns(spread(self.reviews, "review_id"))
 
     @cached_property
-    def _texts_for_counting(self) -> DataFrame:
-        """Shuffling the texts by review moves far fewer bytes than shuffling their words would."""
+    def tasks(self) -> int:
+        """How many tasks share the words wherever all of them are sorted or counted."""
         text = "clean_text" if "clean_text" in self.reviews.columns else "review_text"
         size = decoded_bytes(self.reviews.select(text))
-        tasks = bounded_tasks(self.reviews.sparkSession, size, _TEXT_BYTES_PER_TASK)
-        return _with_text_columns(self.reviews.repartition(tasks, "review_id"))
+        return bounded_tasks(self.reviews.sparkSession, size, _TEXT_BYTES_PER_TASK)
+
+    @cached_property
+    def _texts_for_counting(self) -> DataFrame:
+        """Shuffling the texts by review moves far fewer bytes than shuffling their words would."""
+        return _with_text_columns(self.reviews.repartition(self.tasks, "review_id"))
 
     def staged(self) -> "Corpus":
         """Clean and count the texts now, once, for callers that go on to read them many times."""
@@ -108,11 +112,11 @@ class Corpus:
 
     def words(self, lists: WordLists, keep: Sequence[str] = ()) -> DataFrame:
         """Every fully cleaned ``word``."""
-        return content_words(self.texts, "review_id", "clean_text", lists, keep)
+        return content_words(self.texts, "review_id", "clean_text", lists, keep, self.tasks)
 
     def bigrams(self, lists: WordLists, keep: Sequence[str] = ()) -> DataFrame:
         """Every ``bigram`` of base forms without a stop word."""
-        return content_bigrams(self.texts, "clean_text", lists, keep)
+        return content_bigrams(self.texts, "clean_text", lists, keep, self.tasks)
 
     def token_counts(self) -> DataFrame:
         """The ``uses`` of each token in each review."""
@@ -121,8 +125,10 @@ class Corpus:
 
     def word_counts(self, lists: WordLists, keep: Sequence[str] = ()) -> DataFrame:
         """The ``uses`` of each word in each review."""
-        words = content_words(self._texts_for_counting, "review_id", "clean_text", lists, keep)
-        return term_counts(words, "review_id", "word", keep)
+        texts = self._texts_for_counting
+        words = content_words(texts, "review_id", "clean_text", lists, keep, self.tasks)
+        # Spark drops this shuffle if the lists were broadcast, since no word has left its task.
+        return term_counts(words.repartition(self.tasks, "review_id"), "review_id", "word", keep)
 
 
 def _with_text_columns(reviews: DataFrame) -> DataFrame:

@@ -76,9 +76,10 @@ def review_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_in_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lightly cleaned texts with their contractions written out."""
-    texts = Corpus.read(spark, data_dir).texts.selectExpr("review_id", "clean_text AS text")
+    corpus = Corpus.read(spark, data_dir)
+    texts = corpus.texts.selectExpr("review_id", "clean_text AS text")
     contractions = read_word_lists(spark, data_dir).contractions
-    return expand_contractions(texts, "review_id", "text", contractions)
+    return expand_contractions(texts, "review_id", "text", contractions, corpus.tasks)
 
 
 def texts_without_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +94,16 @@ def token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_form_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uses of every token once inflections are merged, with stop words left in."""
-    tokens, lemmas = Corpus.read(spark, data_dir).tokens(), read_word_lists(spark, data_dir).lemmas
-    return count_by(replace_tokens(tokens, "token", lemmas), ["token"], "uses")
+    corpus, lemmas = Corpus.read(spark, data_dir), read_word_lists(spark, data_dir).lemmas
+    base_forms = replace_tokens(corpus.tokens(), "token", lemmas, corpus.tasks)
+    return count_by(base_forms, ["token"], "uses")
 
 
 def tokens_past_wide_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that the longer list of stop words would leave."""
     lists = replace(read_word_lists(spark, data_dir), stop_list="stop_wide")
-    return remove_stopwords(Corpus.read(spark, data_dir).tokens(), "token", lists.stop_words)
+    corpus = Corpus.read(spark, data_dir)
+    return remove_stopwords(corpus.tokens(), "token", lists.stop_words, corpus.tasks)
 
 
 def uncleaned_leaders_by_band(spark: SparkSession, data_dir: str) -> DataFrame:

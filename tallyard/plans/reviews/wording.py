@@ -78,7 +78,7 @@ def word_cloud(corpus: Corpus, lists: WordLists, min_uses: int = CLOUD_MIN_USES)
     """Cloud terms as they are written: no punctuation, stop words or very short words."""
     written = tokenize(corpus.texts, strip_punctuation("clean_text"), pattern=WORD, name="term")
     long_enough = written.where(f"length(term) >= {CLOUD_MIN_LENGTH}")
-    telling = remove_stopwords(long_enough, "term", lists.stop_words)
+    telling = remove_stopwords(long_enough, "term", lists.stop_words, corpus.tasks)
     return terms.cloud_terms(telling, "term", min_uses)
 
 

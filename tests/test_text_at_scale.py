@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators import terms, topics
+from tallyard.operators import terms, tokens, topics
 from tallyard.operators.word_lists import WordLists
-from tallyard.plans.reviews import corpus, jobs, queries
+from tallyard.plans.reviews import corpus, extracts, jobs, queries
 from tallyard.runtime.staging import stage
 from tallyard.sources.tables import SCHEMAS
 from tests.compare import as_large, assert_same_rows, plan_of
@@ -22,6 +22,8 @@ MOST_REVIEWS = 2 * REVIEWS_PER_TASK
 MOST_CELLS = MOST_REVIEWS * WORDS_PER_REVIEW
 # The reviews are made up for the tests.
 TEXTS = {"5.0": "find green tea tea very good", "1.0": "stale black tea very bad bad"}
+ENTRIES = [("lemma", "stale", "bad", None), ("stop_basic", "very", None, None)]
+ANY_KEY = r"\w+"
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +110,36 @@ def test_frequent_words_are_counted_in_bounded_tasks(spark, reviews, reviews_dir
     assert_same_rows(queries.review_frequent_terms(spark, reviews_dir), [*once, *more_often])
 
 
+@pytest.mark.parametrize("others", [0, tokens.MAX_INLINE_CONTRACTIONS])
+def test_words_meet_large_lists_and_are_counted_in_bounded_tasks(spark, table, reviews, others):
+    unused = [("contraction", f"unused{n}", "x", None) for n in range(others)]
+    lists = WordLists(table(SCHEMAS["word_lists"], [*ENTRIES, *unused]))
+    uses = [{"find": 1, "green": 1, "tea": 2, "good": 1}, {"black": 1, "tea": 1, "bad": 3}]
+    with as_large(spark):
+        counts = reviews.word_counts(lists)
+        assert fewest_tasks(counts, ANY_KEY) >= REVIEWS / REVIEWS_PER_TASK
+        assert largest_task(counts) <= MOST_CELLS
+        assert_same_rows(counts, [(n, *use) for n in range(REVIEWS) for use in uses[n % 2].items()])
+
+
+def test_words_are_not_shuffled_to_meet_small_lists(table, reviews):
+    counts = reviews.word_counts(WordLists(table(SCHEMAS["word_lists"], ENTRIES)))
+    of_words, of_texts = plan_of(counts).split("Generate posexplode")
+    assert "hashpartitioning" not in of_words
+    assert of_texts.count("hashpartitioning") == 1
+
+
+def test_uncounted_words_meet_large_lists_in_bounded_tasks(spark, table, reviews, reviews_dir):
+    lists = WordLists(table(SCHEMAS["word_lists"], ENTRIES))
+    with as_large(spark):
+        for cleaned in (
+            reviews.words(lists),
+            reviews.bigrams(lists),
+            extracts.tokens_past_wide_stop_list(spark, reviews_dir),
+        ):
+            assert fewest_tasks(cleaned, ANY_KEY) >= REVIEWS / REVIEWS_PER_TASK
+
+
 def test_the_matrix_looks_up_a_large_vocabulary_in_bounded_tasks(spark, reviews):
     counts = stage(reviews.token_counts())
     vocabulary = stage(terms.build_vocabulary(counts, "token"))
